@@ -4,6 +4,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,10 @@ from hazecast.catalog import Keys
 from hazecast.storage.files import Files, escape_glob
 from hazecast.storage.scratch import scratch_folder
 
-FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+FILE_FORMATS = ("parquet", "orc", "avro", "json")
+
+# These trim text and cannot tell a row of nulls from no row, so every merge could lose data.
+_LOSSY_FORMATS = ("csv", "text", "xml")
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 """Turns stored rows and a batch into one row for every key that occurs in either."""
@@ -35,6 +39,8 @@ class KeyedStore:
         data_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
+        if data_format.lower() in _LOSSY_FORMATS:
+            raise ValueError(f"{data_format} cannot hold a keyed table; use one of {FILE_FORMATS} or a connector")
         self.spark = spark
         self.root = root or scratch_folder(spark, "store")
         self.data_format = data_format
@@ -95,6 +101,13 @@ class _Commit:
     number: int = 0
     snapshots: dict[str, str] = field(default_factory=dict)
     batch_ids: list[str] = field(default_factory=list)
+    layout: dict[str, Any] | None = None
+
+    @classmethod
+    def latest(cls, spark: SparkSession, table_path: str) -> "_Commit":
+        files = Files(spark)
+        name = files.last_match(f"{table_path}/_commits", "*.json")
+        return cls(**json.loads(files.first_line(f"{table_path}/_commits/{name}"))) if name else cls()
 
 
 class FileTable(KeyedTable):
@@ -145,9 +158,14 @@ class FileTable(KeyedTable):
         return self._scan(commit).where(label.isin(touched))
 
     def _last_commit(self) -> _Commit:
-        files = Files(self.store.spark)
-        name = files.last_match(f"{self.path}/_commits", "*.json")
-        return _Commit(**json.loads(files.first_line(f"{self.path}/_commits/{name}"))) if name else _Commit()
+        commit = _Commit.latest(self.store.spark, self.path)
+        if commit.layout not in (None, self._layout()):
+            raise ValueError(f"{self.path} holds a table of another layout: {commit.layout}")
+        return commit
+
+    def _layout(self) -> dict[str, Any]:
+        columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in self.schema)
+        return {"format": self.store.data_format, "columns": columns, "keys": self.keys, "partitions": self.partition_by}
 
     def _scan(self, commit: _Commit) -> DataFrame:
         folders = [escape_glob(f"{self.path}/{snapshot}/{part}") for part, snapshot in commit.snapshots.items()]
@@ -168,8 +186,18 @@ class FileTable(KeyedTable):
         writer.partitionBy(*self.partition_by).save(folder)
 
         files = Files(self.store.spark)
-        layout = "/".join(f"{name}=*" for name in self.partition_by)
-        written = dict.fromkeys(files.matches(folder, layout) if layout else [""], snapshot)
+        partitions = "/".join(f"{name}=*" for name in self.partition_by)
+        written = dict.fromkeys(files.matches(folder, partitions) if partitions else [""], snapshot)
         batch_ids = previous.batch_ids if batch_id is None else [*previous.batch_ids, batch_id]
-        commit = _Commit(number, previous.snapshots | written, batch_ids)
+        commit = _Commit(number, previous.snapshots | written, batch_ids, self._layout())
         files.publish(f"{self.path}/_commits/{number:010d}.json", json.dumps(asdict(commit)))
+
+
+def read_table(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """The current rows of the keyed file table at `path`, which records its own format and columns."""
+    layout = _Commit.latest(spark, path).layout
+    if layout is None:
+        raise FileNotFoundError(f"{path} holds no keyed table")
+    root, _, name = path.rstrip("/").rpartition("/")
+    store = KeyedStore(spark, root or ".", layout["format"], options)
+    return store.table(name, StructType.fromDDL(layout["columns"]), layout["keys"], layout["partitions"]).read()

@@ -1,11 +1,13 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 
 from hazecast.session import build_session
+from hazecast.storage.files import Files
 from tests.tables import write_csv_folder, write_rough_tables
 
 
@@ -23,6 +25,43 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Runs a job that is stopped after writing some table's data, just before the file that makes it visible."""
+
+    def run(job: Callable[[], object], path_ending: str) -> None:
+        publish = Files.publish
+
+        def publish_or_stop(files: Files, path: str, line: str) -> None:
+            if path.endswith(path_ending):
+                raise RuntimeError("simulated stop")
+            publish(files, path, line)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+            patch.setattr(Files, "publish", publish_or_stop)
+            job()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
