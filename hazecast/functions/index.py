@@ -1,5 +1,6 @@
 """The air quality index: a piecewise-linear scale per pollutant, and the worst of them overall."""
 
+from collections import defaultdict
 from itertools import pairwise
 
 from pyspark.sql import Column
@@ -21,10 +22,10 @@ BANDS = ("good", "moderate", "sensitive", "unhealthy", "very_unhealthy", "hazard
 ALERT_LEVEL = 101
 
 
-def _scale(value: str, pollutant: str) -> str:
-    knots = list(zip(BREAKPOINTS[pollutant], INDEX_LEVELS))
+def _scale(value: str, breakpoints: tuple[float, ...]) -> str:
+    knots = list(zip(breakpoints, INDEX_LEVELS))
     segments = " ".join(
-        f"WHEN {value} < {high}D THEN ({value} - {low}D) * {top - base} / ({high}D - {low}D) + {base}"
+        f"WHEN {value} < {high}D THEN ({value} - {low}D) * {(top - base) / (high - low)!r}D + {base}"
         for (low, base), (high, top) in pairwise(knots)
     )
     cap = knots[-1][1] - 1
@@ -37,13 +38,19 @@ def sub_index(value: str, pollutant: str) -> Column:
     Negative concentrations give 0; null and NaN give null. From the last breakpoint up the index is
     one less than that breakpoint's level, so the curve drops by one at its end.
     """
-    return F.expr(_scale(value, pollutant))
+    return F.expr(_scale(value, BREAKPOINTS[pollutant]))
 
 
 def parameter_sub_index(value: str) -> Column:
-    """`sub_index` on the scale that the row's `parameter` names; null for any other feed."""
-    scales = " ".join(f"WHEN '{pollutant}' THEN {_scale(value, pollutant)}" for pollutant in BREAKPOINTS)
-    return F.expr(f"CASE parameter {scales} END")
+    """`sub_index` on the scale that the row's `parameter` names; null for any other feed.
+
+    Pollutants with the same scale share a branch, which keeps the generated code small enough to be compiled.
+    """
+    sharing = defaultdict(list)
+    for pollutant, breakpoints in BREAKPOINTS.items():
+        sharing[breakpoints].append(f"parameter = '{pollutant}'")
+    scales = " ".join(f"WHEN {' OR '.join(tests)} THEN {_scale(value, scale)}" for scale, tests in sharing.items())
+    return F.expr(f"CASE {scales} END")
 
 
 def reaches_level(value: str, level: int) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 TOLERANCE = 1e-9
 
-# Adding and then subtracting this number rounds a double to a multiple of 2**-16.
+# Adding and then subtracting this number moves a double to the nearest multiple of 2**-16.
 _GRID_SHIFT = f"{1.5 * 2**36:.1f}D"
 
 

@@ -1,7 +1,10 @@
 """Strict typing of text fields.
 
-Spark's casts accept more than a clean feed should hold (`+6`, `2017-1-1`, `1d`, `NaN`) and are slow
-to fail, so each cast is guarded by the exact shape of a good value. Anything else becomes null.
+Spark's casts accept more than a clean feed should hold (`+6`, `2017-1-1`, `1d`, `NaN`) and are slow to
+fail, so each cast is guarded by a pattern for the shape of a good value. Anything else becomes null.
+
+These expressions run on every reading. So ahead of each pattern stands a cheaper test that ordinary values
+pass, and after which the cast alone can tell good from bad; only odd values reach the pattern.
 """
 
 from collections.abc import Sequence
@@ -12,43 +15,47 @@ from pyspark.sql import functions as F
 _CODE = r"[0-9]{1,9}"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _NUMBER_CHARACTERS = r"[-+.0-9eE]++"
+_DAYS_OF_MONTH = ", ".join(f"'{day:02d}'" for day in range(1, 32))
+
+# One CSV field and the comma after it. Group 1 is its opening quote, if any, and group 2 its text.
+# Possessive repeats keep long fields from backtracking or overflowing the stack.
+_CSV_FIELD = r' *+("?+)((?<=")(?:[^"]++|"")*+|[^,]*+)\1 *+,'
+
 
-# One CSV field and the comma after it. Possessive repeats keep the cost linear on long fields.
-_CSV_FIELD = r'( *+(?:"[^"]*+")++ *+|[^,]*+),'
+def _guarded_cast(column: str, is_ordinary: str, shape: str, data_type: str) -> str:
+    return rf"CASE WHEN {is_ordinary} OR {column} RLIKE r'^ *+{shape} *+\z' THEN try_cast({column} AS {data_type}) END"
 
 
-def _guarded_cast(column: str, shape: str, data_type: str) -> str:
-    return rf"CASE WHEN {column} RLIKE r'^ *+{shape} *+\z' THEN try_cast({column} AS {data_type}) END"
+def _has_digits_at_both_ends(column: str) -> str:
+    return f"{column} >= '0' AND {column} < ':' AND contains('0123456789', substr({column}, -1))"
 
 
 def region_code(column: str) -> Column:
     """The integer written as one to nine digits, so that `06` and `6` are the same region."""
-    return F.expr(_guarded_cast(column, _CODE, "INT"))
+    is_ordinary = f"{_has_digits_at_both_ends(column)} AND octet_length({column}) <= 9"
+    return F.expr(_guarded_cast(column, is_ordinary, _CODE, "INT"))
 
 
 def calendar_date(column: str) -> Column:
     """The existing day written as `yyyy-MM-dd`."""
-    return F.expr(_guarded_cast(column, _DATE, "DATE"))
+    is_ordinary = f"{column} >= '1' AND substr({column}, 5, 1) = '-' AND substr({column}, 9) IN ({_DAYS_OF_MONTH})"
+    return F.expr(_guarded_cast(column, is_ordinary, _DATE, "DATE"))
 
 
 def finite_number(column: str) -> Column:
     """The finite double written as a decimal with optional sign and exponent."""
-    number = _guarded_cast(column, _NUMBER_CHARACTERS, "DOUBLE")
+    is_hexadecimal = f"startswith({column}, '0x') OR startswith({column}, '0X')"
+    is_ordinary = f"{_has_digits_at_both_ends(column)} AND NOT ({is_hexadecimal})"
+    number = _guarded_cast(column, is_ordinary, _NUMBER_CHARACTERS, "DOUBLE")
     return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
 def csv_fields(line: str) -> Column:
-    """The fields of a one-line CSV record, still with their quotes and padding; see `csv_value`."""
-    quoted = f"regexp_extract_all(concat({line}, ','), r'{_CSV_FIELD}', 1)"
+    """The fields of a one-line CSV record, unquoted but not yet trimmed. Inner quotes stay doubled."""
+    quoted = f"regexp_extract_all(concat({line}, ','), r'{_CSV_FIELD}', 2)"
     return F.expr(f"""if(contains({line}, '"'), {quoted}, split({line}, ','))""")
 
 
-def csv_value(field: Column) -> Column:
-    """The text of one CSV field without its enclosing quotes and padding. Inner quotes are left doubled."""
-    text = F.trim(field)
-    return F.when(text.like('"%"'), F.trim(F.substring(text, 2, F.length(text) - 2))).otherwise(text)
-
-
 def row_fingerprint(columns: Sequence[str]) -> dict[str, Column]:
     """Two named 64-bit hashes that together stand in for a whole row when looking for copies.
 

@@ -20,13 +20,13 @@ SEARCH_TREE_COUNTS = (5, 10, 20, 30)
 def error_curve(rows: DataFrame, keys: Keys, features: Keys, model: Boosting) -> DataFrame:
     """Per series and number of `trees`: the training `mse`, beside the `label_variance` it starts from."""
 
-    def training_errors(panel: Panel) -> dict[str, np.ndarray]:
+    def training_errors(panel: Panel) -> np.ndarray:
         fits = [MeanLabel().predict(panel), *(predictions for predictions, _ in model.stages(panel))]
-        return {"errors": np.column_stack([panel.training_mean((fit - panel.labels) ** 2) for fit in fits])}
+        return np.column_stack([panel.training_mean((fit - panel.labels) ** 2) for fit in fits])
 
-    fitted = fit_series(pack_series(rows, keys, features), keys, features, training_errors, ["errors"])
+    fitted = fit_series(pack_series(rows, keys, features), keys, features, training_errors)
     steps = fitted.selectExpr(
-        *series_key(keys), "training_months", "errors[0] AS label_variance", "posexplode(errors) AS (trees, mse)"
+        *series_key(keys), "training_months", "results[0] AS label_variance", "posexplode(results) AS (trees, mse)"
     )
     return steps.where("trees > 0").selectExpr(*series_key(keys), "trees", "training_months", "label_variance", "mse")
 
@@ -38,12 +38,12 @@ def importances(rows: DataFrame, keys: Keys, features: Keys, model: Boosting) ->
     `importance` and `place` are null where the model has no split.
     """
 
-    def explained(panel: Panel) -> dict[str, np.ndarray]:
-        return {"gains": sum(gains for _, gains in model.stages(panel))}
+    def explained(panel: Panel) -> np.ndarray:
+        return sum(gains for _, gains in model.stages(panel))
 
-    fitted = fit_series(pack_series(rows, keys, features), keys, features, explained, ["gains"])
+    fitted = fit_series(pack_series(rows, keys, features), keys, features, explained)
     names = ", ".join(f"'{feature}'" for feature in features)
-    by_feature = fitted.selectExpr(
+    by_feature = fitted.withColumnRenamed("results", "gains").selectExpr(
         *series_key(keys),
         "training_months",
         "gains",
@@ -76,21 +76,21 @@ def search_settings(
     tree_counts = sorted(set(tree_counts))
     models = [Boosting(tree_counts[-1], depth, step) for depth, step in product(sorted({*depths}), sorted({*steps}))]
 
-    def test_errors(panel: Panel) -> dict[str, np.ndarray]:
+    def test_errors(panel: Panel) -> np.ndarray:
         errors = [
             panel.test_error(predictions)
             for model in models
             for trees, (predictions, _) in enumerate(model.stages(panel), start=1)
             if trees in tree_counts
         ]
-        return {"errors": np.column_stack(errors)}
+        return np.column_stack(errors)
 
     settings = ", ".join(
-        f"struct({model.depth:d} AS depth, {trees:d} AS trees, {model.step}D AS step, errors[{at}] AS error)"
+        f"struct({model.depth:d} AS depth, {trees:d} AS trees, {model.step}D AS step, results[{at}] AS error)"
         for at, (model, trees) in enumerate(product(models, tree_counts))
     )
     series = series_key(keys)
-    fitted = fit_series(year_folds(rows, keys, features, folds), keys, features, test_errors, ["errors"])
+    fitted = fit_series(year_folds(rows, keys, features, folds), keys, features, test_errors)
     scores = (
         fitted.selectExpr(*series, "bigint(size(months)) AS training_months", f"inline(array({settings}))")
         .repartition(*series)

@@ -11,17 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from hazecast.catalog import CALENDAR_FEATURES, Keys, series_key
 from hazecast.models.calendar_trend import forecast_calendar_trend
 from hazecast.models.regressors import Linear, Panel, Regressor
+from hazecast.sources.schemas import DOUBLE, LONG, struct
 
 # Enough series to spread NumPy's cost per call, few enough for their histograms to stay in the CPU cache.
-_BLOCK_SIZE = 32
+_BLOCK_SIZE = 48
 
-Fit = Callable[[Panel], Mapping[str, np.ndarray]]
-"""Gives named results for a panel: a value per row, or a matrix with one row per series."""
+Fit = Callable[[Panel], np.ndarray]
+"""Gives a panel's results: a value for each row that is not for training, or a matrix with a row per series."""
 
 
 def spread(frame: DataFrame, keys: Keys) -> DataFrame:
@@ -30,10 +31,10 @@ def spread(frame: DataFrame, keys: Keys) -> DataFrame:
 
 
 def pack_months(features: Keys, label: str, is_training: str) -> Column:
-    """Aggregate: a series' rows as one array of `months` in time order. The last two arguments are SQL."""
+    """Aggregate: a series' rows as one array of `months`. The last two arguments are SQL."""
     fields = ", ".join(dict.fromkeys(["year", "month", *features]))
     month = f"struct({fields}, double({label}) AS label, {is_training} AS is_training)"
-    return F.expr(f"sort_array(collect_list({month})) AS months")
+    return F.expr(f"collect_list({month}) AS months")
 
 
 def pack_series(rows: DataFrame, keys: Keys, features: Keys, is_training: str = "true") -> DataFrame:
@@ -50,79 +51,75 @@ def pack_for_forecast(training: DataFrame, scoring: DataFrame, keys: Keys, featu
     return joined.selectExpr(*series_key(keys), "concat(months, wanted) AS months")
 
 
-def fit_series(packed: DataFrame, keys: Keys, features: Keys, fit: Fit, results: Keys) -> DataFrame:
-    """Run `fit` over packed series, and add each of its `results` to a series' row as an array.
+def fit_series(packed: DataFrame, keys: Keys, features: Keys, fit: Fit) -> DataFrame:
+    """Run `fit` over packed series. A series' random seed comes from its key alone.
 
-    The row also gets its number of `training_months`; where that is 0, the results are null. A series'
-    random seed comes from its key alone.
+    In each row, `months` gives way to the number of `training_months`, the `other_months` in time order, and
+    the array of `results`, which is null if there was nothing to train on.
     """
-    packed = packed.withColumn("training_months", F.expr("bigint(size(filter(months, month -> month.is_training)))"))
-    columns = packed.columns
-    schema = StructType([*packed.schema, *(StructField(name, ArrayType(DoubleType())) for name in results)])
+    carried = [column for column in packed.schema if column.name != "months"]
+    added = struct(training_months=LONG, other_months=packed.schema["months"].dataType, results=ArrayType(DOUBLE))
+    names = [column.name for column in carried]
 
-    def fit_block(block: pa.RecordBatch) -> pa.RecordBatch:
-        months = block["months"].flatten()
-        sizes = block["months"].value_lengths().to_numpy()
+    def as_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.append(0, lengths.cumsum()), pa.int32()), values)
 
+    def fit_block(block: pa.RecordBatch) -> pa.RecordBatch:
         def field(name: str) -> np.ndarray:
             return months.field(name).to_numpy(zero_copy_only=False)
 
-        found = fit(
-            Panel(
-                series=np.arange(len(sizes)).repeat(sizes),
-                features=np.column_stack([field(name) for name in features]).astype(float),
-                labels=field("label"),
-                is_training=field("is_training"),
-                seeds=block["seed"].to_numpy().view(np.uint64),
+        months = block["months"].flatten()
+        sizes = block["months"].value_lengths().to_numpy()
+        series = np.arange(len(sizes)).repeat(sizes)
+        months = months.take(np.lexsort((field("month"), field("year"), series)))
+        training = np.bincount(series[field("is_training")], minlength=len(sizes))
+        can_fit = training > 0
+        results = pa.nulls(len(sizes), pa.list_(pa.float64()))
+        if can_fit.any():
+            rows = can_fit[series]
+            renumbered = can_fit.cumsum() - 1
+            values = fit(
+                Panel(
+                    series=renumbered[series[rows]],
+                    features=np.column_stack([field(name)[rows] for name in features]).astype(float),
+                    labels=field("label")[rows],
+                    is_training=field("is_training")[rows],
+                    seeds=block["seed"].to_numpy().view(np.uint64)[can_fit],
+                )
             )
-        )
-        block = block.select(columns)
-        for name in results:
-            values = found[name]
-            lengths = sizes if values.ndim == 1 else np.full(len(sizes), values.shape[1])
-            offsets = pa.array(np.concatenate([[0], lengths.cumsum()]), pa.int32())
-            block = block.append_column(name, pa.ListArray.from_arrays(offsets, pa.array(values.ravel())))
-        return block
+            lengths = (sizes - training)[can_fit] if values.ndim == 1 else np.full(len(values), values.shape[1])
+            results = as_lists(pa.array(values.ravel()), lengths).take(pa.array(renumbered, mask=~can_fit))
+        others = as_lists(months.filter(~field("is_training")), sizes - training)
+        return pa.record_batch([*block.select(names).columns, training, others, results], [*names, *added.names])
 
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            can_fit = batch["training_months"].to_numpy() > 0
-            trainable, rest = batch.filter(can_fit), batch.filter(~can_fit).select(columns)
-            for start in range(0, trainable.num_rows, _BLOCK_SIZE):
-                yield fit_block(trainable.slice(start, _BLOCK_SIZE))
-            for name in results:
-                rest = rest.append_column(name, pa.nulls(rest.num_rows, pa.list_(pa.float64())))
-            if rest.num_rows:
-                yield rest
-
-    return packed.withColumn("seed", F.xxhash64(*series_key(keys))).mapInArrow(fit_partition, schema)
+            for start in range(0, batch.num_rows, _BLOCK_SIZE):
+                yield fit_block(batch.slice(start, _BLOCK_SIZE))
 
+    seeded = packed.withColumn("seed", F.xxhash64(*series_key(keys)))
+    return seeded.mapInArrow(fit_partition, StructType([*carried, *added]))
 
-def predict_series(packed: DataFrame, keys: Keys, features: Keys, models: Mapping[str, Regressor]) -> DataFrame:
-    """One row per month that is not for training, with `training_months` and a column for each model."""
-
-    def predict(panel: Panel) -> dict[str, np.ndarray]:
-        return {name: model.predict(panel) for name, model in models.items()}
 
+def predict_series(packed: DataFrame, keys: Keys, features: Keys, model: Regressor) -> DataFrame:
+    """One row per month that is not for training, with its features, `training_months` and `predicted`."""
     carried = [name for name in packed.columns if name != "months"]
-    rows = fit_series(packed, keys, features, predict, list(models)).selectExpr(
-        *carried,
-        "training_months",
-        f"inline(filter(arrays_zip(months, {', '.join(models)}), entry -> NOT entry.months.is_training))",
-    )
-    return rows.selectExpr(*carried, "months.*", "training_months", *models).drop("is_training")
+    fitted = fit_series(packed, keys, features, lambda panel: model.predict(panel)[~panel.is_training])
+    rows = fitted.selectExpr(*carried, "training_months", "inline(arrays_zip(other_months, results))")
+    month = "other_months.* EXCEPT (label, is_training)"
+    return rows.selectExpr(*carried, month, "training_months", "results AS predicted")
 
 
 def score_series(packed: DataFrame, keys: Keys, features: Keys, models: Mapping[str, Regressor]) -> DataFrame:
     """Per packed row: `training_months`, `test_months`, and each model's summed squared error on the latter."""
 
-    def errors(panel: Panel) -> dict[str, np.ndarray]:
-        return {"errors": np.column_stack([panel.test_error(model.predict(panel)) for model in models.values()])}
+    def errors(panel: Panel) -> np.ndarray:
+        return np.column_stack([panel.test_error(model.predict(panel)) for model in models.values()])
 
-    return fit_series(packed, keys, features, errors, ["errors"]).selectExpr(
-        "* EXCEPT (months, errors)",
-        "size(months) - training_months AS test_months",
-        *(f"errors[{at}] AS {name}" for at, name in enumerate(models)),
+    return fit_series(packed, keys, features, errors).selectExpr(
+        "* EXCEPT (other_months, results)",
+        "bigint(size(other_months)) AS test_months",
+        *(f"results[{at}] AS {name}" for at, name in enumerate(models)),
     )
 
 
@@ -135,4 +132,4 @@ def forecast(training: DataFrame, scoring: DataFrame, keys: Keys, features: Keys
     if isinstance(model, Linear) and tuple(features) == CALENDAR_FEATURES:
         return forecast_calendar_trend(training, scoring, keys)
     packed = pack_for_forecast(training, scoring, keys, features)
-    return predict_series(packed, keys, features, {"predicted": model}).drop("label")
+    return predict_series(packed, keys, features, model)

@@ -1,5 +1,6 @@
 """One MLlib model per feed, for training sets that no single task could hold."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -17,6 +18,9 @@ from hazecast.storage.scratch import scratch_table
 _CONCURRENT_FITS = 6
 _SEED = 0
 
+# A boosted fit runs some two hundred stages, so tasks much smaller than this cost more to start than to run.
+_MIN_ROWS_PER_TASK = 100_000
+
 
 def mllib_estimator(model: Regressor) -> Estimator:
     """The distributed MLlib counterpart of a model, reading `features` and `label`."""
@@ -45,7 +49,8 @@ def forecast_pooled(rows: DataFrame, features: Keys, model: Regressor) -> DataFr
 
     def fit_and_score(parameter: str, training_rows: int) -> DataFrame:
         own = assembled.where(F.col("parameter") == parameter)
-        scored = mllib_estimator(model).fit(own.where("is_training")).transform(own.where("NOT is_training"))
+        training = own.where("is_training").coalesce(math.ceil(training_rows / _MIN_ROWS_PER_TASK))
+        scored = mllib_estimator(model).fit(training).transform(own.where("NOT is_training"))
         return scored.selectExpr(*kept, f"{training_rows}L AS training_rows", "prediction AS predicted")
 
     sizes = dict(stored.where("is_training").groupBy("parameter").count().collect())

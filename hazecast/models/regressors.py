@@ -8,6 +8,7 @@ and split rules are MLlib's, and the tests compare the two.
 No sum ever runs across series, so a forecast is the same, to the last bit, whichever series share its block.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_BINS = 32
 MAX_DEPTH = 10
 _NOISE = 1e-9
-_ROUNDING = 1e-12
+_ROUNDING = 1e-11
 
 
 @dataclass(frozen=True)
@@ -182,42 +183,58 @@ def _thresholds(values: np.ndarray) -> np.ndarray:
 def _grow(
     panel: Panel, targets: np.ndarray, weights: np.ndarray, depth: int, offered: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Grow one tree per series, level by level, from histograms over all nodes at once.
+    """Grow one tree per series, level by level, splitting the nodes of all series at once.
 
     Returns each row's leaf mean, and the squared error removed per series and feature. Rows of weight 0
-    take no part in the fit but find their leaf. `offered[series, node]` limits the features that a node
-    may split on, with nodes numbered from 1, level by level.
+    take no part in the fit but find their leaf. `offered[series, position]` limits the features that a node
+    may split on; the root has position 1 and the children of position p have 2p and 2p + 1.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between 0 and {MAX_DEPTH}")
-    count, width, bin_count = len(panel.seeds), panel.bins.shape[1], panel.bins.max() + 1
-    rows = np.arange(len(targets))
-    cells = panel.bins + np.arange(width) * bin_count
-    weights = weights.astype(float)
-    node = panel.series
-    gains = np.zeros(count * width)
-
-    def node_means(size: int) -> np.ndarray:
-        return np.bincount(node, weights * targets, size) / np.maximum(np.bincount(node, weights, size), 1)
-
-    for level in range(depth):
-        nodes = np.arange(count << level)
-        means = node_means(len(nodes))
-        shape = (len(nodes), width, bin_count)
-        slots = (cells + node[:, None] * (width * bin_count)).ravel()
-        left_weight, left_excess = (
-            np.bincount(slots, values.repeat(width), np.prod(shape)).reshape(shape).cumsum(axis=2)
-            for values in (weights, weights * (targets - means[node]))
-        )
-        node_weight = left_weight[:, :1, -1:]
-        balance = left_weight * (node_weight - left_weight)
-        if offered is not None:
-            balance *= offered[:, 1 << level : 2 << level].reshape(len(nodes), width, 1)
-        scores = (left_excess**2 * (balance > 0) / np.maximum(balance, 1)).reshape(len(nodes), -1)
-        best = scores.max(axis=1)
-        best[best <= (_ROUNDING * means) ** 2] = 0
-        # Scores that differ only by rounding are a tie, won by the first feature and the lowest threshold.
-        feature, last_left_bin = np.divmod((scores >= best[:, None] * (1 - _NOISE)).argmax(axis=1), bin_count)
-        gains += np.bincount((nodes >> level) * width + feature, best * node_weight.ravel(), len(gains))
-        node = 2 * node + ((best > 0)[node] & (panel.bins[rows, feature[node]] > last_left_bin[node]))
-    return node_means(count << depth)[node], gains.reshape(count, width)
+    rows, weights = np.arange(len(targets)), weights.astype(float)
+    gains = np.zeros((len(panel.seeds), panel.bins.shape[1]))
+    node, series, position = panel.series, np.arange(len(gains)), np.ones(len(gains), dtype=int)
+    means = np.bincount(node, weights * targets) / np.bincount(node, weights)
+    for _ in range(depth):
+        allowed = True if offered is None else offered[series, position]
+        feature, last_left_bin, gain = _best_splits(panel.bins, node, weights, targets - means[node], allowed)
+        gain[gain <= (_ROUNDING * means) ** 2] = 0
+        np.add.at(gains, (series, feature), gain)
+        child = 2 * node + ((gain > 0)[node] & (panel.bins[rows, feature[node]] > last_left_bin[node]))
+        has_rows = np.bincount(child) > 0
+        parent, side = np.divmod(np.flatnonzero(has_rows), 2)
+        node, series, position = has_rows.cumsum()[child] - 1, series[parent], 2 * position[parent] + side
+        means = np.bincount(node, weights * targets) / np.bincount(node, weights)
+    return means[node], gains
+
+
+def _best_splits(
+    bins: np.ndarray, node: np.ndarray, weights: np.ndarray, deviations: np.ndarray, allowed: np.ndarray | bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the feature and last left bin of the split that removes most squared error, and that error.
+
+    Gains that differ only by rounding are a tie, won by the first feature and the lowest threshold.
+    """
+    nodes, width = np.arange(node.max() + 1), bins.shape[1]
+    shape = (bins.max() + 1, len(nodes), width)
+    cells = ((bins * len(nodes) + node[:, None]) * width + np.arange(width)).ravel()
+
+    def left_of_each_threshold(values: np.ndarray) -> np.ndarray:
+        histogram = np.bincount(cells, values.repeat(width), math.prod(shape)).reshape(shape)
+        for lower, upper in pairwise(histogram):
+            upper += lower
+        return histogram
+
+    # These are the largest arrays of a fit, so they are updated in place.
+    balance, gains = left_of_each_threshold(weights), left_of_each_threshold(weights * deviations)
+    node_weight = balance[-1].copy()
+    balance *= node_weight - balance
+    gains *= gains
+    gains *= balance > 0
+    gains /= np.maximum(balance, 1, out=balance)
+
+    by_feature = gains.max(axis=0) * allowed
+    best = by_feature.max(axis=1)
+    feature = (by_feature >= best[:, None] * (1 - _NOISE)).argmax(axis=1)
+    last_left_bin = (gains[:, nodes, feature] >= best * (1 - _NOISE)).argmax(axis=0)
+    return feature, last_left_bin, best * node_weight[:, 0]

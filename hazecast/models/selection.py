@@ -81,7 +81,7 @@ def forecast_with_best(training: DataFrame, scoring: DataFrame, keys: Keys, feat
     )
     packed = materialize(pack_for_forecast(training, scoring, keys, features).join(winners, series_key(keys)))
     forecasts = (
-        predict_series(packed.where(F.col("model_name") == name), keys, features, {"predicted": model})
+        predict_series(packed.where(F.col("model_name") == name), keys, features, model)
         for name, model in MODELS.items()
     )
     return reduce(DataFrame.unionByName, forecasts).selectExpr(

@@ -33,10 +33,11 @@ def worst_regions(forecasts: DataFrame, keys: Keys, places: int) -> DataFrame:
 def daily_index(readings: DataFrame, keys: Keys) -> DataFrame:
     """Each region's daily `aqi`, the pollutant that sets it (the lowest code on a tie) and its `sites`."""
     day = [*keys, "date_local"]
-    indexed = readings.withColumn("sub_index", parameter_sub_index("max_value"))
-    site_days = indexed.groupBy(*day, "site_id").agg(
-        *(F.expr(f"max(sub_index) FILTER (WHERE parameter = '{code}') AS {name}") for code, name in INDEX_COLUMNS.items())
+    worst_of_each = (
+        F.max(F.when(F.expr(f"parameter = '{code}'"), sub_index("max_value", code))).alias(name)
+        for code, name in INDEX_COLUMNS.items()
     )
+    site_days = readings.groupBy(*day, "site_id").agg(*worst_of_each)
     site_days = site_days.withColumn("aqi", F.greatest(*INDEX_COLUMNS.values())).where("aqi IS NOT NULL")
     days = site_days.groupBy(*day).agg(
         F.expr("count(*) AS sites"), *(F.expr(f"max({name}) AS {name}") for name in ("aqi", *INDEX_COLUMNS.values()))
@@ -53,10 +54,10 @@ def published_days(published: DataFrame, keys: Keys) -> DataFrame:
 def reconcile_index(readings: DataFrame, published: DataFrame, keys: Keys) -> DataFrame:
     """Per region and year: the days on which each side has an index, and the mean gaps where both do."""
     day = [*keys, "date_local"]
-    sides = readings.select(*day, parameter_sub_index("max_value").alias("computed")).unionByName(
-        published.selectExpr(*day, "aqi AS published"), allowMissingColumns=True
+    sides = readings.unionByName(published, allowMissingColumns=True)
+    days = sides.groupBy(*day).agg(
+        F.max(parameter_sub_index("max_value")).alias("computed"), F.expr("max(aqi) AS published")
     )
-    days = sides.groupBy(*day).agg(F.expr("max(computed) AS computed"), F.expr("max(published) AS published"))
     return (
         days.where("computed IS NOT NULL OR published IS NOT NULL")
         .groupBy(*keys, F.year("date_local").alias("year"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.catalog import COUNTY, POLLUTANT_MEASURES
-from hazecast.functions.parsing import calendar_date, csv_fields, csv_value, finite_number, region_code
+from hazecast.functions.parsing import calendar_date, csv_fields, finite_number, region_code
 from hazecast.operators.joins import lookup_join
 from hazecast.sources.schemas import DAILY_FILE_NAME, HEADINGS
 
@@ -30,8 +30,7 @@ _VERDICT = """
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per line, with its feed, its typed fields and a `verdict`: `ok` or why it does not load."""
     rows = lookup_join(lines, _file_layouts(lines), ["file_path"]).withColumn("fields", csv_fields("line_text"))
-    texts = {name: csv_value(F.expr(f"try_element_at(fields, {name}_at)")) for name in READING_COLUMNS}
-    rows = rows.withColumns(texts)
+    rows = rows.withColumns({name: F.expr(f"trim(get(fields, {name}_at))") for name in READING_COLUMNS})
     checked = F.struct(
         F.expr("size(fields) AS field_count"),
         *(region_code(key).alias(key) for key in COUNTY),
@@ -72,10 +71,10 @@ def _file_layouts(lines: DataFrame) -> DataFrame:
     """One row per file: its feed, its header, and where in a line each wanted column stands."""
 
     def position(name: str) -> Column:
-        return F.expr(f"int(nullif(array_position(headings, '{HEADINGS[name]}'), 0))")
+        return F.expr(f"int(nullif(array_position(headings, '{HEADINGS[name]}'), 0)) - 1")
 
     headers = lines.groupBy("file_path").agg(F.expr("min_by(line_text, line_no) AS header_text"))
-    headers = headers.withColumn("headings", F.transform(csv_fields("header_text"), csv_value))
+    headers = headers.withColumn("headings", F.transform(csv_fields("header_text"), lambda name: F.trim(name)))
     layouts = headers.withColumns({f"{name}_at": position(name) for name in READING_COLUMNS})
     return layouts.selectExpr(
         "* EXCEPT (headings)",

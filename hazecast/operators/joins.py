@@ -29,8 +29,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, rows_per_slice: in
 def crowded_keys(rows: DataFrame, keys: Keys, max_rows: int) -> DataFrame:
     """The keys that hold more than `max_rows` rows each, with their `row_count`.
 
-    There are fewer of them than rows divided by `max_rows`: under a million for a trillion rows at the
-    limits used here, which is why they may be broadcast.
+    There are fewer of them than rows divided by `max_rows`: at most two million short rows for a trillion
+    at the limits used here, which is why they may be broadcast.
     """
     counts = rows.groupBy(*keys).agg(F.expr("count(*) AS row_count"))
     return materialize(counts.where(f"row_count > {max_rows:d}"))

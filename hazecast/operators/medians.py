@@ -4,27 +4,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.catalog import Keys
-from hazecast.operators.joins import crowded_keys, lookup_join
+from hazecast.operators.joins import lookup_join
 from hazecast.operators.running_totals import with_running_total
 
-MAX_GROUP_ROWS = 1_000_000
 
-
-def with_median_and_mad(rows: DataFrame, keys: Keys, value: str, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def with_median_and_mad(rows: DataFrame, keys: Keys, value: str, crowded: DataFrame) -> DataFrame:
     """Add each group's exact `group_median` of a non-null value and `group_mad`, the median distance from it.
 
-    Groups of up to `max_group_rows` rows take one shuffle and two windows. Larger groups are never brought
-    together in one task; their medians come from `distributed_median`.
+    Ordinary groups take one shuffle and two windows. Those that match `crowded`, the `crowded_keys` of some or
+    all of the key columns, are never brought together in one task; their medians come from `distributed_median`.
     """
-    keys = list(keys)
     medians = {"group_median": value, "group_mad": f"abs({value} - group_median)"}
-    crowded = crowded_keys(rows, keys, max_group_rows)
     if crowded.isEmpty():
         return _with_window_medians(rows, keys, medians)
-    large = rows.join(F.broadcast(crowded), keys, "left_semi")
+    on = [key for key in keys if key in crowded.columns]
+    large = rows.join(F.broadcast(crowded), on, "left_semi")
     for name, expression in medians.items():
         large = lookup_join(large, distributed_median(large, keys, expression, name), keys)
-    return _with_window_medians(rows.join(F.broadcast(crowded), keys, "left_anti"), keys, medians).unionByName(large)
+    return _with_window_medians(rows.join(F.broadcast(crowded), on, "left_anti"), keys, medians).unionByName(large)
 
 
 def distributed_median(rows: DataFrame, keys: Keys, expression: str, name: str) -> DataFrame:

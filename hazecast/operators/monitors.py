@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from hazecast.catalog import Keys, series_key
 from hazecast.functions.dates import longest_gap
 from hazecast.functions.parsing import calendar_date, finite_number, region_code, row_fingerprint
-from hazecast.operators.medians import MAX_GROUP_ROWS, with_median_and_mad
+from hazecast.operators.joins import crowded_keys
+from hazecast.operators.medians import with_median_and_mad
+from hazecast.operators.readings import typed_readings
 
 LATE_AFTER_DAYS = 365
 
 # The modified z-score of Iglewicz and Hoaglin (1993) and their cut-off.
 MAD_TO_Z_SCORE = 0.6745
 OUTLIER_SCORE = 3.5
+MAX_SITE_ROWS = 500_000
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 QUANTILE_ACCURACY = 2000
@@ -69,11 +72,15 @@ def instrument_years(readings: DataFrame) -> DataFrame:
     )
 
 
-def outliers(readings: DataFrame, score_limit: float = OUTLIER_SCORE, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """The daily maxima far from their site's median for that pollutant and calendar month, with their `score`."""
+def outliers(raw: DataFrame, score_limit: float = OUTLIER_SCORE, max_site_rows: int = MAX_SITE_ROWS) -> DataFrame:
+    """The daily maxima far from their site's median for that pollutant and calendar month, with their `score`.
+
+    It takes the rows as delivered, so that sites too busy for one task are found without parsing anything.
+    """
+    busy_sites = crowded_keys(raw, ["parameter", "site_id"], max_site_rows)
     reading = ["parameter", "site_id", "poc", "date_local", "max_value"]
-    values = readings.where("max_value IS NOT NULL").selectExpr(*reading, "month")
-    spread = with_median_and_mad(values, ["parameter", "site_id", "month"], "max_value", max_group_rows)
+    values = typed_readings(raw).where("max_value IS NOT NULL").selectExpr(*reading, "month")
+    spread = with_median_and_mad(values, ["parameter", "site_id", "month"], "max_value", busy_sites)
     score = f"try_divide({MAD_TO_Z_SCORE}D * (max_value - group_median), group_mad) AS score"
     return spread.selectExpr(*reading, "group_median", "group_mad", score).where(F.abs("score") > score_limit)
 

@@ -32,7 +32,7 @@ def monitor_completeness(spark: SparkSession, folder: Folders) -> DataFrame:
 
 def reading_outliers(spark: SparkSession, folder: Folders, *, score_limit: float = OUTLIER_SCORE) -> DataFrame:
     """Flag daily maxima far from what their site usually measures in that calendar month."""
-    return outliers(Inputs(spark, folder).pollutants(), score_limit)
+    return outliers(Inputs(spark, folder).raw_pollutants(), score_limit)
 
 
 def series_inventory(spark: SparkSession, folder: Folders, *, years: Years = FULL_HISTORY) -> DataFrame:

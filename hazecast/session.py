@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Daily readings compress well and are costly to parse, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression multiplies the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -149,7 +149,9 @@ class FileTable(KeyedTable):
         return [f"{self.path}/{snapshot}" for snapshot in found if snapshot not in in_use]
 
     def _replace(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.join(batch, self.keys, "left_anti").unionByName(batch.selectExpr(*self.schema.names))
+        joined = stored.alias("old").join(batch.selectExpr("*", "true AS is_new").alias("new"), self.keys, "full")
+        values = (name for name in self.schema.names if name not in self.keys)
+        return joined.selectExpr(*self.keys, *(f"if(is_new, new.{name}, old.{name}) AS {name}" for name in values))
 
     def _partitions_of(self, batch: DataFrame, commit: _Commit) -> DataFrame:
         """The stored rows of the partitions in which the batch has rows; the others are not scanned."""
@@ -181,7 +183,10 @@ class FileTable(KeyedTable):
         number = previous.number + 1
         snapshot = f"snapshot={number}_{uuid4().hex[:12]}"
         folder = f"{self.path}/{snapshot}"
-        rows = rows.selectExpr(*self.schema.names).hint("rebalance", *self.partition_by)
+        rows = rows.selectExpr(*self.schema.names)
+        if self.partition_by:
+            # Few files per partition, while Spark still splits a partition that is too large for one task.
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.store.data_format).options(**self.store.options)
         writer.partitionBy(*self.partition_by).save(folder)
 

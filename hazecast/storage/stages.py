@@ -22,7 +22,10 @@ from hazecast.storage.scratch import scratch_folder
 
 @dataclass(frozen=True)
 class StageTable:
-    """The table that a stage leaves behind. An `export` is meant for people and other tools."""
+    """The table that a stage leaves behind.
+
+    An `export` is meant for people and other tools. Exports and keyed tables are divided by `partition_by`.
+    """
 
     name: str
     schema: StructType
@@ -91,7 +94,7 @@ class FolderStages(StageStore):
         if table.export:
             write_csv(rows, f"{self._root}/{location}", partition_by=table.partition_by, sort_by=table.keys)
         else:
-            rows.write.partitionBy(*table.partition_by).parquet(f"{self._root}/{location}")
+            rows.write.parquet(f"{self._root}/{location}")
         return location
 
     def _load(self, table: StageTable, location: str) -> DataFrame:

@@ -62,10 +62,10 @@ def maintain_state_features(
 
     def rebuild_changed_months(changed: DataFrame) -> None:
         means.upsert(changed)
-        current = means.read().join(changed, month, "left_semi")
+        current = means.read()
         pollutant_months = current.where("NOT is_weather").selectExpr(*key, "value AS max_value")
         weather_months = current.where("is_weather").selectExpr(*key, "value AS arithmetic_mean")
-        features.upsert(join_weather(pollutant_months, weather_months, month))
+        features.upsert(join_weather(pollutant_months.join(changed, month, "left_semi"), weather_months, month))
 
     run_updates(running, store, features.name, rebuild_changed_months, interval)
     return features.read()

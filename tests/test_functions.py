@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.index import index_band, parameter_sub_index, reaches_level
 from hazecast.functions.numeric import forecast_delta, stable_mean, whole_number
-from hazecast.functions.parsing import calendar_date, csv_fields, csv_value, finite_number, region_code, row_fingerprint
+from hazecast.functions.parsing import calendar_date, csv_fields, finite_number, region_code, row_fingerprint
 from tests import brute_force
 from tests.tables import ODD_CODES, ODD_DATES, ODD_NUMBERS
 
@@ -41,7 +41,8 @@ def test_parsers_accept_exactly_the_clean_values(spark, parser, expected, texts)
 def test_csv_fields_agree_with_the_csv_module(spark):
     fields = ["", "a", '"a"', '""', '"a,b"', '"a"",""b"', " a ", '" a "', f'"{'x""' * 20_000}"']
     lines = [",".join(record) for record in product(fields, repeat=2)] + [",,", 'a,"b",']
-    found = evaluate(spark, F.transform(csv_fields("line"), csv_value), [(line,) for line in lines], "line string")
+    trimmed = F.transform(csv_fields("line"), lambda field: F.trim(field))
+    found = evaluate(spark, trimmed, [(line,) for line in lines], "line string")
     assert found == [[field.strip().replace('"', '""') for field in record] for record in csv.reader(lines)]
 
 

@@ -49,5 +49,5 @@ def test_distributed_median_is_exact(spark, many_partitions):
 
 
 def test_outliers_are_the_same_when_some_groups_count_as_too_large(spark, rough, many_partitions):
-    found = outliers(Inputs(spark, rough).pollutants(), max_group_rows=40)
+    found = outliers(Inputs(spark, rough).raw_pollutants(), max_site_rows=400)
     assert_matches_sql(found, rough, plain_sql("reading_outliers"))

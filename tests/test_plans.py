@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide how the jobs behave on large input."""
 
+import re
+
 import pytest
 
 from hazecast.cli import commands
@@ -35,8 +37,8 @@ NATIVE = [
 def plan_of(spark, rough, configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
 
-    def explain(name: str) -> str:
-        commands()[name](spark, rough).explain()
+    def explain(name: str, mode: str = "simple") -> str:
+        commands()[name](spark, rough).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -65,6 +67,13 @@ def test_each_date_is_parsed_once(plan_of):
     assert plan_of("weather_forecast_linear").count(" as date)") == 1
 
 
+@pytest.mark.parametrize("name", [*NATIVE, "reading_sub_index", "published_aqi_reconciliation"])
+def test_generated_methods_are_small_enough_for_the_jit_compiler(plan_of, configure, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen"))
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_ranking_is_cut_before_its_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("worst_forecast_counties")
 
