@@ -50,6 +50,7 @@ OPTIONS = {
     "baseline_year": {"type": int, "help": "the observed year to compare with"},
     "clusters": {"type": int, "help": "number of clusters"},
     "combined": {**_PATH, "help": "output of a combine job"},
+    "coverage": {"type": float, "help": "share of outcomes that an interval should hold"},
     "cutoffs": {"nargs": "*", "metavar": "TIME", "help": "times of receipt that divide the rows into deliveries"},
     "depths": {"type": int, "nargs": "+", "help": "tree depths to try"},
     "features": {**_PATH, "help": "output of a features job"},
@@ -66,7 +67,7 @@ OPTIONS = {
     "interval": {"help": "keep running, and look for new files this often, as in '10 minutes'"},
     "level": {"type": int, "help": "the index value from which a day counts"},
     "model": {"choices": list(MODELS), "help": "kind of regression"},
-    "months": {"type": int, "help": "months to keep per series"},
+    "months": {"type": int, "help": "keep only this many of each series' earliest months"},
     "places": {"type": int, "help": "length of each ranking"},
     "pollutant_forecasts": {**_PATH, "help": "output of a pollutant forecast job"},
     "pollutants": {"nargs": "+", "metavar": "CODE", "help": "pollutants to use"},

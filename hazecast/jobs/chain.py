@@ -132,7 +132,7 @@ def keyed_aqi_forecast(
 def aqi_forecast_linear(
     spark: SparkSession, folder: Folders, *, years: Years = FULL_HISTORY, weather_years: Years = RECENT_HISTORY
 ) -> DataFrame:
-    """Run the state chain in one go with linear models, which carry trends into the forecast year where trees cannot."""
+    """Run the state chain in one go with linear models, which carry trends forward where trees cannot."""
     inputs = Inputs(spark, folder, STATE)
     settings = ChainSettings(MODELS["linear"], years, weather_years)
     pollutants, weather = inputs.pollutants(POLLUTANTS, years), inputs.weather(WEATHER_FEEDS, settings.all_years)
@@ -188,5 +188,5 @@ def _stages(
 
 def _run_settings(inputs: Inputs, settings: ChainSettings, grid: str | None) -> dict[str, object]:
     """Everything on which a run's stages must agree for it to be resumed."""
-    described = {**asdict(settings), "model": repr(settings.model)}
-    return {"folders": inputs.folders, "keys": inputs.keys, "state": inputs.state, "grid": grid, **described}
+    scope = {"folders": inputs.qualified_folders(), "keys": inputs.keys, "state": inputs.state, "grid": grid}
+    return {**scope, **asdict(settings), "model": repr(settings.model)}

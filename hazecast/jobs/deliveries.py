@@ -1,6 +1,7 @@
 """Jobs that take in new, revised and late readings without rebuilding what is already stored."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -68,7 +69,7 @@ def reading_revision_merge(
     table = store.table("current_readings", CURRENT_READINGS, key, _BY_FEED_AND_YEAR)
     keep_latest = partial(keep_greatest, keys=key, order=["received_at", "max_value", "arithmetic_mean"])
     quarantine(store, "rejected_readings", raw.where(calendar_date("date_local").isNull()), "bad_date")
-    for start, end in _deliveries(cutoffs):
+    for start, end in pairwise([None, *sorted(cutoffs), None]):
         table.upsert(typed_readings(received_between(raw, start, end)).selectExpr(*table.schema.names), keep_latest)
     return table.read().drop("year")
 
@@ -79,17 +80,23 @@ def monthly_late_refresh(
     """Bring the stored monthly county means up to date, and report what the latest delivery changed.
 
     The `cutoffs` divide the rows into deliveries by the time they were received. The table keeps sums and
-    counts, so a delivery is added without reading earlier readings again. A delivery is known by its folder
-    and time span and is counted once, however often the job is run: put later rows in a folder of their own.
+    counts, so a delivery is added without reading earlier readings again. It also records up to which time
+    each input folder has been counted, so a rerun adds only what has been received since.
     """
-    inputs = Inputs(spark, folder, COUNTY)
+    inputs = Inputs(spark, folder)
+    raw, source = inputs.raw_pollutants(), f"{','.join(inputs.qualified_folders())} before "
     table = KeyedStore(spark, output).table("monthly_totals", MONTHLY_TOTALS, series_month_key(COUNTY), ["year"])
-    deliveries = {f"{','.join(inputs.folders)} [{start}, {end})": (start, end) for start, end in _deliveries(cutoffs)}
-    for delivery, span in deliveries.items():
-        totals = monthly_totals(received_between(inputs.pollutants(), *span), COUNTY)
-        table.upsert(totals, partial(add_totals, keys=COUNTY, delivery=delivery), batch_id=delivery)
-    return refresh_report(table.read(), COUNTY, delivery=list(deliveries)[-1])
-
-
-def _deliveries(cutoffs: Sequence[str]) -> list[tuple[str | None, str | None]]:
-    return list(pairwise([None, *sorted(cutoffs), None]))
+    marks = (name.removeprefix(source) for name in table.batch_ids() if name.startswith(source))
+    counted = max(marks, default=None)
+    for cutoff in (*sorted(cutoffs), None):
+        if end := _just_after_last_receipt(received_between(raw, counted, cutoff)):
+            totals = monthly_totals(typed_readings(received_between(raw, counted, end), COUNTY), COUNTY)
+            table.upsert(totals, partial(add_totals, keys=COUNTY, delivery=source + end), batch_id=source + end)
+            counted = end
+    has_news = counted and all(datetime.fromisoformat(counted) > datetime.fromisoformat(time) for time in cutoffs)
+    return refresh_report(table.read(), COUNTY, source + counted if has_news else None)
+
+
+def _just_after_last_receipt(raw: DataFrame) -> str | None:
+    last = raw.selectExpr("max(received_at)").first()[0]
+    return last and (last + timedelta(microseconds=1)).isoformat(timespec="microseconds")

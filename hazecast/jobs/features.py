@@ -18,7 +18,7 @@ from hazecast.catalog import (
 )
 from hazecast.operators.monthly import monthly_weather
 from hazecast.operators.readings import received_between
-from hazecast.plans.forecasting import pollutant_features
+from hazecast.plans.forecasting import gap_filled_features, pollutant_features
 from hazecast.sources import schemas
 from hazecast.sources.inputs import Feeds, Folders, Inputs
 from hazecast.sources.stage_csv import write_csv
@@ -46,7 +46,7 @@ def county_features(
     folder: Folders,
     output: str | None = None,
     *,
-    state: int = DEFAULT_STATE,
+    state: int | None = DEFAULT_STATE,
     pollutants: Feeds = None,
     years: Years = FULL_HISTORY,
     single_file: bool = False,
@@ -58,6 +58,15 @@ def county_features(
     return _export_features(Inputs(spark, folder, COUNTY, state), output, pollutants, years, single_file)
 
 
+def gap_filled_county_features(
+    spark: SparkSession, folder: Folders, *, pollutants: Feeds = None, years: Years = FULL_HISTORY
+) -> DataFrame:
+    """Build all counties' features with gaps in the weather interpolated, which wins back dropped pollutant months."""
+    inputs = Inputs(spark, folder, COUNTY)
+    weather = monthly_weather(inputs.weather(WEATHER_FEEDS, years), COUNTY)
+    return gap_filled_features(inputs.pollutants(pollutants, years), weather, COUNTY)
+
+
 def keyed_feature_load(
     spark: SparkSession,
     folder: Folders,
@@ -90,7 +99,9 @@ def build_features(
     return pollutant_features(readings, monthly_weather(weather, inputs.keys), inputs.keys)
 
 
-def _export_features(inputs: Inputs, output: str | None, pollutants: Feeds, years: Years, single_file: bool) -> DataFrame:
+def _export_features(
+    inputs: Inputs, output: str | None, pollutants: Feeds, years: Years, single_file: bool
+) -> DataFrame:
     features = build_features(inputs, pollutants, years)
     if output:
         write_csv(features, output, partition_by=["parameter"], sort_by=month_key(inputs.keys), single_file=single_file)

@@ -74,7 +74,8 @@ def _combine(inputs: Inputs, forecasts: str | None = None, grid: str | None = No
 def _index(inputs: Inputs, combined: str | None) -> DataFrame:
     if combined is None:
         return index_table(_combine(inputs))
-    return index_table(cast_columns(read_delimited_text(inputs.spark, combined), schemas.combined_forecast(inputs.keys)))
+    fields = read_delimited_text(inputs.spark, combined)
+    return index_table(cast_columns(fields, schemas.combined_forecast(inputs.keys)))
 
 
 def _export(table: DataFrame, output: str | None, keys: Keys) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.catalog import COUNTY, DEFAULT_STATE, FULL_HISTORY, POLLUTANT_FEATURES, STATE, WEATHER_FEATURES, Years
 from hazecast.jobs.features import build_features
 from hazecast.models.regressors import DEFAULT_MODEL, MODELS
-from hazecast.models.selection import forecast_with_best
+from hazecast.models.selection import forecast_with_best, forecast_with_intervals
+from hazecast.models.tuning import Search, forecast_tuned
 from hazecast.operators.forecasts import align_weather
 from hazecast.operators.monthly import training_months
 from hazecast.operators.readings import filter_years
@@ -94,12 +95,51 @@ def best_model_forecast(
     weather_forecasts: str | None = None,
 ) -> DataFrame:
     """Forecast every county pollutant series with the kind of model that did best on its held-out months."""
-    inputs = Inputs(spark, folder, COUNTY)
-    training = training_months(_feature_table(inputs, features, pollutants, years), COUNTY)
-    scoring = align_weather(inputs.grid(), inputs.weather_forecasts(weather_forecasts), COUNTY)
+    training, scoring = _model_rows(Inputs(spark, folder, COUNTY), features, pollutants, years, weather_forecasts)
     return forecast_with_best(training, scoring, COUNTY, POLLUTANT_FEATURES)
 
 
+def tuned_pollutant_forecast(
+    spark: SparkSession,
+    folder: Folders,
+    *,
+    pollutants: Feeds = None,
+    years: Years = FULL_HISTORY,
+    features: str | None = None,
+    weather_forecasts: str | None = None,
+) -> DataFrame:
+    """Forecast every state pollutant series with the boosting settings that cross-validate best on it."""
+    training, scoring = _model_rows(Inputs(spark, folder, STATE), features, pollutants, years, weather_forecasts)
+    return forecast_tuned(training, scoring, STATE, POLLUTANT_FEATURES, Search())
+
+
+def pollutant_forecast_intervals(
+    spark: SparkSession,
+    folder: Folders,
+    *,
+    coverage: float = 0.8,
+    pollutants: Feeds = None,
+    years: Years = FULL_HISTORY,
+    model: str = DEFAULT_MODEL,
+    features: str | None = None,
+    weather_forecasts: str | None = None,
+) -> DataFrame:
+    """Give each state pollutant forecast the range in which its model's errors stayed on held-out years.
+
+    Those errors were made with observed weather, so the range leaves out the error of the weather forecast.
+    """
+    training, scoring = _model_rows(Inputs(spark, folder, STATE), features, pollutants, years, weather_forecasts)
+    return forecast_with_intervals(training, scoring, STATE, POLLUTANT_FEATURES, MODELS[model], coverage)
+
+
+def _model_rows(
+    inputs: Inputs, features: str | None, pollutants: Feeds, years: Years, weather_forecasts: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows to train on and the rows to score."""
+    training = training_months(_feature_table(inputs, features, pollutants, years), inputs.keys)
+    return training, align_weather(inputs.grid(), inputs.weather_forecasts(weather_forecasts), inputs.keys)
+
+
 def _feature_table(inputs: Inputs, path: str | None, pollutants: Feeds, years: Years) -> DataFrame:
     if path is None:
         return build_features(inputs, pollutants, years)

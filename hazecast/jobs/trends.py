@@ -33,6 +33,22 @@ def warming_trend(
     return change
 
 
+def state_weather_trend(
+    spark: SparkSession,
+    folder: Folders,
+    output: str | None = None,
+    *,
+    feeds: Feeds = WEATHER_FEEDS,
+    baseline_year: int = BASELINE_YEAR,
+    weather_forecasts: str | None = None,
+) -> DataFrame:
+    """Compare each state's forecasts of all weather measures with its monthly means in the baseline year.
+
+    `output` gets one sorted header CSV table per feed.
+    """
+    return _monthly_change(Inputs(spark, folder, STATE), feeds, baseline_year, weather_forecasts, output)
+
+
 def county_weather_trend(
     spark: SparkSession,
     folder: Folders,
@@ -46,10 +62,7 @@ def county_weather_trend(
 
     `output` gets one sorted header CSV table per feed.
     """
-    change = _monthly_change(Inputs(spark, folder, COUNTY), feeds, baseline_year, weather_forecasts)
-    if output:
-        write_csv(change, output, partition_by=["parameter"], sort_by=month_key(COUNTY))
-    return change
+    return _monthly_change(Inputs(spark, folder, COUNTY), feeds, baseline_year, weather_forecasts, output)
 
 
 def weather_trend_daily(
@@ -88,7 +101,8 @@ def aqi_trend(
     if index is None:
         forecast = state_aqi_index(spark, folder)
     else:
-        forecast = cast_columns(read_delimited_text(spark, index), schemas.region_months(STATE, global_aqi=schemas.DOUBLE))
+        wanted = schemas.region_months(STATE, global_aqi=schemas.DOUBLE)
+        forecast = cast_columns(read_delimited_text(spark, index), wanted)
     published = Inputs(spark, folder, STATE).published_index((baseline_year, baseline_year))
     change = index_change(published, forecast, STATE)
     if output:
@@ -96,6 +110,11 @@ def aqi_trend(
     return change
 
 
-def _monthly_change(inputs: Inputs, feeds: Feeds, baseline_year: int, forecasts: str | None) -> DataFrame:
+def _monthly_change(
+    inputs: Inputs, feeds: Feeds, baseline_year: int, forecasts: str | None, output: str | None = None
+) -> DataFrame:
     readings = inputs.weather(feeds, (baseline_year, baseline_year))
-    return weather_change(readings, inputs.weather_forecasts(forecasts, feeds), inputs.keys)
+    change = weather_change(readings, inputs.weather_forecasts(forecasts, feeds), inputs.keys)
+    if output:
+        write_csv(change, output, partition_by=["parameter"], sort_by=month_key(inputs.keys))
+    return change

@@ -6,6 +6,7 @@ from hazecast.catalog import COUNTY, DEFAULT_STATE, RECENT_HISTORY, STATE, WEATH
 from hazecast.models.regressors import DEFAULT_MODEL, MODELS
 from hazecast.operators.forecasts import append_forecast
 from hazecast.operators.monthly import monthly_weather
+from hazecast.operators.series import training_window
 from hazecast.plans.forecasting import weather_forecast
 from hazecast.sources import schemas
 from hazecast.sources.inputs import Feeds, Folders, Inputs
@@ -21,6 +22,7 @@ def state_weather_forecast(
     *,
     feeds: Feeds = None,
     years: Years = RECENT_HISTORY,
+    months: int | None = None,
     model: str = DEFAULT_MODEL,
     whole_labels: bool = False,
     grid: str | None = None,
@@ -32,7 +34,7 @@ def state_weather_forecast(
     read, and `history`, the observed months with the forecast appended.
     """
     inputs = Inputs(spark, folder, STATE)
-    history = monthly_weather(inputs.weather(feeds, years), STATE)
+    history = _history(inputs, feeds, years, months)
     if output:
         Files(spark).require_absent(output)
         history = materialize(history)
@@ -52,6 +54,7 @@ def county_weather_forecast(
     state: int | None = DEFAULT_STATE,
     feeds: Feeds = None,
     years: Years = RECENT_HISTORY,
+    months: int | None = None,
     model: str = DEFAULT_MODEL,
     whole_labels: bool = False,
     grid: str | None = None,
@@ -62,7 +65,7 @@ def county_weather_forecast(
     `output` gets one header CSV table per feed.
     """
     inputs = Inputs(spark, folder, COUNTY, state)
-    history = monthly_weather(inputs.weather(feeds, years), COUNTY)
+    history = _history(inputs, feeds, years, months)
     forecast = weather_forecast(history, inputs.grid(grid, grid_header), COUNTY, MODELS[model], whole_labels)
     return _export(forecast, output, COUNTY)
 
@@ -90,10 +93,15 @@ def history_and_forecast(
     `output` gets one sorted header CSV table per feed.
     """
     inputs = Inputs(spark, folder, COUNTY)
-    history = monthly_weather(inputs.weather(WEATHER_FEEDS, years), COUNTY)
+    history = _history(inputs, WEATHER_FEEDS, years)
     return _export(append_forecast(history, inputs.weather_forecasts(weather_forecasts), COUNTY), output, COUNTY)
 
 
+def _history(inputs: Inputs, feeds: Feeds, years: Years, months: int | None = None) -> DataFrame:
+    history = monthly_weather(inputs.weather(feeds, years), inputs.keys)
+    return history if months is None else training_window(history, inputs.keys, months)
+
+
 def _export(table: DataFrame, output: str | None, keys: Keys) -> DataFrame:
     if output:
         write_csv(table, output, partition_by=["parameter"], sort_by=month_key(keys))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.catalog import Keys, series_key, series_month_key
+from hazecast.catalog import Keys, month_key, series_key, series_month_key
+from hazecast.functions.index import index_band
 from hazecast.functions.numeric import TOLERANCE, snap_to_zero
 from hazecast.models.regressors import MODELS
 from hazecast.models.selection import lowest_error
@@ -38,6 +39,27 @@ def select_model(scores: DataFrame, group: Keys) -> DataFrame:
     return chosen.selectExpr(*group, "model_name", f"CASE model_name {errors} END AS mse", "candidates")
 
 
+def index_skill(forecast: DataFrame, observed: DataFrame, keys: Keys) -> DataFrame:
+    """Per region: how close the forecast index came to the observed one, and how close last year's would have.
+
+    A month counts if it was observed in both years and some pollutant had a forecast. `skill` is the share of
+    the persistence error that the forecast avoids: 1 is perfect, and below 0 is worse than persistence.
+    """
+    months = (
+        forecast.where("global_aqi > 0")
+        .join(observed.selectExpr(*month_key(keys), "global_aqi AS actual"), month_key(keys))
+        .join(observed.selectExpr(*keys, "year + 1 AS year", "month", "global_aqi AS last_year"), month_key(keys))
+    )
+    scores = months.groupBy(*keys, "year").agg(
+        F.expr("count(*) AS scored_months"),
+        F.avg((index_band("global_aqi") == index_band("actual")).cast("int")).alias("band_hit_rate"),
+        F.expr("avg(global_aqi - actual) AS bias"),
+        F.expr("avg(abs(global_aqi - actual)) AS mae"),
+        F.expr("avg(abs(last_year - actual)) AS mae_persistence"),
+    )
+    return scores.selectExpr("*", "1 - try_divide(mae, mae_persistence) AS skill")
+
+
 def correlations(rows: DataFrame, keys: Keys, features: Keys) -> DataFrame:
     """Per series and feature: Pearson's `correlation` with the label; null if either is constant."""
 
@@ -52,4 +74,5 @@ def correlations(rows: DataFrame, keys: Keys, features: Keys) -> DataFrame:
         F.expr("count(*) AS training_months"), *(F.expr(f"{pearson(feature)} AS {feature}") for feature in features)
     )
     long = wide.unpivot([*series_key(keys), "training_months"], list(features), "feature", "correlation")
-    return long.select(*series_key(keys), "feature", "training_months", snap_to_zero("correlation").alias("correlation"))
+    correlation = snap_to_zero("correlation").alias("correlation")
+    return long.select(*series_key(keys), "feature", "training_months", correlation)

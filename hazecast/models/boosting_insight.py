@@ -1,20 +1,12 @@
-"""Looking inside the boosted models: how they converge, what they rely on, and which settings suit them."""
-
-from collections.abc import Sequence
-from itertools import product
+"""Looking inside the boosted models: how they converge, and what they rely on."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hazecast.catalog import Keys, series_key
 from hazecast.models.grouped import fit_series, pack_series
-from hazecast.models.regressors import Boosting, MeanLabel, Panel
-from hazecast.models.selection import FOLDS, year_folds
-
-SEARCH_DEPTHS = (2, 3, 5)
-SEARCH_STEPS = (0.05, 0.1, 0.2)
-SEARCH_TREE_COUNTS = (5, 10, 20, 30)
+from hazecast.models.panels import Panel
+from hazecast.models.regressors import Boosting, MeanLabel
 
 
 def error_curve(rows: DataFrame, keys: Keys, features: Keys, model: Boosting) -> DataFrame:
@@ -58,44 +50,3 @@ def importances(rows: DataFrame, keys: Keys, features: Keys, model: Boosting) ->
         "gain / total AS importance",
         "if(total IS NULL, NULL, 1 + size(filter(gains, other -> other > gain))) AS place",
     )
-
-
-def search_settings(
-    rows: DataFrame,
-    keys: Keys,
-    features: Keys,
-    depths: Sequence[int] = SEARCH_DEPTHS,
-    steps: Sequence[float] = SEARCH_STEPS,
-    tree_counts: Sequence[int] = SEARCH_TREE_COUNTS,
-    folds: int = FOLDS,
-) -> DataFrame:
-    """Per series and combination of settings: the cross-validated `mse` and its `place`, the simplest first on ties.
-
-    A shorter ensemble is the beginning of a longer one, so all tree counts are scored from a single fit.
-    """
-    tree_counts = sorted(set(tree_counts))
-    models = [Boosting(tree_counts[-1], depth, step) for depth, step in product(sorted({*depths}), sorted({*steps}))]
-
-    def test_errors(panel: Panel) -> np.ndarray:
-        errors = [
-            panel.test_error(predictions)
-            for model in models
-            for trees, (predictions, _) in enumerate(model.stages(panel), start=1)
-            if trees in tree_counts
-        ]
-        return np.column_stack(errors)
-
-    settings = ", ".join(
-        f"struct({model.depth:d} AS depth, {trees:d} AS trees, {model.step}D AS step, results[{at}] AS error)"
-        for at, (model, trees) in enumerate(product(models, tree_counts))
-    )
-    series = series_key(keys)
-    fitted = fit_series(year_folds(rows, keys, features, folds), keys, features, test_errors)
-    scores = (
-        fitted.selectExpr(*series, "bigint(size(months)) AS training_months", f"inline(array({settings}))")
-        .repartition(*series)
-        .groupBy(*series, "depth", "trees", "step", "training_months")
-        .agg(F.expr("sum(error) / training_months AS mse"))
-    )
-    best_first = Window.partitionBy(*series).orderBy("mse", "depth", "trees", "step")
-    return scores.withColumn("place", F.row_number().over(best_first))

@@ -5,24 +5,25 @@ series has at most twelve rows a year however many readings stand behind them. P
 the cluster and handed to NumPy through Arrow, a block of series at a time.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from hazecast.catalog import CALENDAR_FEATURES, Keys, series_key
+from hazecast.models import panels, regressors
 from hazecast.models.calendar_trend import forecast_calendar_trend
-from hazecast.models.regressors import Linear, Panel, Regressor
+from hazecast.models.panels import Fit, Panel, fit_batches
+from hazecast.models.regressors import Linear, Regressor
 from hazecast.sources.schemas import DOUBLE, LONG, struct
 
-# Enough series to spread NumPy's cost per call, few enough for their histograms to stay in the CPU cache.
-_BLOCK_SIZE = 48
-
-Fit = Callable[[Panel], np.ndarray]
-"""Gives a panel's results: a value for each row that is not for training, or a matrix with a row per series."""
+# Tasks receive these modules with their closure, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(panels)
+cloudpickle.register_pickle_by_value(regressors)
 
 
 def spread(frame: DataFrame, keys: Keys) -> DataFrame:
@@ -55,59 +56,30 @@ def fit_series(packed: DataFrame, keys: Keys, features: Keys, fit: Fit) -> DataF
     """Run `fit` over packed series. A series' random seed comes from its key alone.
 
     In each row, `months` gives way to the number of `training_months`, the `other_months` in time order, and
-    the array of `results`, which is null if there was nothing to train on.
+    the array of `results`, which is null if there was nothing to train on. A `choice` column, if there is
+    one, is handed to the fit.
     """
-    carried = [column for column in packed.schema if column.name != "months"]
+    carried = [column for column in packed.schema if column.name not in ("months", "choice")]
     added = struct(training_months=LONG, other_months=packed.schema["months"].dataType, results=ArrayType(DOUBLE))
-    names = [column.name for column in carried]
-
-    def as_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array(np.append(0, lengths.cumsum()), pa.int32()), values)
-
-    def fit_block(block: pa.RecordBatch) -> pa.RecordBatch:
-        def field(name: str) -> np.ndarray:
-            return months.field(name).to_numpy(zero_copy_only=False)
-
-        months = block["months"].flatten()
-        sizes = block["months"].value_lengths().to_numpy()
-        series = np.arange(len(sizes)).repeat(sizes)
-        months = months.take(np.lexsort((field("month"), field("year"), series)))
-        training = np.bincount(series[field("is_training")], minlength=len(sizes))
-        can_fit = training > 0
-        results = pa.nulls(len(sizes), pa.list_(pa.float64()))
-        if can_fit.any():
-            rows = can_fit[series]
-            renumbered = can_fit.cumsum() - 1
-            values = fit(
-                Panel(
-                    series=renumbered[series[rows]],
-                    features=np.column_stack([field(name)[rows] for name in features]).astype(float),
-                    labels=field("label")[rows],
-                    is_training=field("is_training")[rows],
-                    seeds=block["seed"].to_numpy().view(np.uint64)[can_fit],
-                )
-            )
-            lengths = (sizes - training)[can_fit] if values.ndim == 1 else np.full(len(values), values.shape[1])
-            results = as_lists(pa.array(values.ravel()), lengths).take(pa.array(renumbered, mask=~can_fit))
-        others = as_lists(months.filter(~field("is_training")), sizes - training)
-        return pa.record_batch([*block.select(names).columns, training, others, results], [*names, *added.names])
-
-    def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _BLOCK_SIZE):
-                yield fit_block(batch.slice(start, _BLOCK_SIZE))
-
-    seeded = packed.withColumn("seed", F.xxhash64(*series_key(keys)))
-    return seeded.mapInArrow(fit_partition, StructType([*carried, *added]))
+    blocks = packed.selectExpr(
+        *(column.name for column in carried),
+        "months",
+        f"xxhash64({', '.join(series_key(keys))}) AS seed",
+        "choice" if "choice" in packed.columns else "0 AS choice",
+    )
+    return blocks.mapInArrow(partial(fit_batches, features=features, fit=fit), StructType([*carried, *added]))
 
 
 def predict_series(packed: DataFrame, keys: Keys, features: Keys, model: Regressor) -> DataFrame:
     """One row per month that is not for training, with its features, `training_months` and `predicted`."""
-    carried = [name for name in packed.columns if name != "months"]
     fitted = fit_series(packed, keys, features, lambda panel: model.predict(panel)[~panel.is_training])
-    rows = fitted.selectExpr(*carried, "training_months", "inline(arrays_zip(other_months, results))")
-    month = "other_months.* EXCEPT (label, is_training)"
-    return rows.selectExpr(*carried, month, "training_months", "results AS predicted")
+    rows = fitted.selectExpr("* EXCEPT (other_months, results)", "explode(arrays_zip(other_months, results)) AS scored")
+    return rows.selectExpr(
+        "* EXCEPT (training_months, scored)",
+        "scored.other_months.* EXCEPT (label, is_training)",
+        "training_months",
+        "scored.results AS predicted",
+    )
 
 
 def score_series(packed: DataFrame, keys: Keys, features: Keys, models: Mapping[str, Regressor]) -> DataFrame:

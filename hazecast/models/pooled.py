@@ -44,6 +44,8 @@ def forecast_pooled(rows: DataFrame, features: Keys, model: Regressor) -> DataFr
     side because a single one leaves the cluster idle between tree levels.
     """
     stored = scratch_table(rows, "pooled", partition_by=["is_training", "parameter"])
+    # Spark reads an empty string back from a folder name as null.
+    stored = stored.fillna({"parameter": ""})
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(stored)
     kept = [name for name in rows.columns if name != "is_training"]
 
@@ -54,7 +56,8 @@ def forecast_pooled(rows: DataFrame, features: Keys, model: Regressor) -> DataFr
         return scored.selectExpr(*kept, f"{training_rows}L AS training_rows", "prediction AS predicted")
 
     sizes = dict(stored.where("is_training").groupBy("parameter").count().collect())
+    spark = rows.sparkSession
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        fits = [pool.submit(inheritable_thread_target(rows.sparkSession)(fit_and_score), *size) for size in sizes.items()]
+        fits = [pool.submit(inheritable_thread_target(spark)(fit_and_score), *size) for size in sizes.items()]
     no_rows = stored.limit(0).selectExpr(*kept, "0L AS training_rows", "0D AS predicted")
     return reduce(DataFrame.unionByName, (fit.result() for fit in fits), no_rows)

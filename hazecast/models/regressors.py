@@ -9,70 +9,20 @@ No sum ever runs across series, so a forecast is the same, to the last bit, whic
 """
 
 import math
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
-from pyspark import cloudpickle
 
-# Tasks receive this module with their closure, so executors need NumPy but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from hazecast.models.panels import Panel
 
-MAX_BINS = 32
 MAX_DEPTH = 10
 _NOISE = 1e-9
 _ROUNDING = 1e-11
 
 
-@dataclass(frozen=True)
-class Panel:
-    """The rows of several series, one series after the other, each with at least one training row."""
-
-    series: np.ndarray
-    features: np.ndarray
-    labels: np.ndarray
-    is_training: np.ndarray
-    seeds: np.ndarray
-
-    def each_series(self) -> Iterator[tuple[slice, np.ndarray]]:
-        """Per series: all its rows, and the positions of its training rows."""
-        for start, stop in pairwise(np.searchsorted(self.series, np.arange(len(self.seeds) + 1))):
-            yield slice(start, stop), start + np.flatnonzero(self.is_training[start:stop])
-
-    def training_mean(self, values: np.ndarray) -> np.ndarray:
-        """The mean of `values` over each series' training rows."""
-        series = self.series[self.is_training]
-        return np.bincount(series, values[self.is_training]) / np.bincount(series)
-
-    def test_error(self, predictions: np.ndarray) -> np.ndarray:
-        """The summed squared error over each series' rows that are not for training."""
-        return np.bincount(self.series, np.where(self.is_training, 0.0, (predictions - self.labels) ** 2))
-
-    @cached_property
-    def targets(self) -> np.ndarray:
-        """The labels that a fit may see; all others are blanked out."""
-        return np.where(self.is_training, self.labels, 0.0)
-
-    @cached_property
-    def bins(self) -> np.ndarray:
-        """For every row and feature, its interval between the split thresholds of its series."""
-        bins = np.empty(self.features.shape, dtype=np.intp)
-        for rows, training in self.each_series():
-            for feature, values in enumerate(self.features[training].T):
-                bins[rows, feature] = np.searchsorted(_thresholds(values), self.features[rows, feature])
-        return bins
-
-    def within_label_range(self, predictions: np.ndarray) -> np.ndarray:
-        """Undo the rounding that can push a mean of labels just past the smallest or largest of them."""
-        for rows, training in self.each_series():
-            predictions[rows] = predictions[rows].clip(self.labels[training].min(), self.labels[training].max())
-        return predictions
-
-
 class Regressor(Protocol):
     """A kind of model with its settings."""
 
@@ -134,7 +84,7 @@ class Forest:
             size = len(training)
             draws[:, training] = random.multinomial(size, np.full(size, 1 / size), self.trees)
             offered[:, number] = random.random(offered[:, number].shape).argsort(axis=-1) < width / 3
-        total = sum(_grow(panel, panel.targets, draws[tree], self.depth, offered[tree])[0] for tree in range(self.trees))
+        total = sum(_grow(panel, panel.targets, drawn, self.depth, offer)[0] for drawn, offer in zip(draws, offered))
         return panel.within_label_range(total / self.trees)
 
 
@@ -164,22 +114,25 @@ class Boosting:
         return predictions
 
 
+@dataclass(frozen=True)
+class Chosen:
+    """Gives each series a model of its own: the candidate at the position that the panel's `choices` name."""
+
+    candidates: tuple[Regressor, ...]
+
+    def predict(self, panel: Panel) -> np.ndarray:
+        predictions = np.empty(len(panel.series))
+        for choice in np.unique(panel.choices):
+            picked = panel.choices == choice
+            predictions[picked[panel.series]] = self.candidates[choice].predict(panel.subset(picked))
+        return predictions
+
+
 # The candidates of model selection. Of two with the same error, the earlier wins.
 MODELS: dict[str, Regressor] = {"linear": Linear(), "forest": Forest(), "tree": Tree(), "gbt": Boosting()}
 DEFAULT_MODEL = "gbt"
 
 
-def _thresholds(values: np.ndarray) -> np.ndarray:
-    """Midpoints between neighbouring values: all of them, or those nearest to evenly spaced ranks."""
-    distinct, counts = np.unique(values, return_counts=True)
-    midpoints = (distinct[:-1] + distinct[1:]) / 2
-    if len(distinct) <= MAX_BINS:
-        return midpoints
-    middle_ranks = (counts.cumsum() - counts / 2)[1:-1]
-    wanted_ranks = np.arange(1, MAX_BINS) * len(values) / MAX_BINS
-    return midpoints[np.unique(np.searchsorted(middle_ranks, wanted_ranks, side="right"))]
-
-
 def _grow(
     panel: Panel, targets: np.ndarray, weights: np.ndarray, depth: int, offered: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:

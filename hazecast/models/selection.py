@@ -1,14 +1,23 @@
-"""Comparing kinds of model on months they have not seen, and forecasting with the best."""
+"""Comparing kinds of model on months they have not seen, and putting those errors to use in forecasts."""
 
 from collections.abc import Iterable
-from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.catalog import Keys, series_key, series_month_key
-from hazecast.models.grouped import pack_for_forecast, pack_series, predict_series, score_series
-from hazecast.models.regressors import DEFAULT_MODEL, MODELS, MeanLabel
+from hazecast.models.grouped import (
+    fit_series,
+    forecast,
+    pack_for_forecast,
+    pack_series,
+    predict_series,
+    score_series,
+    spread,
+)
+from hazecast.models.panels import Panel
+from hazecast.models.regressors import DEFAULT_MODEL, MODELS, Chosen, MeanLabel, Regressor
 from hazecast.storage.scratch import materialize
 
 TEST_SHARE = 0.2
@@ -79,11 +88,39 @@ def forecast_with_best(training: DataFrame, scoring: DataFrame, keys: Keys, feat
     winners = holdout_scores(with_subset(training, keys), keys, features).select(
         *series_key(keys), *errors, F.coalesce(lowest_error(), F.lit(DEFAULT_MODEL)).alias("model_name")
     )
-    packed = materialize(pack_for_forecast(training, scoring, keys, features).join(winners, series_key(keys)))
-    forecasts = (
-        predict_series(packed.where(F.col("model_name") == name), keys, features, model)
-        for name, model in MODELS.items()
-    )
-    return reduce(DataFrame.unionByName, forecasts).selectExpr(
-        *series_month_key(keys), "training_months", *errors, "model_name", "predicted"
-    )
+    choice = F.array_position(F.lit(list(MODELS)), F.col("model_name")) - 1
+    packed = pack_for_forecast(training, scoring, keys, features).join(winners, series_key(keys))
+    chosen = spread(packed.withColumn("choice", choice), series_key(keys))
+    forecasts = predict_series(chosen, keys, features, Chosen(tuple(MODELS.values())))
+    return forecasts.selectExpr(*series_month_key(keys), "training_months", *errors, "model_name", "predicted")
+
+
+def error_margins(
+    rows: DataFrame, keys: Keys, features: Keys, model: Regressor, coverage: float, folds: int = FOLDS
+) -> DataFrame:
+    """Per series: the `margin` that the model's error stays within with probability `coverage`.
+
+    It is the matching rank among the absolute errors on held-out years (cross-conformal prediction, Vovk 2015),
+    so it assumes nothing about their distribution. It is null for a series too short to have that rank.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError("coverage must lie between 0 and 1")
+
+    def misses(panel: Panel) -> np.ndarray:
+        return np.abs(model.predict(panel) - panel.labels)[~panel.is_training]
+
+    by_fold = fit_series(year_folds(rows, keys, features, folds), keys, features, misses)
+    ranked = by_fold.groupBy(*series_key(keys)).agg(F.expr("sort_array(flatten(collect_list(results))) AS misses"))
+    rank = f"int(ceil((size(misses) + 1) * {coverage}))"
+    return ranked.selectExpr(*series_key(keys), f"try_element_at(misses, {rank}) AS margin")
+
+
+def forecast_with_intervals(
+    training: DataFrame, scoring: DataFrame, keys: Keys, features: Keys, model: Regressor, coverage: float
+) -> DataFrame:
+    """A forecast with the `lower` and `upper` ends of its series' error margin."""
+    training = materialize(training)
+    margins = error_margins(training, keys, features, model, coverage)
+    bounded = forecast(training, scoring, keys, features, model).join(margins, series_key(keys), "left")
+    ends = ("predicted - margin AS lower", "predicted + margin AS upper")
+    return bounded.selectExpr(*series_month_key(keys), "training_months", "predicted", *ends)

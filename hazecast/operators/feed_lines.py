@@ -57,7 +57,8 @@ def accepted_readings(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that hold data but do not load, with the `reason`."""
-    return parsed.where("verdict NOT IN ('ok', 'header', 'blank')").selectExpr(*LINE_KEY, "verdict AS reason", "line_text")
+    rejected = parsed.where("verdict NOT IN ('ok', 'header', 'blank')")
+    return rejected.selectExpr(*LINE_KEY, "verdict AS reason", "line_text")
 
 
 def verdict_counts(parsed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from hazecast.storage.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.hazecast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 ROWS_PER_SLICE = 2_000_000
+MAX_CROWDED_KEYS = 100_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
@@ -29,11 +30,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, rows_per_slice: in
 def crowded_keys(rows: DataFrame, keys: Keys, max_rows: int) -> DataFrame:
     """The keys that hold more than `max_rows` rows each, with their `row_count`.
 
-    There are fewer of them than rows divided by `max_rows`: at most two million short rows for a trillion
-    at the limits used here, which is why they may be broadcast.
+    Only the largest `MAX_CROWDED_KEYS` are named, so the result can always be broadcast. Any other key holds
+    under a hundred-thousandth of the rows, and takes the caller's ordinary path, which is just as exact.
     """
     counts = rows.groupBy(*keys).agg(F.expr("count(*) AS row_count"))
-    return materialize(counts.where(f"row_count > {max_rows:d}"))
+    return materialize(counts.where(f"row_count > {max_rows:d}").orderBy(F.desc("row_count")).limit(MAX_CROWDED_KEYS))
 
 
 def _sliced_join(rows: DataFrame, lookup: DataFrame, on: list[str], rows_per_slice: int) -> DataFrame:

@@ -46,8 +46,8 @@ def add_totals(stored: DataFrame, totals: DataFrame, keys: Keys, delivery: str)
     return joined.select(*series_month_key(keys), *map(F.expr, sums), *history)
 
 
-def refresh_report(table: DataFrame, keys: Keys, delivery: str) -> DataFrame:
-    """Each month's mean after and before the latest `delivery`, and what that delivery did to it."""
+def refresh_report(table: DataFrame, keys: Keys, delivery: str | None) -> DataFrame:
+    """Each month's mean after and before the latest `delivery`, if any, and what that delivery did to it."""
     months = table.withColumns(
         {"max_value": F.expr("try_divide(value_sum, value_count)"), "is_changed": F.col("delivery") == delivery}
     )

@@ -6,7 +6,7 @@ that holds a third of the rows sends no more through the shuffle than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.catalog import (
@@ -44,20 +44,21 @@ def monthly_weather(readings: DataFrame, keys: Keys) -> DataFrame:
     return monthly_mean(readings, keys, "arithmetic_mean", "arithmetic_mean")
 
 
-def widen_weather(weather: DataFrame, on: Keys) -> DataFrame:
-    """One row per value of `on`, with each feed's mean and the list of `missing_feeds` that have no row."""
+def widen_weather(weather: DataFrame, on: Keys, *extras: Column) -> DataFrame:
+    """One row per value of `on`, with each feed's mean, the `missing_feeds` that have no row, and other aggregates."""
     means = (
         F.expr(f"avg(arithmetic_mean) FILTER (WHERE parameter = '{feed}') AS {column}")
         for feed, column in WEATHER_COLUMNS.items()
     )
     absent = ", ".join(f"if(any(parameter = '{feed}'), NULL, '{feed}')" for feed in sorted(WEATHER_FEEDS))
-    return weather.groupBy(*on).agg(*means, F.expr(f"concat_ws(',', {absent}) AS missing_feeds"))
+    return weather.groupBy(*on).agg(*means, F.expr(f"concat_ws(',', {absent}) AS missing_feeds"), *extras)
 
 
-def join_weather(pollutants: DataFrame, weather: DataFrame, on: Keys) -> DataFrame:
-    """Append the four weather means to the pollutant rows for which all four feeds have a row."""
-    complete = widen_weather(weather, on).where("missing_feeds = ''")
-    return pollutants.join(complete, list(on)).selectExpr(*pollutants.columns, *WEATHER_COLUMNS.values())
+def join_weather(pollutants: DataFrame, weather: DataFrame, on: Keys, *extras: Column) -> DataFrame:
+    """Append the four weather means, and any `extras`, to the pollutant rows for which all four feeds have a row."""
+    complete = widen_weather(weather, on, *extras).where("missing_feeds = ''")
+    appended = [name for name in complete.columns if name not in (*on, "missing_feeds")]
+    return pollutants.join(complete, list(on)).selectExpr(*pollutants.columns, *appended)
 
 
 def site_days(pollutants: DataFrame, weather: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ A plan has the same shape for five regions as for fifty thousand: feeds and regi
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazecast.catalog import (
     CALENDAR_FEATURES,
@@ -28,6 +29,7 @@ from hazecast.operators.air_index import overall_index
 from hazecast.operators.forecasts import align_weather, combine_pollutants
 from hazecast.operators.monthly import join_weather, monthly_pollutant, monthly_weather, training_months
 from hazecast.operators.readings import filter_years
+from hazecast.operators.series import fill_gaps
 from hazecast.storage.scratch import materialize
 
 
@@ -45,12 +47,24 @@ class ChainSettings:
         ends = (*self.pollutant_years, *self.weather_years)
         return min(ends), max(ends)
 
+    def shifted(self, years: int) -> "ChainSettings":
+        """The same settings for a forecast that many years later."""
+        periods = ((first + years, last + years) for first, last in (self.pollutant_years, self.weather_years))
+        return ChainSettings(self.model, *periods)
+
 
 def pollutant_features(pollutants: DataFrame, weather_months: DataFrame, keys: Keys) -> DataFrame:
     """Monthly pollutant means beside the month's weather, for the months in which all four feeds reported."""
     return join_weather(monthly_pollutant(pollutants, keys), weather_months, month_key(keys))
 
 
+def gap_filled_features(pollutants: DataFrame, weather_months: DataFrame, keys: Keys) -> DataFrame:
+    """`pollutant_features` on weather whose inner gaps are interpolated, with the number of `filled_feeds`."""
+    filled = fill_gaps(weather_months.where("arithmetic_mean IS NOT NULL"), keys, "arithmetic_mean")
+    filled_feeds = F.expr("int(count_if(is_filled)) AS filled_feeds")
+    return join_weather(monthly_pollutant(pollutants, keys), filled, month_key(keys), filled_feeds)
+
+
 def weather_labels(weather_months: DataFrame, keys: Keys, whole_labels: bool = False) -> DataFrame:
     """The monthly means that a weather model learns from, optionally cut to whole numbers."""
     labels = weather_months.selectExpr(*series_month_key(keys), "arithmetic_mean AS label").where("label IS NOT NULL")

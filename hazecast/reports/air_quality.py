@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.catalog import COUNTY, POLLUTANTS, STATE
+from hazecast.catalog import COUNTY, POLLUTANTS, STATE, Years
 from hazecast.functions.index import ALERT_LEVEL, parameter_sub_index
 from hazecast.functions.parsing import finite_number
 from hazecast.operators.air_index import (
@@ -26,9 +26,9 @@ def reading_sub_index(spark: SparkSession, folder: Folders) -> DataFrame:
     return values.withColumn("sub_index", parameter_sub_index("concentration"))
 
 
-def observed_monthly_aqi(spark: SparkSession, folder: Folders) -> DataFrame:
+def observed_monthly_aqi(spark: SparkSession, folder: Folders, *, years: Years | None = None) -> DataFrame:
     """Compute each state's monthly index from observed means, on the same footing as the forecast."""
-    levels = monthly_mean(Inputs(spark, folder, STATE).pollutants(POLLUTANTS), STATE, "max_value", "level")
+    levels = monthly_mean(Inputs(spark, folder, STATE).pollutants(POLLUTANTS, years), STATE, "max_value", "level")
     return index_table(widen_pollutants(levels, STATE, "level"))
 
 

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.catalog import (
     CALENDAR_FEATURES,
     COUNTY,
+    FORECAST_YEAR,
     FULL_HISTORY,
     POLLUTANT_FEATURES,
+    POLLUTANTS,
     RECENT_HISTORY,
     STATE,
     WEATHER_FEATURES,
+    WEATHER_FEEDS,
     Keys,
     Years,
     series_key,
@@ -20,14 +23,19 @@ from hazecast.catalog import (
 from hazecast.functions.dates import year_month
 from hazecast.jobs.features import build_features
 from hazecast.models import boosting_insight, selection
-from hazecast.models.accuracy import correlations, match_observations, score_errors, select_model
+from hazecast.models.accuracy import correlations, index_skill, match_observations, score_errors, select_model
 from hazecast.models.calendar_trend import backtest_calendar_trend
 from hazecast.models.pooled import forecast_pooled
 from hazecast.models.regressors import DEFAULT_MODEL, MODELS, Boosting
+from hazecast.models.tuning import Search, search_settings
+from hazecast.operators.forecasts import clean_grid
 from hazecast.operators.monthly import observed_months, training_months
-from hazecast.operators.readings import union_feeds
+from hazecast.operators.readings import filter_years, union_feeds
+from hazecast.plans.forecasting import ChainSettings, aqi_forecast
+from hazecast.reports.air_quality import observed_monthly_aqi
 from hazecast.reports.levels import site_day_features
 from hazecast.sources.inputs import Folders, Inputs
+from hazecast.storage.scratch import materialize
 
 
 def holdout_split(
@@ -55,14 +63,14 @@ def boosting_settings_search(
     spark: SparkSession,
     folder: Folders,
     *,
-    depths: Sequence[int] = boosting_insight.SEARCH_DEPTHS,
-    steps: Sequence[float] = boosting_insight.SEARCH_STEPS,
-    tree_counts: Sequence[int] = boosting_insight.SEARCH_TREE_COUNTS,
+    depths: Sequence[int] = Search.depths,
+    steps: Sequence[float] = Search.steps,
+    tree_counts: Sequence[int] = Search.tree_counts,
     folds: int = selection.FOLDS,
 ) -> DataFrame:
     """Cross-validate depth, tree count and step of each state's boosted pollutant models; place 1 is the best."""
     rows = _training_rows(spark, folder, STATE)
-    return boosting_insight.search_settings(rows, STATE, POLLUTANT_FEATURES, depths, steps, tree_counts, folds)
+    return search_settings(rows, STATE, POLLUTANT_FEATURES, Search(depths, steps, tree_counts, folds)).drop("choice")
 
 
 def boosting_error_curve(spark: SparkSession, folder: Folders, *, years: Years = RECENT_HISTORY) -> DataFrame:
@@ -112,6 +120,22 @@ def best_stored_model(spark: SparkSession, folder: Folders) -> DataFrame:
     return select_model(scores, series_key(COUNTY))
 
 
+def aqi_forecast_skill(
+    spark: SparkSession, folder: Folders, *, forecast_year: int = FORECAST_YEAR, model: str = DEFAULT_MODEL
+) -> DataFrame:
+    """Replay the whole state chain for a past year, and score its index against the one that was then observed.
+
+    Only earlier years are used for the forecast. Its rival is persistence: the same month's index a year before.
+    """
+    inputs = Inputs(spark, folder, STATE)
+    settings = ChainSettings(MODELS[model]).shifted(forecast_year - FORECAST_YEAR)
+    observed = materialize(observed_monthly_aqi(spark, folder, years=(forecast_year - 1, forecast_year)))
+    grid = clean_grid(filter_years(observed, (forecast_year, forecast_year)), STATE)
+    pollutants = inputs.pollutants(POLLUTANTS, settings.pollutant_years)
+    forecast = aqi_forecast(pollutants, inputs.weather(WEATHER_FEEDS, settings.all_years), grid, STATE, settings)
+    return index_skill(forecast, observed, STATE)
+
+
 def _training_rows(spark: SparkSession, folder: Folders, keys: Keys) -> DataFrame:
     return training_months(build_features(Inputs(spark, folder, keys)), keys)
 

@@ -10,6 +10,9 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Daily readings compress well and are costly to parse, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Stages and micro-batches repeat the same plans; these let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression multiplies the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

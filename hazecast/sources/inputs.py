@@ -40,6 +40,10 @@ class Inputs:
         """The name of the region level, as it appears in table names."""
         return self.keys[-1].removesuffix("_code")
 
+    def qualified_folders(self) -> list[str]:
+        """The folders as full URIs, by which a rerun recognises them however they were spelled."""
+        return sorted(map(self._files.qualify, self.folders))
+
     def raw_pollutants(self, pollutants: Feeds = None, years: Years | None = None) -> DataFrame:
         """Daily pollutant rows as delivered. The arguments only choose among CSV files."""
         return self._daily("daily_pollutant", schemas.DAILY_POLLUTANT, pollutants or POLLUTANTS, years)

@@ -18,6 +18,7 @@ def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     A header that disagrees with the schema, or a value of the wrong type, is an error.
     """
+    _require_finished(spark, path)
     rows = spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST", escape='"')
     return rows.selectExpr(*schema.names)
 
@@ -41,6 +42,7 @@ def read_delimited_text(spark: SparkSession, path: str) -> DataFrame:
 
     Blank lines and every repeat of the header are dropped, so concatenated files read as one table.
     """
+    _require_finished(spark, path)
     lines = spark.read.text(path)
     first_lines = map(Files(spark).first_line, sorted(map(unquote, lines.inputFiles())))
     header = next(filter(None, first_lines), None)
@@ -77,5 +79,12 @@ def write_csv(
 
 def write_sharded(forecast: DataFrame, path: str, keys: Keys, shard_size: int = SHARD_SIZE) -> None:
     """Write `parameter=<feed>/shard=<n>` folders of one file and at most `shard_size` regions each."""
+    Files(forecast.sparkSession).require_absent(path)
     sharded = assign_shards(forecast, keys, shard_size)
     write_csv(sharded, path, partition_by=["parameter", "shard"], sort_by=month_key(keys), single_file=True)
+
+
+def _require_finished(spark: SparkSession, path: str) -> None:
+    """An interrupted write would otherwise read as a table with rows missing, and those would become zeros."""
+    if Files(spark).exists(f"{path}/_temporary"):
+        raise ValueError(f"{path} is still being written, or its job was stopped")

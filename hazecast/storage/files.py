@@ -32,6 +32,11 @@ class Files:
         file_system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
         return file_system.globStatus(location) or []
 
+    def qualify(self, path: str) -> str:
+        """The full URI of a path."""
+        file_system, location = self._locate(path)
+        return file_system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder has this path."""
         file_system, location = self._locate(path)

@@ -76,6 +76,10 @@ class KeyedTable(ABC):
         that must not be repeated, such as adding up counts, passes a `batch_id`: it is applied only once.
         """
 
+    def batch_ids(self) -> list[str]:
+        """The ids of the batches applied so far."""
+        return []
+
 
 class ConnectorTable(KeyedTable):
     """An existing table in a database that replaces rows by primary key on its own."""
@@ -142,6 +146,9 @@ class FileTable(KeyedTable):
             if not was_cached:
                 batch.unpersist()
 
+    def batch_ids(self) -> list[str]:
+        return self._last_commit().batch_ids
+
     def superseded_folders(self) -> list[str]:
         """Snapshot folders that the table no longer uses; an operator may remove them between runs."""
         in_use = set(self._last_commit().snapshots.values())
@@ -166,8 +173,12 @@ class FileTable(KeyedTable):
         return commit
 
     def _layout(self) -> dict[str, Any]:
-        columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in self.schema)
-        return {"format": self.store.data_format, "columns": columns, "keys": self.keys, "partitions": self.partition_by}
+        return {
+            "format": self.store.data_format,
+            "columns": ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in self.schema),
+            "keys": self.keys,
+            "partitions": self.partition_by,
+        }
 
     def _scan(self, commit: _Commit) -> DataFrame:
         folders = [escape_glob(f"{self.path}/{snapshot}/{part}") for part, snapshot in commit.snapshots.items()]
@@ -198,11 +209,16 @@ class FileTable(KeyedTable):
         files.publish(f"{self.path}/_commits/{number:010d}.json", json.dumps(asdict(commit)))
 
 
-def read_table(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """The current rows of the keyed file table at `path`, which records its own format and columns."""
+def open_table(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> FileTable:
+    """The keyed file table at `path`, which records its own format and columns."""
     layout = _Commit.latest(spark, path).layout
     if layout is None:
         raise FileNotFoundError(f"{path} holds no keyed table")
     root, _, name = path.rstrip("/").rpartition("/")
     store = KeyedStore(spark, root or ".", layout["format"], options)
-    return store.table(name, StructType.fromDDL(layout["columns"]), layout["keys"], layout["partitions"]).read()
+    return FileTable(store, name, StructType.fromDDL(layout["columns"]), layout["keys"], layout["partitions"])
+
+
+def read_table(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """The current rows of the keyed file table at `path`."""
+    return open_table(spark, path, options).read()

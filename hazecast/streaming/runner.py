@@ -27,7 +27,7 @@ _STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The stream of rows in the Parquet files that appear in a folder."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 

@@ -99,6 +99,8 @@ def write_rough_tables(source: Path, folder: Path) -> str:
         for name, received, value in product((None, "hill", "Ｈill", "😀"), (EARLY, LATE, LATE), ("0.201", None))
     ]
     tables["daily_weather"] += [weather(feed, **odd) for feed, odd in product(WEATHER_FEEDS, oddities)]
+    tables["daily_pollutant"] += [pollutant(code, value="9") for code in ("99999", "")]
+    tables["daily_weather"] += [weather(feed, value="9") for feed in ("temp", "SOLAR")]
     tables["daily_weather"] += [weather("WIND", quantity=name) for name in (None, " WIND speed ", "Temperature")]
     tables["daily_aqi"] += [{**row, "aqi": row["arithmetic_mean"]} for row in (weather(**odd) for odd in oddities)]
     new_year = {"2015-12-30": "101", "2015-12-31": "301", "2016-01-01": "150", "2016-01-02": "100", "2016-01-03": "101"}
@@ -112,11 +114,14 @@ def write_rough_tables(source: Path, folder: Path) -> str:
 
 def _degenerate_series() -> list[dict]:
     one_month = [{"state": "70", "date": "2016-07-01", "value": "3.5"}]
-    constant = [{"state": "71", "date": f"{year}-0{month}-01", "value": "0.1"} for year in (2015, 2017) for month in (1, 7)]
+    constant = [
+        {"state": "71", "date": f"{year}-0{month}-01", "value": "0.1"} for year in (2015, 2017) for month in (1, 7)
+    ]
     in_step = [{"state": "72", "date": f"{2013 + step}-0{1 + 2 * step}-01", "value": str(step**2)} for step in range(4)]
     one_year = [{"state": "73", "date": f"2014-0{month}-01", "value": str(-month * 1.3)} for month in (2, 3, 9)]
     no_values = [{"state": "74", "date": f"2016-0{month}-01", "value": "n/a"} for month in (1, 7)]
-    rows = [*one_month, *constant, *in_step, *one_year, *no_values]
+    ancient = [{"state": "75", "date": date, "value": "40"} for date in ("0999-11-30", "1000-02-01")]
+    rows = [*one_month, *constant, *in_step, *one_year, *no_values, *ancient]
     return [{**row, "site_id": int(row["state"])} for row in rows]
 
 
@@ -126,7 +131,8 @@ def _odd_outlooks() -> list[dict]:
         for month, last_value in enumerate((None, math.nan, math.inf, -math.inf, -4.0, 0.201, 0.0), start=1):
             writes += [(parameter, 0.05, 70, 1, 2018, month), (parameter, last_value, 70, 1, 2018, month)]
         writes += [(parameter, 1.0, 99, 1, 2019, 13), (parameter, 1.0, None, 1, 2018, 1), (parameter, 1.0, 6, None)]
-    tied = [outlook(-at, predicted=3.0, state=70, year=2016, model_name=name) for at, name in enumerate(("tree", "forest", "GBT"))]
+    methods = enumerate(("tree", "forest", "GBT"))
+    tied = [outlook(-at, predicted=3.0, state=70, year=2016, model_name=name) for at, name in methods]
     return [*tied, *(outlook(write_id, *write) for write_id, write in enumerate(writes, start=1))]
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from hazecast.catalog import FORECAST_COLUMNS, WEATHER_FEEDS
+from hazecast.catalog import FORECAST_COLUMNS, POLLUTANTS, WEATHER_FEEDS
 from hazecast.jobs import chain, features, index, pollutants, trends, weather
 from hazecast.plain_sql import plain_sql
 from tests.compare import assert_matches_sql, assert_same_rows, csv_files
@@ -24,7 +24,8 @@ def test_state_jobs_hand_over_through_csv(spark, rough, rough_csv, state_index,
     def run(job, name: str, **settings):
         return job(spark, rough_csv, f"{tmp_path}/{name}", **settings)
 
-    assert_matches_sql(run(features.state_features, "features", single_file=True), rough, plain_sql("state_features"))
+    known_features = f"{plain_sql('state_features')} WHERE parameter IN {POLLUTANTS}"
+    assert_matches_sql(run(features.state_features, "features", single_file=True), rough, known_features)
     forecast = run(weather.state_weather_forecast, "weather")
     stored_weather = {"weather_forecasts": f"{tmp_path}/weather/forecast"}
     run(pollutants.state_pollutant_forecast, "levels", features=f"{tmp_path}/features", shard_size=3, **stored_weather)
@@ -54,7 +55,8 @@ def test_state_jobs_hand_over_through_csv(spark, rough, rough_csv, state_index,
 
 def test_county_jobs_agree_with_both_county_chains(spark, rough, rough_csv, tmp_path):
     def run(job, name: str, **inputs):
-        return job(spark, rough_csv, f"{tmp_path}/{name}", **{key: f"{tmp_path}/{value}" for key, value in inputs.items()})
+        paths = {key: f"{tmp_path}/{value}" for key, value in inputs.items()}
+        return job(spark, rough_csv, f"{tmp_path}/{name}", **paths)
 
     run(features.county_features, "features")
     run(weather.county_weather_forecast, "weather")

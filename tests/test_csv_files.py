@@ -49,6 +49,12 @@ def test_stage_with_other_columns_is_an_error(spark, tmp_path):
         read_stage(spark, str(tmp_path), schemas.grid(STATE)).collect()
 
 
+def test_half_written_stage_is_refused(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(ValueError, match="still being written"):
+        read_stage(spark, str(tmp_path), schemas.grid(STATE))
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_sorted_parts_follow_each_other(spark, configure, tmp_path, single_file):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

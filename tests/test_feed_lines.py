@@ -75,7 +75,7 @@ def files(network) -> dict[str, list[tuple[int, str | None]]]:
 
 @pytest.fixture(scope="module")
 def folder(files, tmp_path_factory) -> str:
-    rows = [{"file_path": path, "line_no": no, "line_text": text} for path, lines in files.items() for no, text in lines]
+    rows = [{"file_path": path, "line_no": no, "line_text": text} for path in files for no, text in files[path]]
     return write_tables(tmp_path_factory.mktemp("lines"), feed_lines=rows[::-1])
 
 

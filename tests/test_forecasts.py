@@ -1,5 +1,7 @@
 """The forecast jobs against series-by-series brute force, and against the year that they forecast."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -17,8 +19,11 @@ from hazecast.catalog import (
 )
 from hazecast.functions.index import BREAKPOINTS, INDEX_LEVELS
 from hazecast.jobs import chain, pollutants, weather
-from hazecast.models.regressors import MODELS
-from hazecast.reports.modelling import holdout_model_scores
+from hazecast.jobs.features import build_features
+from hazecast.models.regressors import MODELS, Boosting
+from hazecast.plans.forecasting import pollutant_forecast
+from hazecast.reports.modelling import boosting_settings_search, holdout_model_scores
+from hazecast.sources.inputs import Inputs
 from tests import brute_force
 from tests.compare import assert_same_rows
 
@@ -61,6 +66,11 @@ def test_whole_labels_are_cut_before_the_fit(spark, rough):
     assert {(row.parameter, row.predicted) for row in forecast.where("state_code = 70").collect()} == {("TEMP", 3.0)}
 
 
+def test_training_window_limits_what_a_weather_model_sees(spark, rough):
+    forecast = weather.state_weather_forecast(spark, rough, feeds=["TEMP"], months=2)
+    assert_same_rows(forecast.where("state_code = 72 AND month = 7").select("training_months", "predicted"), [(2, 1.0)])
+
+
 def test_linear_pollutant_forecast_matches_brute_force(spark, rough):
     assert_same_rows(pollutants.pollutant_forecast_linear(spark, rough), expected_linear_levels(rough, COUNTY), 1e-7)
 
@@ -113,6 +123,43 @@ def test_best_model_is_chosen_by_held_out_error_and_refitted(spark, network):
     assert_beats_the_mean(best.query("model_name != 'linear'"), network, COUNTY)
 
 
+def test_tuned_forecast_uses_each_series_best_settings(spark, rough):
+    series, settings = series_key(STATE), ["trees", "depth", "step"]
+    tuned = pollutants.tuned_pollutant_forecast(spark, rough).toPandas()
+    best = boosting_settings_search(spark, rough).where("place = 1").select(*series, *settings, "mse")
+    assert_same_rows(tuned[best.columns].dropna().drop_duplicates(), best)
+    assert_same_rows(tuned[tuned.mse.isna()][settings].drop_duplicates(), [(20, 5, 0.1)])
+
+    inputs = Inputs(spark, rough, STATE)
+    chosen, rows = max(tuned.dropna().groupby(settings), key=lambda group: len(group[1]))
+    model = Boosting(*chosen)
+    refit = pollutant_forecast(build_features(inputs), inputs.weather_forecasts(), inputs.grid(), STATE, model)
+    compared = [*series_month_key(STATE), "predicted"]
+    assert_same_rows(rows[compared], refit.toPandas().merge(rows[series].drop_duplicates())[compared], 0)
+
+
+def test_interval_margin_is_a_rank_of_the_held_out_errors(spark, rough):
+    found = pollutants.pollutant_forecast_intervals(spark, rough, model="linear").toPandas().groupby(series_key(STATE))
+    histories = brute_force.pollutant_training(rough, STATE).groupby(series_key(STATE))
+    for series, rows in found:
+        months = histories.get_group(series)
+        x, y, fold = months[list(POLLUTANT_FEATURES)], months.label, months.year % 3
+        splits = [fold == held for held in fold.unique()] if fold.nunique() > 1 else []
+        misses = sorted(
+            miss for out in splits for miss in abs(y[out] - brute_force.least_squares(x[~out], y[~out], x[out]))
+        )
+        rank = math.ceil((len(misses) + 1) * 4 / 5)
+        margin = pytest.approx(misses[rank - 1] if rank <= len(misses) else math.nan, nan_ok=True, abs=1e-7)
+        assert (rows.upper - rows.predicted).to_numpy() == margin
+        assert (rows.predicted - rows.lower).to_numpy() == margin
+
+
+def test_intervals_hold_about_their_share_of_the_forecast_year(spark, network):
+    intervals = pollutants.pollutant_forecast_intervals(spark, network).toPandas().dropna()
+    scored = intervals.merge(brute_force.monthly_labels(network, STATE, "pollutant", 2018, 2018))
+    assert scored.label.between(scored.lower, scored.upper).mean() == pytest.approx(0.8, abs=0.1)
+
+
 @pytest.mark.parametrize(
     ("job", "keys", "first_year"),
     [

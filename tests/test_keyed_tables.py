@@ -168,6 +168,16 @@ def test_readings_with_a_bad_date_are_quarantined_once(spark, tmp_path):
     assert_same_rows(rejected.select("date_local", "copies"), [("2016-13-01", 2), (None, 1)])
 
 
+def test_refresh_picks_up_rows_appended_to_the_same_folder(spark, tmp_path):
+    store, rows = str(tmp_path / "store"), [pollutant(value="10")]
+    report = monthly_late_refresh(spark, write_tables(tmp_path / "in", daily_pollutant=rows), store)
+    assert_same_rows(report.select("readings", "status"), [(1, "untouched")])
+    folder = write_tables(tmp_path / "in", daily_pollutant=[*rows, pollutant(value="20", received_at=LATE)])
+    for spelling, cutoffs in ((folder, ["2019-01-01"]), (f"file:{folder}/", [])):
+        report = monthly_late_refresh(spark, spelling, store, cutoffs=cutoffs)
+        assert_same_rows(report.select("readings", "max_value", "status"), [(2, 15.0, "updated")])
+
+
 def test_late_readings_are_added_once_and_without_the_old_ones(spark, tmp_path):
     old = [pollutant(value="10"), pollutant(date="2015-01-01", value="7")]
     new = [pollutant(value="20", received_at=LATE), pollutant(date="2018-01-01", value=None, received_at=LATE)]

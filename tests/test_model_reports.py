@@ -5,11 +5,14 @@ import math
 import numpy as np
 import pytest
 
-from hazecast.catalog import CALENDAR_FEATURES, COUNTY, POLLUTANT_FEATURES, STATE, WEATHER_FEEDS, series_key
-from hazecast.models.boosting_insight import error_curve, importances, search_settings
+from hazecast.catalog import CALENDAR_FEATURES, COUNTY, POLLUTANT_FEATURES, STATE, WEATHER_FEEDS, month_key, series_key
+from hazecast.functions.index import INDEX_LEVELS
+from hazecast.jobs.chain import state_aqi_forecast
+from hazecast.models.boosting_insight import error_curve, importances
 from hazecast.models.climate import cluster_profiles
 from hazecast.models.regressors import MODELS, Boosting
 from hazecast.models.selection import with_subset
+from hazecast.models.tuning import Search, search_settings
 from hazecast.operators.monitors import QUANTILES, concentration_percentiles, network_coverage
 from hazecast.plain_sql import plain_sql
 from hazecast.reports import change, levels, modelling, quality
@@ -54,7 +57,8 @@ def test_split_is_even_and_depends_on_the_key_alone(spark, network):
 
 
 def test_holdout_errors_follow_from_the_split(spark, rough):
-    split = brute_force.pollutant_training(rough, COUNTY).merge(modelling.holdout_split(spark, rough).drop("label").toPandas())
+    subsets = modelling.holdout_split(spark, rough).drop("label").toPandas()
+    split = brute_force.pollutant_training(rough, COUNTY).merge(subsets)
     expected = []
     for series, months in split.groupby(series_key(COUNTY)):
         train, test = months.query("subset == 'train'"), months.query("subset == 'test'")
@@ -89,13 +93,13 @@ def test_every_model_mostly_beats_the_mean_on_unseen_months(spark, network):
 
 
 def test_settings_search_matches_separate_fits(seasonal_rows):
-    found = search_settings(seasonal_rows, STATE, CALENDAR_FEATURES, depths=(1, 3), steps=(0.1, 0.3), tree_counts=(2, 6))
+    found = search_settings(seasonal_rows, STATE, CALENDAR_FEATURES, Search((1, 3), (0.1, 0.3), (2, 6)))
     found, months = found.where("state_code = 1").toPandas(), seasonal_rows.where("state_code = 1").toPandas()
     x, y, fold = months[list(CALENDAR_FEATURES)], months.label, months.year % 3
     for row in found.itertuples():
         misses = [
-            y[fold == held] - brute_force.boosting(x[fold != held], y[fold != held], x[fold == held], row.trees, row.depth, row.step)
-            for held in range(3)
+            y[out] - brute_force.boosting(x[~out], y[~out], x[out], row.trees, row.depth, row.step)
+            for out in (fold == held for held in range(3))
         ]
         assert row.mse == pytest.approx(np.mean(np.concatenate(misses) ** 2))
     assert list(found.sort_values("mse").place) == list(range(1, 9))
@@ -108,8 +112,10 @@ def test_settings_search_includes_the_default_model(spark, rough):
 
 
 def test_importances_add_up_to_the_variance_explained(seasonal_rows):
-    found = importances(seasonal_rows, STATE, CALENDAR_FEATURES, Boosting()).toPandas().set_index(["state_code", "feature"])
-    end = error_curve(seasonal_rows, STATE, CALENDAR_FEATURES, Boosting()).where("state_code = 1 AND trees = 20").first()
+    found = importances(seasonal_rows, STATE, CALENDAR_FEATURES, Boosting()).toPandas()
+    found = found.set_index(["state_code", "feature"])
+    curve = error_curve(seasonal_rows, STATE, CALENDAR_FEATURES, Boosting())
+    end = curve.where("state_code = 1 AND trees = 20").first()
     assert found.loc[1].explained_variance.sum() == pytest.approx(end.label_variance - end.mse)
     assert found.loc[1].importance["month"] > 0.95
     assert dict(found.loc[1].place) == {"month": 1, "year": 2}
@@ -162,22 +168,40 @@ def test_pooled_model_beats_the_mean_on_the_following_year(spark, network):
 
 
 def test_pooled_model_never_sees_the_year_it_scores(spark, tmp_path):
-    dates = ("2017-07-04", "2018-07-04")
+    before, after = "2017-07-04", "2018-07-04"
     folder = write_tables(
         tmp_path,
-        daily_pollutant=[pollutant("44201", dates[0], "2"), pollutant("44201", dates[1], "9"), pollutant("88101", dates[1])],
-        daily_weather=[weather(feed, date) for feed in WEATHER_FEEDS for date in dates],
+        daily_pollutant=[pollutant("44201", before, "2"), pollutant("44201", after, "9"), pollutant("88101", after)],
+        daily_weather=[weather(feed, date) for feed in WEATHER_FEEDS for date in (before, after)],
     )
     scored = modelling.pooled_daily_model(spark, folder, model="tree").drop("site_id", "date_local")
     assert_same_rows(scored, [("44201", 9.0, 1, 2.0)])
 
 
+def test_skill_scores_the_chain_against_the_observed_index(spark, network):
+    forecast = state_aqi_forecast(spark, network, model="linear").toPandas()[[*month_key(STATE), "global_aqi"]]
+    with connect(network) as connection:
+        observed = connection.sql(plain_sql("observed_monthly_aqi")).df()
+    actual = observed.pivot(index=[*STATE, "month"], columns="year", values="global_aqi")[[2017, 2018]].dropna()
+    months = actual.reset_index().merge(forecast, how="left")
+    found = modelling.aqi_forecast_skill(spark, network, model="linear").toPandas().set_index("state_code")
+    fully_on_grid = [state for state in months.groupby("state_code") if (state[1].global_aqi > 0).all()]
+    assert len(fully_on_grid) >= 5
+    for state, rows in fully_on_grid:
+        errors = [(rows[guess] - rows[2018]).abs().mean() for guess in ("global_aqi", 2017)]
+        hits = np.mean(np.digitize(rows.global_aqi, INDEX_LEVELS[:6]) == np.digitize(rows[2018], INDEX_LEVELS[:6]))
+        scores = found.loc[state, ["mae", "mae_persistence", "skill", "band_hit_rate"]]
+        assert list(scores) == pytest.approx([*errors, 1 - errors[0] / errors[1], hits])
+
+
 def test_adjusted_levels_match_a_fit_with_a_column_per_site(spark, network):
-    cells = select(network, "SELECT parameter, state_code, site_id, year, avg(level) AS level FROM state_pollutant GROUP BY ALL")
+    cells = select(
+        network, "SELECT parameter, state_code, site_id, year, avg(level) AS level FROM state_pollutant GROUP BY ALL"
+    )
     expected = []
     for series, rows in cells.dropna().groupby(series_key(STATE)):
         years = np.unique(rows.year)
-        design = np.hstack([rows.year.to_numpy()[:, None] == years, rows.site_id.to_numpy()[:, None] == rows.site_id.unique()])
+        design = np.hstack([rows[[name]].to_numpy() == np.unique(rows[name]) for name in ("year", "site_id")])
         inverse = np.linalg.pinv(design.astype(float), rcond=1e-10)
         raw = rows.groupby("year")["level"].agg(["size", "mean"])
         for at, year in enumerate(years):
@@ -240,7 +264,9 @@ def test_percentiles_are_values_near_their_rank(spark, rough):
 
 
 def test_percentiles_hold_in_a_large_group(spark):
-    readings = spark.range(0, 500_000, 1, 16).selectExpr("'44201' AS parameter", "2016 AS year", "double(id * 7919 % 500000) AS max_value")
+    readings = spark.range(0, 500_000, 1, 16).selectExpr(
+        "'44201' AS parameter", "2016 AS year", "double(id * 7919 % 500000) AS max_value"
+    )
     found = concentration_percentiles(readings, keys=()).first()
     for name, quantile in QUANTILES.items():
         assert_near_rank(found[name], np.arange(500_000), quantile)
@@ -257,7 +283,7 @@ def test_coverage_is_exact_for_a_small_network(spark, rough):
 
 def test_coverage_of_a_large_network_is_close_and_ignores_repeats(spark):
     readings = spark.range(300_000).selectExpr(
-        "'TEMP' AS parameter", "id DIV 3 AS site_id", "make_date(2015 + id % 3, 1, 1) AS date_local", "year(date_local) AS year"
+        "'TEMP' AS parameter", "id DIV 3 AS site_id", "2015 + id % 3 AS year", "make_date(year, 1, 1) AS date_local"
     )
     found = network_coverage(readings).drop("readings")
     overall = found.where("year IS NULL").first()

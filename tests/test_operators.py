@@ -94,7 +94,8 @@ def test_episodes_end_at_a_lower_or_missing_day(spark):
     days = {1: 101.0, 2: 151.0, 3: 100.0, 4: 120.0, 6: 130.0}
     rows = [(1, date(2016, 7, day), aqi) for day, aqi in [*days.items(), (2, 20.0)]]
     found = episodes(spark.createDataFrame(rows, "state_code int, date_local date, aqi double"), STATE)
-    assert_same_rows(found.selectExpr("day(start_date)", "episode_days", "mean_aqi"), [(1, 2, 126), (4, 1, 120), (6, 1, 130)])
+    expected = [(1, 2, 126), (4, 1, 120), (6, 1, 130)]
+    assert_same_rows(found.selectExpr("day(start_date)", "episode_days", "mean_aqi"), expected)
 
 
 def test_lowest_error_wins_however_large_and_ties_go_to_the_first_candidate(spark):

@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.linalg import Vectors
 
+from hazecast.models.panels import Panel
 from hazecast.models.pooled import mllib_estimator
-from hazecast.models.regressors import MODELS, Boosting, Forest, Linear, Panel, Tree
+from hazecast.models.regressors import MODELS, Boosting, Chosen, Forest, Linear, Tree
 from tests import brute_force
 
 CALENDAR = np.array([(month, year) for year in range(2013, 2018) for month in range(1, 13)], dtype=float)
@@ -22,6 +23,7 @@ def panel(*series) -> Panel:
         labels=np.concatenate([[*y, *[np.nan] * len(wanted)] for _, y, wanted in series]),
         is_training=np.concatenate([np.arange(len(x) + len(wanted)) < len(x) for x, _, wanted in series]),
         seeds=np.array([len(x) for x, _, _ in series], dtype=np.uint64),
+        choices=np.arange(len(series)),
     )
 
 
@@ -32,13 +34,15 @@ def predict(model, x, y, wanted) -> np.ndarray:
 def weather_driven(seed: int, months: int = 240, wanted: int = 200):
     random = np.random.default_rng(seed)
     size = months + wanted
-    x = np.column_stack([random.integers(1, 13, size), random.integers(1998, 2018, size), random.normal(size=(size, 4))])
+    calendar = [random.integers(1, 13, size), random.integers(1998, 2018, size)]
+    x = np.column_stack([*calendar, random.normal(size=(size, 4))])
     y = np.sin(x[:, 0] / 2) + x[:, 2] - x[:, 4] ** 2 / 2 + random.normal(0, 0.3, size)
     return x[:months], y[:months], x[months:], y[months:]
 
 
 @pytest.mark.parametrize(
-    ("model", "slow"), [(Linear(), brute_force.least_squares), (Tree(), brute_force.tree), (Boosting(), brute_force.boosting)]
+    ("model", "slow"),
+    [(Linear(), brute_force.least_squares), (Tree(), brute_force.tree), (Boosting(), brute_force.boosting)],
 )
 @given(labels=st.dictionaries(st.integers(0, 59), st.integers(-20, 20), min_size=1))
 @settings(max_examples=25, deadline=None, derandomize=True, database=None)
@@ -60,6 +64,12 @@ def test_other_series_change_nothing(model):
     assert np.array_equal(model.predict(together)[together.series == 1], model.predict(panel(own)))
 
 
+def test_each_series_gets_its_chosen_model():
+    series = [weather_driven(seed, 30 + seed)[:3] for seed in range(len(MODELS))]
+    alone = [model.predict(panel(one)) for model, one in zip(MODELS.values(), series)]
+    assert np.array_equal(Chosen(tuple(MODELS.values())).predict(panel(*series)), np.concatenate(alone))
+
+
 def test_linear_carries_a_trend_forward():
     labels = 2 * CALENDAR[:, 0] + 3 * (CALENDAR[:, 1] - 2013)
     assert predict(Linear(), CALENDAR, labels, [(7, 2018)]) == pytest.approx([29])
@@ -75,7 +85,7 @@ def test_depth_is_limited():
 
 
 def mllib_predictions(spark, model, x, y, wanted) -> np.ndarray:
-    rows = spark.createDataFrame([(Vectors.dense(row), float(label)) for row, label in zip(x, y)], ["features", "label"])
+    rows = spark.createDataFrame(zip(map(Vectors.dense, x), y.tolist()), ["features", "label"])
     fitted = mllib_estimator(model).fit(rows.coalesce(1).cache())
     return np.array([fitted.predict(Vectors.dense(row)) for row in wanted])
 
