@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.catalog import Keys
@@ -18,8 +18,9 @@ from hazecast.storage.scratch import scratch_table
 _CONCURRENT_FITS = 6
 _SEED = 0
 
-# A boosted fit runs some two hundred stages, so tasks much smaller than this cost more to start than to run.
+# A boosted fit passes over its rows a hundred times, so it pays to shuffle them once into even tasks.
 _MIN_ROWS_PER_TASK = 100_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 def mllib_estimator(model: Regressor) -> Estimator:
@@ -43,6 +44,7 @@ def forecast_pooled(rows: DataFrame, features: Keys, model: Regressor) -> DataFr
     role and feed, so that each fit reads only its own. Every fit is itself distributed; they run side by
     side because a single one leaves the cluster idle between tree levels.
     """
+    spark = rows.sparkSession
     stored = scratch_table(rows, "pooled", partition_by=["is_training", "parameter"])
     # Spark reads an empty string back from a folder name as null.
     stored = stored.fillna({"parameter": ""})
@@ -51,13 +53,17 @@ def forecast_pooled(rows: DataFrame, features: Keys, model: Regressor) -> DataFr
 
     def fit_and_score(parameter: str, training_rows: int) -> DataFrame:
         own = assembled.where(F.col("parameter") == parameter)
-        training = own.where("is_training").coalesce(math.ceil(training_rows / _MIN_ROWS_PER_TASK))
+        training = own.where("is_training").repartition(_task_count(spark, training_rows))
         scored = mllib_estimator(model).fit(training).transform(own.where("NOT is_training"))
         return scored.selectExpr(*kept, f"{training_rows}L AS training_rows", "prediction AS predicted")
 
     sizes = dict(stored.where("is_training").groupBy("parameter").count().collect())
-    spark = rows.sparkSession
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         fits = [pool.submit(inheritable_thread_target(spark)(fit_and_score), *size) for size in sizes.items()]
     no_rows = stored.limit(0).selectExpr(*kept, "0L AS training_rows", "0D AS predicted")
     return reduce(DataFrame.unionByName, (fit.result() for fit in fits), no_rows)
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    fewest, most = math.ceil(rows / _MAX_ROWS_PER_TASK), math.ceil(rows / _MIN_ROWS_PER_TASK)
+    return max(fewest, min(spark.sparkContext.defaultParallelism, most))

@@ -30,8 +30,7 @@ def distributed_median(rows: DataFrame, keys: Keys, expression: str, name: str)
     Equal values are counted first; the running count then shows which one or two lie in the middle.
     """
     tallies = rows.groupBy(*keys, F.expr(expression).alias("value")).agg(F.expr("count(*) AS copies"))
-    ranked = with_running_total(tallies, keys, ["value"], "copies")
-    middle = ranked.where("group_weight / 2 BETWEEN weight_before AND weight_before + copies")
+    middle = with_running_total(tallies, keys, ["value"], "copies", at_share=0.5)
     return middle.groupBy(*keys).agg(F.avg("value").alias(name))
 
 

@@ -76,7 +76,8 @@ def received_between(frame: DataFrame, start: str | None, end: str | None) -> Da
 
 def cast_columns(frame: DataFrame, schema: StructType) -> DataFrame:
     """Pick the schema's columns by name and cast them; a value that does not fit becomes null."""
-    return frame.select(*(F.col(column.name).try_cast(column.dataType) for column in schema))
+    types = {column.name: column.dataType.simpleString() for column in schema}
+    return frame.selectExpr(*(f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in types.items()))
 
 
 def union_feeds(pollutants: DataFrame, weather: DataFrame, keys: Keys) -> DataFrame:

@@ -7,25 +7,34 @@ from hazecast.catalog import Keys
 from hazecast.storage.scratch import materialize
 
 
-def with_running_total(rows: DataFrame, keys: Keys, order: Keys, weight: str) -> DataFrame:
-    """Add `weight_before`, the weight of the group's earlier rows, and `group_weight`, that of all its rows.
+def with_running_total(
+    rows: DataFrame, keys: Keys, order: Keys, weight: str, at_share: float | None = None
+) -> DataFrame:
+    """Add `weight_before`, the total weight of the group's earlier rows. `order` must be unique within a group.
 
-    `order` must be unique within a group. A plain window would sort each group in one task. Here the rows
-    are spread over ranges of the sort order, totalled within each range and shifted by the ranges before
-    it. The ranges come from a sample, so they are checkpointed before anything depends on them.
+    With `at_share`, keep only the one or two rows at which the total reaches that share of the group's weight.
+
+    A plain window would sort each group in one task. Here the rows are spread over ranges of the sort order,
+    totalled within each range and shifted by the ranges before it. The ranges come from a sample, so they are
+    checkpointed before anything depends on them.
     """
+
+    def spanning_the_share(frame: DataFrame, start: str, length: str) -> DataFrame:
+        if at_share is None:
+            return frame
+        return frame.where(f"_group_weight * {at_share}D BETWEEN {start} AND {start} + {length}")
+
     piece = [*keys, "_range"]
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     group = Window.partitionBy(*keys)
-    shifts = (
-        ranged.groupBy(*piece)
-        .agg(F.sum(weight).alias("_size"))
-        .select(
-            *piece,
-            (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_shift"),
-            F.sum("_size").over(group).alias("group_weight"),
-        )
+    sizes = ranged.groupBy(*piece).agg(F.sum(weight).alias("_size"))
+    shifts = sizes.withColumns(
+        {
+            "_shift": F.sum("_size").over(group.orderBy("_range")) - F.col("_size"),
+            "_group_weight": F.sum("_size").over(group),
+        }
     )
     within = F.sum(weight).over(Window.partitionBy(*piece).orderBy(*order)) - F.col(weight)
-    shifted = ranged.withColumn("_within", within).join(shifts, piece)
-    return shifted.selectExpr(*rows.columns, "_shift + _within AS weight_before", "group_weight")
+    shifted = ranged.join(spanning_the_share(shifts, "_shift", "_size"), piece)
+    totalled = shifted.withColumn("weight_before", F.col("_shift") + within)
+    return spanning_the_share(totalled, "weight_before", weight).selectExpr(*rows.columns, "weight_before")

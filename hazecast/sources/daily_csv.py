@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hazecast.catalog import Years
+from hazecast.operators.readings import cast_columns
 from hazecast.sources import schemas
 from hazecast.storage.files import Files, escape_glob
 
@@ -69,13 +70,11 @@ def _header_names(line: str) -> tuple[str, ...]:
 def _scan_layout(
     spark: SparkSession, paths: list[str], header: tuple[str, ...], schema: StructType, headings: Mapping[str, str]
 ) -> DataFrame:
-    def source(column: str) -> str:
-        if headings.get(column) in header:
-            return f"field_{header.index(headings[column])}"
-        return _FILE_COLUMNS.get(column, "NULL")
-
-    layout = ", ".join(f"field_{position} STRING" for position in range(len(header)))
+    found = {column: headings[column] for column in schema.names if headings.get(column) in header}
+    sources = _FILE_COLUMNS | {column: f"`{heading}`" for column, heading in found.items()}
+    # Unwanted headings may be empty or repeated, so they are named by position.
+    names = {header.index(heading): heading for heading in found.values()}
+    layout = ", ".join(f"`{names.get(position, position)}` STRING" for position in range(len(header)))
     fields = spark.read.csv([escape_glob(path) for path in paths], schema=layout, header=True, escape='"')
-    return fields.selectExpr(
-        *(f"try_cast({source(column.name)} AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
-    )
+    texts = fields.selectExpr(*(f"{sources.get(column, 'NULL')} AS {column}" for column in schema.names))
+    return cast_columns(texts, schema)

@@ -69,7 +69,9 @@ def write_csv(
     """
     order = list(dict.fromkeys([*partition_by, *sort_by]))
     if single_file:
-        frame = frame.repartition(*partition_by) if partition_by else frame.repartition(1)
+        # Left to choose by size, Spark would have one task create thousands of small files.
+        tasks = frame.sparkSession.sparkContext.defaultParallelism if partition_by else 1
+        frame = frame.repartition(tasks, *partition_by)
         frame = frame.sortWithinPartitions(*order) if order else frame
     elif sort_by:
         # A sort samples its input first; the shuffle before it keeps that from running the plan twice.

@@ -5,6 +5,7 @@ written. Half-written output has no marker and is never read.
 """
 
 import json
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from hazecast.storage.files import Files, escape_glob
 from hazecast.storage.keyed import KeyedStore, KeyedTable
 from hazecast.storage.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StageTable:
@@ -57,6 +60,7 @@ class StageStore(ABC):
         """Store a stage's rows, then mark it as finished."""
         marker = {"location": self._save(table, rows.selectExpr(*table.schema.names)), "settings": self._settings}
         self._files.publish(self._marker(table), json.dumps(marker))
+        _log.info("stage %s is stored in %s", table.name, marker["location"])
 
     def _marker(self, table: StageTable) -> str:
         return f"{self._marker_folder}/{table.name}.json"

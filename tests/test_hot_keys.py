@@ -32,7 +32,7 @@ def test_lookup_beyond_the_broadcast_limit_splits_a_hot_key(spark, configure, ma
 def test_running_total_continues_across_partitions(spark, many_partitions):
     rows = spark.range(1, 301).selectExpr("id > 20 AS key", "id")
     expected = [
-        (number > 20, number, sum(range(start, number)), sum(range(start, stop)))
+        (number > 20, number, sum(range(start, number)))
         for start, stop in ((1, 21), (21, 301))
         for number in range(start, stop)
     ]
