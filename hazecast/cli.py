@@ -72,7 +72,7 @@ OPTIONS = {
     "pollutant_forecasts": {**_PATH, "help": "output of a pollutant forecast job"},
     "pollutants": {"nargs": "+", "metavar": "CODE", "help": "pollutants to use"},
     "query": {"help": "the SQL text"},
-    "run": {"help": "name of the run to start or resume"},
+    "restart": {**_SWITCH, "help": "start a new run even if the last one is unfinished"},
     "score_limit": {"type": float, "help": "the modified z-score beyond which a reading is flagged"},
     "seed": {"type": int, "help": "seed of the random split"},
     "shard_size": {"type": int, "help": "regions per shard"},

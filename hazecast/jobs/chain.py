@@ -109,7 +109,7 @@ def keyed_aqi_forecast(
     folder: Folders,
     output: str | None = None,
     *,
-    run: str = "first",
+    restart: bool = False,
     stage: str | None = None,
     model: str = DEFAULT_MODEL,
     years: Years = RECENT_HISTORY,
@@ -120,12 +120,13 @@ def keyed_aqi_forecast(
 ) -> DataFrame:
     """Forecast the state index from five years of history, with every stage upserted into a keyed table.
 
-    Giving the name of an earlier `run` resumes it. A new name recomputes each stage and replaces its rows.
+    An unfinished run is resumed. After a finished one, or with `restart`, each stage is recomputed and
+    its rows are replaced.
     """
     inputs = Inputs(spark, folder, STATE)
     settings = ChainSettings(MODELS[model], years, years)
     tables = KeyedStore(spark, output, store_format, store_options)
-    store = KeyedStages(tables, run, _run_settings(inputs, settings, grid))
+    store = KeyedStages(tables, _run_settings(inputs, settings, grid), STAGES[-1], restart)
     return run_chain(inputs, inputs.grid(grid, grid_header), settings, store, stage)
 
 

@@ -1,21 +1,21 @@
 """Jobs that take in new, revised and late readings without rebuilding what is already stored."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.catalog import COUNTY, DELIVERY_CUTOFF, series_month_key
+from hazecast.catalog import DELIVERY_CUTOFF
 from hazecast.functions.parsing import calendar_date
 from hazecast.operators.feed_lines import LINE_KEY, accepted_readings, parse_lines, rejected_lines
-from hazecast.operators.merges import add_totals, keep_greatest, monthly_totals, refresh_report
+from hazecast.operators.merges import keep_greatest
 from hazecast.operators.readings import received_between, typed_readings
 from hazecast.sources.inputs import Folders, Inputs
-from hazecast.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, series_months, struct
+from hazecast.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, struct
 from hazecast.storage.keyed import KeyedStore
+from hazecast.storage.monthly_totals import MonthlyTotals
 from hazecast.storage.quarantine import quarantine
 
 CURRENT_READINGS = struct(
@@ -28,9 +28,6 @@ CURRENT_READINGS = struct(
     received_at=TIMESTAMP,
     year=INT,
 )
-MONTHLY_TOTALS = series_months(
-    COUNTY, readings=LONG, value_sum=DOUBLE, value_count=LONG, delivery=TEXT, change=TEXT, mean_before=DOUBLE
-)
 
 _BY_FEED_AND_YEAR = ("parameter", "year")
 
@@ -79,24 +76,14 @@ def monthly_late_refresh(
 ) -> DataFrame:
     """Bring the stored monthly county means up to date, and report what the latest delivery changed.
 
-    The `cutoffs` divide the rows into deliveries by the time they were received. The table keeps sums and
-    counts, so a delivery is added without reading earlier readings again. It also records up to which time
-    each input folder has been counted, so a rerun adds only what has been received since.
+    The `cutoffs` divide the rows into deliveries by the time they were received. Each is added without
+    reading earlier readings again, and a rerun adds only what the folder has received since.
     """
     inputs = Inputs(spark, folder)
-    raw, source = inputs.raw_pollutants(), f"{','.join(inputs.qualified_folders())} before "
-    table = KeyedStore(spark, output).table("monthly_totals", MONTHLY_TOTALS, series_month_key(COUNTY), ["year"])
-    marks = (name.removeprefix(source) for name in table.batch_ids() if name.startswith(source))
-    counted = max(marks, default=None)
+    source, *others = inputs.qualified_folders()
+    if others:
+        raise ValueError("progress is kept per folder, so refresh from one folder at a time")
+    months = MonthlyTotals(KeyedStore(spark, output), source)
     for cutoff in (*sorted(cutoffs), None):
-        if end := _just_after_last_receipt(received_between(raw, counted, cutoff)):
-            totals = monthly_totals(typed_readings(received_between(raw, counted, end), COUNTY), COUNTY)
-            table.upsert(totals, partial(add_totals, keys=COUNTY, delivery=source + end), batch_id=source + end)
-            counted = end
-    has_news = counted and all(datetime.fromisoformat(counted) > datetime.fromisoformat(time) for time in cutoffs)
-    return refresh_report(table.read(), COUNTY, source + counted if has_news else None)
-
-
-def _just_after_last_receipt(raw: DataFrame) -> str | None:
-    last = raw.selectExpr("max(received_at)").first()[0]
-    return last and (last + timedelta(microseconds=1)).isoformat(timespec="microseconds")
+        months.add(inputs.raw_pollutants(), received_before=cutoff)
+    return months.report(new_since=max(cutoffs, default=None))

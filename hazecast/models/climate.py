@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.catalog import Keys
-from hazecast.functions.numeric import stable_mean
+from hazecast.functions.numeric import TOLERANCE, stable_mean
 from hazecast.storage.scratch import materialize
 
 CLUSTERS = 5
@@ -66,5 +66,5 @@ def _centres(profiles: DataFrame, keys: Keys, clusters: int) -> list[list[float]
 
 
 def _converge(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """Iterate until no centre moves, so that each is exactly the mean of the profiles nearest to it."""
-    return KMeans(k=clusters, initSteps=clusters, tol=0.0, maxIter=_MAX_ITERATIONS, seed=seed).fit(points)
+    """Iterate until no centre moves, so that each is the mean of the profiles nearest to it."""
+    return KMeans(k=clusters, initSteps=clusters, tol=TOLERANCE, maxIter=_MAX_ITERATIONS, seed=seed).fit(points)

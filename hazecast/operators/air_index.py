@@ -72,7 +72,7 @@ def reconcile_index(readings: DataFrame, published: DataFrame, keys: Keys) -> Da
 
 
 def band_days(days: DataFrame, keys: Keys) -> DataFrame:
-    """Per region and year, from one row a day: the days in each health band, the median and the peak."""
+    """Per region and year, from at most 366 daily rows: the days in each band, the median and the peak."""
     return (
         days.withColumn("band", index_band("aqi"))
         .groupBy(*keys, F.year("date_local").alias("year"))

@@ -56,7 +56,10 @@ def quality_counts(raw: DataFrame) -> DataFrame:
 
 
 def instrument_years(readings: DataFrame) -> DataFrame:
-    """Per instrument and year: days sampled, the longest gap between them, and the site's latest name."""
+    """Per instrument and year: days sampled, the longest gap between them, and the site's latest name.
+
+    An instrument's state is at most 366 day numbers, however many rows it has.
+    """
     instrument_year = ["parameter", "site_id", "poc", "year"]
     years = readings.groupBy(*instrument_year).agg(
         F.expr("sort_array(collect_set(dayofyear(date_local))) AS days"),

@@ -22,3 +22,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Sizing, and `master` unless given, are left to `spark-submit`."""
     builder = SparkSession.builder.appName("hazecast").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -76,7 +76,8 @@ def write_csv(
     elif sort_by:
         # A sort samples its input first; the shuffle before it keeps that from running the plan twice.
         frame = frame.hint("rebalance").orderBy(*order)
-    frame.write.partitionBy(*partition_by).csv(path, mode="errorifexists", header=header, escape='"')
+    writer = frame.write.options(escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.partitionBy(*partition_by).csv(path, mode="errorifexists", header=header)
 
 
 def write_sharded(forecast: DataFrame, path: str, keys: Keys, shard_size: int = SHARD_SIZE) -> None:

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.catalog import Keys
+from hazecast.session import is_local
 from hazecast.storage.files import Files
 
 
@@ -13,7 +14,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="hazecast-")
     if context.getCheckpointDir() is None:

@@ -109,10 +109,17 @@ class FolderStages(StageStore):
 
 
 class KeyedStages(StageStore):
-    """Stages as keyed tables that all runs share: a later run replaces the rows of an earlier one."""
+    """Stages as keyed tables that all runs share: a later run replaces the rows of an earlier one.
 
-    def __init__(self, store: KeyedStore, run: str, settings: Mapping[str, object]):
-        super().__init__(store.spark, f"{store.root}/_finished/{run}", settings)
+    The latest run is resumed unless it has finished its `last_stage`, or `restart` asks for a new one.
+    """
+
+    def __init__(self, store: KeyedStore, settings: Mapping[str, object], last_stage: str, restart: bool = False):
+        files, runs = Files(store.spark), f"{store.root}/_finished"
+        run = files.last_match(runs, "[0-9]*")
+        if run is None or restart or files.exists(f"{runs}/{run}/{last_stage}.json"):
+            run = f"{int(run or 0) + 1:06d}"
+        super().__init__(store.spark, f"{runs}/{run}", settings)
         self._store = store
 
     def _table(self, table: StageTable) -> KeyedTable:

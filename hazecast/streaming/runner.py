@@ -13,11 +13,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hazecast.session import is_local
 from hazecast.storage.keyed import KeyedStore
 
 FILES_PER_BATCH = 1000
 
-# State that never expires belongs on disk and not on the heap. The session's own choices take precedence.
+# By default Spark skips a file that is a week older than the newest it has seen, such as one moved in from an archive.
+_ANY_AGE = "36500d"
+
+# State that never expires belongs on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,11 +29,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The stream of rows in the Parquet files that appear in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(path)
 
 
 def run_updates(
@@ -51,7 +57,7 @@ def run_updates(
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply_once_computed)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(store.spark):
+    with _state_defaults(store.spark):
         query = writer.start(checkpointLocation=f"{store.root}/_checkpoints/{name}")
     try:
         query.awaitTermination()
@@ -60,9 +66,15 @@ def run_updates(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for the moment in which a query copies them.
+
+    The number of state partitions is fixed for a stream's life, so it should cover all cores from the start.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS_SETTING)))
+    defaults = {**_STATE_SETTINGS, _PARTITIONS_SETTING: str(partitions)}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

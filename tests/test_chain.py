@@ -91,9 +91,14 @@ def test_chain_resumes_at_the_first_unfinished_stage(spark, rough, state_index,
 
 def test_keyed_chain_resumes_and_a_second_run_leaves_the_same_rows(spark, rough, stop_before_publishing, tmp_path):
     run = partial(chain.keyed_aqi_forecast, spark, rough, str(tmp_path), store_format="orc")
-    stop_before_publishing(run, "first/pollutant_forecast.json")
+    stop_before_publishing(run, "000001/pollutant_forecast.json")
     first = run().collect()
     assert len(list((tmp_path / "features").glob("snapshot=*"))) == 1
     assert_same_rows(first, chain.state_aqi_forecast(spark, rough, years=(2013, 2017)), 0)
-    assert_same_rows(run(run="second"), first, 0)
+    assert_same_rows(run(), first, 0)
     assert len(list((tmp_path / "features").glob("snapshot=*"))) == 2
+
+    run(stage="monthly_weather")
+    with pytest.raises(ValueError, match="other settings"):
+        run(stage="monthly_weather", model="linear")
+    run(stage="monthly_weather", model="linear", restart=True)

@@ -38,7 +38,7 @@ def test_a_folder_without_the_wanted_files_is_an_error(spark, tmp_path):
 
 def test_table_survives_a_write_and_read_exactly(spark, tmp_path):
     schema = schemas.struct(parameter=schemas.TEXT, note=schemas.TEXT, value=schemas.DOUBLE)
-    rows = [("0042", 'a, "b" \\', 0.1 + 0.2), ("44201", None, None), ("44201", "é", -1e-300)]
+    rows = [("0042", 'a, "b" \\', 0.1 + 0.2), ("44201", None, None), ("44201", " é ", -1e-300)]
     write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "out"), partition_by=["parameter"])
     assert_same_rows(read_stage(spark, str(tmp_path / "out"), schema), rows, 0)
 

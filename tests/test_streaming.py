@@ -1,7 +1,11 @@
 """Streams give the batch result whatever the order of arrival, also when stopped in the middle of a batch."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -17,9 +21,10 @@ from tests.tables import outlook, pollutant, read_rows, weather, write_table
 def arrive(tmp_path):
     """Drops one more file of rows into a table's landing folder."""
 
-    def drop(table: str, rows: list[dict]) -> None:
+    def drop(table: str, rows: list[dict]) -> Path:
         folder = tmp_path / "landing" / f"{table}.parquet"
-        write_table(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+        write_table(folder / "_arriving", table, rows)
+        return (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     return drop
 
@@ -75,6 +80,36 @@ def test_month_appears_with_its_last_feed_and_follows_late_weather(spark, arrive
     assert_same_rows(run().select("parameter", "am_temp"), [("44201", 15.0), ("88101", 15.0)])
 
 
+def test_stream_with_an_interval_keeps_watching_until_it_is_stopped(spark, arrive, tmp_path):
+    def wait_for_commit(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"store/alerts/_commits/{number:010d}.json").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    arrive("daily_pollutant", [pollutant(value="0.08")])
+    with ThreadPoolExecutor(1) as pool:
+        folders = (str(tmp_path / "landing"), str(tmp_path / "store"))
+        job = pool.submit(streams.stream_aqi_alerts, spark, *folders, interval="200 milliseconds")
+        try:
+            wait_for_commit(1)
+            arrive("daily_pollutant", [pollutant(value="0.09"), pollutant(value="0.01")])
+            wait_for_commit(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_same_rows(job.result().select("peak_value"), [(0.09,)])
+
+
+def test_file_with_an_old_modification_time_is_not_skipped(spark, arrive, tmp_path):
+    run = partial(streams.stream_aqi_alerts, spark, str(tmp_path / "landing"), str(tmp_path / "store"))
+    arrive("daily_pollutant", [pollutant(date="2016-07-04")])
+    run()
+    os.utime(arrive("daily_pollutant", [pollutant(date="2016-07-05")]), (1e9, 1e9))
+    assert run().count() == 2
+
+
 def test_rewrite_lowers_the_index_and_a_stale_write_does_not_raise_it(spark, arrive, tmp_path):
     settings = spark.conf.getAll
     for write_id, predicted in ((1, 0.071), (3, 0.055), (2, 0.201)):
