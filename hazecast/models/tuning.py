@@ -22,7 +22,7 @@ _SETTINGS = ("depth", "trees", "step")
 class Search:
     """The values to try for each setting, and the number of folds to judge them on."""
 
-    depths: Sequence[int] = (2, 3, 5)
+    depths: Sequence[int] = (1, 2, 3, 5)
     steps: Sequence[float] = (0.05, 0.1, 0.2)
     tree_counts: Sequence[int] = (5, 10, 20, 30)
     folds: int = FOLDS

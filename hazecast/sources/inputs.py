@@ -78,11 +78,11 @@ class Inputs:
 
     def grid(self, path: str | None = None, header: bool = True) -> DataFrame:
         """The distinct region-months to forecast, from the CSV file at `path` or the folders' own grid."""
-        schema = schemas.grid(self.keys)
         if not path and (table := self._find(f"{self.level}_grid.parquet")):
-            rows = self._parquet(table, schema)
+            rows = self._parquet(table, schemas.grid(self.keys))
         else:
-            rows = read_grid(self.spark, path or self.locate(f"{self.level}_grid.csv"), schema, header=header)
+            path = path or self.locate(f"{self.level}_grid.csv")
+            rows = read_grid(self.spark, path, self.keys, header=header, state=self.state)
         return clean_grid(filter_region(rows, state_code=self.state), self.keys)
 
     def outlook_log(self) -> DataFrame:

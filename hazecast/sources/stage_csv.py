@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from hazecast.catalog import Keys, month_key
+from hazecast.catalog import COUNTY, Keys, month_key
 from hazecast.operators.shards import assign_shards
+from hazecast.sources import schemas
 from hazecast.storage.files import Files
 
 SHARD_SIZE = 15
@@ -28,12 +29,17 @@ def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return read_stage(spark, path, StructType([*schema.fields, StructField("shard", IntegerType())]))
 
 
-def read_grid(spark: SparkSession, path: str, schema: StructType, *, header: bool) -> DataFrame:
+def read_grid(spark: SparkSession, path: str, keys: Keys, *, header: bool, state: int | None = None) -> DataFrame:
     """Read a grid file, which may be hand-made: a line that does not parse gives nulls.
 
-    A wrong `header` setting cannot lose a row. A first row mistaken for a header is an error, and a
-    header mistaken for a row is all null.
+    A wrong `header` setting cannot lose a row. A first row mistaken for a header is an error, and a header
+    mistaken for a row is all null. The county grid of a single `state` may leave out the state column.
     """
+    schema, width = schemas.grid(keys), len(_first_line(spark, path).split(","))
+    if tuple(keys) == COUNTY and state is not None and width == len(schema) - 1:
+        return read_grid(spark, path, ["county_code"], header=header).withColumn("state_code", F.lit(state))
+    if width != len(schema):
+        raise ValueError(f"{path} must have the columns {', '.join(schema.names)}")
     return spark.read.csv(path, schema=schema, header=header, enforceSchema=False)
 
 
@@ -42,12 +48,7 @@ def read_delimited_text(spark: SparkSession, path: str) -> DataFrame:
 
     Blank lines and every repeat of the header are dropped, so concatenated files read as one table.
     """
-    _require_finished(spark, path)
-    lines = spark.read.text(path)
-    first_lines = map(Files(spark).first_line, sorted(map(unquote, lines.inputFiles())))
-    header = next(filter(None, first_lines), None)
-    if header is None:
-        raise ValueError(f"{path} has no header line")
+    header, lines = _first_line(spark, path), spark.read.text(path)
     records = lines.where((lines.value != header) & (F.trim(lines.value) != ""))
     fields = records.select(F.split("value", ",").alias("fields"))
     return fields.select(*(F.get("fields", at).alias(name.strip()) for at, name in enumerate(header.split(","))))
@@ -91,3 +92,13 @@ def _require_finished(spark: SparkSession, path: str) -> None:
     """An interrupted write would otherwise read as a table with rows missing, and those would become zeros."""
     if Files(spark).exists(f"{path}/_temporary"):
         raise ValueError(f"{path} is still being written, or its job was stopped")
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
+    """The first non-blank line of a table in one or several files."""
+    _require_finished(spark, path)
+    parts = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    line = next(filter(None, map(Files(spark).first_line, parts)), None)
+    if line is None:
+        raise ValueError(f"{path} is empty")
+    return line

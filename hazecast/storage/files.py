@@ -42,6 +42,11 @@ class Files:
         file_system, location = self._locate(path)
         return file_system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        """Whether a file, and not a folder, has this path."""
+        file_system, location = self._locate(path)
+        return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
     def require_absent(self, path: str) -> None:
         """Fail before any work is done if an output path is taken."""
         if self.exists(path):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hazecast.session import is_local
+from hazecast.storage.files import Files, escape_glob
 from hazecast.storage.keyed import KeyedStore
 
 FILES_PER_BATCH = 1000
@@ -33,7 +34,11 @@ _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The stream of rows in the Parquet files that appear in a folder."""
+    """The stream of rows in the Parquet files that appear in a folder. A single file is one batch."""
+    if Files(spark).is_file(path):
+        # Spark streams only from a folder or a pattern, so the name becomes a pattern with one alternative.
+        folder, _, name = escape_glob(path).rpartition("/")
+        path = f"{folder}/{{{name}}}"
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     return reader.parquet(path)
 

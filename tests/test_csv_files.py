@@ -89,6 +89,13 @@ def test_wrong_header_setting_never_loses_a_grid_row(spark, tmp_path):
         inputs.grid(str(tmp_path / "without.csv"), header=True).collect()
 
 
+def test_county_grid_without_a_state_column_needs_a_state(spark, tmp_path):
+    (tmp_path / "county_grid.csv").write_text("county_code,month,year\n37,7,2018\n")
+    assert_same_rows(Inputs(spark, str(tmp_path), COUNTY, state=6).grid(), [(6, 37, 2018, 7)])
+    with pytest.raises(ValueError, match="must have the columns state_code"):
+        Inputs(spark, str(tmp_path), COUNTY).grid()
+
+
 @pytest.mark.parametrize("header", [True, False])
 def test_built_grid_is_read_back_whole(spark, rough, tmp_path, header):
     grid = forecast_grid_build(spark, rough, str(tmp_path / "grid"), header=header)

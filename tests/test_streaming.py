@@ -71,6 +71,10 @@ def test_final_forecast_matches_one_fit_on_everything(interrupted_replay, rough)
     assert_same_rows(found, expected)
 
 
+def test_table_in_a_single_file_can_be_streamed(spark, rough):
+    assert_matches_sql(streams.stream_aqi_alerts(spark, rough), rough, plain_sql("stream_aqi_alerts"))
+
+
 def test_month_appears_with_its_last_feed_and_follows_late_weather(spark, arrive, tmp_path):
     run = partial(streams.stream_state_features, spark, str(tmp_path / "landing"), str(tmp_path / "store"))
     arrive("daily_pollutant", [pollutant("44201"), pollutant("88101")])
