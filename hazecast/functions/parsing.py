@@ -47,7 +47,8 @@ def finite_number(column: str) -> Column:
     is_hexadecimal = f"startswith({column}, '0x') OR startswith({column}, '0X')"
     is_ordinary = f"{_has_digits_at_both_ends(column)} AND NOT ({is_hexadecimal})"
     number = _guarded_cast(column, is_ordinary, _NUMBER_CHARACTERS, "DOUBLE")
-    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+    # The remainder keeps a finite number and turns an overflow into NaN, without naming the cast a second time.
+    return F.expr(f"nanvl({number} % double('inf'), NULL)")
 
 
 def csv_fields(line: str) -> Column:

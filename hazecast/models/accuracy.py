@@ -1,4 +1,4 @@
-"""Judging forecasts and features against what was observed."""
+"""Scoring forecasts and features against what was observed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

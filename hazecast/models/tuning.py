@@ -20,7 +20,7 @@ _SETTINGS = ("depth", "trees", "step")
 
 @dataclass(frozen=True)
 class Search:
-    """The values to try for each setting, and the number of folds to judge them on."""
+    """The values to try for each setting, and the number of folds to score them on."""
 
     depths: Sequence[int] = (1, 2, 3, 5)
     steps: Sequence[float] = (0.05, 0.1, 0.2)

@@ -9,7 +9,7 @@ from hazecast.operators.running_totals import with_running_total
 
 
 def with_median_and_mad(rows: DataFrame, keys: Keys, value: str, crowded: DataFrame) -> DataFrame:
-    """Add each group's exact `group_median` of a non-null value and `group_mad`, the median distance from it.
+    """Add each group's exact `group_median` of a value and `group_mad`, the median distance from it.
 
     Ordinary groups take one shuffle and two windows. Those that match `crowded`, the `crowded_keys` of some or
     all of the key columns, are never brought together in one task; their medians come from `distributed_median`.
@@ -25,11 +25,12 @@ def with_median_and_mad(rows: DataFrame, keys: Keys, value: str, crowded: DataFr
 
 
 def distributed_median(rows: DataFrame, keys: Keys, expression: str, name: str) -> DataFrame:
-    """One row per group with the exact median of a non-null SQL expression, as column `name`.
+    """One row per group with the exact median of a SQL expression's non-null values, as column `name`.
 
     Equal values are counted first; the running count then shows which one or two lie in the middle.
     """
-    tallies = rows.groupBy(*keys, F.expr(expression).alias("value")).agg(F.expr("count(*) AS copies"))
+    values = rows.selectExpr(*keys, f"{expression} AS value")
+    tallies = values.groupBy(*keys, "value").agg(F.expr("count(value) AS copies")).where("copies > 0")
     middle = with_running_total(tallies, keys, ["value"], "copies", at_share=0.5)
     return middle.groupBy(*keys).agg(F.avg("value").alias(name))
 

@@ -82,7 +82,7 @@ def outliers(raw: DataFrame, score_limit: float = OUTLIER_SCORE, max_site_rows:
     """
     busy_sites = crowded_keys(raw, ["parameter", "site_id"], max_site_rows)
     reading = ["parameter", "site_id", "poc", "date_local", "max_value"]
-    values = typed_readings(raw).where("max_value IS NOT NULL").selectExpr(*reading, "month")
+    values = typed_readings(raw).selectExpr(*reading, "month")
     spread = with_median_and_mad(values, ["parameter", "site_id", "month"], "max_value", busy_sites)
     score = f"try_divide({MAD_TO_Z_SCORE}D * (max_value - group_median), group_mad) AS score"
     return spread.selectExpr(*reading, "group_median", "group_mad", score).where(F.abs("score") > score_limit)

@@ -72,7 +72,7 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def network(data_dir) -> str:
-    """A network large enough to judge the accuracy of models."""
+    """A network large enough to measure the accuracy of models."""
     return str(data_dir / "sf0.01")
 
 

@@ -39,7 +39,7 @@ ODD_FILES = {
 }
 
 
-def judge_file(path: str, lines: list[tuple[int, str | None]]):
+def classify_lines(path: str, lines: list[tuple[int, str | None]]):
     """Each line's number, verdict and typed values."""
 
     def split(text: str | None) -> list[str]:
@@ -82,15 +82,15 @@ def folder(files, tmp_path_factory) -> str:
 @pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
 def test_ingest_binds_fields_by_each_files_header(spark, configure, files, folder, broadcast_limit):
     configure({BROADCAST_LIMIT_SETTING: broadcast_limit})
-    judged = [(path, *line) for path, lines in files.items() for line in judge_file(path, lines)]
-    expected = [(path, line_no, *values) for path, line_no, verdict, values in judged if verdict == "ok"]
+    classified = [(path, *line) for path, lines in files.items() for line in classify_lines(path, lines)]
+    expected = [(path, line_no, *values) for path, line_no, verdict, values in classified if verdict == "ok"]
     assert_same_rows(feed_file_ingest(spark, folder), expected)
 
 
 def test_audit_accounts_for_every_line(spark, files, folder):
     numbers = defaultdict(list)
     for path, lines in files.items():
-        for line_no, verdict, _ in judge_file(path, lines):
+        for line_no, verdict, _ in classify_lines(path, lines):
             numbers[path, verdict].append(line_no)
     assert len({verdict for _, verdict in numbers}) == 8
     assert_same_rows(feed_file_audit(spark, folder), [(*key, len(found), min(found)) for key, found in numbers.items()])

@@ -44,6 +44,7 @@ def test_distributed_median_is_exact(spark, many_partitions):
     groups = {size: [generator.randint(-size, size) / 4 for _ in range(size)] for size in (1, 2, 3, 4, 9, 1000, 1001)}
     groups |= {-1: [5.0] * 50, -2: [1.0] * 25 + [2.0] * 25, -3: [0.0, -0.0]}
     rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key int, v double")
+    rows = rows.union(rows.selectExpr("key", "NULL"))
     expected = [(key, statistics.median(values)) for key, values in groups.items()]
     assert_same_rows(distributed_median(rows, ["key"], "v", "median"), expected, 0)
 
