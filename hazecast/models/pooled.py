@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +48,14 @@ def forecast_pooled(rows: DataFrame, features: Keys, model: Regressor) -> DataFr
     stored = scratch_table(rows, "pooled", partition_by=["is_training", "parameter"])
     # Spark reads an empty string back from a folder name as null.
     stored = stored.fillna({"parameter": ""})
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(stored)
     kept = [name for name in rows.columns if name != "is_training"]
 
     def fit_and_score(parameter: str, training_rows: int) -> DataFrame:
-        own = assembled.where(F.col("parameter") == parameter)
+        # Filters must come before the assembler, which keeps Spark from pushing them down to the scan.
+        own = stored.where(F.col("parameter") == parameter)
         training = own.where("is_training").repartition(_task_count(spark, training_rows))
-        scored = mllib_estimator(model).fit(training).transform(own.where("NOT is_training"))
+        stages = [VectorAssembler(inputCols=list(features), outputCol="features"), mllib_estimator(model)]
+        scored = Pipeline(stages=stages).fit(training).transform(own.where("NOT is_training"))
         return scored.selectExpr(*kept, f"{training_rows}L AS training_rows", "prediction AS predicted")
 
     sizes = dict(stored.where("is_training").groupBy("parameter").count().collect())

@@ -37,8 +37,8 @@ NATIVE = [
 def plan_of(spark, rough, configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
 
-    def explain(name: str, mode: str = "simple") -> str:
-        commands()[name](spark, rough).explain(mode)
+    def explain(name: str, mode: str = "simple", **options) -> str:
+        commands()[name](spark, rough, **options).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -74,6 +74,12 @@ def test_generated_methods_are_small_enough_for_the_jit_compiler(plan_of, config
     assert 0 < max(map(int, sizes)) < 8000
 
 
+def test_pooled_models_read_only_their_own_partitions(plan_of):
+    scans = [line for line in plan_of("pooled_daily_model", model="linear").splitlines() if "FileScan" in line]
+    assert scans
+    assert all(re.search(r"PartitionFilters: \[[^]]*parameter", scan) for scan in scans)
+
+
 def test_ranking_is_cut_before_its_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("worst_forecast_counties")
 
