@@ -1,5 +1,6 @@
 """The input of a job: folders of Parquet tables or of daily CSV files, seen at one region level."""
 
+import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from hazecast.sources.lines import read_lines
 from hazecast.sources.stage_csv import read_grid, read_stage
 from hazecast.storage.files import Files
 
-Folders = str | Sequence[str]
+Folders = str | os.PathLike[str] | Sequence[str]
 Feeds = Sequence[str] | None
 
 PUBLISHED_INDEX_FEED = "aqi_by_county"
@@ -30,7 +31,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folders: Folders, keys: Keys = (), state: int | None = None):
         self.spark = spark
-        self.folders = [folders] if isinstance(folders, str) else list(folders)
+        self.folders = [os.fspath(folders)] if isinstance(folders, str | os.PathLike) else list(folders)
         self.keys = keys
         self.state = state
         self._files = Files(spark)

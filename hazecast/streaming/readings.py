@@ -1,5 +1,8 @@
 """Tables that follow the streams of daily readings. Each function runs its stream and returns the table."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +36,7 @@ def maintain_monthly_means(pollutants: DataFrame, store: KeyedStore, interval: s
     readings = typed_readings(pollutants.withColumns(fingerprint), COUNTY)
     measures = ("max_value", "arithmetic_mean")
     key = series_month_key(COUNTY)
-    distinct = readings.selectExpr(*key, *measures, *fingerprint).dropDuplicates(list(fingerprint))
+    distinct = drop_nearby_copies(readings.selectExpr(*key, *measures, *fingerprint)).dropDuplicates(list(fingerprint))
     means = distinct.groupBy(*key).agg(
         F.expr("count(*) AS readings"), *(stable_mean(name).alias(name) for name in measures)
     )
@@ -42,6 +45,20 @@ def maintain_monthly_means(pollutants: DataFrame, store: KeyedStore, interval: s
     return table.read()
 
 
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that share an Arrow batch, without a shuffle.
+
+    A stream's `dropDuplicates` has no map-side step, so a row sent millions of times would otherwise reach one
+    task millions of times.
+    """
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_within, rows.schema)
+
+
 def maintain_state_features(
     pollutants: DataFrame, weather: DataFrame, store: KeyedStore, interval: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from hazecast.operators.monitors import outliers
 from hazecast.operators.running_totals import with_running_total
 from hazecast.plain_sql import plain_sql
 from hazecast.sources.inputs import Inputs
+from hazecast.streaming.readings import drop_nearby_copies
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -29,6 +30,13 @@ def test_lookup_beyond_the_broadcast_limit_splits_a_hot_key(spark, configure, ma
     assert len({row.task for row in tasks if row.key == 0}) > 3
 
 
+def test_a_flood_of_copies_is_thinned_before_the_streams_shuffle(spark):
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS value", "'same' AS feed")
+    thinned = drop_nearby_copies(rows)
+    assert 1 <= thinned.where("value IS NULL").count() <= 10
+    assert_same_rows(thinned.distinct(), rows.distinct())
+
+
 def test_running_total_continues_across_partitions(spark, many_partitions):
     rows = spark.range(1, 301).selectExpr("id > 20 AS key", "id")
     expected = [
