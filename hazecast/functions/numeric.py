@@ -21,9 +21,14 @@ def stable_mean(column: str) -> Column:
     return F.expr(f"try_divide(sum({coarse}) + sum({column} - {coarse}), count({column}))")
 
 
+def all_finite(*columns: str) -> Column:
+    """True where none of the doubles is null, NaN or infinite."""
+    return F.expr(" AND ".join(f"abs({column}) < double('inf')" for column in columns))
+
+
 def finite_or_null(column: str) -> Column:
     """The double itself, or null where it is NaN or infinite."""
-    return F.expr(f"CASE WHEN abs({column}) < double('inf') THEN {column} END")
+    return F.when(all_finite(column), F.col(column))
 
 
 def snap_to_zero(expression: str) -> Column:

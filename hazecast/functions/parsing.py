@@ -18,8 +18,8 @@ _NUMBER_CHARACTERS = r"[-+.0-9eE]++"
 _DAYS_OF_MONTH = ", ".join(f"'{day:02d}'" for day in range(1, 32))
 
 # One CSV field and the comma after it. Group 1 is its opening quote, if any, and group 2 its text.
-# Possessive repeats keep long fields from backtracking or overflowing the stack.
-_CSV_FIELD = r' *+("?+)((?<=")(?:[^"]++|"")*+|[^,]*+)\1 *+,'
+# Nothing backtracks and matching stops at broken quoting, so the cost is linear for any line.
+_CSV_FIELD = r'\G *+("?+)((?<=")(?:[^"]++|"")*+|[^,]*+)\1 *+,'
 
 
 def _guarded_cast(column: str, is_ordinary: str, shape: str, data_type: str) -> str:

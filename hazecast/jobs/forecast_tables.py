@@ -1,6 +1,6 @@
 """Jobs that prepare, keep and hand out the tables around a county forecast."""
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +63,9 @@ def forecast_upsert(spark: SparkSession, folder: Folders, output: str | None = N
     table = store.table("forecasts", CURRENT_FORECASTS, key, partition_by=["year"])
     writes = log.dropna(subset=key).withColumn("predicted", finite_or_null("predicted"))
     for monday in _issue_weeks(writes):
-        week = f"issued_at >= TIMESTAMP_NTZ '{monday}' AND issued_at < TIMESTAMP_NTZ '{monday + timedelta(weeks=1)}'"
-        table.upsert(writes.where(week), partial(keep_greatest, keys=key, order=["write_id"]))
+        start = f"TIMESTAMP_NTZ '{monday}'"
+        week = writes.where(f"issued_at >= {start} AND issued_at < {start} + INTERVAL 7 DAYS")
+        table.upsert(week, partial(keep_greatest, keys=key, order=["write_id"]))
     return table.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.catalog import Keys
-from hazecast.functions.numeric import TOLERANCE, stable_mean
+from hazecast.functions.numeric import TOLERANCE, all_finite, stable_mean
 from hazecast.storage.scratch import materialize
 
 CLUSTERS = 5
@@ -22,7 +22,7 @@ _MAX_STARTS = 20
 def seasonal_profiles(readings: DataFrame, keys: Keys) -> DataFrame:
     """Each region's `profile`, its mean reading per calendar month, for the regions that have all twelve."""
     months = readings.groupBy(*keys, "month").agg(stable_mean("arithmetic_mean").alias("level"))
-    regions = months.where("level IS NOT NULL").groupBy(*keys)
+    regions = months.where(all_finite("level")).groupBy(*keys)
     profiles = regions.agg(F.expr("sort_array(collect_list(struct(month, level))).level AS profile"))
     return profiles.where(f"size(profile) = {_MONTHS}")
 

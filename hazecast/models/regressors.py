@@ -48,12 +48,14 @@ class Linear:
     def predict(self, panel: Panel) -> np.ndarray:
         predictions = MeanLabel().predict(panel)
         for rows, training in panel.each_series():
-            varies = np.ptp(panel.features[training], axis=0) >= _NOISE
-            known = panel.features[training][:, varies]
+            known = panel.features[training]
+            # A feature whose spread overflows is left out too, so that one absurd series cannot fail its task.
+            usable = (np.ptp(known, axis=0) >= _NOISE) & np.isfinite(known.std(axis=0))
+            known = known[:, usable]
             centre, scale = known.mean(axis=0), known.std(axis=0)
-            residuals = panel.targets[training] - predictions[training]
-            weights = np.linalg.lstsq((known - centre) / scale, residuals, rcond=_NOISE)[0]
-            predictions[rows] += ((panel.features[rows][:, varies] - centre) / scale * weights).sum(axis=1)
+            inverse = np.linalg.pinv((known - centre) / scale, rcond=_NOISE)
+            weights = (inverse * (panel.targets[training] - predictions[training])).sum(axis=1)
+            predictions[rows] += ((panel.features[rows][:, usable] - centre) / scale * weights).sum(axis=1)
         return predictions
 
 

@@ -20,7 +20,7 @@ from hazecast.catalog import (
     month_key,
     series_month_key,
 )
-from hazecast.functions.numeric import stable_mean
+from hazecast.functions.numeric import all_finite, stable_mean
 
 
 def monthly_mean(readings: DataFrame, keys: Keys, measure: str, name: str) -> DataFrame:
@@ -83,9 +83,8 @@ def join_losses(pollutants: DataFrame, weather: DataFrame, keys: Keys) -> DataFr
 
 def training_months(features: DataFrame, keys: Keys) -> DataFrame:
     """The feature rows that a pollutant model can learn from: a `label` and all four weather means."""
-    return features.selectExpr(*series_month_key(keys), *WEATHER_FEATURES, "max_value AS label").dropna(
-        subset=["label", *WEATHER_FEATURES]
-    )
+    complete = features.where(all_finite("max_value", *WEATHER_FEATURES))
+    return complete.selectExpr(*series_month_key(keys), *WEATHER_FEATURES, "max_value AS label")
 
 
 def monthly_rollup(readings: DataFrame, measures: Sequence[str] = POLLUTANT_MEASURES) -> DataFrame:

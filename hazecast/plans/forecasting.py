@@ -22,7 +22,7 @@ from hazecast.catalog import (
     month_key,
     series_month_key,
 )
-from hazecast.functions.numeric import whole_number
+from hazecast.functions.numeric import all_finite, whole_number
 from hazecast.models.grouped import forecast
 from hazecast.models.regressors import DEFAULT_MODEL, MODELS, Regressor
 from hazecast.operators.air_index import overall_index
@@ -67,7 +67,7 @@ def gap_filled_features(pollutants: DataFrame, weather_months: DataFrame, keys:
 
 def weather_labels(weather_months: DataFrame, keys: Keys, whole_labels: bool = False) -> DataFrame:
     """The monthly means that a weather model learns from, optionally cut to whole numbers."""
-    labels = weather_months.selectExpr(*series_month_key(keys), "arithmetic_mean AS label").where("label IS NOT NULL")
+    labels = weather_months.selectExpr(*series_month_key(keys), "arithmetic_mean AS label").where(all_finite("label"))
     return labels.withColumn("label", whole_number("label")) if whole_labels else labels
 
 

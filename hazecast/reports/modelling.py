@@ -21,6 +21,7 @@ from hazecast.catalog import (
     series_month_key,
 )
 from hazecast.functions.dates import year_month
+from hazecast.functions.numeric import all_finite
 from hazecast.jobs.features import build_features
 from hazecast.models import boosting_insight, selection
 from hazecast.models.accuracy import correlations, index_skill, match_observations, score_errors, select_model
@@ -100,7 +101,7 @@ def pooled_daily_model(
 ) -> DataFrame:
     """Train one large model per pollutant on all sites' daily rows of `years`, and score the year after."""
     first, last = years
-    days = site_day_features(spark, folder, years=(first, last + 1)).dropna(subset=["max_value", *WEATHER_FEATURES])
+    days = site_day_features(spark, folder, years=(first, last + 1)).where(all_finite("max_value", *WEATHER_FEATURES))
     day = ["parameter", "site_id", "date_local"]
     rows = days.withColumns(year_month("date_local")).selectExpr(
         *day, *POLLUTANT_FEATURES, "max_value AS label", f"year <= {last:d} AS is_training"

@@ -46,6 +46,12 @@ def test_csv_fields_agree_with_the_csv_module(spark):
     assert found == [[field.strip().replace('"', '""') for field in record] for record in csv.reader(lines)]
 
 
+def test_csv_fields_stop_at_broken_quoting(spark):
+    # A made-up line that a backtracking pattern would need minutes for.
+    line = "a,b," + " " * 20_000 + '"' + 'c,""' * 20_000
+    assert evaluate(spark, csv_fields("line"), [(line,)], "line string") == [["a", "b"]]
+
+
 def test_fingerprint_tells_moved_nulls_and_boundaries_apart(spark):
     rows = [(None, "a"), ("a", None), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), (None, None)]
     fingerprints = evaluate(spark, F.struct(*row_fingerprint(["a", "b"]).values()), rows, "a string, b string")

@@ -64,6 +64,14 @@ def test_other_series_change_nothing(model):
     assert np.array_equal(model.predict(together)[together.series == 1], model.predict(panel(own)))
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
+def test_a_series_that_overflows_harms_no_other(model):
+    own = x, y, wanted = weather_driven(seed=6, months=40)[:3]
+    together = panel((np.sign(x) * 1e308, np.sign(y) * 1e308, wanted), own)
+    assert np.array_equal(model.predict(together)[together.series == 1], model.predict(panel(own)))
+
+
 def test_each_series_gets_its_chosen_model():
     series = [weather_driven(seed, 30 + seed)[:3] for seed in range(len(MODELS))]
     alone = [model.predict(panel(one)) for model, one in zip(MODELS.values(), series)]
