@@ -8,7 +8,6 @@ from hazecast.operators.forecasts import append_forecast
 from hazecast.operators.monthly import monthly_weather
 from hazecast.operators.series import training_window
 from hazecast.plans.forecasting import weather_forecast
-from hazecast.sources import schemas
 from hazecast.sources.inputs import Feeds, Folders, Inputs
 from hazecast.sources.stage_csv import write_csv
 from hazecast.storage.files import Files
@@ -34,16 +33,14 @@ def state_weather_forecast(
     read, and `history`, the observed months with the forecast appended.
     """
     inputs = Inputs(spark, folder, STATE)
-    history = _history(inputs, feeds, years, months)
-    if output:
-        Files(spark).require_absent(output)
-        history = materialize(history)
-    forecast = weather_forecast(history, inputs.grid(grid, grid_header), STATE, MODELS[model], whole_labels)
-    if output:
-        _export(forecast, f"{output}/forecast", STATE)
-        forecast = inputs.stage(f"{output}/forecast", schemas.weather_forecast(STATE))
-        _export(append_forecast(history, forecast, STATE), f"{output}/history", STATE)
-    return forecast
+    history, wanted = _history(inputs, feeds, years, months), inputs.grid(grid, grid_header)
+    if output is None:
+        return weather_forecast(history, wanted, STATE, MODELS[model], whole_labels)
+    Files(spark).require_absent(output)
+    history = materialize(history)
+    forecast = materialize(weather_forecast(history, wanted, STATE, MODELS[model], whole_labels))
+    _export(append_forecast(history, forecast, STATE), f"{output}/history", STATE)
+    return _export(forecast, f"{output}/forecast", STATE)
 
 
 def county_weather_forecast(

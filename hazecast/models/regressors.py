@@ -35,7 +35,7 @@ class MeanLabel:
     """The baseline that any useful model must beat."""
 
     def predict(self, panel: Panel) -> np.ndarray:
-        return panel.training_mean(panel.targets)[panel.series]
+        return panel.within_label_range(panel.training_mean(panel.targets)[panel.series])
 
 
 @dataclass(frozen=True)
@@ -104,9 +104,11 @@ class Boosting:
 
     def stages(self, panel: Panel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """After each tree: the predictions, and the squared error it removed per series and feature."""
-        predictions = np.zeros(len(panel.series))
-        for tree in range(self.trees):
-            share = 2 * self.step if tree else 1.0
+        fitted, gains = _grow(panel, panel.targets, panel.is_training, self.depth)
+        predictions = panel.within_label_range(fitted)
+        yield predictions, gains
+        share = 2 * self.step
+        for _ in range(self.trees - 1):
             fitted, gains = _grow(panel, panel.targets - predictions, panel.is_training, self.depth)
             predictions = predictions + share * fitted
             yield predictions, gains * share * (2 - share)

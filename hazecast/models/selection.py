@@ -1,7 +1,5 @@
 """Comparing kinds of model on months they have not seen, and putting those errors to use in forecasts."""
 
-from collections.abc import Iterable
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,10 +69,10 @@ def cross_validate(rows: DataFrame, keys: Keys, features: Keys, folds: int = FOL
     )
 
 
-def lowest_error(names: Iterable[str] = MODELS, tolerance: float = 0.0) -> Column:
-    """The first name whose `mse_<name>` is within a relative `tolerance` of the lowest; null if all are null."""
-    lowest = f"least({', '.join(f'mse_{name}' for name in names)})"
-    choices = " ".join(f"WHEN mse_{name} <= {lowest} * (1 + {tolerance}D) THEN '{name}'" for name in names)
+def lowest_error(tolerance: float = 0.0) -> Column:
+    """The first model whose `mse_<name>` is within a relative `tolerance` of the lowest; null if all are null."""
+    lowest = f"least({', '.join(f'mse_{name}' for name in MODELS)})"
+    choices = " ".join(f"WHEN mse_{name} <= {lowest} * (1 + {tolerance}D) THEN '{name}'" for name in MODELS)
     return F.expr(f"CASE {choices} END")
 
 

@@ -1,6 +1,7 @@
 """Daily header CSV files, `daily_<feed>_<year>.csv`, read by column name."""
 
 import csv
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
@@ -16,6 +17,8 @@ from hazecast.operators.readings import cast_columns
 from hazecast.sources import schemas
 from hazecast.storage.files import Files, escape_glob
 
+_log = logging.getLogger(__name__)
+
 _HEADER_READERS = 8
 
 # What a file says about its rows without a column for it: the feed, and when they arrived.
@@ -71,6 +74,8 @@ def _scan_layout(
     spark: SparkSession, paths: list[str], header: tuple[str, ...], schema: StructType, headings: Mapping[str, str]
 ) -> DataFrame:
     found = {column: headings[column] for column in schema.names if headings.get(column) in header}
+    if lacking := [headings[column] for column in ("state_code", "date_local") if column not in found]:
+        _log.warning("%d files, such as %s, lack the headings %s and give no readings", len(paths), paths[0], lacking)
     sources = _FILE_COLUMNS | {column: f"`{heading}`" for column, heading in found.items()}
     # Unwanted headings may be empty or repeated, so they are named by position.
     names = {header.index(heading): heading for heading in found.values()}

@@ -53,8 +53,8 @@ def test_matches_brute_force_on_series_with_gaps_and_ties(model, slow, labels):
 
 @pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
 def test_single_and_constant_labels_predict_themselves(model):
-    assert predict(model, CALENDAR[:1], [3.7], NEXT_YEAR) == pytest.approx(3.7, rel=1e-14)
-    assert predict(model, CALENDAR, np.full(60, 1013.1), NEXT_YEAR) == pytest.approx(1013.1, rel=1e-14)
+    assert set(predict(model, CALENDAR[:1], [3.7], NEXT_YEAR)) == {3.7}
+    assert set(predict(model, CALENDAR, np.full(60, 1013.1), NEXT_YEAR)) == {1013.1}
 
 
 @pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
