@@ -1,6 +1,6 @@
 """Joining a large, possibly skewed table to a much smaller one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.catalog import Keys
@@ -12,19 +12,25 @@ ROWS_PER_SLICE = 2_000_000
 MAX_CROWDED_KEYS = 100_000
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Inner-join `rows` to a lookup table that has only a few rows per key.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Keys, rows_per_slice: int = ROWS_PER_SLICE, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a lookup table that has only a few rows per key. `how` is inner, left, semi or anti.
 
     The lookup is computed once and measured. Within `spark.hazecast.broadcastLimitBytes` it is broadcast
     and `rows` is not shuffled at all. Beyond that, the rows of each key are cut into slices of about
     `rows_per_slice`, which are joined in different tasks, so that a hot key cannot stall one of them.
     """
     lookup = materialize(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= limit:
-        return rows.join(F.broadcast(lookup), list(on))
-    return _sliced_join(rows, lookup, list(on), rows_per_slice)
+    if size <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return sliced_join(rows, lookup, on, rows_per_slice, how)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def crowded_keys(rows: DataFrame, keys: Keys, max_rows: int) -> DataFrame:
@@ -37,7 +43,11 @@ def crowded_keys(rows: DataFrame, keys: Keys, max_rows: int) -> DataFrame:
     return materialize(counts.where(f"row_count > {max_rows:d}").orderBy(F.desc("row_count")).limit(MAX_CROWDED_KEYS))
 
 
-def _sliced_join(rows: DataFrame, lookup: DataFrame, on: list[str], rows_per_slice: int) -> DataFrame:
+def sliced_join(
+    rows: DataFrame, lookup: DataFrame, on: Keys, rows_per_slice: int = ROWS_PER_SLICE, how: str = "inner"
+) -> DataFrame:
+    """The shuffled form of `lookup_join`, for a lookup that is known to grow with `rows`."""
+    on = list(on)
     crowded = crowded_keys(rows, on, rows_per_slice)
     slices = F.broadcast(crowded.selectExpr(*on, f"int(ceil(row_count / {rows_per_slice:d})) AS _slices"))
     # A row's input partition picks its slice: that parts even exact copies, and a retried task agrees with it.
@@ -49,4 +59,4 @@ def _sliced_join(rows: DataFrame, lookup: DataFrame, on: list[str], rows_per_sli
     replicas = lookup.join(slices, on, "left").withColumn(
         "_slice", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
     )
-    return sliced.drop("_slices").join(replicas.drop("_slices"), [*on, "_slice"]).drop("_slice")
+    return sliced.drop("_slices").join(replicas.drop("_slices"), [*on, "_slice"], how).drop("_slice")
