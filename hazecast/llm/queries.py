@@ -1,15 +1,33 @@
 """Each corpus operator applied, with production settings, to its whole table in a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.llm.byte_bpe import decode_ids, encode_texts
+from hazecast.llm.neighbour_votes import NeighbourVotes
 from hazecast.llm.packing import CAPACITY, pack_pieces, token_pieces
+from hazecast.llm.quality import with_quality_verdicts
+from hazecast.llm.sharding import assign_shards
+from hazecast.llm.simhash import near_duplicate_components
 from hazecast.llm.token_counts import with_token_counts
+from hazecast.llm.toxicity import THRESHOLD, fit_toxicity, with_toxicity
+from hazecast.llm.url_filter import judge_urls, rule_table
+from hazecast.llm.vector_search import quantized, top_k_by_inner_product
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 COUNTING_MODEL = "piece_bpe_32k.model"
+LABEL_FOLDS = 5
+QUERY_EVERY = 50
+SEARCH_RESULTS = 5
+SHARDS = 8
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +41,17 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
 
 
+def is_held_out() -> Column:
+    """Whether a document's label is kept from the toxicity model, so that it can measure the model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % LABEL_FOLDS == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> NeighbourVotes:
+    """The model fitted on the folder's documents and those of its labels that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens; one row per piece."""
     return packing_plan(read_table(spark, folder, "documents"))
@@ -40,3 +69,41 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the bytes and tokens of every document, and flag those too long for one sequence."""
     counted = with_token_counts(read_table(spark, folder, "documents"), COUNTING_MODEL)
     return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CAPACITY} AS over_limit")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, with the terms and examples that speak for the score."""
+    scored = with_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "matched_terms", "evidence")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document against the quality rules, and judge it together with its source."""
+    return with_quality_verdicts(read_table(spark, folder, "documents"), carry=["doc_id"])
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and the smallest id among its near duplicates."""
+    components = near_duplicate_components(read_table(spark, folder, "documents"))
+    return components.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the five best matches among all embeddings for every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings").withColumn("embedding", quantized(F.col("embedding")))
+    return top_k_by_inner_product(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), SEARCH_RESULTS)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL."""
+    return judge_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every document in one of eight shards of near-equal bytes."""
+    checksum = "crc32(binary(coalesce(text, ''))) AS text_crc32"
+    assigned = assign_shards(read_table(spark, folder, "documents").selectExpr("doc_id", "text", checksum), SHARDS)
+    return assigned.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )

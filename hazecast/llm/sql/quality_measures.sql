@@ -1,0 +1,32 @@
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+windows AS (
+    SELECT doc_id, start, count(*) OVER (PARTITION BY doc_id, content) AS occurrences
+    FROM (
+        SELECT doc_id,
+               unnest(range(1, len(words) - 6)) AS start,
+               unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS content
+        FROM texts
+    )
+),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place) AS covered
+    FROM (SELECT doc_id, unnest(range(start, start + 8)) AS place FROM windows WHERE occurrences > 1)
+    GROUP BY doc_id
+),
+lines AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS repeated
+    FROM (SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM texts)
+    WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    GROUP BY doc_id
+)
+SELECT doc_id,
+       len(words) AS n_words,
+       length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+       coalesce(repeated, 0) AS n_dup_lines,
+       coalesce(covered, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN lines USING (doc_id)
