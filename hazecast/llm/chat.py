@@ -175,7 +175,7 @@ def _linked(traffic: DataFrame) -> DataFrame:
 def _numbered(events: DataFrame) -> DataFrame:
     """Number each conversation's distinct places. A long one spans several ranges, which are numbered apart."""
     keyed = events.withColumn("key", F.struct("conversation", "place"))
-    ranged = keyed.withColumn("range", even_splitters(keyed, "key").range_of(F.col("key"))).drop("key")
+    ranged = even_splitters(keyed, "key").with_range(keyed, "key").drop("key")
     piece = ["conversation", "range"]
     sizes = ranged.groupBy(*piece).agg(F.count_distinct("place").alias("size"))
     shift = F.sum("size").over(Window.partitionBy("conversation").orderBy("range")) - F.col("size")

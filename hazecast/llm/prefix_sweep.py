@@ -21,9 +21,9 @@ def with_prefix_stack(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     swept in parallel, and an interval is repeated in each range that it covers. Probes with one key are spread
     over ranges by their other columns. Neither side is broadcast, so both may be large.
     """
-    key, carried = F.col("key").cast("binary"), [name for name in probes.columns if name != "key"]
+    key, carried = F.col("key"), [name for name in probes.columns if name != "key"]
     points = probes.select(*carried, _place(key, F.shiftrightunsigned(F.xxhash64(*carried), 1)).alias("place"))
-    start, end = _place(key, F.lit(-1)), _place(F.concat(key, F.lit(_BEYOND)), F.lit(-1))
+    start, end = _place(key, F.lit(-1)), _place(F.concat(key, F.lit(_BEYOND).cast("string")), F.lit(-1))
     splitters = even_splitters(points.select("place").union(prefixes.select(start)), "place")
 
     covered = F.explode(F.sequence(splitters.range_of(start), splitters.range_of(end)))
@@ -34,7 +34,7 @@ def with_prefix_stack(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     depth = F.sum("step").over(sweep).cast("int").alias("depth")
     deepest = ends.select(depth).select(F.max("depth")).first()[0] or 1
 
-    points = points.withColumns({"range": splitters.range_of(F.col("place")), "step": F.lit(0)})
+    points = splitters.with_range(points, "place").withColumn("step", F.lit(0))
     events = points.unionByName(ends, allowMissingColumns=True).select("*", depth)
     pushes = (F.expr(f"if(step = 1 AND depth = {level}, entry, NULL)") for level in range(1, deepest + 1))
     levels = F.array(*(F.last(push, ignorenulls=True).over(sweep) for push in pushes))

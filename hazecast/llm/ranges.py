@@ -4,8 +4,7 @@ Unlike with `repartitionByRange`, a row's range is a plain function of its key.
 and after every retry, so ranges can be measured in one pass and relied on in the next.
 """
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,8 +30,8 @@ def bounded_sample(frame: DataFrame, identity: str, rows: int) -> DataFrame:
 
 
 def number_at(numbers: Sequence[int], index: Column) -> Column:
-    """`numbers[index]`, from a list that becomes a single constant of the plan."""
-    return F.from_json(F.lit(json.dumps(list(map(int, numbers)))), ArrayType(LongType()))[index]
+    """`numbers[index]`."""
+    return _constant((f"{number:.0f}" for number in numbers), LongType())[index]
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,7 @@ class Splitters:
 
     def range_of(self, key: Column) -> Column:
         """The number of the key's range, from 0, by binary search."""
-        splitters = F.from_json(F.lit(f"[{','.join(self.keys)}]"), ArrayType(self.key_type))
+        splitters = _constant(self.keys, self.key_type)
         strides = F.lit([1 << power for power in range(len(self.keys).bit_length(), -1, -1)])
 
         def search(sought: Column) -> Column:
@@ -55,6 +54,10 @@ class Splitters:
 
         return let(key, search)
 
+    def with_range(self, frame: DataFrame, key: str, name: str = "range") -> DataFrame:
+        """Add the range of the column `key`. As a generator, the search is not copied into later filters."""
+        return frame.withColumn(name, F.explode(F.array(self.range_of(F.col(key)))))
+
 
 def even_splitters(frame: DataFrame, key: str) -> Splitters:
     """Splitters that cut the struct column `key` into a few ranges per shuffle partition, near equal in rows."""
@@ -63,4 +66,9 @@ def even_splitters(frame: DataFrame, key: str) -> Splitters:
     sample = bounded_sample(frame.select(key), key, ranges * SAMPLES_PER_RANGE)
     quantiles = F.filter(F.sort_array(F.collect_list(key)), lambda _, at: (at + 1) % SAMPLES_PER_RANGE == 0)
     chosen = sample.select(F.transform(quantiles, lambda splitter: F.to_json(splitter))).first()[0]
-    return Splitters(chosen, frame.schema[key].dataType)
+    return Splitters(chosen, frame.schema.toNullable()[key].dataType)
+
+
+def _constant(json_values: Iterable[str], value_type: DataType) -> Column:
+    """An array that the optimizer folds into one constant, which it does not do for `from_json`."""
+    return F.parse_json(F.lit(f"[{','.join(json_values)}]")).cast(ArrayType(value_type))

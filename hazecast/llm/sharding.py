@@ -57,7 +57,7 @@ def assign_shards(
         filled[shard] += measured.rows
 
     key_name, range_name = free_name(docs, "key"), free_name(docs, "range")
-    ranged = docs.withColumns({key_name: key, "size": size}).withColumn(range_name, splitters.range_of(F.col(key_name)))
+    ranged = splitters.with_range(docs.withColumns({key_name: key, "size": size}), key_name, range_name)
     within = F.row_number().over(Window.partitionBy(range_name).orderBy(key_name)) - 1
     places = {
         "shard": number_at(shard_of, F.col(range_name)).cast("int"),
@@ -88,7 +88,7 @@ def _balanced_ranges(keys: DataFrame, wanted: int) -> tuple[Splitters, list[Row]
         attempt += 1
         drawn = keys.where(uniform(F.col("key"), F.lit(attempt)) * spacing < F.col("weight"))
         sample = (
-            drawn.withColumn("range", splitters.range_of(F.col("key")))
+            splitters.with_range(drawn, "key")
             .where(F.col("range").isin(overfull))
             .groupBy("range", "key.group", "key.member")
             .agg(F.sum(F.greatest("weight", F.lit(spacing))).alias("weight"))
@@ -98,7 +98,7 @@ def _balanced_ranges(keys: DataFrame, wanted: int) -> tuple[Splitters, list[Row]
         names = [json.dumps({"group": group, "member": member}) for group, member in sorted(cuts)]
         splitters = Splitters(names, splitters.key_type)
         measures = "count(*) AS rows", "sum(size) AS bytes", "min(key) AS lowest", "max(key) AS highest"
-        by_range = keys.withColumn("range", splitters.range_of(F.col("key"))).groupBy("range")
+        by_range = splitters.with_range(keys, "key").groupBy("range")
         ranges = sorted(by_range.agg(*map(F.expr, measures)).collect())
         divisible = (found for found in ranges if found.lowest != found.highest)
         overfull = [found.range for found in divisible if found.bytes + found.rows * overhead > OVERFULL * target]
