@@ -33,8 +33,7 @@ def encode_texts(
     """
     encoder = Encoder(read_ranks(rank_file), pattern)
     encode = model_function(docs.sparkSession, encoder, Encoder.encode, "binary")
-    encoded = with_fields(docs, F.struct(encode(whole_text(text_column)).alias("ids")))
-    return encoded.withColumn("n_tokens", F.expr(f"length(ids) DIV {TOKEN_ID.itemsize}"))
+    return _with_token_count(with_fields(docs, F.struct(encode(whole_text(text_column)).alias("ids"))))
 
 
 def decode_ids(encoded: DataFrame, rank_file: str, ids_column: str = "ids") -> DataFrame:
@@ -49,6 +48,24 @@ def decode_ids(encoded: DataFrame, rank_file: str, ids_column: str = "ids") -> D
     return encoded.withColumn("decoded", decode(whole_ids))
 
 
+def round_trip(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, text_column: str = "text") -> DataFrame:
+    """`encode_texts` and then `decode_ids`, in one Python worker per task instead of two."""
+    ranks = read_ranks(rank_file)
+
+    def there_and_back(coders: tuple[Encoder, Decoder], texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    coders = Encoder(ranks, pattern), Decoder(ranks)
+    both = model_function(docs.sparkSession, coders, there_and_back, "ids binary, decoded binary")
+    return _with_token_count(with_fields(docs, both(whole_text(text_column))))
+
+
+def _with_token_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr(f"length(ids) DIV {TOKEN_ID.itemsize}"))
+
+
 def read_ranks(rank_file: str) -> dict[bytes, int]:
     """The rank of each token."""
     lines = map(bytes.split, tokenizer_file(rank_file).splitlines())

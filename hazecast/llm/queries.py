@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.byte_bpe import decode_ids, encode_texts
+from hazecast.llm.byte_bpe import round_trip
 from hazecast.llm.neighbour_votes import NeighbourVotes
 from hazecast.llm.packing import CAPACITY, pack_pieces, token_pieces
 from hazecast.llm.quality import with_quality_verdicts
@@ -59,8 +59,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document by byte-level BPE, decode it again, and give digests of both."""
-    encoded = encode_texts(read_table(spark, folder, "documents"), RANK_FILE)
-    return decode_ids(encoded, RANK_FILE).selectExpr(
+    return round_trip(read_table(spark, folder, "documents"), RANK_FILE).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 

@@ -2,7 +2,7 @@
 
 import os
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,8 +42,10 @@ def model_function[Model](
     """A column function on null-free strings or bytes that calls `apply(model, block)` on blocks of bounded size."""
     shared = share(spark, model)
 
-    def apply_model(rows: pa.Array) -> pa.Array:
-        return pa.concat_arrays([apply(shared.value, block) for block in blocks(rows, block_bytes)])
+    def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            for block in blocks(rows, block_bytes):
+                yield apply(shared.value, block)
 
     return F.arrow_udf(apply_model, returns)
 
