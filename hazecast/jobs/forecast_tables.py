@@ -59,8 +59,9 @@ def forecast_upsert(spark: SparkSession, folder: Folders, output: str | None = N
     log = Inputs(spark, folder, COUNTY).outlook_log()
     key = series_month_key(COUNTY)
     store = KeyedStore(spark, output)
-    quarantine(store, "rejected_forecasts", log.where(" OR ".join(f"{name} IS NULL" for name in key)), "null_key")
-    table = store.table("forecasts", CURRENT_FORECASTS, key, partition_by=["year"])
+    keyless = log.where(" OR ".join(f"{name} IS NULL" for name in key))
+    quarantine(store, "rejected_forecasts", keyless, "null_key", arrival="issued_at")
+    table = store.table("forecasts", CURRENT_FORECASTS, key, partition_by=["year", "month"])
     writes = log.dropna(subset=key).withColumn("predicted", finite_or_null("predicted"))
     for monday in _issue_weeks(writes):
         start = f"TIMESTAMP_NTZ '{monday}'"

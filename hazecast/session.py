@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Daily readings compress well and are costly to parse, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A table divided by month has thousands of folders, and listing one is too little work for a task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Stages and micro-batches repeat the same plans; these let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -27,3 +29,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread costly work over. A cluster that grows on demand may have few cores just now."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting, None) if is_local(spark) else spark.conf.get(setting)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 1))

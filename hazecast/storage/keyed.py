@@ -2,9 +2,10 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from hazecast.catalog import Keys
+from hazecast.operators.joins import broadcast_limit, lookup_join
+from hazecast.session import task_count
 from hazecast.storage.files import Files, escape_glob
 from hazecast.storage.scratch import scratch_folder
 
@@ -20,6 +23,9 @@ FILE_FORMATS = ("parquet", "orc", "avro", "json")
 # These trim text and cannot tell a row of nulls from no row, so every merge could lose data.
 _LOSSY_FORMATS = ("csv", "text", "xml")
 
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BYTES_PER_KEY_COLUMN = 32
+
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 """Turns stored rows and a batch into one row for every key that occurs in either."""
 
@@ -69,16 +75,8 @@ class KeyedTable(ABC):
         """The whole table."""
 
     @abstractmethod
-    def upsert(self, batch: DataFrame, merge: Merge | None = None, batch_id: str | None = None) -> None:
-        """Apply a batch.
-
-        Without `merge` the batch must hold each key once, and its rows replace the stored ones. A merge
-        that must not be repeated, such as adding up counts, passes a `batch_id`: it is applied only once.
-        """
-
-    def batch_ids(self) -> list[str]:
-        """The ids of the batches applied so far."""
-        return []
+    def upsert(self, batch: DataFrame, merge: Merge | None = None) -> None:
+        """Apply a batch. Without `merge` it must hold each key once, and its rows replace the stored ones."""
 
 
 class ConnectorTable(KeyedTable):
@@ -91,8 +89,8 @@ class ConnectorTable(KeyedTable):
         reader = self.store.spark.read.format(self.store.data_format).options(**self._options())
         return reader.load().selectExpr(*self.schema.names)
 
-    def upsert(self, batch: DataFrame, merge: Merge | None = None, batch_id: str | None = None) -> None:
-        if merge or batch_id:
+    def upsert(self, batch: DataFrame, merge: Merge | None = None) -> None:
+        if merge:
             raise ValueError(f"{self.store.data_format} can only replace rows; merging needs a file format")
         rows = batch.selectExpr(*self.schema.names)
         rows.write.format(self.store.data_format).options(**self._options()).mode("append").save()
@@ -100,18 +98,20 @@ class ConnectorTable(KeyedTable):
 
 @dataclass(frozen=True)
 class _Commit:
-    """The state of a file table: the snapshot folder of each partition, and the batches counted so far."""
+    """The state of a file table: its layout, and the snapshot folder of each partition."""
 
     number: int = 0
     snapshots: dict[str, str] = field(default_factory=dict)
-    batch_ids: list[str] = field(default_factory=list)
     layout: dict[str, Any] | None = None
 
     @classmethod
     def latest(cls, spark: SparkSession, table_path: str) -> "_Commit":
         files = Files(spark)
         name = files.last_match(f"{table_path}/_commits", "*.json")
-        return cls(**json.loads(files.first_line(f"{table_path}/_commits/{name}"))) if name else cls()
+        if name is None:
+            return cls()
+        stored = json.loads(files.first_line(f"{table_path}/_commits/{name}"))
+        return cls(stored["number"], stored["snapshots"], stored["layout"])
 
 
 class FileTable(KeyedTable):
@@ -128,43 +128,50 @@ class FileTable(KeyedTable):
         return f"{self.store.root}/{self.name}"
 
     def read(self) -> DataFrame:
-        return self._scan(self._last_commit())
+        return self._scan(self._last_commit().snapshots)
 
-    def upsert(self, batch: DataFrame, merge: Merge | None = None, batch_id: str | None = None) -> None:
-        commit = self._last_commit()
-        if batch_id in commit.batch_ids:
-            return
-        merge = merge or self._replace
-        if not (commit.snapshots and self.partition_by):
-            self._commit(merge(self._scan(commit), batch), commit, batch_id)
-            return
+    def upsert(self, batch: DataFrame, merge: Merge | None = None, replacing: DataFrame | None = None) -> None:
+        """Apply a batch. With `replacing`, it takes the place of all stored rows that match a row of that frame."""
         was_cached = batch.is_cached
         try:
-            batch = batch if was_cached else batch.persist()
-            self._commit(merge(self._partitions_of(batch, commit), batch), commit, batch_id)
+            self._apply(batch if was_cached else batch.persist(), merge, replacing)
         finally:
             if not was_cached:
                 batch.unpersist()
 
-    def batch_ids(self) -> list[str]:
-        return self._last_commit().batch_ids
-
     def superseded_folders(self) -> list[str]:
         """Snapshot folders that the table no longer uses; an operator may remove them between runs."""
         in_use = set(self._last_commit().snapshots.values())
         found = Files(self.store.spark).matches(self.path, "snapshot=*")
         return [f"{self.path}/{snapshot}" for snapshot in found if snapshot not in in_use]
 
-    def _replace(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        joined = stored.alias("old").join(batch.selectExpr("*", "true AS is_new").alias("new"), self.keys, "full")
-        values = (name for name in self.schema.names if name not in self.keys)
-        return joined.selectExpr(*self.keys, *(f"if(is_new, new.{name}, old.{name}) AS {name}" for name in values))
-
-    def _partitions_of(self, batch: DataFrame, commit: _Commit) -> DataFrame:
-        """The stored rows of the partitions in which the batch has rows; the others are not scanned."""
-        label = F.concat_ws("/", *self.partition_by)
-        touched = [row[0] for row in batch.select(label).distinct().collect()]
-        return self._scan(commit).where(label.isin(touched))
+    def _apply(self, batch: DataFrame, merge: Merge | None, replacing: DataFrame | None) -> None:
+        """Only touched partitions are read, and of their rows only those with a key in the batch are merged."""
+        commit = self._last_commit()
+        key_bytes = self._key_bytes(batch)
+        touched = set(key_bytes)
+        if replacing is not None and commit.snapshots:
+            replaced = lookup_join(self._scan(commit.snapshots), replacing, replacing.columns, how="semi")
+            touched.update(self._key_bytes(replaced))
+        if not touched:
+            if commit.layout is None:
+                self._publish(_Commit(layout=self._layout()))
+            return
+        rewritten = {part: snapshot for part, snapshot in commit.snapshots.items() if _values_of(part) in touched}
+        stored = self._scan(rewritten)
+        if replacing is not None and rewritten:
+            stored = lookup_join(stored, replacing, replacing.columns, how="anti")
+        keys = batch.select(*self.keys)
+        keys = F.broadcast(keys) if sum(key_bytes.values()) <= broadcast_limit(self.store.spark) else keys.distinct()
+        merged = merge(stored.join(keys, self.keys, "semi"), batch) if merge else batch
+        rows = merged.selectExpr(*self.schema.names).unionByName(stored.join(keys, self.keys, "anti"))
+        self._commit(rows, commit, rewritten)
+
+    def _key_bytes(self, rows: DataFrame) -> dict[tuple[str, ...], int]:
+        """The partitions in which a frame has rows, each with the memory that a hash table of their keys takes."""
+        size = f"sum(octet_length(concat_ws('', {', '.join(self.keys)})) + {_BYTES_PER_KEY_COLUMN * len(self.keys)})"
+        sizes = rows.groupBy(*(F.col(name).cast("string") for name in self.partition_by)).agg(F.expr(size))
+        return {tuple(values): size for *values, size in sizes.collect() if size}
 
     def _last_commit(self) -> _Commit:
         commit = _Commit.latest(self.store.spark, self.path)
@@ -180,8 +187,8 @@ class FileTable(KeyedTable):
             "partitions": self.partition_by,
         }
 
-    def _scan(self, commit: _Commit) -> DataFrame:
-        folders = [escape_glob(f"{self.path}/{snapshot}/{part}") for part, snapshot in commit.snapshots.items()]
+    def _scan(self, snapshots: Mapping[str, str]) -> DataFrame:
+        folders = [escape_glob(f"{self.path}/{snapshot}/{part}") for part, snapshot in snapshots.items()]
         reader = self.store.spark.read.format(self.store.data_format).options(**self.store.options)
         if not folders:
             return reader.schema(self.schema).load([]).limit(0)
@@ -190,23 +197,29 @@ class FileTable(KeyedTable):
         text_partitions = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         return rows.fillna("", text_partitions).selectExpr(*self.schema.names)
 
-    def _commit(self, rows: DataFrame, previous: _Commit, batch_id: str | None) -> None:
+    def _commit(self, rows: DataFrame, previous: _Commit, rewritten: Collection[str]) -> None:
         number = previous.number + 1
         snapshot = f"snapshot={number}_{uuid4().hex[:12]}"
         folder = f"{self.path}/{snapshot}"
-        rows = rows.selectExpr(*self.schema.names)
         if self.partition_by:
-            # Few files per partition, while Spark still splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *self.partition_by)
+            # Ranges of the key give few files per partition, yet split one that is too large for a task.
+            rows = rows.repartitionByRange(task_count(self.store.spark), *dict.fromkeys(self.partition_by + self.keys))
         writer = rows.write.format(self.store.data_format).options(**self.store.options)
         writer.partitionBy(*self.partition_by).save(folder)
 
-        files = Files(self.store.spark)
         partitions = "/".join(f"{name}=*" for name in self.partition_by)
-        written = dict.fromkeys(files.matches(folder, partitions) if partitions else [""], snapshot)
-        batch_ids = previous.batch_ids if batch_id is None else [*previous.batch_ids, batch_id]
-        commit = _Commit(number, previous.snapshots | written, batch_ids, self._layout())
-        files.publish(f"{self.path}/_commits/{number:010d}.json", json.dumps(asdict(commit)))
+        written = Files(self.store.spark).matches(folder, partitions) if partitions else [""]
+        kept = {part: earlier for part, earlier in previous.snapshots.items() if part not in rewritten}
+        self._publish(_Commit(number, kept | dict.fromkeys(written, snapshot), self._layout()))
+
+    def _publish(self, commit: _Commit) -> None:
+        Files(self.store.spark).publish(f"{self.path}/_commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
+
+
+def _values_of(partition: str) -> tuple[str, ...]:
+    """The values in a folder name such as `parameter=TEMP/year=2016`."""
+    values = (unquote(level.partition("=")[2]) for level in partition.split("/") if level)
+    return tuple("" if value == _EMPTY_PARTITION else value for value in values)
 
 
 def open_table(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> FileTable:

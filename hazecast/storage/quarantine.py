@@ -1,20 +1,22 @@
 """Keeping rejected rows where someone can look at them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.parsing import row_fingerprint
 from hazecast.storage.keyed import KeyedStore
 
 
-def quarantine(store: KeyedStore, name: str, rows: DataFrame, reason: str) -> DataFrame:
+def quarantine(store: KeyedStore, name: str, rows: DataFrame, reason: Column | str, arrival: str) -> DataFrame:
     """Add rows that have no usable key to the table `name`, and return that table.
 
     They are keyed by their content, so each is kept once, with its number of `copies`, however often it is loaded.
+    The table is divided by the year in the time column `arrival`, so that a load leaves earlier years alone.
     """
     fingerprint = row_fingerprint(rows.columns)
     counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
-    rejected = counted.withColumns({"reason": F.lit(reason), **fingerprint})
-    table = store.table(name, rejected.schema, list(fingerprint))
+    year = F.coalesce(F.year(arrival), F.lit(0))
+    rejected = counted.withColumns({"reason": F.lit(reason), **fingerprint, "arrival_year": year})
+    table = store.table(name, rejected.schema, ["arrival_year", *fingerprint], partition_by=["arrival_year"])
     table.upsert(rejected)
     return table.read()

@@ -41,7 +41,7 @@ def maintain_forecast_index(outlooks: DataFrame, store: KeyedStore, interval: st
         )
     )
     index = index_table(fill_missing(combined, list(FORECAST_COLUMNS.values())))
-    table = store.table("county_index", index.schema, key, partition_by=["year"])
+    table = store.table("county_index", index.schema, key, partition_by=["year", "month"])
     run_updates(index, store, table.name, table.upsert, interval)
     return table.read()
 

@@ -30,7 +30,7 @@ def maintain_monthly_means(pollutants: DataFrame, store: KeyedStore, interval: s
     """Keep `monthly_means` per county and pollutant current, counting a re-sent row once.
 
     The state holds a 16-byte fingerprint per distinct row and running sums per month. A batch rewrites
-    only the years in which it changed a month.
+    only the months that it changed.
     """
     fingerprint = row_fingerprint(pollutants.columns)
     readings = typed_readings(pollutants.withColumns(fingerprint), COUNTY)
@@ -40,7 +40,7 @@ def maintain_monthly_means(pollutants: DataFrame, store: KeyedStore, interval: s
     means = distinct.groupBy(*key).agg(
         F.expr("count(*) AS readings"), *(stable_mean(name).alias(name) for name in measures)
     )
-    table = store.table("monthly_means", means.schema, key, partition_by=["year"])
+    table = store.table("monthly_means", means.schema, key, partition_by=["year", "month"])
     run_updates(means, store, table.name, table.upsert, interval)
     return table.read()
 
@@ -96,10 +96,10 @@ def maintain_alerts(
     The stream itself has no state. Peak and first arrival are a maximum and a minimum, which the table
     can take in any order and any number of times.
     """
-    key = [*series_key(COUNTY), "date_local", "year"]
+    key = [*series_key(COUNTY), "date_local", "year", "month"]
     readings = typed_readings(pollutants, COUNTY, parameters=POLLUTANTS).where(reaches_level("max_value", level))
     triggers = readings.selectExpr(*key, "max_value AS peak_value", "received_at AS first_received_at")
-    table = store.table("alerts", triggers.schema, key, partition_by=["year"])
+    table = store.table("alerts", triggers.schema, key, partition_by=["year", "month"])
 
     def widen_alerts(stored: DataFrame, batch: DataFrame) -> DataFrame:
         days = stored.unionByName(batch).groupBy(*key)

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hazecast.session import is_local
+from hazecast.session import task_count
 from hazecast.storage.files import Files, escape_glob
 from hazecast.storage.keyed import KeyedStore
 
@@ -76,9 +76,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
     The number of state partitions is fixed for a stream's life, so it should cover all cores from the start.
     """
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS_SETTING)))
-    defaults = {**_STATE_SETTINGS, _PARTITIONS_SETTING: str(partitions)}
+    defaults = {**_STATE_SETTINGS, _PARTITIONS_SETTING: str(task_count(spark))}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
