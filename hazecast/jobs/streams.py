@@ -1,9 +1,11 @@
 """Entry points of the streaming jobs.
 
-Each watches the folder of a Parquet table, such as `<folder>/daily_pollutant.parquet/`, for new files and
-keeps its tables and checkpoint in `output`. Run again with the same `output`, it goes on where it stopped.
+Each watches a Parquet table, such as `<folder>/daily_pollutant.parquet/`, for new files in every folder that has
+it, and keeps its tables and checkpoint in `output`. Run again on the same folders, it goes on where it stopped.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -94,5 +96,6 @@ def stream_forecast_refresh(
 
 
 def _arrivals(spark: SparkSession, folder: Folders, table: str, files_per_batch: int) -> DataFrame:
-    path = Inputs(spark, folder).locate(f"{table}.parquet")
-    return read_arrivals(spark, path, STREAMED_TABLES[table], files_per_batch)
+    paths = Inputs(spark, folder).locate(f"{table}.parquet")
+    watched = (read_arrivals(spark, path, STREAMED_TABLES[table], files_per_batch) for path in paths)
+    return reduce(DataFrame.unionByName, watched)

@@ -65,12 +65,15 @@ def filter_region(frame: DataFrame, **codes: int | None) -> DataFrame:
     return frame
 
 
-def received_between(frame: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Keep one delivery: the rows received at or after `start` and before `end`. None leaves a side open."""
+def received_between(frame: DataFrame, start: str | None, end: str | None, time: str = "received_at") -> DataFrame:
+    """Keep one delivery: the rows received at or after `start` and before `end`. None leaves a side open.
+
+    A row without a time of receipt counts as received last.
+    """
     if start is not None:
-        frame = frame.where(F.col("received_at") >= F.lit(start).cast("timestamp_ntz"))
+        frame = frame.where((F.col(time) >= F.lit(start).cast("timestamp_ntz")) | F.isnull(time))
     if end is not None:
-        frame = frame.where(F.col("received_at") < F.lit(end).cast("timestamp_ntz"))
+        frame = frame.where(F.col(time) < F.lit(end).cast("timestamp_ntz"))
     return frame
 
 

@@ -5,50 +5,46 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.catalog import Years
 from hazecast.operators.readings import cast_columns
 from hazecast.sources import schemas
-from hazecast.storage.files import Files, escape_glob
+from hazecast.storage.files import escape_glob
+
+YEAR_MARGIN_SETTING = "spark.hazecast.fileYearMargin"
+
+# The path of a daily file, or of a part in a folder of that name, which is how Spark writes one.
+DAILY_PATH = rf"[/=]{schemas.DAILY_FILE_NAME}(?:/part-[^/]+\.csv)?$"
 
 _log = logging.getLogger(__name__)
 
-_HEADER_READERS = 8
+_PLACING_COLUMNS = ("state_code", "date_local")
+_FEED_AND_YEAR = "substring_index(substring_index(_metadata.file_path, 'daily_', -1), '.csv', 1)"
 
-# What a file says about its rows without a column for it: the feed, and when they arrived.
+# What a file says about its rows without a column for it: the feed, and where and when they arrived.
 _FILE_COLUMNS = {
-    "parameter": "substr(_metadata.file_name, 7, length(_metadata.file_name) - length('daily__YYYY.csv'))",
+    "parameter": f"left({_FEED_AND_YEAR}, length({_FEED_AND_YEAR}) - length('_YYYY'))",
+    "file_path": "_metadata.file_path",
     "received_at": "_metadata.file_modification_time",
 }
 
 
 def read_daily(
-    spark: SparkSession,
-    folders: Sequence[str],
-    schema: StructType,
-    feeds: Collection[str],
-    years: Years | None = None,
-    headings: Mapping[str, str] = schemas.HEADINGS,
+    spark: SparkSession, paths: Sequence[str], schema: StructType, headings: Mapping[str, str] = schemas.HEADINGS
 ) -> DataFrame:
-    """Read the files of the given feeds and years, anywhere below `folders`, as one table of `schema`.
+    """Read daily files as one table of `schema`.
 
     Spark binds CSV columns by position, and deliveries differ in column order. So files are grouped by
     their header line and each layout gets one native, splittable scan. A column whose heading a file
     lacks is null in that file's rows.
     """
-    paths = find_daily_files(spark, folders, feeds, years)
-    if not paths:
-        raise FileNotFoundError(f"no daily files of {', '.join(feeds)} for years {years} under {list(folders)}")
-    layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for path, line in zip(paths, pool.map(Files(spark).first_line, paths)):
-            layouts[_header_names(line)].append(path)
+    layouts = _layouts(spark, paths, headings) or {_header_names(""): paths}
     scans = [_scan_layout(spark, files, header, schema, headings) for header, files in layouts.items()]
     return reduce(DataFrame.unionByName, scans)
 
@@ -56,14 +52,37 @@ def read_daily(
 def find_daily_files(
     spark: SparkSession, folders: Sequence[str], feeds: Collection[str], years: Years | None = None
 ) -> list[str]:
-    """The paths of the wanted daily files. Feeds and years are chosen by name, so no other file is opened."""
+    """The paths of the feeds' daily files, anywhere below `folders`.
 
-    def is_wanted(path: str) -> bool:
-        name = re.fullmatch(schemas.DAILY_FILE_NAME, path.rpartition("/")[2])
-        return bool(name) and name[1] in feeds and (years is None or years[0] <= int(name[2]) <= years[1])
+    A file may hold dates outside the year in its name, so by default `years` leaves no file out. Where such
+    dates are known to be at most n years off, setting `spark.hazecast.fileYearMargin` to n skips the others.
+    """
+    margin = spark.conf.get(YEAR_MARGIN_SETTING, None)
+    first, last = (years[0] - int(margin), years[1] + int(margin)) if years and margin else (0, 9999)
 
-    listing = spark.read.text(list(folders), recursiveFileLookup=True, pathGlobFilter="daily_*.csv")
-    return sorted(filter(is_wanted, map(unquote, listing.inputFiles())))
+    def is_wanted(path: str) -> bool:
+        name = re.search(DAILY_PATH, path)
+        return bool(name) and name[1] in feeds and first <= int(name[2]) <= last
+
+    listing = spark.read.text(list(folders), recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return sorted(filter(is_wanted, set(map(unquote, listing.inputFiles()))))
+
+
+def _layouts(
+    spark: SparkSession, paths: Sequence[str], headings: Mapping[str, str]
+) -> dict[tuple[str, ...], list[str]]:
+    """The files by their header, which executors find: the first line that names the state or the date column."""
+    names_column = " OR ".join(f"contains(value, '{headings[column]}')" for column in _PLACING_COLUMNS)
+    lines = spark.read.text([escape_glob(path) for path in paths]).selectExpr(
+        "_metadata.file_path",
+        f"if(_metadata.file_block_start = 0 AND ({names_column}), struct(monotonically_increasing_id(), value), NULL)"
+        " AS candidate",
+    )
+    headers = lines.distinct().groupBy("file_path").agg(F.expr("coalesce(min(candidate).value, '') AS header"))
+    layouts = defaultdict(list)
+    for header, files in sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect()):
+        layouts[_header_names(header)] += sorted(map(unquote, files))
+    return layouts
 
 
 def _header_names(line: str) -> tuple[str, ...]:

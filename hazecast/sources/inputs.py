@@ -1,94 +1,143 @@
-"""The input of a job: folders of Parquet tables or of daily CSV files, seen at one region level."""
+"""The input of a job: folders of Parquet tables, daily CSV files and loaded deliveries, seen at one region level."""
 
 import os
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.catalog import POLLUTANTS, WEATHER_FEEDS, Keys, Years, series_month_key
 from hazecast.functions.numeric import finite_or_null
 from hazecast.operators.forecasts import clean_grid, holding_forecasts
-from hazecast.operators.readings import filter_parameters, filter_region, typed_readings
+from hazecast.operators.readings import cast_columns, filter_parameters, filter_region, filter_years, typed_readings
 from hazecast.sources import schemas
-from hazecast.sources.daily_csv import read_daily
+from hazecast.sources.daily_csv import DAILY_PATH, find_daily_files, read_daily
 from hazecast.sources.lines import read_lines
+from hazecast.sources.listing import list_files
 from hazecast.sources.stage_csv import read_grid, read_stage
 from hazecast.storage.files import Files
+from hazecast.storage.keyed import read_table
 
 Folders = str | os.PathLike[str] | Sequence[str]
 Feeds = Sequence[str] | None
 
-PUBLISHED_INDEX_FEED = "aqi_by_county"
+LOADED_READINGS = "readings"
+
+# The paths that belong to tables and grids. Any other file is a delivery.
+_TABLE_PATH = r"\.parquet(/|$)|/(state|county)_grid\.csv(/|$)"
+
+
+class _Daily(NamedTuple):
+    """A daily table, the feeds whose CSV files stand for it, and the SQL condition for its loaded readings."""
+
+    name: str
+    schema: StructType
+    feeds: Sequence[str]
+    loaded: str | None
+    headings: Mapping[str, str] = schemas.HEADINGS
+
+
+_POLLUTANTS = _Daily("daily_pollutant", schemas.DAILY_POLLUTANT, POLLUTANTS, f"parameter NOT IN {WEATHER_FEEDS}")
+_WEATHER = _Daily("daily_weather", schemas.DAILY_WEATHER, WEATHER_FEEDS, f"parameter IN {WEATHER_FEEDS}")
+_PUBLISHED_INDEX = _Daily("daily_aqi", schemas.DAILY_AQI, ["aqi_by_county"], None, schemas.AQI_HEADINGS)
 
 
 class Inputs:
-    """Finds each input as `<table>.parquet` in one of the folders, or else as the CSV files it stands for.
+    """Each input is all that the folders hold of it, as Parquet tables, CSV files or loaded deliveries.
 
-    `keys` is the region level: readings whose codes at that level are bad are dropped. With `state`,
-    every input is limited to that state.
+    `keys` is the region level: readings whose codes at that level are bad are dropped. With `state`, every
+    input is limited to that state. Without `csv_files`, daily files are left out, as having been loaded already.
+    Loaded readings have no site, instrument, quantity or time of receipt.
     """
 
-    def __init__(self, spark: SparkSession, folders: Folders, keys: Keys = (), state: int | None = None):
+    def __init__(
+        self, spark: SparkSession, folders: Folders, keys: Keys = (), state: int | None = None, csv_files: bool = True
+    ):
         self.spark = spark
-        self.folders = [os.fspath(folders)] if isinstance(folders, str | os.PathLike) else list(folders)
         self.keys = keys
         self.state = state
+        self._csv_files = csv_files
         self._files = Files(spark)
+        given = [folders] if isinstance(folders, str | os.PathLike) else folders
+        # As full URIs, a folder is the same however it was spelled.
+        self.folders = sorted({self._files.qualify(os.fspath(folder)) for folder in given})
 
     @property
     def level(self) -> str:
         """The name of the region level, as it appears in table names."""
         return self.keys[-1].removesuffix("_code")
 
-    def qualified_folders(self) -> list[str]:
-        """The folders as full URIs, by which a rerun recognises them however they were spelled."""
-        return sorted(map(self._files.qualify, self.folders))
-
-    def raw_pollutants(self, pollutants: Feeds = None, years: Years | None = None) -> DataFrame:
-        """Daily pollutant rows as delivered. The arguments only choose among CSV files."""
-        return self._daily("daily_pollutant", schemas.DAILY_POLLUTANT, pollutants or POLLUTANTS, years)
+    def raw_pollutants(self) -> DataFrame:
+        """Daily pollutant rows as delivered."""
+        return self._raw(_POLLUTANTS)
 
-    def raw_weather(self, feeds: Feeds = None, years: Years | None = None) -> DataFrame:
-        """Daily weather rows as delivered. The arguments only choose among CSV files."""
-        return self._daily("daily_weather", schemas.DAILY_WEATHER, feeds or WEATHER_FEEDS, years)
+    def raw_weather(self) -> DataFrame:
+        """Daily weather rows as delivered."""
+        return self._raw(_WEATHER)
 
     def pollutants(self, pollutants: Feeds = None, years: Years | None = None) -> DataFrame:
         """Typed pollutant readings; all pollutants and years unless limited."""
-        raw = self.raw_pollutants(pollutants, years)
-        return typed_readings(raw, self.keys, parameters=pollutants, years=years, state=self.state)
+        return self._typed(_POLLUTANTS, pollutants, years)
 
     def weather(self, feeds: Feeds = None, years: Years | None = None) -> DataFrame:
         """Typed weather readings; all feeds and years unless limited."""
-        raw = self.raw_weather(feeds, years)
-        return typed_readings(raw, self.keys, parameters=feeds, years=years, state=self.state)
+        return self._typed(_WEATHER, feeds, years)
 
     def published_index(self, years: Years | None = None) -> DataFrame:
         """The typed daily index per county, as published."""
-        raw = self._daily("daily_aqi", schemas.DAILY_AQI, [PUBLISHED_INDEX_FEED], years, schemas.AQI_HEADINGS)
-        return typed_readings(raw, self.keys, years=years, state=self.state)
-
-    def feed_lines(self) -> DataFrame:
-        """The numbered lines of the delivered files."""
-        path = self._find("feed_lines.parquet")
-        return self._parquet(path, schemas.FEED_LINES) if path else read_lines(self.spark, self.folders)
+        return self._typed(_PUBLISHED_INDEX, None, years)
+
+    def pollutant_files(self) -> DataFrame:
+        """The listing of the Parquet and CSV files of pollutant readings."""
+        is_csv = F.regexp_extract("file_path", DAILY_PATH, 1).isin(*POLLUTANTS)
+        return list_files(self.spark, self.folders).where(is_csv | F.col("name").rlike(r"^daily_pollutant\.parquet(/|$)"))
+
+    def raw_pollutants_in(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some of the `pollutant_files`, each with its `file_path`. No other file is read."""
+        schema = StructType([*_POLLUTANTS.schema, *schemas.struct(file_path=schemas.TEXT)])
+        csv_files = {path for path in files if re.search(DAILY_PATH, path)}
+        tables = (table.select("*", "_metadata.file_path") for table in self._tables(*_POLLUTANTS[:2]))
+        parts = [table.where(F.col("file_path").isin(set(files) - csv_files)) for table in tables]
+        if csv_files:
+            parts.append(read_daily(self.spark, sorted(map(unquote, csv_files)), schema))
+        return _union(parts)
+
+    def feed_files(self) -> DataFrame:
+        """The listing of the delivered files that are not kept in a table of lines."""
+        return list_files(self.spark, self.folders).where(~F.col("file_path").rlike(_TABLE_PATH))
+
+    def feed_lines(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The numbered lines in the tables of lines, and in all `feed_files` or only the given ones."""
+        if files is None:
+            listed = self.spark.read.text(self.folders, recursiveFileLookup=True).inputFiles()
+            files = {path for path in listed if not re.search(_TABLE_PATH, path)}
+        tables = self._tables("feed_lines", schemas.FEED_LINES)
+        parts = [_union(tables).distinct()] if len(tables) > 1 else tables
+        if files:
+            parts.append(read_lines(self.spark, sorted(map(unquote, files))))
+        return _union(parts or [self._no_rows(schemas.FEED_LINES)])
 
     def has_grid(self) -> bool:
         """Whether the folders hold a grid of their own."""
         return any(self._find(f"{self.level}_grid.{kind}") for kind in ("parquet", "csv"))
 
     def grid(self, path: str | None = None, header: bool = True) -> DataFrame:
-        """The distinct region-months to forecast, from the CSV file at `path` or the folders' own grid."""
-        if not path and (table := self._find(f"{self.level}_grid.parquet")):
-            rows = self._parquet(table, schemas.grid(self.keys))
-        else:
-            path = path or self.locate(f"{self.level}_grid.csv")
-            rows = read_grid(self.spark, path, self.keys, header=header, state=self.state)
-        return clean_grid(filter_region(rows, state_code=self.state), self.keys)
+        """The distinct region-months to forecast, from the CSV file at `path` or else all the folders' own grids."""
+        name = f"{self.level}_grid"
+        tables = [] if path else self._tables(name, schemas.grid(self.keys))
+        files = [path] if path else (self._find if tables else self.locate)(f"{name}.csv")
+        tables += [read_grid(self.spark, file, self.keys, header=header, state=self.state) for file in files]
+        return clean_grid(filter_region(_union(tables), state_code=self.state), self.keys)
 
     def outlook_log(self) -> DataFrame:
         """Every write to the log of outside forecasts."""
-        log = self._parquet(self.locate(f"{self.level}_outlooks.parquet"), schemas.outlook_log(self.keys))
+        reader = self.spark.read.schema(schemas.outlook_log(self.keys))
+        log = _union(map(reader.parquet, self.locate(f"{self.level}_outlooks.parquet")))
         return filter_region(log, state_code=self.state)
 
     def weather_forecasts(self, path: str | None = None, feeds: Feeds = WEATHER_FEEDS) -> DataFrame:
@@ -104,12 +153,12 @@ class Inputs:
         rows = filter_region(read_stage(self.spark, path, schema), state_code=self.state)
         return filter_parameters(rows, parameters)
 
-    def locate(self, name: str) -> str:
-        """The path of an entry that one of the folders must hold."""
-        path = self._find(name)
-        if path is None:
+    def locate(self, name: str) -> list[str]:
+        """The paths of an entry that at least one of the folders must hold."""
+        paths = self._find(name)
+        if not paths:
             raise FileNotFoundError(f"no {name} in {self.folders}")
-        return path
+        return paths
 
     def _forecasts(self, path: str | None, schema: StructType, parameters: Feeds) -> DataFrame:
         if path is None:
@@ -117,20 +166,43 @@ class Inputs:
         stored = self.stage(path, schema, parameters).withColumn("predicted", finite_or_null("predicted"))
         return stored.selectExpr(*series_month_key(self.keys), "predicted")
 
-    def _daily(
-        self,
-        table: str,
-        schema: StructType,
-        feeds: Sequence[str],
-        years: Years | None,
-        headings: Mapping[str, str] = schemas.HEADINGS,
-    ) -> DataFrame:
-        if path := self._find(f"{table}.parquet"):
-            return self._parquet(path, schema)
-        return read_daily(self.spark, self.folders, schema, feeds, years, headings)
-
-    def _parquet(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _find(self, name: str) -> str | None:
-        return next(filter(self._files.exists, (f"{folder}/{name}" for folder in self.folders)), None)
+    def _raw(self, daily: _Daily) -> DataFrame:
+        return _with_loaded(*self._sources(daily, None, None))
+
+    def _typed(self, daily: _Daily, feeds: Feeds, years: Years | None) -> DataFrame:
+        text, loaded = self._sources(daily, feeds, years)
+        wanted = (filter_years(filter_parameters(table, feeds), years) for table in loaded)
+        typed = typed_readings(text, self.keys, parameters=feeds, years=years, state=self.state)
+        return _with_loaded(typed, [filter_region(table, state_code=self.state) for table in wanted])
+
+    def _sources(self, daily: _Daily, feeds: Feeds, years: Years | None) -> tuple[DataFrame, list[DataFrame]]:
+        """The rows that are still text, and the tables of loaded readings. The arguments choose among CSV files."""
+        texts, feeds = self._tables(daily.name, daily.schema), feeds or daily.feeds
+        if self._csv_files and (files := find_daily_files(self.spark, self.folders, feeds, years)):
+            texts.append(read_daily(self.spark, files, daily.schema, daily.headings))
+        stores = self._find(f"{LOADED_READINGS}/_commits") if daily.loaded else []
+        if not (texts or stores):
+            raise FileNotFoundError(f"no {daily.name} table and no daily files of {', '.join(feeds)} in {self.folders}")
+        loaded = [read_table(self.spark, store.removesuffix("/_commits")).where(daily.loaded) for store in stores]
+        return _union(texts or [self._no_rows(daily.schema)]), loaded
+
+    def _tables(self, name: str, schema: StructType) -> list[DataFrame]:
+        return [self.spark.read.schema(schema).parquet(path) for path in self._find(f"{name}.parquet")]
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet().limit(0)
+
+    def _find(self, name: str) -> list[str]:
+        return list(filter(self._files.exists, (f"{folder}/{name}" for folder in self.folders)))
+
+
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _with_loaded(rows: DataFrame, loaded: Sequence[DataFrame]) -> DataFrame:
+    """Append loaded readings in the columns and types of `rows`; what they lack is null."""
+    for table in loaded:
+        lacking = dict.fromkeys(set(rows.columns) - set(table.columns), F.lit(None))
+        rows = rows.union(cast_columns(table.withColumns(lacking), rows.schema))
+    return rows

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.operators.joins import lookup_join
+from hazecast.storage.files import escape_glob
 from hazecast.storage.scratch import scratch_table
 
 
-def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """Every line of every file below `folders`: `file_path`, `line_no` from 1, and `line_text`.
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line of every file at or below `paths`: `file_path`, `line_no` from 1, and `line_text`.
 
     A large file is read in many splits. Lines are numbered within their split and then shifted by the
     number of lines in the file's earlier splits, so no file passes through one task and no line is
     sorted. The split-local numbers are stored first, because another scan might cut the files elsewhere.
     """
-    scanned = spark.read.text(list(folders), recursiveFileLookup=True).selectExpr(
+    scanned = spark.read.text([escape_glob(path) for path in paths], recursiveFileLookup=True).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS position",

@@ -1,5 +1,6 @@
 """Header CSV tables through which the jobs hand their results to each other and to people."""
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +9,23 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hazecast.catalog import COUNTY, Keys, month_key
 from hazecast.operators.shards import assign_shards
+from hazecast.session import task_count
 from hazecast.sources import schemas
 from hazecast.storage.files import Files
 
 SHARD_SIZE = 15
 
+# A part file that Spark wrote; the group is the folder of its table.
+_PART_PATH = re.compile(r"(.*?)(?:/[^/]+=[^/]*)*/part-\d+-[0-9a-f-]{36}[^/]*")
+
 
 def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table written by `write_csv` or `write_sharded`, from its folder or a glob pattern.
 
     A header that disagrees with the schema, or a value of the wrong type, is an error.
     """
-    _require_finished(spark, path)
     rows = spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+    _finished_parts(rows, path)
     return rows.selectExpr(*schema.names)
 
 
@@ -71,13 +76,14 @@ def write_csv(
     order = list(dict.fromkeys([*partition_by, *sort_by]))
     if single_file:
         # Left to choose by size, Spark would have one task create thousands of small files.
-        tasks = frame.sparkSession.sparkContext.defaultParallelism if partition_by else 1
+        tasks = task_count(frame.sparkSession) if partition_by else 1
         frame = frame.repartition(tasks, *partition_by)
         frame = frame.sortWithinPartitions(*order) if order else frame
     elif sort_by:
         # A sort samples its input first; the shuffle before it keeps that from running the plan twice.
         frame = frame.hint("rebalance").orderBy(*order)
     writer = frame.write.options(escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.partitionBy(*partition_by).csv(path, mode="errorifexists", header=header)
 
 
@@ -88,16 +94,19 @@ def write_sharded(forecast: DataFrame, path: str, keys: Keys, shard_size: int =
     write_csv(sharded, path, partition_by=["parameter", "shard"], sort_by=month_key(keys), single_file=True)
 
 
-def _require_finished(spark: SparkSession, path: str) -> None:
-    """An interrupted write would otherwise read as a table with rows missing, and those would become zeros."""
-    if Files(spark).exists(f"{path}/_temporary"):
+def _finished_parts(scan: DataFrame, path: str) -> list[str]:
+    """The files of a scan. An interrupted write is refused, because its missing rows would become zeros."""
+    files, parts = Files(scan.sparkSession), sorted(map(unquote, scan.inputFiles()))
+    tables = {written[1] for written in map(_PART_PATH.fullmatch, parts) if written}
+    is_marked = files.exists(f"{path}/_SUCCESS") or all(files.exists(f"{table}/_SUCCESS") for table in tables)
+    if not is_marked or files.exists(f"{path}/_temporary"):
         raise ValueError(f"{path} is still being written, or its job was stopped")
+    return parts
 
 
 def _first_line(spark: SparkSession, path: str) -> str:
     """The first non-blank line of a table in one or several files."""
-    _require_finished(spark, path)
-    parts = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    parts = _finished_parts(spark.read.text(path), path)
     line = next(filter(None, map(Files(spark).first_line, parts)), None)
     if line is None:
         raise ValueError(f"{path} is empty")

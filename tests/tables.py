@@ -78,6 +78,14 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_daily(path: Path, *readings: tuple[str, object], state: int = 6) -> Path:
+    """Write a daily CSV file with a line for each date and value."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    header = ["State Code", "County Code", "Date Local", "1st Max Value", "Arithmetic Mean"]
+    _write_csv(path, [header, *([state, 1, date, value, value] for date, value in readings)])
+    return path
+
+
 def read_rows(folder: Path | str, table: str) -> list[dict]:
     """All rows of one input table."""
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()

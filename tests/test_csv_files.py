@@ -7,13 +7,14 @@ from hazecast.catalog import COUNTY, POLLUTANTS, STATE
 from hazecast.jobs.forecast_tables import forecast_grid_build, forecast_shard_export
 from hazecast.plain_sql import plain_sql
 from hazecast.sources import schemas
-from hazecast.sources.daily_csv import read_daily
+from hazecast.sources.daily_csv import YEAR_MARGIN_SETTING, find_daily_files, read_daily
 from hazecast.sources.inputs import Inputs
 from hazecast.sources.stage_csv import read_delimited_text, read_stage, write_csv
 from tests.compare import assert_matches_sql, assert_same_rows, csv_files, select
 
 
-def test_daily_files_bind_by_heading(spark, tmp_path):
+def test_daily_files_bind_by_heading(spark, configure, tmp_path):
+    configure({YEAR_MARGIN_SETTING: "0"})
     (tmp_path / "drop [1] 50%").mkdir()
     files = {
         "daily_RH_DP_2016.csv": '﻿State Code,Note,Date Local,Arithmetic Mean\n06,"a, ""b"",",2016-07-04,1.5\n',
@@ -25,7 +26,8 @@ def test_daily_files_bind_by_heading(spark, tmp_path):
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
-    rows = read_daily(spark, [str(tmp_path)], schemas.DAILY_WEATHER, ["RH_DP", "TEMP"], (2016, 2017))
+    paths = find_daily_files(spark, [str(tmp_path)], ["RH_DP", "TEMP"], (2016, 2017))
+    rows = read_daily(spark, paths, schemas.DAILY_WEATHER)
     assert rows.dtypes == spark.createDataFrame([], schemas.DAILY_WEATHER).dtypes
     found = rows.select("parameter", *COUNTY, "date_local", "arithmetic_mean")
     assert_same_rows(found, [("RH_DP", "06", None, "2016-07-04", "1.5"), ("TEMP", "CC", None, "2017-01-01", "2")])
@@ -55,6 +57,16 @@ def test_half_written_stage_is_refused(spark, tmp_path):
         read_stage(spark, str(tmp_path), schemas.grid(STATE))
 
 
+def test_parts_without_their_completion_marker_are_refused(spark, tmp_path):
+    rows = spark.range(1).selectExpr("id", "'TEMP' AS parameter")
+    write_csv(rows, str(tmp_path / "out"), partition_by=["parameter"])
+    assert read_delimited_text(spark, f"{tmp_path}/out/*").count() == 1
+    (tmp_path / "out/_SUCCESS").unlink()
+    for path in ("out", "out/*"):
+        with pytest.raises(ValueError, match="still being written"):
+            read_stage(spark, f"{tmp_path}/{path}", rows.schema)
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_sorted_parts_follow_each_other(spark, configure, tmp_path, single_file):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -41,7 +41,8 @@ def interrupted_replay(spark, rough, arrive, stop_before_publishing, tmp_path):
             thirds[table] = [rows[start::3] for start in range(3)]
             arrive(table, thirds[table][0])
             arrive(table, thirds[table][1])
-        run = partial(job, spark, [str(tmp_path / "landing"), rough], str(tmp_path / "store"), files_per_batch=1)
+        arrive("state_grid", read_rows(rough, "state_grid"))
+        run = partial(job, spark, str(tmp_path / "landing"), str(tmp_path / "store"), files_per_batch=1)
         stop_before_publishing(run, f"/{stored_table}/_commits/0000000002.json")
         for table in tables:
             arrive(table, thirds[table][2])
