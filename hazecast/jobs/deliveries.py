@@ -7,16 +7,20 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.catalog import DELIVERY_CUTOFF
+from hazecast.catalog import COUNTY, DELIVERY_CUTOFF
+from hazecast.functions.dates import year_month
 from hazecast.functions.parsing import calendar_date
 from hazecast.operators.feed_lines import LINE_KEY, accepted_readings, parse_lines, rejected_lines
+from hazecast.operators.joins import lookup_join
 from hazecast.operators.merges import keep_greatest
 from hazecast.operators.readings import received_between, typed_readings
-from hazecast.sources.inputs import Folders, Inputs
+from hazecast.sources.inputs import LOADED_READINGS, Folders, Inputs
 from hazecast.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, struct
-from hazecast.storage.keyed import KeyedStore
+from hazecast.storage.keyed import KeyedStore, read_table
+from hazecast.storage.loaded_files import LoadedFiles, file_contents
 from hazecast.storage.monthly_totals import MonthlyTotals
 from hazecast.storage.quarantine import quarantine
+from hazecast.storage.scratch import materialize, scratch_table
 
 CURRENT_READINGS = struct(
     parameter=TEXT,
@@ -27,28 +31,34 @@ CURRENT_READINGS = struct(
     arithmetic_mean=DOUBLE,
     received_at=TIMESTAMP,
     year=INT,
+    month=INT,
 )
 
-_BY_FEED_AND_YEAR = ("parameter", "year")
+_BY_FEED_AND_MONTH = ("parameter", "year", "month")
 
 
-def feed_file_ingest(spark: SparkSession, folder: Folders, output: str | None = None) -> DataFrame:
+def feed_file_ingest(
+    spark: SparkSession, folder: Folders, output: str | None = None, *, reissued: bool = False
+) -> DataFrame:
     """Read delivered daily CSV files, whatever their column order, into one typed table of readings.
 
-    `output` gets the keyed table `readings`, divided by feed and year, and `rejected_lines` with the reason
-    for each. Both are keyed by file and line, so loading a file again adds no rows.
+    `output` gets the keyed table `readings`, divided by feed, year and month, and `rejected_lines` with the
+    reason for each. Other jobs take that folder as input. Unchanged files and copies are skipped, and a changed
+    file replaces all its earlier rows in both tables. With `reissued`, so does a namesake from another folder.
     """
-    parsed = parse_lines(Inputs(spark, folder).feed_lines())
-    readings = accepted_readings(parsed)
+    inputs = Inputs(spark, folder)
     if output is None:
-        return readings
+        return accepted_readings(parse_lines(inputs.feed_lines()))
     store = KeyedStore(spark, output)
-    rejected = rejected_lines(parsed)
-    store.table("rejected_lines", rejected.schema, LINE_KEY).upsert(rejected)
-    dated = readings.withColumn("year", F.year("date_local"))
-    table = store.table("readings", dated.schema, [*_BY_FEED_AND_YEAR, *LINE_KEY], _BY_FEED_AND_YEAR)
-    table.upsert(dated)
-    return table.read().drop("year")
+    loaded, listing = LoadedFiles(store, "ingested_files"), materialize(inputs.feed_files())
+    lines = inputs.feed_lines(loaded.to_read(listing))
+    files = loaded.identify(listing, file_contents(lines, ["line_no", "line_text"]), reissued)
+    due = files.where("is_due").select("file_path", "file_id")
+    if loaded.number == 1 or not due.isEmpty():
+        lines = lookup_join(lines, due, ["file_path"]).selectExpr("file_id AS file_path", "line_no", "line_text")
+        _store_lines(store, lines, due.selectExpr("file_id AS file_path"), loaded.number)
+    loaded.record(files)
+    return read_table(spark, f"{output}/{LOADED_READINGS}").drop("year", "month")
 
 
 def reading_revision_merge(
@@ -57,33 +67,62 @@ def reading_revision_merge(
     """Keep `current_readings`, in which the latest version of an instrument's day replaces earlier ones.
 
     The `cutoffs` divide the rows into deliveries by the time they were received. Each is merged into the
-    feeds and years it touches. Of versions received together, the one with the greater values holds, so
-    neither repeats nor the order of merges matter. Rows with a bad date go to `rejected_readings`.
+    feeds and months it touches. Of versions received together, the one with the greater values holds, so
+    neither repeats nor the order of merges matter. Rows with a bad date or without their instrument go to
+    `rejected_readings`.
     """
     raw = Inputs(spark, folder).raw_pollutants()
     store = KeyedStore(spark, output)
-    key = [*_BY_FEED_AND_YEAR, "site_id", "poc", "date_local"]
-    table = store.table("current_readings", CURRENT_READINGS, key, _BY_FEED_AND_YEAR)
+    key = [*_BY_FEED_AND_MONTH, "site_id", "poc", "date_local"]
+    table = store.table("current_readings", CURRENT_READINGS, key, _BY_FEED_AND_MONTH)
     keep_latest = partial(keep_greatest, keys=key, order=["received_at", "max_value", "arithmetic_mean"])
-    quarantine(store, "rejected_readings", raw.where(calendar_date("date_local").isNull()), "bad_date")
+    has_instrument, is_dated = F.expr("site_id IS NOT NULL AND poc IS NOT NULL"), calendar_date("date_local").isNotNull()
+    reason = F.when(is_dated, "no_instrument").otherwise("bad_date")
+    quarantine(store, "rejected_readings", raw.where(~(has_instrument & is_dated)), reason, arrival="received_at")
     for start, end in pairwise([None, *sorted(cutoffs), None]):
-        table.upsert(typed_readings(received_between(raw, start, end)).selectExpr(*table.schema.names), keep_latest)
-    return table.read().drop("year")
+        delivery = typed_readings(received_between(raw.where(has_instrument), start, end))
+        table.upsert(delivery.selectExpr(*table.schema.names), keep_latest)
+    return table.read().drop("year", "month")
 
 
 def monthly_late_refresh(
-    spark: SparkSession, folder: Folders, output: str | None = None, *, cutoffs: Sequence[str] = (DELIVERY_CUTOFF,)
+    spark: SparkSession,
+    folder: Folders,
+    output: str | None = None,
+    *,
+    cutoffs: Sequence[str] = (DELIVERY_CUTOFF,),
+    reissued: bool = False,
 ) -> DataFrame:
     """Bring the stored monthly county means up to date, and report what the latest delivery changed.
 
-    The `cutoffs` divide the rows into deliveries by the time they were received. Each is added without
-    reading earlier readings again, and a rerun adds only what the folder has received since.
+    Only new and changed files are read, whenever their rows were received. A copy counts once, and a changed
+    file replaces its earlier share; with `reissued`, so does a namesake from another folder. The `cutoffs`
+    divide the rows by the time they were received, and those from the last one on are reported as new.
     """
-    inputs = Inputs(spark, folder)
-    source, *others = inputs.qualified_folders()
-    if others:
-        raise ValueError("progress is kept per folder, so refresh from one folder at a time")
-    months = MonthlyTotals(KeyedStore(spark, output), source)
-    for cutoff in (*sorted(cutoffs), None):
-        months.add(inputs.raw_pollutants(), received_before=cutoff)
-    return months.report(new_since=max(cutoffs, default=None))
+    inputs, store = Inputs(spark, folder), KeyedStore(spark, output)
+    months, loaded = MonthlyTotals(store), LoadedFiles(store, "counted_files")
+    listing = materialize(inputs.pollutant_files())
+    if paths := loaded.to_read(listing):
+        raw = inputs.raw_pollutants_in(paths)
+        # A CSV file's time of receipt is that of the file, and so no part of its content.
+        receipt = "if(endswith(file_path, '.csv'), NULL, received_at)"
+        contents = file_contents(raw, [*raw.drop("file_path", "received_at").columns, receipt])
+        files = loaded.identify(listing, contents, reissued)
+        due = files.where("is_due").select("file_path", "file_id")
+        raw = lookup_join(raw, due, ["file_path"])
+        for period, (start, end) in enumerate(pairwise([None, *sorted(cutoffs), None])):
+            readings = typed_readings(received_between(raw, start, end), COUNTY)
+            months.set_shares(due.select("file_id"), readings, loaded.number, period, is_last=end is None)
+        loaded.record(files)
+    return months.report()
+
+
+def _store_lines(store: KeyedStore, lines: DataFrame, files: DataFrame, load: int) -> None:
+    """Parse the lines once, and put them in place of all that the `files` had in either table."""
+    parsed = parse_lines(lines).withColumn("line_text", F.expr("if(verdict = 'ok', NULL, line_text)"))
+    parsed = scratch_table(parsed, "parsed-lines")
+    rejected = rejected_lines(parsed).withColumn("load", F.lit(load))
+    store.table("rejected_lines", rejected.schema, [*LINE_KEY, "load"], ["load"]).upsert(rejected, replacing=files)
+    readings = accepted_readings(parsed).withColumns(year_month("date_local"))
+    table = store.table(LOADED_READINGS, readings.schema, [*_BY_FEED_AND_MONTH, *LINE_KEY], _BY_FEED_AND_MONTH)
+    table.upsert(readings, replacing=files)

@@ -1,49 +1,53 @@
-"""Monthly county means that grow delivery by delivery."""
-
-from datetime import datetime, timedelta
-from functools import partial
+"""Monthly county means, kept as each delivered file's share of them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazecast.catalog import COUNTY, series_month_key
-from hazecast.operators.merges import add_totals, monthly_totals, refresh_report
-from hazecast.operators.readings import received_between, typed_readings
-from hazecast.sources.schemas import DOUBLE, LONG, TEXT, series_months
+from hazecast.operators.joins import lookup_join
+from hazecast.sources.schemas import DOUBLE, INT, LONG, TEXT, series_months, struct
 from hazecast.storage.keyed import KeyedStore
 
-_SCHEMA = series_months(
-    COUNTY, readings=LONG, value_sum=DOUBLE, value_count=LONG, delivery=TEXT, change=TEXT, mean_before=DOUBLE
-)
+_MONTH = series_month_key(COUNTY)
+_SHARE = [*_MONTH, "file_id", "period"]
+_TOTALS = struct(readings=LONG, value_sum=DOUBLE, value_count=LONG)
+_SCHEMA = series_months(COUNTY, file_id=TEXT, period=INT, load=INT, totals=_TOTALS, earlier=_TOTALS)
 
 
 class MonthlyTotals:
-    """The keyed table `monthly_totals`, as it is fed from one `source` of pollutant readings.
+    """The keyed table `monthly_totals`: per month, file and period of receipt, what it takes to extend a mean.
 
-    Adding is not repeatable, so a delivery is named after its source and the time up to which it reaches, and
-    that name is committed together with its rows. The next delivery starts at that time.
+    Nothing is ever added to a stored number. A file's share is set, so setting it again changes nothing and a
+    new version of the file replaces it. A share remembers its `earlier` totals and the `load` that set it.
     """
 
-    def __init__(self, store: KeyedStore, source: str):
-        self._table = store.table("monthly_totals", _SCHEMA, series_month_key(COUNTY), partition_by=["year"])
-        self._name_prefix = f"{source} before "
-
-    def add(self, raw: DataFrame, received_before: str | None = None) -> None:
-        """Add the rows that have not been counted yet, as one delivery."""
-        pending = received_between(raw, self._counted_until(), received_before)
-        last_receipt = pending.selectExpr("max(received_at)").first()[0]
-        if last_receipt is None:
-            return
-        end = (last_receipt + timedelta(microseconds=1)).isoformat(timespec="microseconds")
-        delivery = self._name_prefix + end
-        totals = monthly_totals(typed_readings(pending, COUNTY), COUNTY)
-        self._table.upsert(totals, partial(add_totals, keys=COUNTY, delivery=delivery), batch_id=delivery)
-
-    def report(self, new_since: str | None = None) -> DataFrame:
-        """Every month, with what the source's latest delivery did to it unless that ended before `new_since`."""
-        end = self._counted_until()
-        is_new = end and (new_since is None or datetime.fromisoformat(end) > datetime.fromisoformat(new_since))
-        return refresh_report(self._table.read(), COUNTY, self._name_prefix + end if is_new else None)
-
-    def _counted_until(self) -> str | None:
-        deliveries = (name for name in self._table.batch_ids() if name.startswith(self._name_prefix))
-        return max((name.removeprefix(self._name_prefix) for name in deliveries), default=None)
+    def __init__(self, store: KeyedStore):
+        self._table = store.table("monthly_totals", _SCHEMA, _SHARE, partition_by=["year"])
+
+    def set_shares(self, files: DataFrame, readings: DataFrame, load: int, period: int, is_last: bool) -> None:
+        """Make the typed `readings` all that the `files`, by `file_id`, hold in one period.
+
+        Only a load's last period counts as a change. It also clears any later periods of earlier loads.
+        """
+        sums = F.expr("struct(count(*) AS readings, sum(max_value) AS value_sum, count(max_value) AS value_count)")
+        fresh = readings.withColumn("period", F.lit(period)).groupBy(*_SHARE).agg(sums.alias("fresh"))
+        stored = self._table.read().where(f"period {'>=' if is_last else '='} {period:d}")
+        shares = fresh.join(lookup_join(stored, files, ["file_id"], how="semi"), _SHARE, "full")
+        earlier = f"if(load = {load:d}, earlier, totals)" if is_last else "fresh"
+        self._table.upsert(shares.selectExpr(*_SHARE, f"{load:d} AS load", "fresh AS totals", f"{earlier} AS earlier"))
+
+    def report(self) -> DataFrame:
+        """Every month with readings: its mean after and before the latest load, and what that load did to it."""
+        shares = self._table.read()
+        latest = shares.selectExpr("coalesce(max(load), 0)").first()[0]
+        months = shares.withColumn("earlier", F.expr(f"if(load = {latest:d}, earlier, totals)")).groupBy(*_MONTH)
+        months = months.agg(
+            F.expr("sum(totals.readings) AS readings"),
+            F.expr("try_divide(sum(totals.value_sum), sum(totals.value_count)) AS max_value"),
+            F.expr("try_divide(sum(earlier.value_sum), sum(earlier.value_count)) AS previous_max_value"),
+            F.expr(
+                "CASE WHEN count(earlier) = 0 THEN 'inserted' WHEN every(totals <=> earlier) THEN 'untouched'"
+                " ELSE 'updated' END AS status"
+            ),
+        )
+        return months.where("readings > 0")
