@@ -37,6 +37,7 @@ RECENT_HISTORY = (2013, 2017)
 BASELINE_YEAR = 2016
 FORECAST_YEAR = 2018
 DELIVERY_CUTOFF = "2018-01-01"
+OUTLOOK_CUTOFF = "2017-12-18"
 
 
 def month_key(keys: Keys) -> list[str]:

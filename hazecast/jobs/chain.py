@@ -4,46 +4,42 @@ A run skips the stages that its `output` already holds in full. With `stage`, on
 stored tables of the stages before it, and its table is returned.
 """
 
-import logging
-from collections.abc import Callable, Mapping
-from dataclasses import asdict
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.catalog import (
     COUNTY,
     DEFAULT_STATE,
     FORECAST_COLUMNS,
     FULL_HISTORY,
+    OUTLOOK_CUTOFF,
     POLLUTANTS,
     RECENT_HISTORY,
     STATE,
     WEATHER_FEEDS,
-    Keys,
     Years,
     month_key,
+    series_key,
     series_month_key,
 )
+from hazecast.functions.dates import year_month
+from hazecast.functions.index import parameter_sub_index
+from hazecast.functions.numeric import stable_mean
+from hazecast.jobs import deliveries
 from hazecast.models.regressors import DEFAULT_MODEL, MODELS
-from hazecast.operators.air_index import overall_index
-from hazecast.operators.forecasts import combine_pollutants
-from hazecast.operators.monthly import monthly_weather
-from hazecast.operators.readings import filter_years
-from hazecast.plans.forecasting import (
-    ChainSettings,
-    aqi_forecast,
-    pollutant_features,
-    pollutant_forecast,
-    weather_forecast,
-)
-from hazecast.sources import schemas
+from hazecast.operators.forecasts import holding_forecasts
+from hazecast.operators.merges import keep_greatest
+from hazecast.operators.monthly import training_months
+from hazecast.operators.readings import filter_parameters, received_between
+from hazecast.plans.forecasting import ChainSettings, aqi_forecast
+from hazecast.plans.stages import Chain, keyed_stage_tables, run_settings, stage_tables
 from hazecast.sources.inputs import Folders, Inputs
 from hazecast.storage.keyed import KeyedStore
-from hazecast.storage.stages import FolderStages, KeyedStages, StageStore, StageTable
-
-STAGES = ("monthly_weather", "features", "weather_forecast", "pollutant_forecast", "combined", "index")
-
-_log = logging.getLogger(__name__)
+from hazecast.storage.scratch import materialize
+from hazecast.storage.stages import FolderStages, KeyedStages
 
 
 def state_aqi_forecast(
@@ -61,8 +57,8 @@ def state_aqi_forecast(
     """Forecast next year's monthly air quality index per state, from the daily files through every stage."""
     inputs = Inputs(spark, folder, STATE)
     settings = ChainSettings(MODELS[model], years, weather_years)
-    store = FolderStages(spark, output, _run_settings(inputs, settings, grid))
-    return run_chain(inputs, inputs.grid(grid, grid_header), settings, store, stage)
+    store = FolderStages(spark, output, run_settings(inputs, settings, grid))
+    return Chain(inputs, inputs.grid(grid, grid_header), settings, store, stage_tables(inputs.keys)).run(stage)
 
 
 def county_aqi_forecast(
@@ -81,8 +77,8 @@ def county_aqi_forecast(
     """Forecast next year's monthly air quality index for the counties of one state."""
     inputs = Inputs(spark, folder, COUNTY, state)
     settings = ChainSettings(MODELS[model], years, weather_years)
-    store = FolderStages(spark, output, _run_settings(inputs, settings, grid))
-    return run_chain(inputs, inputs.grid(grid, grid_header), settings, store, stage)
+    store = FolderStages(spark, output, run_settings(inputs, settings, grid))
+    return Chain(inputs, inputs.grid(grid, grid_header), settings, store, stage_tables(inputs.keys)).run(stage)
 
 
 def national_county_aqi_forecast(
@@ -100,8 +96,9 @@ def national_county_aqi_forecast(
     """Forecast next year's monthly air quality index for every county, and write it divided by state."""
     inputs = Inputs(spark, folder, COUNTY)
     settings = ChainSettings(MODELS[model], years, weather_years)
-    store = FolderStages(spark, output, _run_settings(inputs, settings, grid))
-    return run_chain(inputs, inputs.grid(grid, grid_header), settings, store, stage, divide_index_by=STATE)
+    store = FolderStages(spark, output, run_settings(inputs, settings, grid))
+    tables = stage_tables(COUNTY, divide_index_by=STATE)
+    return Chain(inputs, inputs.grid(grid, grid_header), settings, store, tables).run(stage)
 
 
 def keyed_aqi_forecast(
@@ -121,13 +118,14 @@ def keyed_aqi_forecast(
     """Forecast the state index from five years of history, with every stage upserted into a keyed table.
 
     An unfinished run is resumed. After a finished one, or with `restart`, each stage is recomputed and
-    its rows are replaced.
+    its rows are replaced. A `stage` named alone is always recomputed, within the latest run, finished or not.
     """
     inputs = Inputs(spark, folder, STATE)
     settings = ChainSettings(MODELS[model], years, years)
     tables = KeyedStore(spark, output, store_format, store_options)
-    store = KeyedStages(tables, _run_settings(inputs, settings, grid), STAGES[-1], restart)
-    return run_chain(inputs, inputs.grid(grid, grid_header), settings, store, stage)
+    store = KeyedStages(tables, run_settings(inputs, settings, grid), None if stage else "index", restart)
+    chain = Chain(inputs, inputs.grid(grid, grid_header), settings, store, keyed_stage_tables(STATE))
+    return chain.run(stage, again=bool(stage))
 
 
 def aqi_forecast_linear(
@@ -140,54 +138,68 @@ def aqi_forecast_linear(
     return aqi_forecast(pollutants, weather, inputs.grid(), STATE, settings).drop(*FORECAST_COLUMNS.values())
 
 
-def run_chain(
-    inputs: Inputs,
-    grid: DataFrame,
-    settings: ChainSettings,
-    store: StageStore,
-    only: str | None = None,
-    divide_index_by: Keys = (),
+def keyed_stage_rerun(
+    spark: SparkSession,
+    folder: Folders,
+    output: str | None = None,
+    *,
+    cutoffs: Sequence[str] = (OUTLOOK_CUTOFF,),
+    grid: str | None = None,
+    grid_header: bool = True,
+    store_format: str = "parquet",
+    store_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Upsert outside pollutant forecasts into the keyed chain's tables, and run its index stage alone again.
+
+    The `cutoffs` divide the forecasts into loads by the time they were issued, and the index is rerun after
+    each. The highest write of a key holds. `previous_aqi` is the index before the last load.
+    """
+    inputs, tables = Inputs(spark, folder, STATE), keyed_stage_tables(STATE)
+    store = KeyedStages(KeyedStore(spark, output, store_format, store_options))
+    chain = Chain(inputs, inputs.grid(grid, grid_header), ChainSettings(), store, tables)
+    log, levels = filter_parameters(inputs.outlook_log(), POLLUTANTS), tables["pollutant_forecast"]
+    for start, end in pairwise([None, *sorted(cutoffs), None]):
+        previous = store.rows_so_far(tables["index"]).selectExpr(*month_key(STATE), "global_aqi AS previous_aqi")
+        previous, stored = materialize(previous), store.rows_so_far(levels)
+        writes = holding_forecasts(received_between(log, start, end, "issued_at"), levels.keys, carry=["write_id"])
+        writes = stored.limit(0).unionByName(writes, allowMissingColumns=True)
+        rewritten = stored.join(writes, levels.keys, "semi")
+        store.write(levels, keep_greatest(rewritten, writes, levels.keys, order=["write_id"]))
+        index = chain.run("index", again=True)
+    return index.drop(*FORECAST_COLUMNS.values()).join(previous, month_key(STATE), "left")
+
+
+def delivery_aqi_forecast(
+    spark: SparkSession,
+    folder: Folders,
+    output: str | None = None,
+    *,
+    reissued: bool = False,
+    model: str = DEFAULT_MODEL,
+    years: Years = FULL_HISTORY,
+    weather_years: Years = RECENT_HISTORY,
+    grid: str | None = None,
+    grid_header: bool = True,
 ) -> DataFrame:
-    """Build the unfinished stages in order, or `only` one of them, and return the last one's stored table."""
-    if only not in (None, *STAGES):
-        raise ValueError(f"stage must be one of {STAGES}, not {only}")
-    stages = _stages(inputs, grid, settings, store, divide_index_by)
-    wanted = [(table, build) for table, build in stages if only in (None, table.name)]
-    for table, build in wanted:
-        if store.is_finished(table):
-            _log.info("stage %s is already finished", table.name)
-        else:
-            _log.info("building stage %s", table.name)
-            store.write(table, build())
-    return store.read(wanted[-1][0])
-
-
-def _stages(
-    inputs: Inputs, grid: DataFrame, settings: ChainSettings, store: StageStore, divide_index_by: Keys
-) -> list[tuple[StageTable, Callable[[], DataFrame]]]:
-    """Each stage's table, and how to build it from the inputs and the stored tables before it."""
-    keys, model, read = inputs.keys, settings.model, store.read
-    by_series, by_region = series_month_key(keys), month_key(keys)
-    weather = StageTable("monthly_weather", schemas.monthly_weather(keys), by_series)
-    features = StageTable("features", schemas.features(keys), by_series, partition_by=["parameter"])
-    outlook = StageTable("weather_forecast", schemas.weather_forecast(keys), by_series)
-    levels = StageTable("pollutant_forecast", schemas.pollutant_forecast(keys), by_series)
-    combined = StageTable("combined", schemas.combined_forecast(keys), by_region)
-    index = StageTable("index", schemas.indexed_forecast(keys), by_region, divide_index_by, export=True)
-    return [
-        (weather, lambda: monthly_weather(inputs.weather(WEATHER_FEEDS, settings.all_years), keys)),
-        (
-            features,
-            lambda: pollutant_features(inputs.pollutants(POLLUTANTS, settings.pollutant_years), read(weather), keys),
-        ),
-        (outlook, lambda: weather_forecast(filter_years(read(weather), settings.weather_years), grid, keys, model)),
-        (levels, lambda: pollutant_forecast(read(features), read(outlook), grid, keys, model)),
-        (combined, lambda: combine_pollutants(grid, read(levels), keys)),
-        (index, lambda: overall_index(read(combined))),
-    ]
-
-
-def _run_settings(inputs: Inputs, settings: ChainSettings, grid: str | None) -> dict[str, object]:
-    """Everything on which a run's stages must agree for it to be resumed."""
-    scope = {"folders": inputs.qualified_folders(), "keys": inputs.keys, "state": inputs.state, "grid": grid}
-    return {**scope, **asdict(settings), "model": repr(settings.model)}
+    """Load the delivered files, and forecast each state's pollutants and index from them and the daily tables.
+
+    `output` gets the tables of `feed_file_ingest` and those of the keyed chain, ending in `index`. Run it again
+    whenever files have arrived or changed. The result says how many delivered readings each model learned from.
+    """
+    tables = KeyedStore(spark, output)
+    delivered = deliveries.feed_file_ingest(spark, folder, tables.root, reissued=reissued)
+    inputs = Inputs(spark, [*Inputs(spark, folder).folders, tables.root], STATE, csv_files=False)
+    settings = ChainSettings(MODELS[model], years, weather_years)
+    store = KeyedStages(tables, run_settings(inputs, settings, grid), restart=True)
+    chain = Chain(inputs, inputs.grid(grid, grid_header), settings, store, keyed_stage_tables(STATE))
+    index = chain.run().select(*month_key(STATE), "global_aqi")
+
+    month = series_month_key(STATE)
+    arrivals = delivered.withColumns(year_month("date_local")).groupBy(*month).agg(F.expr("count(*) AS readings"))
+    learned = training_months(chain.read("features"), STATE).join(arrivals, month, "left")
+    series = learned.groupBy(*series_key(STATE)).agg(
+        stable_mean("label").alias("mean_label"), F.expr("coalesce(sum(readings), 0) AS delivered_readings")
+    )
+    forecast = chain.read("pollutant_forecast").join(series, series_key(STATE)).join(index, month_key(STATE))
+    aqi = parameter_sub_index("predicted").alias("aqi")
+    return forecast.select(*month, "training_months", "mean_label", "delivered_readings", "predicted", aqi, "global_aqi")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.catalog import (
     COUNTY,
@@ -14,15 +15,15 @@ from hazecast.catalog import (
     WEATHER_FEEDS,
     Years,
     month_key,
-    series_month_key,
 )
 from hazecast.operators.monthly import monthly_weather
 from hazecast.operators.readings import received_between
 from hazecast.plans.forecasting import gap_filled_features, pollutant_features
-from hazecast.sources import schemas
+from hazecast.plans.stages import keyed_stage_tables
 from hazecast.sources.inputs import Feeds, Folders, Inputs
 from hazecast.sources.stage_csv import write_csv
 from hazecast.storage.keyed import KeyedStore
+from hazecast.storage.stages import latest_run, stamped_table
 
 
 def state_features(
@@ -63,7 +64,8 @@ def gap_filled_county_features(
 ) -> DataFrame:
     """Build all counties' features with gaps in the weather interpolated, which wins back dropped pollutant months."""
     inputs = Inputs(spark, folder, COUNTY)
-    weather = monthly_weather(inputs.weather(WEATHER_FEEDS, years), COUNTY)
+    # Weather outside the years can close a gap inside them.
+    weather = monthly_weather(inputs.weather(WEATHER_FEEDS), COUNTY)
     return gap_filled_features(inputs.pollutants(pollutants, years), weather, COUNTY)
 
 
@@ -81,13 +83,14 @@ def keyed_feature_load(
     """Upsert state features into the keyed table `features`, so that a rerun replaces rows and doubles none.
 
     The table is loaded from the readings received before each of the `cutoffs`, and then from all of them.
+    The rows join the keyed chain's latest run in that store, so its later stages can be run again on them.
     """
     inputs = Inputs(spark, folder, STATE)
     store = KeyedStore(spark, output, store_format, store_options)
-    table = store.table("features", schemas.features(STATE), series_month_key(STATE), partition_by=["parameter"])
+    table, run = stamped_table(store, keyed_stage_tables(STATE)["features"]), F.lit(latest_run(store))
     for received_before in (*sorted(cutoffs), None):
-        table.upsert(build_features(inputs, pollutants, years, received_before))
-    return table.read()
+        table.upsert(build_features(inputs, pollutants, years, received_before).withColumn("run", run))
+    return table.read().drop("run")
 
 
 def build_features(

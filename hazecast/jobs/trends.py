@@ -4,15 +4,22 @@
 folder's log of outside forecasts.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.catalog import BASELINE_YEAR, COUNTY, STATE, WEATHER_FEEDS, month_key
+from hazecast.jobs.chain import state_aqi_forecast
 from hazecast.jobs.index import state_aqi_index
 from hazecast.operators.readings import cast_columns
+from hazecast.plans.stages import stage_tables
 from hazecast.plans.trends import daily_weather_change, index_change, weather_change
 from hazecast.sources import schemas
 from hazecast.sources.inputs import Feeds, Folders, Inputs
 from hazecast.sources.stage_csv import read_delimited_text, write_csv
+from hazecast.storage.files import Files
+from hazecast.storage.scratch import scratch_folder
+from hazecast.storage.stages import MARKER_FOLDER, FolderStages
 
 
 def warming_trend(
@@ -96,10 +103,12 @@ def aqi_trend(
 ) -> DataFrame:
     """Compare each state's forecast index with its mean published index in that month of the baseline year.
 
-    `output` gets a single header CSV file.
+    `index` may be an index table or the output folder of the state chain. `output` gets a single header CSV file.
     """
     if index is None:
         forecast = state_aqi_index(spark, folder)
+    elif Files(spark).exists(f"{index}/{MARKER_FOLDER}"):
+        forecast = FolderStages(spark, index).read(stage_tables(STATE)["index"])
     else:
         wanted = schemas.region_months(STATE, global_aqi=schemas.DOUBLE)
         forecast = cast_columns(read_delimited_text(spark, index), wanted)
@@ -110,6 +119,38 @@ def aqi_trend(
     return change
 
 
+def published_forecast_trends(
+    spark: SparkSession,
+    folder: Folders,
+    output: str | None = None,
+    *,
+    chain: str | None = None,
+    baseline_year: int = BASELINE_YEAR,
+) -> DataFrame:
+    """Publish the state chain's index and weather forecasts, and compare what was published with the baseline year.
+
+    `chain` is the output folder of a finished `state_aqi_forecast`; without it, one is run in `<output>/chain`.
+    It publishes header CSV in `index` and `weather/parameter=<feed>`. `<output>/change` gets one header CSV
+    file for each weather feed and one for `AQI`.
+    """
+    if chain is None:
+        chain = f"{output}/chain" if output else scratch_folder(spark, "chain")
+        state_aqi_forecast(spark, folder, chain)
+    stages, tables = FolderStages(spark, chain), stage_tables(STATE)
+    index = stages.read(tables["index"])
+    weather = replace(tables["weather_forecast"], name="weather", partition_by=["parameter"], export=True)
+    if not stages.is_finished(weather):
+        stages.write(weather, stages.read(tables["weather_forecast"]))
+
+    inputs, baseline = Inputs(spark, folder, STATE), (baseline_year, baseline_year)
+    air = index_change(inputs.published_index(baseline), index, STATE).withColumnRenamed("global_aqi", "predicted")
+    change = weather_change(inputs.weather(WEATHER_FEEDS, baseline), stages.read(weather), STATE)
+    change = change.unionByName(air.selectExpr("'AQI' AS parameter", "*"))
+    if output:
+        write_csv(change, f"{output}/change", partition_by=["parameter"], sort_by=month_key(STATE), single_file=True)
+    return change
+
+
 def _monthly_change(
     inputs: Inputs, feeds: Feeds, baseline_year: int, forecasts: str | None, output: str | None = None
 ) -> DataFrame:

@@ -81,6 +81,13 @@ class Files:
         if file_system.exists(target) or not file_system.rename(draft, target):
             raise FileExistsError(f"{path} was written by another run")
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not taken."""
+        self.require_absent(target)
+        file_system, location = self._locate(source)
+        if not file_system.rename(location, self._path_class(target)):
+            raise OSError(f"could not move {source} to {target}")
+
     def new_scratch_folder(self, parent: str, purpose: str) -> str:
         """Make a uniquely named folder that is removed again when this application ends."""
         path = f"{parent.rstrip('/')}/hazecast-{purpose}-{uuid4().hex}"

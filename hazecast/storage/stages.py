@@ -12,14 +12,18 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.catalog import Keys
+from hazecast.sources.schemas import INT, struct
 from hazecast.sources.stage_csv import read_stage, write_csv
 from hazecast.storage.files import Files, escape_glob
 from hazecast.storage.keyed import KeyedStore, KeyedTable
 from hazecast.storage.scratch import scratch_folder
 
+MARKER_FOLDER = "_finished"
+
 _log = logging.getLogger(__name__)
 
 
@@ -38,9 +42,9 @@ class StageTable:
 
 
 class StageStore(ABC):
-    """Keeps the tables of one run, and refuses to resume the run under other settings."""
+    """Keeps the tables of one run, and refuses to resume it under other `settings`. None accepts the run's own."""
 
-    def __init__(self, spark: SparkSession, marker_folder: str, settings: Mapping[str, object]):
+    def __init__(self, spark: SparkSession, marker_folder: str, settings: Mapping[str, object] | None):
         self._files = Files(spark)
         self._marker_folder = marker_folder
         self._settings = json.loads(json.dumps(settings))
@@ -59,8 +63,9 @@ class StageStore(ABC):
     def write(self, table: StageTable, rows: DataFrame) -> None:
         """Store a stage's rows, then mark it as finished."""
         marker = {"location": self._save(table, rows.selectExpr(*table.schema.names)), "settings": self._settings}
-        self._files.publish(self._marker(table), json.dumps(marker))
-        _log.info("stage %s is stored in %s", table.name, marker["location"])
+        if not self.is_finished(table):
+            self._files.publish(self._marker(table), json.dumps(marker))
+        _log.info("stage %s is stored", table.name)
 
     def _marker(self, table: StageTable) -> str:
         return f"{self._marker_folder}/{table.name}.json"
@@ -69,7 +74,7 @@ class StageStore(ABC):
         if not self._files.exists(self._marker(table)):
             return None
         marker = json.loads(self._files.first_line(self._marker(table)))
-        if marker["settings"] != self._settings:
+        if None not in (marker["settings"], self._settings) and marker["settings"] != self._settings:
             raise ValueError(f"stage {table.name} was built with other settings: {marker['settings']}")
         return marker["location"]
 
@@ -83,18 +88,19 @@ class StageStore(ABC):
 
 
 class FolderStages(StageStore):
-    """Stages as folders `<root>/<stage>/attempt-<id>`: Parquet, or sorted header CSV for an export.
+    """Stages as Parquet folders `<root>/<stage>/attempt-<id>`. An export is sorted header CSV in `<root>/<stage>`.
 
+    An export is written aside and moved to its path once it is finished, so other tools can read it there.
     Without `root`, the stages last as long as the application.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None, settings: Mapping[str, object]):
+    def __init__(self, spark: SparkSession, root: str | None, settings: Mapping[str, object] | None = None):
         self._spark = spark
         self._root = root or scratch_folder(spark, "stages")
-        super().__init__(spark, f"{self._root}/_finished", settings)
+        super().__init__(spark, f"{self._root}/{MARKER_FOLDER}", settings)
 
     def _save(self, table: StageTable, rows: DataFrame) -> str:
-        location = f"{table.name}/attempt-{uuid4().hex[:12]}"
+        location = f"{'_drafts' if table.export else table.name}/attempt-{uuid4().hex[:12]}"
         if table.export:
             write_csv(rows, f"{self._root}/{location}", partition_by=table.partition_by, sort_by=table.keys)
         else:
@@ -102,32 +108,54 @@ class FolderStages(StageStore):
         return location
 
     def _load(self, table: StageTable, location: str) -> DataFrame:
-        path = escape_glob(f"{self._root}/{location}")
-        if table.export:
-            return read_stage(self._spark, path, table.schema)
-        return self._spark.read.schema(table.schema).parquet(path).selectExpr(*table.schema.names)
+        written, published = f"{self._root}/{location}", f"{self._root}/{table.name}"
+        if not table.export:
+            return self._spark.read.schema(table.schema).parquet(escape_glob(written)).selectExpr(*table.schema.names)
+        if self._files.exists(written):
+            self._files.move(written, published)
+        return read_stage(self._spark, escape_glob(published), table.schema)
 
 
 class KeyedStages(StageStore):
     """Stages as keyed tables that all runs share: a later run replaces the rows of an earlier one.
 
-    The latest run is resumed unless it has finished its `last_stage`, or `restart` asks for a new one.
-    """
+    Every row is stamped with the `run` that wrote it, and a stage reads only its own run's rows. So a key that
+    the run no longer produces is never used, also in a database from which a job cannot delete.
 
-    def __init__(self, store: KeyedStore, settings: Mapping[str, object], last_stage: str, restart: bool = False):
-        files, runs = Files(store.spark), f"{store.root}/_finished"
-        run = files.last_match(runs, "[0-9]*")
-        if run is None or restart or files.exists(f"{runs}/{run}/{last_stage}.json"):
-            run = f"{int(run or 0) + 1:06d}"
-        super().__init__(store.spark, f"{runs}/{run}", settings)
-        self._store = store
+    The latest run is continued, unless it has finished the stage `ends_after` or `restart` asks for a new one.
+    """
 
-    def _table(self, table: StageTable) -> KeyedTable:
-        return self._store.table(table.name, table.schema, table.keys, table.partition_by)
+    def __init__(
+        self,
+        store: KeyedStore,
+        settings: Mapping[str, object] | None = None,
+        ends_after: str | None = None,
+        restart: bool = False,
+    ):
+        files, runs = Files(store.spark), f"{store.root}/{MARKER_FOLDER}"
+        self._store, self._run = store, latest_run(store)
+        if not self._run or restart or (ends_after and files.exists(f"{runs}/{self._run:06d}/{ends_after}.json")):
+            self._run += 1
+            files.publish(f"{runs}/{self._run:06d}/started", "")
+        super().__init__(store.spark, f"{runs}/{self._run:06d}", settings)
+
+    def rows_so_far(self, table: StageTable) -> DataFrame:
+        """The run's rows in a table, whether or not its stage has finished."""
+        return stamped_table(self._store, table).read().where(f"run = {self._run:d}").drop("run")
 
     def _save(self, table: StageTable, rows: DataFrame) -> str:
-        self._table(table).upsert(rows)
+        stamped_table(self._store, table).upsert(rows.withColumn("run", F.lit(self._run)))
         return table.name
 
     def _load(self, table: StageTable, location: str) -> DataFrame:
-        return self._table(table).read()
+        return self.rows_so_far(table)
+
+
+def latest_run(store: KeyedStore) -> int:
+    """The number of the last run that began in a store, or 0."""
+    return int(Files(store.spark).last_match(f"{store.root}/{MARKER_FOLDER}", "[0-9]*") or 0)
+
+
+def stamped_table(store: KeyedStore, table: StageTable) -> KeyedTable:
+    """A stage's keyed table, with the rows of all runs."""
+    return store.table(table.name, StructType([*table.schema, *struct(run=INT)]), table.keys, table.partition_by)

@@ -8,6 +8,7 @@ import pytest
 from hazecast.catalog import FORECAST_COLUMNS, POLLUTANTS, WEATHER_FEEDS
 from hazecast.jobs import chain, features, index, pollutants, trends, weather
 from hazecast.plain_sql import plain_sql
+from hazecast.plans.stages import STAGES
 from tests.compare import assert_matches_sql, assert_same_rows, csv_files
 
 
@@ -82,8 +83,9 @@ def test_chain_resumes_at_the_first_unfinished_stage(spark, rough, state_index,
     (half_written,) = (tmp_path / "weather_forecast").iterdir()
     (half_written / "part-99999.parquet").write_text("made-up remains of an interrupted write")
     assert_same_rows(run(), state_index, 0)
-    attempts = {stage: len(subfolders(tmp_path / stage)) for stage in chain.STAGES}
-    assert attempts == dict.fromkeys(chain.STAGES, 1) | {"weather_forecast": 2}
+    attempts = {stage: len(subfolders(tmp_path / stage)) for stage in STAGES}
+    assert attempts == dict.fromkeys(STAGES, 1) | {"weather_forecast": 2, "index": 0}
+    assert sum(map(len, csv_files(tmp_path / "index"))) == state_index.count()
 
     with pytest.raises(ValueError, match="other settings"):
         run(model="linear")

@@ -99,7 +99,7 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
 
 
 def test_connector_store_gets_its_options_and_plain_appends(spark, rough, tmp_path):
-    schema, key = schemas.features(STATE), series_month_key(STATE)
+    schema, key = schemas.features(STATE).add("run", INT), series_month_key(STATE)
 
     class RowFiles(DataSourceReader, DataSourceWriter):
         """Stands in for a database that replaces by primary key: one file per key."""
