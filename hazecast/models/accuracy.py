@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.catalog import Keys, month_key, series_key, series_month_key
-from hazecast.functions.index import index_band
+from hazecast.functions.index import index_band, parameter_sub_index
 from hazecast.functions.numeric import TOLERANCE, snap_to_zero
 from hazecast.models.regressors import MODELS
 from hazecast.models.selection import lowest_error
@@ -42,14 +42,17 @@ def select_model(scores: DataFrame, group: Keys) -> DataFrame:
 def index_skill(forecast: DataFrame, observed: DataFrame, keys: Keys) -> DataFrame:
     """Per region: how close the forecast index came to the observed one, and how close last year's would have.
 
-    A month counts if it was observed in both years and some pollutant had a forecast. `skill` is the share of
-    the persistence error that the forecast avoids: 1 is perfect, and below 0 is worse than persistence.
+    Both tables have a row per pollutant and month: the `predicted` level, and the observed `label`. All three
+    indices of a month are made from the same pollutants, those that have a model and were observed in both
+    years. `skill` is the share of the persistence error that the forecast avoids: 1 is perfect, and below 0 is
+    worse than persistence.
     """
-    months = (
-        forecast.where("global_aqi > 0")
-        .join(observed.selectExpr(*month_key(keys), "global_aqi AS actual"), month_key(keys))
-        .join(observed.selectExpr(*keys, "year + 1 AS year", "month", "global_aqi AS last_year"), month_key(keys))
-    )
+    key = series_month_key(keys)
+    year_before = observed.selectExpr(*series_key(keys), "year + 1 AS year", "month", "label AS last_label")
+    levels = {"global_aqi": "predicted", "actual": "label", "last_year": "last_label"}
+    comparable = forecast.join(observed, key).join(year_before, key).dropna(subset=list(levels.values()))
+    indices = (F.max(parameter_sub_index(level)).alias(name) for name, level in levels.items())
+    months = comparable.groupBy(*month_key(keys)).agg(*indices)
     scores = months.groupBy(*keys, "year").agg(
         F.expr("count(*) AS scored_months"),
         F.avg((index_band("global_aqi") == index_band("actual")).cast("int")).alias("band_hit_rate"),

@@ -17,6 +17,7 @@ _MONTHS = 12
 _PROFILES_PER_PARTITION = 50_000
 _MAX_ITERATIONS = 10_000
 _MAX_STARTS = 20
+_MAX_EXPONENT = 495
 
 
 def seasonal_profiles(readings: DataFrame, keys: Keys) -> DataFrame:
@@ -30,7 +31,9 @@ def seasonal_profiles(readings: DataFrame, keys: Keys) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, keys: Keys, clusters: int = CLUSTERS) -> DataFrame:
     """Give each region its `mean_level`, its `cluster_no` (from 1, coldest first) and its `distance` to the centre."""
     profiles = materialize(profiles)
-    centres = sorted(_centres(profiles, keys, clusters), key=lambda centre: (sum(centre), centre))
+    scale = _common_scale(profiles)
+    profiles = profiles.withColumn("profile", F.transform("profile", lambda level: level * scale))
+    centres = sorted(_centres(profiles, keys, clusters, TOLERANCE * scale), key=lambda centre: (sum(centre), centre))
     choices = ", ".join(
         f"struct({_distance_to(centre)} AS distance, {number} AS cluster_no)"
         for number, centre in enumerate(centres or [[0.0] * _MONTHS], start=1)
@@ -40,14 +43,21 @@ def cluster_profiles(profiles: DataFrame, keys: Keys, clusters: int = CLUSTERS)
         f"aggregate(profile, 0D, (total, level) -> total + level) / {_MONTHS} AS mean_level",
         f"array_min(array({choices})) AS nearest",
     )
-    return nearest.selectExpr(*keys, "mean_level", "nearest.cluster_no", "nearest.distance")
+    mean_level, distance = (F.col(name) / scale for name in ("mean_level", "nearest.distance"))
+    return nearest.select(*keys, mean_level.alias("mean_level"), "nearest.cluster_no", distance.alias("distance"))
+
+
+def _common_scale(profiles: DataFrame) -> float:
+    """A factor under which no squared distance overflows. As a power of two, it changes no digit of a result."""
+    largest = profiles.selectExpr("max(greatest(array_max(profile), -array_min(profile)))").first()[0]
+    return 2.0 ** min(0, _MAX_EXPONENT - math.frexp(largest or 0.0)[1])
 
 
 def _distance_to(centre: list[float]) -> str:
     return f"sqrt({' + '.join(f'pow(profile[{month}] - ({level!r}D), 2)' for month, level in enumerate(centre))})"
 
 
-def _centres(profiles: DataFrame, keys: Keys, clusters: int) -> list[list[float]]:
+def _centres(profiles: DataFrame, keys: Keys, clusters: int, tolerance: float) -> list[list[float]]:
     """The centres of `clusters` non-empty clusters, or the distinct profiles if there are no more than that."""
     if clusters < 2:
         raise ValueError("clustering needs at least two clusters")
@@ -59,12 +69,12 @@ def _centres(profiles: DataFrame, keys: Keys, clusters: int) -> list[list[float]
     laid_out = profiles.repartition(partitions, *keys).sortWithinPartitions(*keys)
     points = laid_out.select(array_to_vector("profile").alias("features"))
     for seed in range(_MAX_STARTS):
-        model = _converge(points, clusters, seed)
+        model = _converge(points, clusters, seed, tolerance)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return [centre.tolist() for centre in model.clusterCenters()]
     raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")
 
 
-def _converge(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+def _converge(points: DataFrame, clusters: int, seed: int, tolerance: float) -> KMeansModel:
     """Iterate until no centre moves, so that each is the mean of the profiles nearest to it."""
-    return KMeans(k=clusters, initSteps=clusters, tol=TOLERANCE, maxIter=_MAX_ITERATIONS, seed=seed).fit(points)
+    return KMeans(k=clusters, initSteps=clusters, tol=tolerance, maxIter=_MAX_ITERATIONS, seed=seed).fit(points)

@@ -19,6 +19,7 @@ from hazecast.models import panels, regressors
 from hazecast.models.calendar_trend import forecast_calendar_trend
 from hazecast.models.panels import Fit, Panel, fit_batches
 from hazecast.models.regressors import Linear, Regressor
+from hazecast.session import task_count
 from hazecast.sources.schemas import DOUBLE, LONG, struct
 
 # Tasks receive these modules with their closure, so executors need NumPy and Arrow but not this package.
@@ -28,7 +29,7 @@ cloudpickle.register_pickle_by_value(regressors)
 
 def spread(frame: DataFrame, keys: Keys) -> DataFrame:
     """Hash-partition over all cores. Fits are costly for their size, so Spark must not merge these partitions."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def pack_months(features: Keys, label: str, is_training: str) -> Column:
@@ -46,10 +47,10 @@ def pack_series(rows: DataFrame, keys: Keys, features: Keys, is_training: str =
 
 def pack_for_forecast(training: DataFrame, scoring: DataFrame, keys: Keys, features: Keys) -> DataFrame:
     """One row per trained series whose region has rows to score: its training months, then those rows."""
-    known = spread(training, keys).groupBy(*series_key(keys)).agg(pack_months(features, "label", "true"))
-    wanted = spread(scoring, keys).groupBy(*keys).agg(pack_months(features, "NULL", "false"))
+    known = training.groupBy(*series_key(keys)).agg(pack_months(features, "label", "true"))
+    wanted = scoring.groupBy(*keys).agg(pack_months(features, "NULL", "false"))
     joined = known.join(wanted.withColumnRenamed("months", "wanted"), list(keys))
-    return joined.selectExpr(*series_key(keys), "concat(months, wanted) AS months")
+    return spread(joined.selectExpr(*series_key(keys), "concat(months, wanted) AS months"), series_key(keys))
 
 
 def fit_series(packed: DataFrame, keys: Keys, features: Keys, fit: Fit) -> DataFrame:

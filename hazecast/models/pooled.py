@@ -1,28 +1,27 @@
 """One MLlib model per feed, for training sets that no single task could hold."""
 
 import math
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.catalog import CALENDAR_FEATURES, Keys
-from hazecast.models.panels import MAX_BINS
+from hazecast.catalog import Keys
 from hazecast.models.regressors import Boosting, Forest, Linear, Regressor, Tree
+from hazecast.session import task_count
 from hazecast.storage.scratch import scratch_table
 
 _CONCURRENT_FITS = 6
 _SEED = 0
 
-# A boosted fit passes over its cells a hundred times, so it pays to shuffle them once into even tasks.
-_MIN_CELLS_PER_TASK = 100_000
-_MAX_CELLS_PER_TASK = 2_000_000
+# A boosted fit passes over its rows a hundred times, so it pays to shuffle them once into even tasks.
+_MIN_ROWS_PER_TASK = 100_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 def mllib_estimator(model: Regressor) -> Estimator:
@@ -53,8 +52,8 @@ def forecast_pooled(rows: DataFrame, features: Keys, model: Regressor) -> DataFr
 
     def fit_and_score(parameter: str, training_rows: int) -> DataFrame:
         own = stored.where(F.col("parameter") == parameter)
-        predict = fit_on_cells(own.where("is_training"), features, model)
-        scored = predict(own.where("NOT is_training"))
+        fitted = fit_rows(own.where("is_training"), training_rows, features, model)
+        scored = fitted.transform(own.where("NOT is_training"))
         return scored.selectExpr(*kept, f"{training_rows}L AS training_rows", "prediction AS predicted")
 
     sizes = stored.where("is_training").groupBy("parameter").count().collect()
@@ -64,32 +63,10 @@ def forecast_pooled(rows: DataFrame, features: Keys, model: Regressor) -> DataFr
     return reduce(DataFrame.unionByName, (fit.result() for fit in fits), no_rows)
 
 
-def fit_on_cells(training: DataFrame, features: Keys, model: Regressor) -> Callable[[DataFrame], DataFrame]:
-    """Fit the training rows, and return a function that adds the `prediction` to other rows.
-
-    Rows that the model cannot tell apart are first merged into weighted cells. A tree sees a measurement only as
-    one of 32 quantile bins, and under squared loss a cell's count and mean label give the same splits and leaves
-    as its rows. So the hundred passes of a boosted fit run over a table whose size is bounded by the bins,
-    however many rows there are. A forest draws its bootstrap samples from the cells.
-    """
-    unbinned = features if isinstance(model, Linear) else CALENDAR_FEATURES
-    bins = {name: f"{name}_bin" for name in features if name not in unbinned}
-    inputs = [bins.get(name, name) for name in features]
-    quantiles = QuantileDiscretizer(numBuckets=MAX_BINS, inputCols=list(bins), outputCols=list(bins.values()))
-    binning = Pipeline(stages=[quantiles] if bins else []).fit(training)
-
-    def with_bins(rows: DataFrame) -> DataFrame:
-        # The discretizer marks its bins as categories; as plain integers, trees treat them as ordered.
-        return binning.transform(rows).withColumns({name: F.col(name).cast("int") for name in bins.values()})
-
-    alike = with_bins(training).groupBy(*inputs)
-    cells = scratch_table(alike.agg(F.expr("avg(label) AS label"), F.expr("count(*) AS weight")), "cells")
-    stages = [VectorAssembler(inputCols=inputs, outputCol="features"), mllib_estimator(model).setWeightCol("weight")]
-    regression = Pipeline(stages=stages).fit(cells.repartition(_task_count(cells)))
-    return lambda rows: regression.transform(with_bins(rows))
-
-
-def _task_count(cells: DataFrame) -> int:
-    size = cells.count()
-    fewest, most = math.ceil(size / _MAX_CELLS_PER_TASK), math.ceil(size / _MIN_CELLS_PER_TASK)
-    return max(fewest, min(cells.sparkSession.sparkContext.defaultParallelism, most))
+def fit_rows(training: DataFrame, size: int, features: Keys, model: Regressor) -> PipelineModel:
+    """Fit a model to all `size` training rows. Their layout follows from their values, so its samples repeat."""
+    fewest, most = math.ceil(size / _MAX_ROWS_PER_TASK), math.ceil(size / _MIN_ROWS_PER_TASK)
+    tasks = max(fewest, min(task_count(training.sparkSession), most))
+    laid_out = training.repartition(tasks, *training.columns).sortWithinPartitions(*features, "label")
+    assemble = VectorAssembler(inputCols=list(features), outputCol="features")
+    return Pipeline(stages=[assemble, mllib_estimator(model)]).fit(laid_out.select(*features, "label"))

@@ -1,10 +1,12 @@
 """Comparing kinds of model on months they have not seen, and putting those errors to use in forecasts."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.catalog import Keys, series_key, series_month_key
+from hazecast.catalog import CALENDAR_FEATURES, Keys, series_key, series_month_key
 from hazecast.models.grouped import (
     fit_series,
     forecast,
@@ -99,13 +101,21 @@ def error_margins(
     """Per series: the `margin` that the model's error stays within with probability `coverage`.
 
     It is the matching rank among the absolute errors on held-out years (cross-conformal prediction, Vovk 2015),
-    so it assumes nothing about their distribution. It is null for a series too short to have that rank.
+    so it assumes nothing about their distribution. It is null for a series too short to have that rank. A real
+    forecast does not know the weather, so a held-out month gets its calendar month's mean over the training years.
     """
     if not 0 < coverage < 1:
         raise ValueError("coverage must lie between 0 and 1")
 
     def misses(panel: Panel) -> np.ndarray:
-        return np.abs(model.predict(panel) - panel.labels)[~panel.is_training]
+        guessed, month = panel.features.copy(), panel.features[:, features.index("month")]
+        for rows, training in panel.each_series():
+            alike = month[rows, None] == month[training]
+            alike |= ~alike.any(axis=1, keepdims=True)
+            guessed[rows] = alike @ panel.features[training] / alike.sum(axis=1, keepdims=True)
+        is_known = panel.is_training[:, None] | np.isin(features, CALENDAR_FEATURES)
+        blind = replace(panel, features=np.where(is_known, panel.features, guessed))
+        return np.abs(model.predict(blind) - panel.labels)[~panel.is_training]
 
     by_fold = fit_series(year_folds(rows, keys, features, folds), keys, features, misses)
     ranked = by_fold.groupBy(*series_key(keys)).agg(F.expr("sort_array(flatten(collect_list(results))) AS misses"))

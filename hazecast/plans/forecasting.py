@@ -59,8 +59,13 @@ def pollutant_features(pollutants: DataFrame, weather_months: DataFrame, keys: K
 
 
 def gap_filled_features(pollutants: DataFrame, weather_months: DataFrame, keys: Keys) -> DataFrame:
-    """`pollutant_features` on weather whose inner gaps are interpolated, with the number of `filled_feeds`."""
+    """`pollutant_features` on weather whose inner gaps are interpolated, with the number of `filled_feeds`.
+
+    A month without a value at either end of its series cannot be filled, and stays as it is.
+    """
+    weather_months = materialize(weather_months)
     filled = fill_gaps(weather_months.where("arithmetic_mean IS NOT NULL"), keys, "arithmetic_mean")
+    filled = filled.join(weather_months.select(*series_month_key(keys)), series_month_key(keys), "full")
     filled_feeds = F.expr("int(count_if(is_filled)) AS filled_feeds")
     return join_weather(monthly_pollutant(pollutants, keys), filled, month_key(keys), filled_feeds)
 
@@ -86,12 +91,19 @@ def pollutant_forecast(
     return forecast(training_months(features, keys), scoring, keys, POLLUTANT_FEATURES, model)
 
 
-def aqi_forecast(
+def level_forecast(
     pollutants: DataFrame, weather: DataFrame, grid: DataFrame, keys: Keys, settings: ChainSettings
 ) -> DataFrame:
-    """The whole chain as one plan. Only the monthly weather, which both halves need, is computed ahead."""
+    """From readings to pollutant forecasts. Only the monthly weather, which both halves need, is computed ahead."""
     weather_months = materialize(monthly_weather(filter_years(weather, settings.all_years), keys))
     features = pollutant_features(filter_years(pollutants, settings.pollutant_years), weather_months, keys)
     outlook = weather_forecast(filter_years(weather_months, settings.weather_years), grid, keys, settings.model)
-    levels = pollutant_forecast(features, outlook, grid, keys, settings.model)
+    return pollutant_forecast(features, outlook, grid, keys, settings.model)
+
+
+def aqi_forecast(
+    pollutants: DataFrame, weather: DataFrame, grid: DataFrame, keys: Keys, settings: ChainSettings
+) -> DataFrame:
+    """The whole chain as one plan."""
+    levels = level_forecast(pollutants, weather, grid, keys, settings)
     return overall_index(combine_pollutants(grid, levels, keys))

@@ -145,9 +145,11 @@ def test_interval_margin_is_a_rank_of_the_held_out_errors(spark, rough):
         months = histories.get_group(series)
         x, y, fold = months[list(POLLUTANT_FEATURES)], months.label, months.year % 3
         splits = [fold == held for held in fold.unique()] if fold.nunique() > 1 else []
-        misses = sorted(
-            miss for out in splits for miss in abs(y[out] - brute_force.least_squares(x[~out], y[~out], x[out]))
-        )
+        misses = []
+        for out in splits:
+            usual = x[~out].drop(columns="year").groupby("month").mean()
+            blind = x[out][["month", "year"]].join(usual, "month").fillna(x[~out].mean())
+            misses = sorted([*misses, *abs(y[out] - brute_force.least_squares(x[~out], y[~out], blind))])
         rank = math.ceil((len(misses) + 1) * 4 / 5)
         margin = pytest.approx(misses[rank - 1] if rank <= len(misses) else math.nan, nan_ok=True, abs=1e-7)
         assert (rows.upper - rows.predicted).to_numpy() == margin
@@ -157,7 +159,7 @@ def test_interval_margin_is_a_rank_of_the_held_out_errors(spark, rough):
 def test_intervals_hold_about_their_share_of_the_forecast_year(spark, network):
     intervals = pollutants.pollutant_forecast_intervals(spark, network).toPandas().dropna()
     scored = intervals.merge(brute_force.monthly_labels(network, STATE, "pollutant", 2018, 2018))
-    assert scored.label.between(scored.lower, scored.upper).mean() == pytest.approx(0.8, abs=0.1)
+    assert scored.label.between(scored.lower, scored.upper).mean() == pytest.approx(0.8, abs=0.04)
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,15 @@ import math
 import numpy as np
 import pytest
 
-from hazecast.catalog import CALENDAR_FEATURES, COUNTY, POLLUTANT_FEATURES, STATE, WEATHER_FEEDS, month_key, series_key
+from hazecast.catalog import (
+    CALENDAR_FEATURES,
+    COUNTY,
+    INDEX_COLUMNS,
+    POLLUTANT_FEATURES,
+    STATE,
+    WEATHER_FEEDS,
+    series_key,
+)
 from hazecast.functions.index import INDEX_LEVELS
 from hazecast.jobs.chain import state_aqi_forecast
 from hazecast.models.boosting_insight import error_curve, importances
@@ -178,18 +186,48 @@ def test_pooled_model_never_sees_the_year_it_scores(spark, tmp_path):
     assert_same_rows(scored, [("44201", 9.0, 1, 2.0)])
 
 
+def test_skill_compares_only_pollutants_that_are_modelled_and_observed(spark, tmp_path):
+    levels = {
+        ("44201", 7): ("0.0275", "0.055"),
+        ("44201", 8): ("0.0275", "n/a"),
+        ("44201", 9): ("0.011", "0.0275"),
+        ("42401", 7): ("186", None),
+        ("88101", 9): ("200", "200"),
+    }
+    readings = [
+        pollutant(code, f"{year}-0{month}-04", value)
+        for (code, month), values in levels.items()
+        for year, value in zip((2017, 2018), values)
+    ]
+    readings += [pollutant(date=f"{year}-07-04", value="0", state="7") for year in (2017, 2018)]
+    days = [("2017-07-04", "6"), ("2017-08-04", "6"), ("2017-07-04", "7")]
+    conditions = [weather(feed, date, state=state) for feed in WEATHER_FEEDS for date, state in days]
+    folder = write_tables(tmp_path, daily_pollutant=readings, daily_weather=conditions)
+    # In state 6 ozone alone counts, forecast at index 25.5: July went from 25.5 to 51, September from 10.2 to 25.5.
+    expected = [(6, 2018, 2, 0.5, -12.75, 12.75, 20.4, 0.375), (7, 2018, 1, 1.0, 0.0, 0.0, 0.0, None)]
+    assert_same_rows(modelling.aqi_forecast_skill(spark, folder), expected)
+
+
 def test_skill_scores_the_chain_against_the_observed_index(spark, network):
-    forecast = state_aqi_forecast(spark, network, model="linear").toPandas()[[*month_key(STATE), "global_aqi"]]
-    with connect(network) as connection:
-        observed = connection.sql(plain_sql("observed_monthly_aqi")).df()
-    actual = observed.pivot(index=[*STATE, "month"], columns="year", values="global_aqi")[[2017, 2018]].dropna()
-    months = actual.reset_index().merge(forecast, how="left")
+    wide = state_aqi_forecast(spark, network, model="linear").toPandas()
+    by_code = wide.rename(columns={name: code for code, name in INDEX_COLUMNS.items()})
+    forecast = by_code.melt([*STATE, "month"], list(INDEX_COLUMNS), "parameter", "forecast")
+    observed = select(
+        network,
+        """SELECT parameter, state_code, year, month, base + slope * (greatest(level, 0) - low) AS aqi
+           FROM (SELECT parameter, state_code, year, month, avg(level) AS level FROM state_pollutant GROUP BY ALL)
+           JOIN index_segments ON pollutant_code = parameter AND greatest(level, 0) >= low AND level < high""",
+    )
+    actual = observed.pivot(index=[*series_key(STATE), "month"], columns="year", values="aqi")[[2017, 2018]].dropna()
+    modelled = brute_force.pollutant_training(network, STATE)[series_key(STATE)].drop_duplicates()
+    levels = actual.reset_index().merge(modelled).merge(forecast, how="left")
+    months = levels.groupby([*STATE, "month"])[["forecast", 2017, 2018]].max()
     found = modelling.aqi_forecast_skill(spark, network, model="linear").toPandas().set_index("state_code")
-    fully_on_grid = [state for state in months.groupby("state_code") if (state[1].global_aqi > 0).all()]
+    fully_on_grid = [state for state in months.groupby("state_code") if state[1].forecast.notna().all()]
     assert len(fully_on_grid) >= 5
     for state, rows in fully_on_grid:
-        errors = [(rows[guess] - rows[2018]).abs().mean() for guess in ("global_aqi", 2017)]
-        hits = np.mean(np.digitize(rows.global_aqi, INDEX_LEVELS[:6]) == np.digitize(rows[2018], INDEX_LEVELS[:6]))
+        errors = [(rows[guess] - rows[2018]).abs().mean() for guess in ("forecast", 2017)]
+        hits = np.mean(np.digitize(rows.forecast, INDEX_LEVELS[:6]) == np.digitize(rows[2018], INDEX_LEVELS[:6]))
         scores = found.loc[state, ["mae", "mae_persistence", "skill", "band_hit_rate"]]
         assert list(scores) == pytest.approx([*errors, 1 - errors[0] / errors[1], hits])
 
@@ -249,6 +287,15 @@ def test_few_distinct_profiles_get_a_cluster_each(spark):
     assert_same_rows(found, [(1, 9.0, 2, 0.0), (2, -3.0, 1, 0.0), (3, 9.0, 2, 0.0)])
 
 
+@pytest.mark.parametrize("spike", [1e200, -1.7e308])
+def test_one_huge_level_gets_a_cluster_of_its_own(spark, spike):
+    rows = [(state, [level] * 12) for state, level in enumerate([1.0, 3.0, 50.0, 52.0])] + [(9, [spike] + [0.0] * 11)]
+    profiles = spark.createDataFrame(rows, "state_code int, profile array<double>")
+    found = cluster_profiles(profiles, STATE, clusters=3).toPandas().sort_values("state_code")
+    assert list(found.cluster_no) == ([1, 1, 2, 2, 3] if spike > 0 else [2, 2, 3, 3, 1])
+    assert list(found.distance) == pytest.approx([12**0.5] * 4 + [0], rel=1e-4)
+
+
 def assert_near_rank(estimate: float, values: np.ndarray, quantile: float):
     positions = 1 + np.flatnonzero(np.sort(values) == estimate)
     assert np.abs(positions - quantile * len(values)).min() <= 0.005 * len(values) + 1

@@ -80,6 +80,12 @@ def test_pooled_models_read_only_their_own_partitions(plan_of):
     assert all(re.search(r"PartitionFilters: \[[^]]*parameter", scan) for scan in scans)
 
 
+def test_fits_are_spread_by_series_over_more_tasks_than_there_are_cores(plan_of, configure):
+    configure({"spark.sql.shuffle.partitions": "37"})
+    plan = plan_of("state_weather_forecast")
+    assert re.search(r"hashpartitioning\(parameter#\d+, state_code#\d+, 37\), REPARTITION", plan)
+
+
 def test_ranking_is_cut_before_its_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("worst_forecast_counties")
 
