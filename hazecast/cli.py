@@ -8,13 +8,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from hazecast.jobs import chain, deliveries, features, forecast_tables, index, pollutants, streams, trends, weather
+from hazecast.jobs import (
+    chain,
+    deliveries,
+    features,
+    forecast_tables,
+    index,
+    pollutants,
+    scenarios,
+    streams,
+    trends,
+    weather,
+)
 from hazecast.models.regressors import MODELS
+from hazecast.plans.stages import STAGES
 from hazecast.reports import air_quality, change, levels, modelling, quality, sql_access
 from hazecast.session import build_session
 from hazecast.sources.stage_csv import write_csv
 
-_JOB_MODULES = (chain, features, weather, pollutants, index, trends, deliveries, forecast_tables, streams)
+_JOB_MODULES = (chain, features, weather, pollutants, scenarios, index, trends, deliveries, forecast_tables, streams)
 _REPORT_MODULES = (quality, levels, air_quality, change, modelling, sql_access)
 _PREVIEW_ROWS = 20
 
@@ -48,6 +60,7 @@ _PATH = {"metavar": "PATH"}
 OPTIONS = {
     "arguments": {**_PAIRS, "const": _number_or_text, "help": "values for the query's :name markers"},
     "baseline_year": {"type": int, "help": "the observed year to compare with"},
+    "chain": {**_PATH, "help": "output of a finished state chain"},
     "clusters": {"type": int, "help": "number of clusters"},
     "combined": {**_PATH, "help": "output of a combine job"},
     "coverage": {"type": float, "help": "share of outcomes that an interval should hold"},
@@ -67,23 +80,27 @@ OPTIONS = {
     "interval": {"help": "keep running, and look for new files this often, as in '10 minutes'"},
     "level": {"type": int, "help": "the index value from which a day counts"},
     "model": {"choices": list(MODELS), "help": "kind of regression"},
+    "models": {**_PATH, "help": "output of a model training job"},
     "months": {"type": int, "help": "keep only this many of each series' earliest months"},
     "places": {"type": int, "help": "length of each ranking"},
     "pollutant_forecasts": {**_PATH, "help": "output of a pollutant forecast job"},
     "pollutants": {"nargs": "+", "metavar": "CODE", "help": "pollutants to use"},
     "query": {"help": "the SQL text"},
+    "reissued": {**_SWITCH, "help": "let files replace their namesakes from other folders"},
     "restart": {**_SWITCH, "help": "start a new run even if the last one is unfinished"},
     "score_limit": {"type": float, "help": "the modified z-score beyond which a reading is flagged"},
     "seed": {"type": int, "help": "seed of the random split"},
     "shard_size": {"type": int, "help": "regions per shard"},
     "single_file": {**_SWITCH, "help": "write each table as one file"},
-    "stage": {"choices": chain.STAGES, "help": "run only this stage"},
+    "stage": {"choices": STAGES, "help": "run only this stage"},
     "state": {"type": _state, "help": "a state code, or 'all'"},
+    "state_forecasts": {**_PATH, "help": "output of the state pollutant forecast job"},
     "steps": {"type": float, "nargs": "+", "help": "boosting steps to try"},
     "store_format": {"help": "a file format, or the Spark connector of a keyed database"},
     "store_options": {**_PAIRS, "const": str, "help": "options of that format"},
     "test_share": {"type": float, "help": "share of months to hold out"},
     "tree_counts": {"type": int, "nargs": "+", "help": "numbers of trees to try"},
+    "warmings": {"type": int, "nargs": "+", "help": "degrees Fahrenheit to add to the forecast temperature"},
     "weather_forecasts": {**_PATH, "help": "forecast tables of a weather forecast job"},
     "weather_years": {**_YEARS, "help": "years that the weather models learn from"},
     "whole_labels": {**_SWITCH, "help": "cut the monthly means to whole numbers before fitting"},

@@ -5,13 +5,25 @@ from the daily readings and the weather comes from the folder's log of outside f
 """
 
 from pyspark.sql import DataFrame, SparkSession
-
-from hazecast.catalog import COUNTY, DEFAULT_STATE, FULL_HISTORY, POLLUTANT_FEATURES, STATE, WEATHER_FEATURES, Years
+from pyspark.sql import functions as F
+
+from hazecast.catalog import (
+    COUNTY,
+    DEFAULT_STATE,
+    FORECAST_YEAR,
+    FULL_HISTORY,
+    POLLUTANT_FEATURES,
+    POLLUTANTS,
+    STATE,
+    WEATHER_FEATURES,
+    Years,
+    series_key,
+)
 from hazecast.jobs.features import build_features
 from hazecast.models.regressors import DEFAULT_MODEL, MODELS
 from hazecast.models.selection import forecast_with_best, forecast_with_intervals
 from hazecast.models.tuning import Search, forecast_tuned
-from hazecast.operators.forecasts import align_weather
+from hazecast.operators.forecasts import align_weather, reconcile_counties
 from hazecast.operators.monthly import training_months
 from hazecast.operators.readings import filter_years
 from hazecast.plans.forecasting import pollutant_forecast
@@ -126,12 +138,37 @@ def pollutant_forecast_intervals(
 ) -> DataFrame:
     """Give each state pollutant forecast the range in which its model's errors stayed on held-out years.
 
-    Those errors were made with observed weather, so the range leaves out the error of the weather forecast.
+    Those years are scored on the usual weather of each month, so the range covers not knowing the weather.
     """
     training, scoring = _model_rows(Inputs(spark, folder, STATE), features, pollutants, years, weather_forecasts)
     return forecast_with_intervals(training, scoring, STATE, POLLUTANT_FEATURES, MODELS[model], coverage)
 
 
+def county_state_reconciliation(
+    spark: SparkSession,
+    folder: Folders,
+    output: str | None = None,
+    *,
+    years: Years = (FORECAST_YEAR - 1, FORECAST_YEAR - 1),
+    pollutant_forecasts: str | None = None,
+    state_forecasts: str | None = None,
+    shard_size: int = SHARD_SIZE,
+) -> DataFrame:
+    """Scale the stored county pollutant forecasts so that they average to their state's forecast.
+
+    A state's mean weighs all readings equally, so a county weighs as much as it had readings in `years`.
+    `output` gets the reconciled forecasts as the shards that `county_forecast_combine` reads.
+    """
+    inputs = Inputs(spark, folder, COUNTY)
+    weights = inputs.pollutants(POLLUTANTS, years).groupBy(*series_key(COUNTY)).agg(F.count("max_value").alias("weight"))
+    states = Inputs(spark, folder, STATE).pollutant_forecasts(state_forecasts)
+    reconciled = reconcile_counties(inputs.pollutant_forecasts(pollutant_forecasts), states, weights)
+    if output:
+        forecast = reconciled.withColumn("predicted", F.col("reconciled"))
+        write_sharded(forecast.to(schemas.pollutant_forecast(COUNTY)), output, COUNTY, shard_size)
+    return reconciled
+
+
 def _model_rows(
     inputs: Inputs, features: str | None, pollutants: Feeds, years: Years, weather_forecasts: str | None
 ) -> tuple[DataFrame, DataFrame]:

@@ -54,13 +54,22 @@ class Panel:
         """The labels that a fit may see; all others are blanked out."""
         return np.where(self.is_training, self.labels, 0.0)
 
+    @cached_property
+    def thresholds(self) -> np.ndarray:
+        """Per series and feature: the ascending values at which it may be split, padded with infinity."""
+        thresholds = np.full((len(self.seeds), self.features.shape[1], MAX_BINS), np.inf)
+        for series, (_, training) in zip(thresholds, self.each_series()):
+            for padded, found in zip(series, map(_thresholds, self.features[training].T)):
+                padded[: len(found)] = found
+        return thresholds
+
     @cached_property
     def bins(self) -> np.ndarray:
         """For every row and feature, its interval between the split thresholds of its series."""
         bins = np.empty(self.features.shape, dtype=np.intp)
-        for rows, training in self.each_series():
-            for feature, values in enumerate(self.features[training].T):
-                bins[rows, feature] = np.searchsorted(_thresholds(values), self.features[rows, feature])
+        for series, (rows, _) in zip(self.thresholds, self.each_series()):
+            for feature, thresholds in enumerate(series):
+                bins[rows, feature] = np.searchsorted(thresholds, self.features[rows, feature])
         return bins
 
     def within_label_range(self, predictions: np.ndarray) -> np.ndarray:

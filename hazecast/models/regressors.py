@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -102,16 +102,19 @@ class Boosting:
     depth: int = 5
     step: float = 0.1
 
+    def grown(self, panel: Panel) -> Iterator[tuple[np.ndarray, "Grown", float]]:
+        """After each tree: the predictions, the tree, and the share of it that was added."""
+        tree = _grow(panel, panel.targets, panel.is_training, self.depth)
+        predictions = panel.within_label_range(tree.fitted)
+        yield predictions, tree, 1.0
+        for _ in range(self.trees - 1):
+            tree = _grow(panel, panel.targets - predictions, panel.is_training, self.depth)
+            predictions = predictions + 2 * self.step * tree.fitted
+            yield predictions, tree, 2 * self.step
+
     def stages(self, panel: Panel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """After each tree: the predictions, and the squared error it removed per series and feature."""
-        fitted, gains = _grow(panel, panel.targets, panel.is_training, self.depth)
-        predictions = panel.within_label_range(fitted)
-        yield predictions, gains
-        share = 2 * self.step
-        for _ in range(self.trees - 1):
-            fitted, gains = _grow(panel, panel.targets - predictions, panel.is_training, self.depth)
-            predictions = predictions + share * fitted
-            yield predictions, gains * share * (2 - share)
+        return ((predictions, tree.gains * share * (2 - share)) for predictions, tree, share in self.grown(panel))
 
     def predict(self, panel: Panel) -> np.ndarray:
         *_, (predictions, _) = self.stages(panel)
@@ -137,19 +140,28 @@ MODELS: dict[str, Regressor] = {"linear": Linear(), "forest": Forest(), "tree":
 DEFAULT_MODEL = "gbt"
 
 
+class Grown(NamedTuple):
+    """One tree per series. `splits` has, per level, the series, position, feature and last left bin of each split."""
+
+    fitted: np.ndarray
+    gains: np.ndarray
+    leaves: np.ndarray
+    splits: list[np.ndarray]
+
+
 def _grow(
     panel: Panel, targets: np.ndarray, weights: np.ndarray, depth: int, offered: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Grown:
     """Grow one tree per series, level by level, splitting the nodes of all series at once.
 
-    Returns each row's leaf mean, and the squared error removed per series and feature. Rows of weight 0
+    Gives each row's leaf mean and position, and the squared error removed per series and feature. Rows of weight 0
     take no part in the fit but find their leaf. `offered[series, position]` limits the features that a node
     may split on; the root has position 1 and the children of position p have 2p and 2p + 1.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between 0 and {MAX_DEPTH}")
     rows, weights = np.arange(len(targets)), weights.astype(float)
-    gains = np.zeros((len(panel.seeds), panel.bins.shape[1]))
+    gains, splits = np.zeros((len(panel.seeds), panel.bins.shape[1])), []
     node, series, position = panel.series, np.arange(len(gains)), np.ones(len(gains), dtype=int)
     means = np.bincount(node, weights * targets) / np.bincount(node, weights)
     for _ in range(depth):
@@ -157,12 +169,13 @@ def _grow(
         feature, last_left_bin, gain = _best_splits(panel.bins, node, weights, targets - means[node], allowed)
         gain[gain <= (_ROUNDING * means) ** 2] = 0
         np.add.at(gains, (series, feature), gain)
+        splits.append(np.array([series, position, feature, last_left_bin])[:, gain > 0])
         child = 2 * node + ((gain > 0)[node] & (panel.bins[rows, feature[node]] > last_left_bin[node]))
         has_rows = np.bincount(child) > 0
         parent, side = np.divmod(np.flatnonzero(has_rows), 2)
         node, series, position = has_rows.cumsum()[child] - 1, series[parent], 2 * position[parent] + side
         means = np.bincount(node, weights * targets) / np.bincount(node, weights)
-    return means[node], gains
+    return Grown(means[node], gains, position[node], splits)
 
 
 def _best_splits(

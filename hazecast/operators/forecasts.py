@@ -5,7 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.catalog import FORECAST_COLUMNS, WEATHER_COLUMNS, WEATHER_FEATURES, Keys, month_key, series_month_key
+from hazecast.catalog import (
+    COUNTY,
+    FORECAST_COLUMNS,
+    STATE,
+    WEATHER_COLUMNS,
+    WEATHER_FEATURES,
+    Keys,
+    month_key,
+    series_key,
+    series_month_key,
+)
 from hazecast.functions.numeric import finite_or_null
 from hazecast.operators.readings import filter_parameters
 
@@ -88,3 +98,27 @@ def append_forecast(history: DataFrame, forecasts: DataFrame, keys: Keys) -> Dat
     key = series_month_key(keys)
     observed = history.selectExpr(*key, "false AS is_forecast", "arithmetic_mean AS weather_value")
     return observed.unionByName(forecasts.selectExpr(*key, "true AS is_forecast", "predicted AS weather_value"))
+
+
+def reconcile_counties(counties: DataFrame, states: DataFrame, weights: DataFrame) -> DataFrame:
+    """Scale county forecasts by one factor per state and month, so that their weighted mean is the state's forecast.
+
+    `weights` has a `weight` per county series. Negative forecasts count as 0. Where the state has no forecast, or
+    the counties' mean is null or 0, they stay as they are.
+    """
+
+    def usable(forecasts: DataFrame) -> DataFrame:
+        return forecasts.where("predicted IS NOT NULL").withColumn("predicted", F.expr("greatest(predicted, 0D)"))
+
+    state_month = series_month_key(STATE)
+    weighted = usable(counties).join(weights, series_key(COUNTY), "left").fillna(0, "weight")
+    means = weighted.groupBy(*state_month).agg(F.expr("try_divide(sum(predicted * weight), sum(weight)) AS county_mean"))
+    targets = means.join(usable(states).withColumnRenamed("predicted", "state_predicted"), state_month, "left")
+    return weighted.join(targets, state_month).selectExpr(
+        *series_month_key(COUNTY),
+        "predicted",
+        "weight",
+        "state_predicted",
+        "county_mean",
+        "coalesce(try_divide(predicted * state_predicted, county_mean), predicted) AS reconciled",
+    )

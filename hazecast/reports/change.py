@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.catalog import COUNTY, RECENT_HISTORY, STATE, Years
+from hazecast.catalog import COUNTY, FULL_HISTORY, RECENT_HISTORY, STATE, Years
+from hazecast.jobs.features import build_features
 from hazecast.models.climate import CLUSTERS, cluster_profiles, seasonal_profiles
 from hazecast.models.site_effects import network_adjusted_levels
-from hazecast.operators.monthly import monthly_mean, observed_months
+from hazecast.models.weather_effects import levels_in_usual_weather
+from hazecast.operators.monthly import monthly_mean, observed_months, training_months
 from hazecast.operators.readings import union_feeds
 from hazecast.operators.series import seasonal_slopes, trailing_year, with_year_before
 from hazecast.sources.inputs import Folders, Inputs
@@ -41,3 +43,9 @@ def county_climate_clusters(
     """Group counties by their seasonal temperature profile, so that those with short histories can share models."""
     profiles = seasonal_profiles(Inputs(spark, folder, COUNTY).weather(["TEMP"], years), COUNTY)
     return cluster_profiles(profiles, COUNTY, clusters).withColumnRenamed("mean_level", "mean_temp")
+
+
+def weather_adjusted_levels(spark: SparkSession, folder: Folders, *, years: Years = FULL_HISTORY) -> DataFrame:
+    """Tell cleaner air from kinder weather: each county's yearly pollutant level, had the weather been usual."""
+    features = build_features(Inputs(spark, folder, COUNTY), years=years)
+    return levels_in_usual_weather(training_months(features, COUNTY), COUNTY)

@@ -26,14 +26,14 @@ from hazecast.jobs.features import build_features
 from hazecast.models import boosting_insight, selection
 from hazecast.models.accuracy import correlations, index_skill, match_observations, score_errors, select_model
 from hazecast.models.calendar_trend import backtest_calendar_trend
+from hazecast.models.drift import feature_drift
 from hazecast.models.pooled import forecast_pooled
 from hazecast.models.regressors import DEFAULT_MODEL, MODELS, Boosting
 from hazecast.models.tuning import Search, search_settings
-from hazecast.operators.forecasts import clean_grid
+from hazecast.operators.forecasts import align_weather, clean_grid
 from hazecast.operators.monthly import observed_months, training_months
 from hazecast.operators.readings import filter_years, union_feeds
-from hazecast.plans.forecasting import ChainSettings, aqi_forecast
-from hazecast.reports.air_quality import observed_monthly_aqi
+from hazecast.plans.forecasting import ChainSettings, level_forecast
 from hazecast.reports.levels import site_day_features
 from hazecast.sources.inputs import Folders, Inputs
 from hazecast.storage.scratch import materialize
@@ -130,13 +130,21 @@ def aqi_forecast_skill(
     """
     inputs = Inputs(spark, folder, STATE)
     settings = ChainSettings(MODELS[model]).shifted(forecast_year - FORECAST_YEAR)
-    observed = materialize(observed_monthly_aqi(spark, folder, years=(forecast_year - 1, forecast_year)))
+    readings = inputs.pollutants(POLLUTANTS, (forecast_year - 1, forecast_year))
+    observed = materialize(observed_months(readings, STATE, "max_value", "label"))
     grid = clean_grid(filter_years(observed, (forecast_year, forecast_year)), STATE)
     pollutants = inputs.pollutants(POLLUTANTS, settings.pollutant_years)
-    forecast = aqi_forecast(pollutants, inputs.weather(WEATHER_FEEDS, settings.all_years), grid, STATE, settings)
+    forecast = level_forecast(pollutants, inputs.weather(WEATHER_FEEDS, settings.all_years), grid, STATE, settings)
     return index_skill(forecast, observed, STATE)
 
 
+def scoring_weather_drift(spark: SparkSession, folder: Folders, *, weather_forecasts: str | None = None) -> DataFrame:
+    """Show where the stored weather forecasts leave the range or the seasons that a county's model was trained on."""
+    inputs = Inputs(spark, folder, COUNTY)
+    scoring = align_weather(inputs.grid(), inputs.weather_forecasts(weather_forecasts), COUNTY, fill=None)
+    return feature_drift(_training_rows(spark, folder, COUNTY), scoring, COUNTY, WEATHER_FEATURES)
+
+
 def _training_rows(spark: SparkSession, folder: Folders, keys: Keys) -> DataFrame:
     return training_months(build_features(Inputs(spark, folder, keys)), keys)
 
