@@ -127,16 +127,17 @@ def _quantile_cuts(sample: Iterator[Row], target: float) -> Iterator[tuple[int,
 def _deal(ranges: Sequence[Row], shards: int, ranges_per_shard: int) -> np.ndarray:
     """The shard of each range.
 
-    A heavy group at the end of a run would unbalance two shards. Those groups are placed first, each on the
-    lightest shard; the runs of all other ranges then fill the shards to one level.
+    A heavy group at the end of a run would be cut or unbalance two shards. Such groups are placed first, each on
+    the lightest shard; the runs of all other ranges then fill the shards to one level.
     """
     sizes = np.array([found.bytes for found in ranges], np.int64)
     share, loads, shard_of = sizes.sum() / shards, np.zeros(shards), np.full(len(ranges), -1)
     single = (at for at, found in enumerate(ranges) if found.lowest.group == found.highest.group)
     groups = [list(parts) for _, parts in groupby(single, lambda at: ranges[at].lowest.group)]
+    slack = OVERFULL * share / ranges_per_shard
     for parts in sorted(groups, key=lambda parts: -sizes[parts].sum()):
-        if sizes[parts].sum() > OVERFULL * share / ranges_per_shard:
-            for unit in [parts] if loads.min() + sizes[parts].sum() <= share else parts:
+        if len(parts) > 1 or sizes[parts].sum() > slack:
+            for unit in [parts] if loads.min() + sizes[parts].sum() <= share + slack else parts:
                 shard_of[unit] = lightest = loads.argmin()
                 loads[lightest] += sizes[unit].sum()
 
