@@ -201,5 +201,6 @@ def delivery_aqi_forecast(
         stable_mean("label").alias("mean_label"), F.expr("coalesce(sum(readings), 0) AS delivered_readings")
     )
     forecast = chain.read("pollutant_forecast").join(series, series_key(STATE)).join(index, month_key(STATE))
-    aqi = parameter_sub_index("predicted").alias("aqi")
-    return forecast.select(*month, "training_months", "mean_label", "delivered_readings", "predicted", aqi, "global_aqi")
+    return forecast.withColumn("aqi", parameter_sub_index("predicted")).select(
+        *month, "training_months", "mean_label", "delivered_readings", "predicted", "aqi", "global_aqi"
+    )

@@ -76,7 +76,8 @@ def reading_revision_merge(
     key = [*_BY_FEED_AND_MONTH, "site_id", "poc", "date_local"]
     table = store.table("current_readings", CURRENT_READINGS, key, _BY_FEED_AND_MONTH)
     keep_latest = partial(keep_greatest, keys=key, order=["received_at", "max_value", "arithmetic_mean"])
-    has_instrument, is_dated = F.expr("site_id IS NOT NULL AND poc IS NOT NULL"), calendar_date("date_local").isNotNull()
+    has_instrument = F.expr("site_id IS NOT NULL AND poc IS NOT NULL")
+    is_dated = calendar_date("date_local").isNotNull()
     reason = F.when(is_dated, "no_instrument").otherwise("bad_date")
     quarantine(store, "rejected_readings", raw.where(~(has_instrument & is_dated)), reason, arrival="received_at")
     for start, end in pairwise([None, *sorted(cutoffs), None]):

@@ -138,7 +138,7 @@ def pollutant_forecast_intervals(
 ) -> DataFrame:
     """Give each state pollutant forecast the range in which its model's errors stayed on held-out years.
 
-    Those years are scored on the usual weather of each month, so the range covers not knowing the weather.
+    Those years are scored on the forecast weather too, so the range covers the error of the weather forecast.
     """
     training, scoring = _model_rows(Inputs(spark, folder, STATE), features, pollutants, years, weather_forecasts)
     return forecast_with_intervals(training, scoring, STATE, POLLUTANT_FEATURES, MODELS[model], coverage)
@@ -160,7 +160,8 @@ def county_state_reconciliation(
     `output` gets the reconciled forecasts as the shards that `county_forecast_combine` reads.
     """
     inputs = Inputs(spark, folder, COUNTY)
-    weights = inputs.pollutants(POLLUTANTS, years).groupBy(*series_key(COUNTY)).agg(F.count("max_value").alias("weight"))
+    readings = inputs.pollutants(POLLUTANTS, years)
+    weights = readings.groupBy(*series_key(COUNTY)).agg(F.count("max_value").alias("weight"))
     states = Inputs(spark, folder, STATE).pollutant_forecasts(state_forecasts)
     reconciled = reconcile_counties(inputs.pollutant_forecasts(pollutant_forecasts), states, weights)
     if output:

@@ -47,7 +47,7 @@ def pack_series(rows: DataFrame, keys: Keys, features: Keys, is_training: str =
 
 def pack_for_forecast(training: DataFrame, scoring: DataFrame, keys: Keys, features: Keys) -> DataFrame:
     """One row per trained series whose region has rows to score: its training months, then those rows."""
-    known = training.groupBy(*series_key(keys)).agg(pack_months(features, "label", "true"))
+    known = pack_series(training, keys, features)
     wanted = scoring.groupBy(*keys).agg(pack_months(features, "NULL", "false"))
     joined = known.join(wanted.withColumnRenamed("months", "wanted"), list(keys))
     return spread(joined.selectExpr(*series_key(keys), "concat(months, wanted) AS months"), series_key(keys))

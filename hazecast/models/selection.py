@@ -96,28 +96,30 @@ def forecast_with_best(training: DataFrame, scoring: DataFrame, keys: Keys, feat
 
 
 def error_margins(
-    rows: DataFrame, keys: Keys, features: Keys, model: Regressor, coverage: float, folds: int = FOLDS
+    rows: DataFrame, scoring: DataFrame, keys: Keys, features: Keys, model: Regressor, coverage: float
 ) -> DataFrame:
     """Per series: the `margin` that the model's error stays within with probability `coverage`.
 
     It is the matching rank among the absolute errors on held-out years (cross-conformal prediction, Vovk 2015),
-    so it assumes nothing about their distribution. It is null for a series too short to have that rank. A real
-    forecast does not know the weather, so a held-out month gets its calendar month's mean over the training years.
+    so it assumes nothing about their distribution. It is null for a series too short to have that rank. A
+    held-out month is scored on the weather that `scoring` forecasts for its calendar month, so the errors
+    include what that forecast costs.
     """
     if not 0 < coverage < 1:
         raise ValueError("coverage must lie between 0 and 1")
 
     def misses(panel: Panel) -> np.ndarray:
-        guessed, month = panel.features.copy(), panel.features[:, features.index("month")]
-        for rows, training in panel.each_series():
-            alike = month[rows, None] == month[training]
-            alike |= ~alike.any(axis=1, keepdims=True)
-            guessed[rows] = alike @ panel.features[training] / alike.sum(axis=1, keepdims=True)
-        is_known = panel.is_training[:, None] | np.isin(features, CALENDAR_FEATURES)
-        blind = replace(panel, features=np.where(is_known, panel.features, guessed))
+        observed, guessed = np.hsplit(panel.features, 2)
+        blind = replace(panel, features=np.where(panel.is_training[:, None], observed, guessed))
         return np.abs(model.predict(blind) - panel.labels)[~panel.is_training]
 
-    by_fold = fit_series(year_folds(rows, keys, features, folds), keys, features, misses)
+    outlook = scoring.groupBy(*keys, "month").agg(F.min_by(F.struct(*features), "year").alias("outlook"))
+    guesses = {
+        f"{name}_guess": F.col(name) if name in CALENDAR_FEATURES else F.coalesce(f"outlook.{name}", name)
+        for name in features
+    }
+    rows, both = rows.join(outlook, [*keys, "month"], "left").withColumns(guesses), [*features, *guesses]
+    by_fold = fit_series(year_folds(rows, keys, both, FOLDS), keys, both, misses)
     ranked = by_fold.groupBy(*series_key(keys)).agg(F.expr("sort_array(flatten(collect_list(results))) AS misses"))
     rank = f"int(ceil((size(misses) + 1) * {coverage}))"
     return ranked.selectExpr(*series_key(keys), f"try_element_at(misses, {rank}) AS margin")
@@ -127,8 +129,8 @@ def forecast_with_intervals(
     training: DataFrame, scoring: DataFrame, keys: Keys, features: Keys, model: Regressor, coverage: float
 ) -> DataFrame:
     """A forecast with the `lower` and `upper` ends of its series' error margin."""
-    training = materialize(training)
-    margins = error_margins(training, keys, features, model, coverage)
+    training, scoring = materialize(training), materialize(scoring)
+    margins = error_margins(training, scoring, keys, features, model, coverage)
     bounded = forecast(training, scoring, keys, features, model).join(margins, series_key(keys), "left")
     ends = ("predicted - margin AS lower", "predicted + margin AS upper")
     return bounded.selectExpr(*series_month_key(keys), "training_months", "predicted", *ends)

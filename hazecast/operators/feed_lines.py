@@ -75,8 +75,9 @@ def _file_layouts(lines: DataFrame) -> DataFrame:
         return F.expr(f"int(nullif(array_position(headings, '{HEADINGS[name]}'), 0)) - 1")
 
     # An aggregate of text would sort all lines, so the first line's number is found first.
-    first_lines = lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
-    headers = lookup_join(lines, first_lines, LINE_KEY).groupBy("file_path").agg(F.min("line_text").alias("header_text"))
+    first_numbers = lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+    first_lines = lookup_join(lines, first_numbers, LINE_KEY)
+    headers = first_lines.groupBy("file_path").agg(F.min("line_text").alias("header_text"))
     headers = headers.withColumn("headings", F.transform(csv_fields("header_text"), lambda name: F.trim(name)))
     layouts = headers.withColumns({f"{name}_at": position(name) for name in READING_COLUMNS})
     return layouts.selectExpr(

@@ -112,7 +112,8 @@ def reconcile_counties(counties: DataFrame, states: DataFrame, weights: DataFram
 
     state_month = series_month_key(STATE)
     weighted = usable(counties).join(weights, series_key(COUNTY), "left").fillna(0, "weight")
-    means = weighted.groupBy(*state_month).agg(F.expr("try_divide(sum(predicted * weight), sum(weight)) AS county_mean"))
+    county_mean = F.expr("try_divide(sum(predicted * weight), sum(weight)) AS county_mean")
+    means = weighted.groupBy(*state_month).agg(county_mean)
     targets = means.join(usable(states).withColumnRenamed("predicted", "state_predicted"), state_month, "left")
     return weighted.join(targets, state_month).selectExpr(
         *series_month_key(COUNTY),

@@ -68,7 +68,7 @@ class Chain:
         return self._store.read(self._tables[stage])
 
     def run(self, only: str | None = None, again: bool = False) -> DataFrame:
-        """Build the unfinished stages in order, or `only` one, and return the last. `again` builds finished ones too."""
+        """Build the unfinished stages in order, or `only` one, and return the last. `again` ignores earlier work."""
         if only not in (None, *self._tables):
             raise ValueError(f"stage must be one of {tuple(self._tables)}, not {only}")
         wanted = [only] if only else list(self._tables)

@@ -95,7 +95,8 @@ class Inputs:
     def pollutant_files(self) -> DataFrame:
         """The listing of the Parquet and CSV files of pollutant readings."""
         is_csv = F.regexp_extract("file_path", DAILY_PATH, 1).isin(*POLLUTANTS)
-        return list_files(self.spark, self.folders).where(is_csv | F.col("name").rlike(r"^daily_pollutant\.parquet(/|$)"))
+        is_parquet = F.col("name").rlike(r"^daily_pollutant\.parquet(/|$)")
+        return list_files(self.spark, self.folders).where(is_csv | is_parquet)
 
     def raw_pollutants_in(self, files: Sequence[str]) -> DataFrame:
         """The rows of some of the `pollutant_files`, each with its `file_path`. No other file is read."""

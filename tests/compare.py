@@ -9,14 +9,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hazecast.plain_sql import with_shared_tables
-from tests.tables import SCHEMAS
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

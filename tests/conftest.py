@@ -65,8 +65,22 @@ def stop_before_publishing(monkeypatch):
     return run
 
 
+@pytest.fixture
+def lose_executor_data(spark):
+    environment = spark._jsc.sc().env()
+
+    def lose() -> None:
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    return lose
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

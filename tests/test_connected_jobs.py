@@ -59,7 +59,8 @@ def test_trends_are_built_from_the_published_tables(spark, rough, tmp_path):
     air, climate = (change[(change.parameter == "AQI") == wanted] for wanted in (True, False))
     for path in ("chain", "chain/index"):
         assert_same_rows(trends.aqi_trend(spark, rough, index=f"{tmp_path}/{path}"), air.drop(columns="parameter"), 0)
-    assert_same_rows(trends.state_weather_trend(spark, rough, weather_forecasts=f"{tmp_path}/chain/weather"), climate, 0)
+    published = f"{tmp_path}/chain/weather"
+    assert_same_rows(trends.state_weather_trend(spark, rough, weather_forecasts=published), climate, 0)
     assert len(climate.merge(state_weather_forecast(spark, rough).toPandas())) == len(climate) > 0
 
 

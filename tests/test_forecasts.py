@@ -141,15 +141,16 @@ def test_tuned_forecast_uses_each_series_best_settings(spark, rough):
 def test_interval_margin_is_a_rank_of_the_held_out_errors(spark, rough):
     found = pollutants.pollutant_forecast_intervals(spark, rough, model="linear").toPandas().groupby(series_key(STATE))
     histories = brute_force.pollutant_training(rough, STATE).groupby(series_key(STATE))
+    scoring = brute_force.scoring_rows(rough, STATE).sort_values("year")
     for series, rows in found:
         months = histories.get_group(series)
         x, y, fold = months[list(POLLUTANT_FEATURES)], months.label, months.year % 3
         splits = [fold == held for held in fold.unique()] if fold.nunique() > 1 else []
-        misses = []
-        for out in splits:
-            usual = x[~out].drop(columns="year").groupby("month").mean()
-            blind = x[out][["month", "year"]].join(usual, "month").fillna(x[~out].mean())
-            misses = sorted([*misses, *abs(y[out] - brute_force.least_squares(x[~out], y[~out], blind))])
+        outlook = scoring[scoring.state_code == series[1]].groupby("month")[list(x.columns[2:])].first()
+        blind = x[["month", "year"]].join(outlook, "month").fillna(x)
+        misses = sorted(
+            miss for out in splits for miss in abs(y[out] - brute_force.least_squares(x[~out], y[~out], blind[out]))
+        )
         rank = math.ceil((len(misses) + 1) * 4 / 5)
         margin = pytest.approx(misses[rank - 1] if rank <= len(misses) else math.nan, nan_ok=True, abs=1e-7)
         assert (rows.upper - rows.predicted).to_numpy() == margin

@@ -1,7 +1,5 @@
 """Results stay whole when everything that executors hold, shuffle output and cached blocks, is lost half way."""
 
-import pytest
-
 from hazecast.catalog import STATE
 from hazecast.operators.shards import assign_shards
 from hazecast.storage import scratch
@@ -9,18 +7,6 @@ from hazecast.storage.keyed import KeyedStore
 from tests.compare import assert_same_rows
 
 
-@pytest.fixture
-def lose_executor_data(spark):
-    environment = spark._jsc.sc().env()
-
-    def lose() -> None:
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for rdd_id in spark._jsc.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(rdd_id, True)
-
-    return lose
-
-
 def test_materialized_rows_are_neither_lost_nor_drawn_again(spark, lose_executor_data):
     unrepeatable = spark.range(100).selectExpr("reflect('java.util.UUID', 'randomUUID') AS token").repartition(3)
     fixed = scratch.materialize(unrepeatable)

@@ -58,7 +58,8 @@ def test_the_date_and_not_the_file_name_gives_the_year(spark, configure, tmp_pat
 
 def test_refresh_counts_rows_whenever_they_were_received(spark, tmp_path):
     table, store = tmp_path / "in/daily_pollutant.parquet", str(tmp_path / "store")
-    write_table(table / "1.parquet", "daily_pollutant", [pollutant(value="10"), pollutant(value="20", received_at=LATE)])
+    first = [pollutant(value="10"), pollutant(value="20", received_at=LATE)]
+    write_table(table / "1.parquet", "daily_pollutant", first)
     monthly_late_refresh(spark, str(table.parent), store)
 
     # Made unreadable for the test, with its size and time kept: a refresh must not open it again.

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.ml.linalg import Vectors
 
 from hazecast.models.panels import Panel
-from hazecast.models.pooled import fit_on_cells, mllib_estimator
+from hazecast.models.pooled import fit_rows, mllib_estimator
 from hazecast.models.regressors import MODELS, Boosting, Chosen, Forest, Linear, Tree
 from tests import brute_force
 
@@ -105,11 +105,11 @@ def test_fit_equals_that_of_mllib(spark, model):
 
 
 @pytest.mark.parametrize("model", [Linear(), Boosting(trees=3, depth=3)], ids=repr)
-def test_fit_on_weighted_cells_equals_the_fit_on_rows(spark, model):
+def test_pooled_fit_equals_the_fit_in_one_task(spark, model):
     x, y, _, _ = weather_driven(seed=5, months=2000)
     x = np.column_stack([x[:, 0], x[:, 2].clip(-1.5, 1.5) // 0.5])
     rows = spark.createDataFrame(np.column_stack([x, y]).tolist(), "month double, am_temp double, label double")
-    scored = fit_on_cells(rows, ["month", "am_temp"], model)(rows)
+    scored = fit_rows(rows, len(x), ["month", "am_temp"], model).transform(rows)
     assert [row.prediction for row in scored.collect()] == pytest.approx(predict(model, x, y, x), abs=1e-6)
 
 
