@@ -1,5 +1,6 @@
 WITH rules (action, domain, prefix) AS (
-    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+           ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
 ),
 urls AS (
     SELECT page_id,

@@ -63,7 +63,7 @@ def fit_toxicity(
         with_fields(examples, count_terms(F.col("text")))
         .groupBy("terms", F.expr("if(size(terms) = 1, array(1), counts)").alias("counts"))
         .agg(F.expr("min(id) AS example_id"), F.expr("count(*) AS texts"), F.expr("sum(label) AS positives"))
-        .orderBy(F.reverse("terms"), "example_id")
+        .orderBy(F.reverse("terms"), "counts")
         .limit(max_examples)
     )
     idf = _inverse_frequencies(texts, count_terms, len(vocabulary.names))

@@ -156,7 +156,7 @@ def _promising_shards(index: PivotIndex, queries: DataFrame) -> DataFrame:
 
 
 def _search_shards(index: PivotIndex, visits: DataFrame, k: int, sizes: SearchSizes) -> DataFrame:
-    """Each visit's best `k`. A shard with many visitors is copied once per block of them, and one without is skipped."""
+    """Each visit's best `k`. A shard is copied once per block of its visitors, so one without any is skipped."""
     visitors = np.zeros(len(index.pivots))
     for pivot, count in visits.groupBy("pivot").count().collect():
         visitors[pivot] = count

@@ -26,7 +26,8 @@ def measures(text):
 def test_measures_equal_brute_force(spark):
     rng, passage = random.Random(2), prose(3, 12)
     at_the_limit = passage + " ".join(map(str, range(56))) + " " + passage
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "x #\n\n \nx #\n \nx #\r\n<&>", at_the_limit, at_the_limit.replace("55 ", "")]
+    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "x #\n\n \nx #\n \nx #\r\n<&>"]
+    texts += [at_the_limit, at_the_limit.replace("55 ", "")]
     texts += [" ".join(rng.choices("ab", k=rng.randint(5, 60))) for _ in range(40)]
     verdicts = with_quality_verdicts(with_clashes(documents(spark, texts, source=None)))
     rows = sorted(verdicts.collect())

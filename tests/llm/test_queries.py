@@ -17,7 +17,7 @@ from hazecast.llm.tasks import tokenizer_file
 from tests.compare import assert_matches_sql
 from tests.llm.test_byte_bpe import library
 from tests.llm.test_packing import assert_gapless
-from tests.llm.test_quality import MEASURES, measures
+from tests.llm.test_quality import measures
 from tests.llm.test_simhash import brute_force_components, fingerprint
 from tests.llm.texts import ODD_TEXTS, documents, with_clashes
 
@@ -36,17 +36,11 @@ def packed_bytes(ids) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-@pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.url_verdicts])
+@pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.quality_verdicts, queries.url_verdicts])
 def test_query_matches_its_sql(spark, corpus, query):
     assert_matches_sql(query(spark, corpus), corpus, plain_sql(query.__name__))
 
 
-def test_quality_measures_match_their_sql(spark, corpus):
-    verdicts = queries.quality_verdicts(spark, corpus)
-    assert_matches_sql(verdicts.select("doc_id", *MEASURES), corpus, plain_sql("quality_measures"))
-    assert verdicts.where("kept = base_failed").isEmpty()
-
-
 def test_packing_holds_the_library_ids_in_the_fewest_sequences(spark, corpus, texts):
     tokenizer = Tokenizer.from_buffer(tokenizer_file(queries.PACKING_VOCABULARY))
     ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in texts.items()}

@@ -29,7 +29,7 @@ def smallest_reachable(nodes, links):
 
 
 def brute_force_components(prints, radius):
-    close = ((one, other) for one, other in combinations(prints, 2) if (prints[one] ^ prints[other]).bit_count() <= radius)
+    close = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius)
     return smallest_reachable(prints, close)
 
 

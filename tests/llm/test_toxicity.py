@@ -76,7 +76,8 @@ def test_the_end_of_a_long_text_is_read(spark, model):
 
 
 def test_filter_keeps_clean_rows_and_their_columns(spark, model):
-    docs = with_clashes(table(spark, [(1, rude(3)), (None, None), (2, "fine"), (2, "fine")], "doc_id long, text string"))
+    rows = [(1, rude(3)), (None, None), (2, "fine"), (2, "fine")]
+    docs = with_clashes(table(spark, rows, "doc_id long, text string"))
     assert drop_toxic(docs, model).collect() == docs.collect()[1:]
 
 
