@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.columns import let
 from hazecast.llm.json_schema import schema_violations
 from hazecast.llm.ranges import even_splitters
-from hazecast.operators.joins import lookup_join
+from hazecast.operators.joins import lookup_join, sliced_join
 from hazecast.storage.scratch import scratch_table
 
 TOOL_CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
@@ -140,16 +140,16 @@ def _linked(traffic: DataFrame) -> DataFrame:
     """Calls and results as placed messages.
 
     Each side is reduced to one row per identifier before the hash join, so an identifier that is used many
-    times makes no pairs. Its results all follow its first call.
+    times makes no pairs. Its rows are joined back in slices, and its results all follow its first call.
     """
     calls = traffic.where("kind = 'call'").withColumn("call", F.struct("origin", "step", "name"))
     asked = calls.groupBy(*_LINK).agg(F.min("call").alias("first"), F.expr("min(call) != max(call) AS is_reused"))
     answered = traffic.where("kind = 'result'").groupBy(*_LINK).agg(F.expr("min(origin) != max(origin) AS has_several"))
     needs = calls.selectExpr("conversation", "origin", "call_id AS waiting", "explode(depends_on) AS call_id")
-    unmet = needs.join(asked.hint("shuffle_hash"), _LINK, "left").where("first IS NULL OR first.origin > origin")
+    unmet = sliced_join(needs, asked, _LINK, how="left").where("first IS NULL OR first.origin > origin")
     unmet = unmet.selectExpr("conversation", "waiting AS call_id", "true AS is_unmet").distinct()
     links = asked.join(answered.hint("shuffle_hash"), _LINK, "left").join(unmet.hint("shuffle_hash"), _LINK, "left")
-    rows = traffic.join(links.hint("shuffle_hash"), _LINK, "left")
+    rows = sliced_join(traffic, links, _LINK, how="left")
 
     call_problems = _problems(
         repeated_id="is_reused",

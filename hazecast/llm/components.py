@@ -2,45 +2,56 @@
 
 The links are rewired by alternating large-star and small-star steps (Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014). Both are a minimum per node, which combines on the map side, and a many-to-one
-join, which Spark splits where a node is hot. No neighbourhood is ever gathered, and the links never multiply.
+join, which is cut into slices where a node is hot. No neighbourhood is ever gathered, and links never multiply.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.operators.joins import ROWS_PER_SLICE, sliced_join
 from hazecast.storage.scratch import scratch_table
 
+_Join = Callable[..., DataFrame]
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """From two columns of linked ids: each `node` that reaches a smaller one, with the smallest as its `root`.
 
     Links may repeat and point either way. Loops and links with a null end are ignored.
     """
     ends = links.toDF("one", "other").where("one != other")
-    links = scratch_table(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root"), "links")
-    while not _are_stars(links):
-        links = scratch_table(_small_star(_large_star(links)), "links")
-    return links
+    links = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    while True:
+        links = scratch_table(links, "links")
+        unsettled, highest_degree = _progress(links)
+        if not unsettled:
+            return links
+        is_skewed = highest_degree > rows_per_slice
+        join = partial(sliced_join, rows_per_slice=rows_per_slice) if is_skewed else DataFrame.join
+        links = _small_star(_large_star(links, join), join)
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: _Join) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
     above = _lowest_roots(links).withColumnRenamed("node", "root")
-    return links.join(above, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return join(links, above, ["root"], how="left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: _Join) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of them."""
-    joined = links.join(_lowest_roots(links), "node")
+    joined = join(links, _lowest_roots(links), ["node"])
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
+def _progress(links: DataFrame) -> tuple[int, int]:
+    """How many nodes have several roots or are both node and root, and the most links that any node has."""
     roles = links.selectExpr("stack(2, node, 1, root, 0) AS (id, roots)")
-    counts = roles.groupBy("id").agg(F.expr("sum(roots) AS roots"), F.expr("count(*) AS links"))
-    return not counts.selectExpr("count_if(roots > 0 AND links > 1)").first()[0]
+    counts = roles.groupBy("id").agg(F.expr("sum(roots) AS roots"), F.expr("count(*) AS degree"))
+    return counts.selectExpr("count_if(roots > 0 AND degree > 1)", "max(degree)").first()

@@ -15,6 +15,8 @@ from hazecast.llm.bin_completion import complete_bins
 from hazecast.llm.columns import boxed, column, let, whole_text
 from hazecast.llm.tasks import model_function, tokenizer_file
 from hazecast.llm.word_tokens import WordTokenizer
+from hazecast.operators.joins import crowded_keys
+from hazecast.session import task_count
 from hazecast.storage.scratch import scratch_table
 
 CAPACITY = 4096
@@ -69,8 +71,9 @@ def pack_pieces(
     Its emptiest sequence is then packed again with those of the other groups, until one group is left.
 
     Pieces of equal length are placed in the order of that hash, so the result does not depend on partitioning.
-    Repeated rows are placed separately. A piece whose `length` is null, below 1 or above `capacity` gets nulls.
-    All other columns are kept, except for earlier ones named `sequence_id` or `offset`. No rows give no rows.
+    Repeated rows are placed separately, and a crowd of them is spread over the groups. A piece whose `length` is
+    null, below 1 or above `capacity` gets nulls. All other columns are kept, except for earlier ones named
+    `sequence_id` or `offset`. No rows give no rows.
     """
     if sequences_per_group < 2:
         raise ValueError("a group must have room for at least two sequences")
@@ -79,7 +82,7 @@ def pack_pieces(
         length=F.col("length").cast("long"),
         draw=F.xxhash64(*map(column, identity)),
     )
-    rows = scratch_table(rows, "pieces")
+    rows = _with_copies_apart(scratch_table(rows, "pieces"), sequences_per_group)
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     finished = [rows.where(~fits).selectExpr("row", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset")]
     waiting, first_group = rows.where(fits), 0
@@ -111,6 +114,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _with_copies_apart(stored: DataFrame, max_copies: int) -> DataFrame:
+    """Where many pieces share an identity, each draws by its place in the stored table instead."""
+    crowded = crowded_keys(stored, ["draw"], max_copies)
+    placed = stored.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    marked = placed.join(F.broadcast(crowded), "draw", "left")
+    return marked.selectExpr("row", "length", "if(row_count IS NULL, draw, place) AS draw")
+
+
 def _pack_groups(rows: DataFrame, capacity: int, search_steps: int) -> DataFrame:
     def pack_group(group: pa.Table) -> pa.Table:
         group = group.sort_by("draw")
@@ -131,5 +142,5 @@ def _pack_groups(rows: DataFrame, capacity: int, search_steps: int) -> DataFrame
 
     added = StructType.fromDDL("sequence_id long, offset long, is_emptiest boolean")
     # The search is costly for the size of its rows, so Spark must not merge these partitions.
-    spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "group")
+    spread = rows.repartition(task_count(rows.sparkSession), "group")
     return spread.groupBy("group").applyInArrow(pack_group, StructType([*rows.schema, *added]))

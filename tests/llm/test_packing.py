@@ -108,6 +108,13 @@ def test_groups_together_come_close_to_the_bound_however_partitioned(spark):
     assert sorted(one.values.tolist()) == sorted(other.values.tolist())
 
 
+def test_a_crowd_of_repeated_rows_is_spread_over_the_groups(spark):
+    packed = pack_pieces(table(spark, [(None, 0, 5)] * 2000, PIECES), 10, sequences_per_group=50).toPandas()
+    assert_gapless(packed, 10)
+    assert packed.sequence_id.nunique() == 1000
+    assert (packed.sequence_id // 2**32).value_counts().max() < 200
+
+
 def test_odd_pieces_and_clashing_columns(spark):
     rows = [(1, 0, 5), (1, 0, 5), (None, None, 10), (2, 0, None), (3, 0, 0), (4, 0, 11)]
     pieces = table(spark, rows, PIECES).selectExpr("*", "'mine' AS row", "'old' AS offset", "7 AS group", "1 AS `a.b`")

@@ -58,10 +58,11 @@ def test_no_link_is_lost_in_sliced_buckets(spark, radius, slice_rows):
     assert smallest_reachable(prints, links) == brute_force_components(prints, radius)
 
 
-def test_components_of_a_chain_a_hub_and_odd_links(spark):
+@pytest.mark.parametrize("rows_per_slice", [50, 1000])
+def test_components_of_a_chain_a_hub_and_odd_links(spark, rows_per_slice):
     chain = random.Random(1).sample(range(-20, 20), 40)
     links = [*pairwise(chain), *((500, leaf) for leaf in range(100, 300)), (900, 901), (901, 900), (950, 950)]
-    found = connected_components(table(spark, [*links, (None, 1)], "a long, b long")).collect()
+    found = connected_components(table(spark, [*links, (None, 1)], "a long, b long"), rows_per_slice).collect()
     expected = smallest_reachable({node for link in links for node in link}, links)
     assert sorted(map(tuple, found)) == sorted((node, root) for node, root in expected.items() if node != root)
 
