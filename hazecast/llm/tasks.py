@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from hazecast.llm.arrays import BLOCK_BYTES, blocks
 from hazecast.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_limit
@@ -36,7 +37,7 @@ def model_function[Model](
     spark: SparkSession,
     model: Model,
     apply: Callable[[Model, pa.Array], pa.Array],
-    returns: str,
+    returns: DataType | str,
     block_bytes: int = BLOCK_BYTES,
 ) -> Callable[[Column], Column]:
     """A column function on null-free strings or bytes that calls `apply(model, block)` on blocks of bounded size."""

@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from hazecast.llm.arrays import BLOCK_BYTES, bounded_slices, flat_bytes
 from hazecast.llm.columns import boxed, column, unboxed, whole_text, with_fields
-from hazecast.llm.neighbour_votes import NeighbourVotes
+from hazecast.llm.neighbour_votes import VERDICT, NeighbourVotes
 from hazecast.llm.ranges import bounded_sample
 from hazecast.llm.tasks import model_function
 from hazecast.llm.terms import STEM_MARK, Vocabulary, term_tallies
@@ -23,13 +24,9 @@ from hazecast.storage.scratch import materialize, scratch_table
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 4096
 NEIGHBOURS = 15
-STRICTNESS = 2.5
+STRICTNESS = 2.0
 THRESHOLD = 0.5
 
-_VERDICT = (
-    "score double, matched_terms array<string>, evidence array<struct<example_id long, cosine double, label double>>"
-)
-
 
 def fit_toxicity(
     docs: DataFrame,
@@ -90,7 +87,8 @@ def drop_toxic(
 
 
 def _verdict(docs: DataFrame, model: NeighbourVotes, text_column: str) -> Column:
-    return model_function(docs.sparkSession, model, NeighbourVotes.judge, _VERDICT)(whole_text(text_column))
+    judge = model_function(docs.sparkSession, model, NeighbourVotes.judge, from_arrow_type(VERDICT))
+    return judge(whole_text(text_column))
 
 
 def _examples(texts: DataFrame, marks: DataFrame, max_examples: int) -> DataFrame:
