@@ -171,7 +171,7 @@ class FileTable(KeyedTable):
         """The partitions in which a frame has rows, each with the memory that a hash table of their keys takes."""
         size = f"sum(octet_length(concat_ws('', {', '.join(self.keys)})) + {_BYTES_PER_KEY_COLUMN * len(self.keys)})"
         sizes = rows.groupBy(*(F.col(name).cast("string") for name in self.partition_by)).agg(F.expr(size))
-        return {tuple(values): size for *values, size in sizes.collect() if size}
+        return {tuple(value or "" for value in values): size for *values, size in sizes.collect() if size}
 
     def _last_commit(self) -> _Commit:
         commit = _Commit.latest(self.store.spark, self.path)

@@ -21,6 +21,8 @@ def spark():
         # Thousands of tiny jobs gain nothing from optimising compilation or from listing folders in parallel.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        # Hadoop starts a process for every local file it creates, so checksum files would double that cost.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
