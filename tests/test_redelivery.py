@@ -119,7 +119,8 @@ def test_features_read_only_their_partitions_of_the_loaded_table(spark, configur
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     features.select("*").explain()
     scans = [line for line in capsys.readouterr().out.splitlines() if "/readings/" in line]
-    filters = [scan.partition("PartitionFilters")[2].partition("PushedFilters")[0] for scan in scans]
+    # Dynamic pruning prints the weather scan again for each of its subqueries.
+    filters = {scan.partition("PartitionFilters")[2].partition("PushedFilters")[0] for scan in scans}
     assert len(filters) == 2
     assert all(">= 2013" in found and "parameter" in found for found in filters)
 
