@@ -75,22 +75,18 @@ def with_toxicity(docs: DataFrame, model: NeighbourVotes, text_column: str = "te
     near examples the earlier in the index wins. All rows and columns are kept, except earlier columns of these
     three names. No rows give no rows. Nothing is shuffled.
     """
-    return with_fields(docs, _verdict(docs, model, text_column))
+    judge = model_function(docs.sparkSession, model, NeighbourVotes.judge, from_arrow_type(VERDICT))
+    return with_fields(docs, judge(whole_text(text_column)))
 
 
 def drop_toxic(
     docs: DataFrame, model: NeighbourVotes, threshold: float = THRESHOLD, text_column: str = "text"
 ) -> DataFrame:
     """The rows that score below `threshold`, with exactly the columns of `docs`."""
-    scored = boxed(docs, verdict=F.array(_verdict(docs, model, text_column))).selectExpr("row", "inline(verdict)")
+    scored = with_toxicity(boxed(docs, text=column(text_column)), model)
     return unboxed(scored.where(F.col("score") < threshold))
 
 
-def _verdict(docs: DataFrame, model: NeighbourVotes, text_column: str) -> Column:
-    judge = model_function(docs.sparkSession, model, NeighbourVotes.judge, from_arrow_type(VERDICT))
-    return judge(whole_text(text_column))
-
-
 def _examples(texts: DataFrame, marks: DataFrame, max_examples: int) -> DataFrame:
     by_id = marks.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
     chosen = bounded_sample(materialize(by_id.join(texts.select("id"), "id", "semi")), "id", max_examples)

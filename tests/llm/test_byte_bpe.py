@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from hazecast.llm.byte_bpe import SPLIT_PATTERN, Encoder, decode_ids, encode_texts, read_ranks, round_trip
 from hazecast.llm.queries import RANK_FILE
-from tests.llm.texts import ODD_TEXTS, documents, table, with_clashes
+from tests.llm.texts import ODD_TEXTS, documents, plan_of, table, with_clashes
 
 
 def library(ranks, pattern=SPLIT_PATTERN):
@@ -58,7 +58,7 @@ def test_odd_rows_survive_the_round_trip(spark, coders):
 
 def test_texts_are_encoded_once_for_all_uses(spark):
     decoded = decode_ids(encode_texts(documents(spark, ["a"]), RANK_FILE), RANK_FILE).where("n_tokens > 0")
-    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(decoded)
     assert (plan.count("apply_model("), plan.count("Exchange")) == (2, 0)
 
 

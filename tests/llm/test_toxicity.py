@@ -10,7 +10,7 @@ from hazecast.llm.block_max import BlockMaxIndex
 from hazecast.llm.neighbour_votes import fit_platt
 from hazecast.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 from hazecast.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.llm.texts import ODD_TEXTS, documents, prose, table, with_clashes
+from tests.llm.texts import ODD_TEXTS, documents, plan_of, prose, table, with_clashes
 
 # Insults made up for the test.
 INSULTS = ("zork", "blargh", "frobnitz", "wibble")
@@ -78,6 +78,7 @@ def test_the_end_of_a_long_text_is_read(spark, model):
 def test_filter_keeps_clean_rows_and_their_columns(spark, model):
     rows = [(1, rude(3)), (None, None), (2, "fine"), (2, "fine")]
     docs = with_clashes(table(spark, rows, "doc_id long, text string"))
+    assert plan_of(drop_toxic(docs, model)).count("ArrowEvalPython") == 1
     assert drop_toxic(docs, model).collect() == docs.collect()[1:]
 
 

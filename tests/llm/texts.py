@@ -68,6 +68,11 @@ def split_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(frame: DataFrame) -> bool:
     """Whether the frame's plan hands rows to Python."""
-    return bool(re.search("Python|Pandas|Arrow", frame._jdf.queryExecution().executedPlan().toString()))
+    return bool(re.search("Python|Pandas|Arrow", plan_of(frame)))
