@@ -59,11 +59,17 @@ def drop_near_duplicates(
     Of rows that repeat an id and a text, one stays. Rows with a null id stay, one for each text.
     """
     components = near_duplicate_components(docs, shingle_words, max_distance, id_column, text_column)
-    keepers = components.where("doc_id <=> component_id").selectExpr("struct(doc_id, text_hash) AS key")
-    key = F.struct(_doc_id(id_column), _text_hash(text_column))
-    kept = boxed(docs, key=key).join(keepers.hint("shuffle_hash"), "key", "semi")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return unboxed(kept.withColumn("copy", copy).where("copy = 1"))
+    key = ["has_id", "doc_id", "text_hash"]
+    rows, keepers = (
+        frame.withColumn("has_id", F.col("doc_id").isNotNull()).fillna(0, "doc_id")
+        for frame in (
+            boxed(docs, doc_id=_doc_id(id_column), text_hash=_text_hash(text_column)),
+            components.where("doc_id <=> component_id"),
+        )
+    )
+    # The window drops repeated rows before its shuffle too, and the join reuses that shuffle.
+    single = rows.withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy(*key))).where("copy = 1")
+    return unboxed(single.join(keepers, key, "semi"))
 
 
 def fingerprints(

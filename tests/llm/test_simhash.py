@@ -10,7 +10,7 @@ import xxhash
 from hazecast.llm.bit_slices import close_pairs
 from hazecast.llm.components import connected_components
 from hazecast.llm.simhash import drop_near_duplicates, near_duplicate_components, spanning_links
-from tests.llm.texts import ODD_TEXTS, documents, prose, split_words, table, with_clashes
+from tests.llm.texts import ODD_TEXTS, documents, plan_of, prose, split_words, table, with_clashes
 
 
 def fingerprint(text):
@@ -83,6 +83,7 @@ def test_one_row_of_each_component_stays(spark):
     docs = with_clashes(table(spark, rows, "doc_id long, text string"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert plan_of(kept).count("Exchange hashpartitioning(has_id") <= 2
     assert sorted((row[:2] for row in kept.collect()), key=str) == [(3, one), (4, other), (7, None), (None, one)]
 
 
