@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 TOKEN_ID = np.dtype("<u4")
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 

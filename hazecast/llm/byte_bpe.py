@@ -20,6 +20,9 @@ from hazecast.llm.tasks import model_function, tokenizer_file
 # How byte-level vocabularies of the GPT-2 family split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A replay pays once for each merge that it applies, so it works on larger blocks than other operators.
+_REPLAY_BYTES = 8 << 20
+
 
 def encode_texts(
     docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, text_column: str = "text"
@@ -32,7 +35,7 @@ def encode_texts(
     except earlier ones of these two names. No rows give no rows.
     """
     encoder = Encoder(read_ranks(rank_file), pattern)
-    encode = model_function(docs.sparkSession, encoder, Encoder.encode, "binary")
+    encode = model_function(docs.sparkSession, encoder, Encoder.encode, "binary", _REPLAY_BYTES)
     return _with_token_count(with_fields(docs, F.struct(encode(whole_text(text_column)).alias("ids"))))
 
 
@@ -58,7 +61,7 @@ def round_trip(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, te
         return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
 
     coders = Encoder(ranks, pattern), Decoder(ranks)
-    both = model_function(docs.sparkSession, coders, there_and_back, "ids binary, decoded binary")
+    both = model_function(docs.sparkSession, coders, there_and_back, "ids binary, decoded binary", _REPLAY_BYTES)
     return _with_token_count(with_fields(docs, both(whole_text(text_column))))
 
 

@@ -18,7 +18,6 @@ from hazecast.llm.transducer import PADDING, START, Transducer
 
 CHUNK_LENGTH = 128
 _FIRST_LOOKBACK = 32
-_BLOCK_BYTES = 2 << 20
 _PROBES = [" Two  spaces,\ta ﬁne Ｗide ① line\nof unbelievably tokenizable text. ", "東京 🧿 é <s>"]
 
 
@@ -31,7 +30,7 @@ def with_token_counts(docs: DataFrame, model_file: str, text_column: str = "text
     ones of these two names. No rows give no rows. Nothing is shuffled.
     """
     counter = TokenCounter(tokenizer_file(model_file))
-    count = model_function(docs.sparkSession, counter, TokenCounter.count, "long", _BLOCK_BYTES)
+    count = model_function(docs.sparkSession, counter, TokenCounter.count, "long")
     n_bytes = F.coalesce(F.octet_length(column(text_column)), F.lit(0)).cast("long")
     return with_fields(docs, F.struct(n_bytes.alias("n_bytes"), count(whole_text(text_column)).alias("n_tokens")))
 

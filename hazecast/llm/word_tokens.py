@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from hazecast.llm.arrays import cut_rows, flat_bytes, translate_parts
 
-MAX_REMEMBERED_WORDS = 690_000
+MAX_REMEMBERED_WORDS = 340_000
 MAX_REMEMBERED_BYTES = 32
 
 _LATIN_WORD = re.compile(r"[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)")
