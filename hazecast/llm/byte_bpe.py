@@ -8,6 +8,7 @@ from base64 import b64decode
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,17 @@ from hazecast.llm.tasks import model_function, tokenizer_file
 # How byte-level vocabularies of the GPT-2 family split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and digits assigned after Unicode 16, which tiktoken treats as neither.
+_RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _RECENT_CODE_POINTS) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 # A replay pays once for each merge that it applies, so it works on larger blocks than other operators.
 _REPLAY_BYTES = 8 << 20
 
@@ -31,8 +43,8 @@ def encode_texts(
 
     `rank_file` has a base64 token and its rank per line, each token being a merge of earlier ones. Every match
     of `pattern` is encoded by itself. Of overlapping pairs with one rank the leftmost merges, and special tokens
-    are ordinary text. A null or empty text has no ids. Every row is kept, repeated or not, with all its columns
-    except earlier ones of these two names. No rows give no rows.
+    are ordinary text. Letters and digits are those of Unicode 16. A null or empty text has no ids. Every row is
+    kept, repeated or not, with all its columns except earlier ones of these two names. No rows give no rows.
     """
     encoder = Encoder(read_ranks(rank_file), pattern)
     encode = model_function(docs.sparkSession, encoder, Encoder.encode, "binary", _REPLAY_BYTES)
@@ -94,7 +106,13 @@ class Encoder:
         return translate_parts(cut_rows(data, offsets, is_cut), self._split_and_merge)
 
     def _split_and_merge(self, texts: pa.Array) -> pa.Array:
-        matches = map(regex.compile(self._pattern).findall, texts.cast(pa.string()).to_pylist())
+        pattern, texts = regex.compile(self._pattern), texts.cast(pa.string())
+
+        def split_masked(text: str) -> list[str]:
+            return [text[slice(*match.span())] for match in pattern.finditer(regex.sub(_RECENT, _NEVER_ASSIGNED, text))]
+
+        has_recent = pc.any(pc.match_substring_regex(texts, _RECENT)).as_py()
+        matches = map(split_masked if has_recent else pattern.findall, texts.to_pylist())
         return translate_parts(pa.array(matches, pa.list_(pa.string())), self._merge)
 
     def _merge(self, words: pa.Array) -> pa.Array:

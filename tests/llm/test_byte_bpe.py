@@ -6,6 +6,7 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +42,12 @@ def test_characters_of_every_script_split_alike(coders):
     assert_same_ids(*coders, [f"a{c} {c}1 {c}'s" for c in characters if unicodedata.category(c) not in ("Cs", "Cn")])
 
 
+def test_recently_assigned_letters_and_digits_split_alike(coders):
+    unknown_to_python = "".join(c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) == "Cn")
+    recent = regex.findall(r"[\p{L}\p{N}]", unknown_to_python)
+    assert_same_ids(*coders, ["plain", *(f"a{c} {c}1 {c}'s" for c in recent)])
+
+
 def test_other_ranks_and_pattern():
     ranks, pattern = read_ranks("byte_bpe_50k.tiktoken"), r"\S+ *|\s+"
     assert_same_ids(Encoder(ranks, pattern), library(ranks, pattern), ODD_TEXTS[1:])
