@@ -60,7 +60,7 @@ def _children(node: Column) -> Column:
 
 def _own_violations(node: Column) -> Column:
     def check(text: Column) -> Column:
-        number = text.try_cast("double")
+        number = _number(text)
         allowed = F.coalesce(_keyword(node, "type", _NAMES), F.array(_keyword(node, "type", "string")))
         choices = F.transform(_keyword(node, "enum", _ELEMENTS), _json_text)
         beyond = (number < _keyword(node, "minimum", "double")) | (number > _keyword(node, "maximum", "double"))
@@ -82,6 +82,11 @@ def _json_text(value: Column) -> Column:
     return F.coalesce(F.to_json(value), F.lit("null"))
 
 
+def _number(text: Column) -> Column:
+    """The number that a JSON text is, or null. Other texts are not cast, since each failed cast builds an exception."""
+    return F.when(F.lit("-0123456789").contains(F.substring(text, 1, 1)), text.try_cast("double"))
+
+
 def _types(text: Column, number: Column) -> Column:
     """The schema types that a JSON text has."""
     kind = (

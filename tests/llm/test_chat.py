@@ -104,6 +104,8 @@ def test_schema_keywords_at_every_depth(spark):
     expected = {
         '{"stops": [], "days": 2.0, "mode": 7}': [],
         '{"stops": [{"city": "x", "more": 1}, 4], "days": null, "mode": null}': [],
+        '{"stops": [], "days": -2}': ["$.days: out of range"],
+        '{"stops": [], "days": 1e300}': ["$.days: out of range"],
         "[]": ["$: wrong type"],
         "null": ["$: wrong type"],
         '{"days": 1.5}': ["$.stops: missing", "$.days: wrong type"],
