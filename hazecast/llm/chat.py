@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from hazecast.llm.columns import let
 from hazecast.llm.json_schema import schema_violations
 from hazecast.llm.ranges import even_splitters
-from hazecast.operators.joins import lookup_join, sliced_join
+from hazecast.operators.joins import crowded_keys, lookup_join, sliced_join
 from hazecast.storage.scratch import scratch_table
 
 TOOL_CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
 TOOL_SCHEMA = "name string, parameters string"
 MESSAGES_PER_RECORD = 512
+MESSAGES_PER_TASK = 50_000
 
 _LINK = ["conversation", "call_id"]
 
 
-def format_messages(log: DataFrame, tools: DataFrame) -> DataFrame:
+def format_messages(log: DataFrame, tools: DataFrame, messages_per_task: int = MESSAGES_PER_TASK) -> DataFrame:
     """One row per canonical message: `conv_id`, `position` (gapless from 0), `kind`, `json` and `problems`.
 
     Messages follow their turns. Each call becomes a message of its own, after the calls it depends on, and is
@@ -35,7 +36,8 @@ def format_messages(log: DataFrame, tools: DataFrame) -> DataFrame:
     A null text or role is left out of the JSON, and null arguments are `{}`. Null turns come last, messages of
     one turn are ordered by a hash of their content, and repeated rows count once. Rows with a null `conv_id`
     form one conversation. Of several schemas for one tool the greatest text holds. Other columns are ignored,
-    and no rows give no rows.
+    and no rows give no rows. A conversation of over `messages_per_task` messages is spread over several tasks,
+    with the same result.
     """
     messages = _messages(log)
     is_result = F.expr("call_id IS NOT NULL OR role <=> 'tool'")
@@ -49,7 +51,7 @@ def format_messages(log: DataFrame, tools: DataFrame) -> DataFrame:
         F.expr("to_json(struct(text AS content, role)) AS json"),
         _problems().alias("problems"),
     )
-    return _numbered(spoken.unionByName(scratch_table(_linked(traffic), "linked-calls")))
+    return _numbered(spoken.unionByName(scratch_table(_linked(traffic), "linked-calls")), messages_per_task)
 
 
 def assemble_transcripts(formatted: DataFrame, messages_per_record: int = MESSAGES_PER_RECORD) -> DataFrame:
@@ -172,20 +174,31 @@ def _linked(traffic: DataFrame) -> DataFrame:
     return rows.select("conversation", "kind", message).select("conversation", "kind", "message.*")
 
 
-def _numbered(events: DataFrame) -> DataFrame:
-    """Number each conversation's distinct places. A long one spans several ranges, which are numbered apart."""
-    keyed = events.withColumn("key", F.struct("conversation", "place"))
+def _numbered(events: DataFrame, messages_per_task: int) -> DataFrame:
+    """Number each conversation's distinct places. A very long one spans several ranges, which are numbered apart."""
+    crowded = crowded_keys(events, ["conversation"], messages_per_task)
+    if crowded.isEmpty():
+        # Without a union, `assemble_transcripts` can reuse this shuffle.
+        return _positioned(events)
+    ordinary, lengthy = (events.join(F.broadcast(crowded), "conversation", how) for how in ("anti", "semi"))
+    # Copies of one message would share a range, so they are dropped first, on the map side.
+    lengthy = scratch_table(lengthy.dropDuplicates(["conversation", "place"]), "long-conversations")
+    keyed = lengthy.withColumn("key", F.struct("conversation", "place"))
     ranged = even_splitters(keyed, "key").with_range(keyed, "key").drop("key")
     piece = ["conversation", "range"]
-    sizes = ranged.groupBy(*piece).agg(F.count_distinct("place").alias("size"))
+    sizes = ranged.groupBy(*piece).agg(F.expr("count(*) AS size"))
     shift = F.sum("size").over(Window.partitionBy("conversation").orderBy("range")) - F.col("size")
-    within = Window.partitionBy(*piece).orderBy("place")
-    numbered = ranged.join(sizes.select(*piece, shift.alias("shift")), piece).withColumns(
-        {"position": F.col("shift") + F.dense_rank().over(within) - 1, "previous": F.lag("place").over(within)}
-    )
-    return numbered.where("NOT place <=> previous").select(
-        "conversation.conv_id", "position", "kind", "json", "problems"
+    shifted = ranged.join(sizes.select(*piece, shift.alias("shift")), piece)
+    return _positioned(ordinary).union(_positioned(shifted, "range", shift="shift"))
+
+
+def _positioned(events: DataFrame, *piece: str, shift: str = "0L") -> DataFrame:
+    """One row per place, numbered from `shift` within its conversation, or within a `piece` of it."""
+    within = Window.partitionBy("conv_id", *piece).orderBy("place")
+    numbered = events.select("conversation.conv_id", "*").withColumns(
+        {"position": F.expr(shift) + F.dense_rank().over(within) - 1, "previous": F.lag("place").over(within)}
     )
+    return numbered.where("NOT place <=> previous").select("conv_id", "position", "kind", "json", "problems")
 
 
 def _place(anchor: Column, step: Column, is_result: bool) -> Column:

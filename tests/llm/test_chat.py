@@ -5,9 +5,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.llm.chat import TOOL_CALLS, TOOL_SCHEMA, assemble_transcripts, format_messages
+from hazecast.llm.chat import MESSAGES_PER_TASK, TOOL_CALLS, TOOL_SCHEMA, assemble_transcripts, format_messages
 from hazecast.llm.json_schema import schema_violations
-from tests.llm.texts import ODD_TEXTS, runs_python, table, with_clashes
+from tests.llm.texts import ODD_TEXTS, plan_of, runs_python, table, with_clashes
 
 PLAIN_LOG = "conv_id long, turn long, role string, text string"
 LOG = f"{PLAIN_LOG}, tool_calls {TOOL_CALLS}, tool_call_id string"
@@ -40,8 +40,8 @@ def tools(spark):
     return table(spark, [("route", json.dumps(ROUTE)), ("any", None), ("any", None), (None, "{}")], TOOL_SCHEMA)
 
 
-@pytest.fixture(scope="module")
-def conversations(spark, tools):
+@pytest.fixture(scope="module", params=[MESSAGES_PER_TASK, 1], ids=["whole", "in pieces"])
+def conversations(request, spark, tools):
     route = call("r", name="route", arguments=' { "stops": [{"z": 1.50, "city": "Köln"}], "days": 0 } ')
     rows = [
         (1, 0, "user", "Plan it.", None, None),
@@ -55,7 +55,7 @@ def conversations(spark, tools):
         *(asks(4, 0, call("a")), asks(4, 1, call("a")), answers(4, 2, "a"), answers(4, 3, "a"), answers(4, 4, None)),
         *(asks(None, 0, call("a")), answers(None, 1, "a"), answers(5, 0, "a")),
     ]
-    formatted = format_messages(with_clashes(table(spark, rows, LOG)), tools)
+    formatted = format_messages(with_clashes(table(spark, rows, LOG)), tools, request.param)
     assert not runs_python(formatted)
     found = {}
     for row in formatted.orderBy("position").collect():
@@ -125,7 +125,8 @@ def test_schema_keywords_at_every_depth(spark):
 def test_a_long_conversation_is_numbered_in_pieces_and_cut_into_records(spark, tools):
     texts = [*ODD_TEXTS, '"quoted" \\', *map(str, range(3000))]
     rows = [(1, turn * 3, "user", text) for turn, text in enumerate(texts)] + [(1, None, None, "end"), (2, 0, "x", "")]
-    records = assemble_transcripts(format_messages(table(spark, rows, PLAIN_LOG), tools), 1000)
+    log = table(spark, rows + [rows[-3]] * 2000, PLAIN_LOG)
+    records = assemble_transcripts(format_messages(log, tools, messages_per_task=100), 1000)
     parts = records.where("conv_id = 1").orderBy("part").collect()
     assert [part.n_messages for part in parts] == [1000, 1000, 1000, len(texts) + 1 - 3000]
     messages = [message for part in parts for message in json.loads(part.transcript)["messages"]]
@@ -134,3 +135,9 @@ def test_a_long_conversation_is_numbered_in_pieces_and_cut_into_records(spark, t
 
 def test_no_messages(spark):
     assert assemble_transcripts(format_messages(table(spark, [], LOG), table(spark, [], TOOL_SCHEMA))).collect() == []
+
+
+def test_numbering_and_assembling_share_one_shuffle(spark, tools, tmp_path):
+    table(spark, [asks(1, 0, call("a")), answers(1, 1, "a")], LOG).write.parquet(str(tmp_path / "log"))
+    records = assemble_transcripts(format_messages(spark.read.parquet(str(tmp_path / "log")), tools))
+    assert plan_of(records).count("Exchange") == 1
