@@ -11,10 +11,10 @@ from itertools import groupby
 from operator import attrgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.columns import column, free_name
+from hazecast.llm.columns import boxed, column, free_name
 from hazecast.llm.ranges import MAX_RANGES, SAMPLES_PER_RANGE, Splitters, number_at, uniform
 from hazecast.storage.scratch import scratch_table
 
@@ -37,18 +37,24 @@ def assign_shards(
     Shards differ from an equal share by about one range, or by one record where records are larger. Equal
     texts lie in one shard, unless together they would overfill it; then they are divided by id.
 
-    A null text is an empty one, and a null id is an id like any other. Repeated rows each get a slot. With
-    fewer records than shards some shards are empty, and no rows give no rows. All columns are kept, except
-    earlier ones of these three names.
+    A null text is an empty one, and a null id is an id like any other. Rows that repeat an id and a text each
+    get a slot, and a crowd of them is divided as if their ids differed. With fewer records than shards some shards
+    are empty, and no rows give no rows. All columns are kept, except earlier ones of these three names.
     """
     if not 0 < shards <= MAX_RANGES:
         raise ValueError(f"there can be 1 to {MAX_RANGES} shards")
     text = F.coalesce(column(text_column).cast("string"), F.lit(""))
-    size = F.octet_length(text).cast("long") + 1
-    group, member = (F.shiftrightunsigned(F.xxhash64(value), 2) for value in (text, column(id_column)))
-    key = F.struct(group.alias("group"), member.alias("member"))
-    keys = scratch_table(docs.select(key.alias("key"), size.alias("size")), "shard-keys")
-    splitters, ranges = _balanced_ranges(keys, shards * ranges_per_shard)
+    key = F.struct(_key_part(text).alias("group"), _key_part(column(id_column)).alias("member"))
+    key_name, range_name = free_name(docs, "key"), free_name(docs, "range")
+    keyed = docs.withColumns({key_name: key, "size": F.octet_length(text).cast("long") + 1})
+    keys, target = _weighed_keys(keyed, key_name, shards * ranges_per_shard)
+    # Each crowd outweighs a range, so there are fewer of them than `MAX_RANGES`.
+    crowds = keys.where((F.col("rows") > 1) & (F.col("weight") > target)).select(F.col("key").alias(key_name))
+    if not crowds.isEmpty():
+        ordinary, repeated = (keyed.join(F.broadcast(crowds), key_name, how) for how in ("anti", "semi"))
+        keyed = ordinary.union(_with_own_keys(repeated, key_name))
+        keys, target = _weighed_keys(keyed, key_name, shards * ranges_per_shard)
+    splitters, ranges = _balanced_ranges(keys, target)
 
     shard_of, first_slot = np.zeros((2, len(splitters.keys) + 1), np.int64)
     filled = [0] * shards
@@ -56,8 +62,7 @@ def assign_shards(
         shard_of[measured.range], first_slot[measured.range] = shard, filled[shard]
         filled[shard] += measured.rows
 
-    key_name, range_name = free_name(docs, "key"), free_name(docs, "range")
-    ranged = splitters.with_range(docs.withColumns({key_name: key, "size": size}), key_name, range_name)
+    ranged = splitters.with_range(keyed, key_name, range_name)
     within = F.row_number().over(Window.partitionBy(range_name).orderBy(key_name)) - 1
     places = {
         "shard": number_at(shard_of, F.col(range_name)).cast("int"),
@@ -72,18 +77,42 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _balanced_ranges(keys: DataFrame, wanted: int) -> tuple[Splitters, list[Row]]:
-    """Splitters under which no divisible range is overfull, and the measures of the ranges that hold records.
+def _key_part(*values: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*values), 2)
+
+
+def _weighed_keys(keyed: DataFrame, key: str, wanted: int) -> tuple[DataFrame, float]:
+    """The `rows`, `bytes` and `weight` of each distinct `key`, and the weight that one range should have.
 
-    A record weighs its size plus the mean size, which bounds a range in rows as well as in bytes.
+    A record weighs its size plus the mean size, which bounds a range in rows as well as in bytes. Rows with one
+    key are sampled together or not at all, so their chance must come from their sum.
     """
-    rows, total = keys.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    totals = keyed.groupBy(F.col(key).alias("key")).agg(F.expr("count(*) AS rows"), F.expr("sum(size) AS bytes"))
+    totals = scratch_table(totals, "shard-keys")
+    rows, total = totals.selectExpr("coalesce(sum(rows), 0)", "coalesce(sum(bytes), 0)").first()
     overhead = total // max(rows, 1)
-    keys = keys.withColumn("weight", F.col("size") + overhead)
     target = (total + rows * overhead) / min(max(wanted, rows // ROWS_PER_RANGE), MAX_RANGES)
+    return totals.withColumn("weight", F.col("bytes") + F.col("rows") * overhead), target
+
+
+def _with_own_keys(repeated: DataFrame, key: str) -> DataFrame:
+    """Number the rows of each key, one stored file per window, and mix the number into the key."""
+    stored = scratch_table(repeated, "repeats")
+    rows = boxed(stored, key=F.col(key), place=stored.metadataColumn("_metadata"))
+    rows = rows.select("row", "key", "place.file_name", "place.row_index")
+    piece = ["key", "file_name"]
+    earlier = F.sum("count").over(Window.partitionBy("key").orderBy("file_name")) - F.col("count")
+    shifts = rows.groupBy(*piece).count().select(*piece, earlier.alias("earlier"))
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy(*piece).orderBy("row_index"))
+    numbered = rows.join(shifts, piece).select("row", _key_part(F.col("key.member"), number).alias("member"))
+    return numbered.select(F.col("row").withField(f"{key}.member", F.col("member")).alias("row")).select("row.*")
+
+
+def _balanced_ranges(keys: DataFrame, target: float) -> tuple[Splitters, list[Row]]:
+    """Splitters under which no divisible range is overfull, and the measures of the ranges that hold records."""
     spacing = target / SAMPLES_PER_RANGE
     cuts, splitters, ranges = set(), Splitters([], keys.schema["key"].dataType), []
-    overfull, attempt = [0] if rows else [], 0
+    overfull, attempt = [0] if target else [], 0
     while overfull:
         attempt += 1
         drawn = keys.where(uniform(F.col("key"), F.lit(attempt)) * spacing < F.col("weight"))
@@ -97,11 +126,11 @@ def _balanced_ranges(keys: DataFrame, wanted: int) -> tuple[Splitters, list[Row]
             cuts.update(_quantile_cuts(inside, target))
         names = [json.dumps({"group": group, "member": member}) for group, member in sorted(cuts)]
         splitters = Splitters(names, splitters.key_type)
-        measures = "count(*) AS rows", "sum(size) AS bytes", "min(key) AS lowest", "max(key) AS highest"
+        sums = (F.sum(name).alias(name) for name in ("rows", "bytes", "weight"))
         by_range = splitters.with_range(keys, "key").groupBy("range")
-        ranges = sorted(by_range.agg(*map(F.expr, measures)).collect())
+        ranges = sorted(by_range.agg(*sums, F.min("key").alias("lowest"), F.max("key").alias("highest")).collect())
         divisible = (found for found in ranges if found.lowest != found.highest)
-        overfull = [found.range for found in divisible if found.bytes + found.rows * overhead > OVERFULL * target]
+        overfull = [found.range for found in divisible if found.weight > OVERFULL * target]
     return splitters, ranges
 
 

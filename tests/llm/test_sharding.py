@@ -42,6 +42,14 @@ def test_a_group_beyond_one_shard_is_divided(spark):
     assert_balanced(assigned, 8)
 
 
+def test_crowds_of_repeated_rows_are_divided_however_partitioned(spark):
+    rows = [*enumerate(varied_texts(4000)), *[(7, "copy " * 50)] * 4000, *[(None, None)] * 4000]
+    docs = table(spark, rows, "doc_id long, text string")
+    one, other = (assigned_table(docs.repartition(partitions), 8) for partitions in (1, 7))
+    assert_balanced(one, 8)
+    assert one.set_index(["shard", "slot"]).sort_index().equals(other.set_index(["shard", "slot"]).sort_index())
+
+
 def test_a_giant_record_gets_a_shard_to_itself(spark):
     assigned = assigned_table(documents(spark, ["x" * 1_000_000, *varied_texts(3000)]), 4)
     giant = assigned.shard[assigned.doc_id == 0].item()
