@@ -37,8 +37,10 @@ def judge_urls(
     rules = _canonical_rules(rules)
 
     domains = rules.selectExpr("domain AS key", "domain AS entry").distinct()
-    enclosed = with_prefix_stack(urls.withColumn("key", reversed_host(F.col("host"))), domains)
-    enclosed = scratch_table(enclosed.withColumn("serial", F.monotonically_increasing_id()), "urls")
+    # The stored serial tells repeated rows apart, so that both sweeps can spread a crowd of them.
+    numbered = scratch_table(urls.withColumn("serial", F.monotonically_increasing_id()), "urls")
+    enclosed = with_prefix_stack(numbered.withColumn("key", reversed_host(F.col("host"))), domains)
+    enclosed = scratch_table(enclosed, "enclosed-urls")
 
     probes = enclosed.selectExpr("serial", "path", "explode(stack) AS domain").select("serial", _path_key())
     fitting = with_prefix_stack(probes, rules.select(_path_key(), "entry")).where("size(stack) > 0")

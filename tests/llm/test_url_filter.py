@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from hazecast.llm import prefix_sweep
 from hazecast.llm.queries import URL_RULES
 from hazecast.llm.ranges import even_splitters
 from hazecast.llm.url_filter import judge_urls, rule_table
@@ -63,6 +64,21 @@ def test_ranges_split_a_hot_key(spark):
     assert max(row["count"] for row in sizes.collect()) < 2500
 
 
+def test_a_crowd_of_repeated_rows_is_spread_in_both_sweeps(spark, monkeypatch):
+    largest_shares = []
+
+    def measured(frame, key):
+        splitters = even_splitters(frame, key)
+        sizes = [row["count"] for row in frame.groupBy(splitters.range_of(frame[key])).count().collect()]
+        largest_shares.append(max(sizes) / sum(sizes))
+        return splitters
+
+    monkeypatch.setattr(prefix_sweep, "even_splitters", measured)
+    verdicts = judge_urls(table(spark, [(1, "http://a.net/")] * 5000, PAGES), rule_table(spark, URL_RULES))
+    assert verdicts.collect() == [(1, "a.net", "/", "net/", "block")] * 5000
+    assert [share < 0.1 for share in largest_shares] == [True, True]
+
+
 def test_empty_tables(spark):
     assert judge_urls(table(spark, [], PAGES), rule_table(spark, URL_RULES)).collect() == []
     verdicts = judge_urls(table(spark, [(1, "http://a/b")], PAGES), rule_table(spark, []))
