@@ -78,7 +78,7 @@ def top_k_by_inner_product(
     index = build_index(vectors, width, sizes)
 
     homes = _with_nearest_pivot(queries, index.pivots, index.shards > 0).select(
-        "id", "vector", "pivot", _own_shard(index).alias("shard"), F.lit(NO_SCORE).alias("floor")
+        "id", "vector", "pivot", _own_shard(index, "id").alias("shard"), F.lit(NO_SCORE).alias("floor")
     )
     homes = scratch_table(homes, "queries")
     near = scratch_table(_search_shards(index, homes, k, sizes), "nearest")
@@ -93,7 +93,8 @@ def top_k_by_inner_product(
 def build_index(vectors: DataFrame, width: int, sizes: SearchSizes = SearchSizes()) -> PivotIndex:
     """Key every `id` and `vector` by pivot and distance. Only the pivots and one summary of each are collected."""
     pivots = _fit_pivots(vectors, width, min(sizes.max_pivots, math.isqrt(vectors.count()) // 4 + 1))
-    rows = scratch_table(_with_nearest_pivot(vectors, pivots, np.ones(len(pivots), bool)), "pivot-index")
+    keyed = _with_nearest_pivot(vectors, pivots, np.ones(len(pivots), bool))
+    rows = scratch_table(keyed.withColumn("serial", F.monotonically_increasing_id()), "pivot-index")
     summaries = rows.groupBy("pivot").agg(F.count("*"), F.min("distance"), F.max("distance"), F.max("energy"))
     cells = np.zeros((4, len(pivots)))
     for pivot, *summary in summaries.collect():
@@ -130,9 +131,9 @@ def _with_nearest_pivot(rows: DataFrame, pivots: np.ndarray, is_eligible: np.nda
     return with_fields(rows, nearest_pivot("vector"))
 
 
-def _own_shard(index: PivotIndex) -> Column:
-    """The id picks among a pivot's shards, which parts even a crowd of equal vectors."""
-    return F.pmod(F.xxhash64("id"), number_at(index.shards.clip(1), F.col("pivot")))
+def _own_shard(index: PivotIndex, unique: str) -> Column:
+    """A `unique` column picks among a pivot's shards, which parts even a crowd of repeated rows."""
+    return F.pmod(F.xxhash64(unique), number_at(index.shards.clip(1), F.col("pivot")))
 
 
 def _promising_shards(index: PivotIndex, queries: DataFrame) -> DataFrame:
@@ -162,7 +163,8 @@ def _search_shards(index: PivotIndex, visits: DataFrame, k: int, sizes: SearchSi
         visitors[pivot] = count
     blocks = number_at(np.ceil(visitors / (index.shards.clip(1) * sizes.query_rows)), F.col("pivot"))
     copies = F.explode(F.sequence(F.lit(0), blocks - 1))
-    members = index.rows.where(blocks > 0).withColumn("shard", _own_shard(index)).withColumn("block", copies)
+    members = index.rows.where(blocks > 0).withColumn("shard", _own_shard(index, "serial"))
+    members = members.drop("serial").withColumn("block", copies)
     visits = visits.withColumn("block", F.pmod(F.xxhash64("id", "pivot"), blocks))
     pivots = share(visits.sparkSession, index.pivots)
 

@@ -45,6 +45,19 @@ def test_clustered_queries_skip_most_shards(spark, monkeypatch):
     assert sum(visits) < 0.35 * len(rows[::50])
 
 
+def test_a_crowd_of_repeated_rows_is_spread_over_shards(spark, monkeypatch):
+    search_annuli, most_rows = vector_search.search_annuli, 2 * SMALL.shard_rows
+
+    def bounded(pivot, members, *settings):
+        if len(members) > most_rows:
+            raise MemoryError(f"one task holds {len(members)} vectors")
+        return search_annuli(pivot, members, *settings)
+
+    monkeypatch.setattr(vector_search, "search_annuli", bounded)
+    rows = [(1, [1, 0]), (2, [0, 1]), *[(3, [2, 2])] * 1000]
+    assert search(spark, rows, rows[:3]) == list(brute_force(rows, rows[:3], 5))
+
+
 def test_odd_vectors(spark):
     large = 2**31 - 1
     usable = [(1, [3, -1]), (2, []), (3, [1, 2, 5]), (3, [1, 2, 5]), (4, [large, large]), (5, [large, large - 1])]
