@@ -9,7 +9,7 @@ from hazecast.llm.arrays import bounded_slices, offsets_of, spans
 BITS = 64
 _ONES = np.uint64(2**BITS - 1)
 _BLOCKS_AT_ONCE = 1 << 15
-# Candidates agree on a run of neighbouring bits. A stride meets the other bits early, whichever run it is.
+# Candidates agree on runs of neighbouring bits. A stride meets the other bits early, whichever runs they are.
 _PLANE_ORDER = [step * 23 % BITS for step in range(BITS)]
 _PLANES_BETWEEN_CHECKS = 8
 

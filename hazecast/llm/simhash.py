@@ -1,7 +1,8 @@
 """Near-duplicate detection by SimHash: fingerprints, all links within a bit distance, and their components."""
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import combinations, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SLICE_ROWS = 8192
 
+# A rough price of shuffling one row, in bit-sliced comparisons.
+_COMPARISONS_PER_ROW = 1024
+
 
 def near_duplicate_components(
     docs: DataFrame,
@@ -40,7 +44,8 @@ def near_duplicate_components(
     prints = scratch_table(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
     leaders = prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     leaders = scratch_table(leaders, "leaders")
-    roots = connected_components(spanning_links(leaders, max_distance, slice_rows))
+    masks = band_masks(max_distance, leaders.count())
+    roots = connected_components(spanning_links(leaders, max_distance, masks, slice_rows))
     components = leaders.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS component")
     return sliced_join(prints, components, ["fingerprint"], how="left").selectExpr(
         *prints.columns, "if(doc_id IS NULL, NULL, component) AS component_id"
@@ -103,17 +108,36 @@ def fingerprints(
     return counted.selectExpr("doc_id", "text_hash", f"{fingerprint} AS fingerprint")
 
 
-def spanning_links(leaders: DataFrame, max_distance: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Links that connect the same `node`s as all close pairs of the distinct `fingerprint`s would.
+def band_masks(max_distance: int, count: int) -> list[int]:
+    """Sets of bits such that two fingerprints within `max_distance` agree on all bits of at least one.
 
-    Fingerprints within d bits agree on one of d + 1 bands, so only those that share a band are compared. A
-    bucket of more than `slice_rows` is cut into slices, and every two slices form a tile of bounded size. A
-    tile is compared bit-sliced, and gives at most one link per member however many pairs in it are close.
+    The bits are cut into parts. A difference of d bits spoils at most d parts, so each way to leave out d parts is
+    a band. More parts give more bands to shuffle, but wider ones, with fewer chance meetings to compare. The cheapest
+    cut for `count` fingerprints is taken, which keeps the comparisons from growing with the square of the corpus.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must be from 0 to {BITS - 1} bits")
-    edges = [BITS * band // (max_distance + 1) for band in range(max_distance + 2)]
-    bands = (f"shiftright(shiftleft(fingerprint, {start}), {BITS - stop + start})" for start, stop in pairwise(edges))
+
+    def cost(parts: int) -> float:
+        bucket_rows = count / 2 ** (BITS * (parts - max_distance) / parts)
+        return comb(parts, max_distance) * (_COMPARISONS_PER_ROW + bucket_rows / 2)
+
+    parts = min(range(max_distance + 1, BITS + 1), key=cost)
+    edges = [BITS * part // parts for part in range(parts + 1)]
+    part_masks = [(1 << stop) - (1 << start) for start, stop in pairwise(edges)]
+    return [sum(chosen) for chosen in combinations(part_masks, parts - max_distance)]
+
+
+def spanning_links(
+    leaders: DataFrame, max_distance: int, masks: Sequence[int], slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Links that connect the same `node`s as all close pairs of the distinct `fingerprint`s would.
+
+    Only fingerprints that agree under one of the `masks` of `band_masks` are compared. A bucket of more than
+    `slice_rows` is cut into slices, and every two slices form a tile of bounded size. A tile is compared
+    bit-sliced, and gives at most one link per member however many pairs in it are close.
+    """
+    bands = (f"fingerprint & {mask}L" for mask in np.array(masks, np.uint64).view(np.int64))
     keyed = leaders.selectExpr("node", "fingerprint", f"posexplode(array({', '.join(bands)})) AS (band, bits)")
     bucket = ["band", "bits"]
     sliced = keyed.join(F.broadcast(crowded_keys(keyed, bucket, slice_rows)), bucket, "left").selectExpr(

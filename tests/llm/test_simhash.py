@@ -9,7 +9,7 @@ import xxhash
 
 from hazecast.llm.bit_slices import close_pairs
 from hazecast.llm.components import connected_components
-from hazecast.llm.simhash import drop_near_duplicates, near_duplicate_components, spanning_links
+from hazecast.llm.simhash import band_masks, drop_near_duplicates, near_duplicate_components, spanning_links
 from tests.llm.texts import ODD_TEXTS, documents, plan_of, prose, split_words, table, with_clashes
 
 
@@ -50,11 +50,23 @@ def test_bit_sliced_pairs_equal_brute_force(radius):
     assert sorted(pair for batch in batches for pair in zip(*batch)) == expected
 
 
-@pytest.mark.parametrize(("radius", "slice_rows"), [(2, 16), (3, 1000), (0, 1000)])
-def test_no_link_is_lost_in_sliced_buckets(spark, radius, slice_rows):
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+@pytest.mark.parametrize("count", [0, 10**6, 10**9, 10**11, 10**14])
+def test_bands_miss_no_difference_and_keep_buckets_small(radius, count):
+    masks = band_masks(radius, count)
+    differences = (sum(1 << bit for bit in bits) for bits in combinations(range(64), radius))
+    assert all(any(not difference & mask for mask in masks) for difference in differences)
+    assert max(count >> mask.bit_count() for mask in masks) < 8192
+
+
+@pytest.mark.parametrize(
+    ("radius", "planned_for", "slice_rows"), [(2, 400, 16), (2, 10**11, 16), (3, 10**11, 1000), (0, 400, 1000)]
+)
+def test_no_link_is_lost_in_sliced_buckets(spark, radius, planned_for, slice_rows):
     prints = dict(enumerate(set(drifting_fingerprints(400))))
     signed = [(node, int(np.uint64(bits).astype(np.int64))) for node, bits in prints.items()]
-    links = spanning_links(table(spark, signed, "node long, fingerprint long"), radius, slice_rows).collect()
+    leaders = table(spark, signed, "node long, fingerprint long")
+    links = spanning_links(leaders, radius, band_masks(radius, planned_for), slice_rows).collect()
     assert smallest_reachable(prints, links) == brute_force_components(prints, radius)
 
 
