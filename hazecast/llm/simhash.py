@@ -95,15 +95,10 @@ def fingerprints(
     hashes = let(words(ascii_lower(whole_text(text_column))), shingle_hashes).alias("hashes")
     shingles = docs.select(_doc_id(id_column), _text_hash(text_column), hashes)
     shingles = shingles.selectExpr("doc_id", "text_hash", "explode_outer(hashes) AS hash")
-    # Each sum counts two bits, one per half of a long. The sums are complete before the shuffle.
-    half = BITS // 2
-    sums = (F.expr(f"sum(shiftright(hash, {bit}) & {1 << half | 1}) AS set_{bit}") for bit in range(half))
+    # The sums are made before the shuffle. Repeats of a row multiply them all alike, which changes no majority.
+    sums = (F.expr(f"sum(shiftright(hash, {bit}) & 1) AS set_{bit}") for bit in range(BITS))
     counted = shingles.groupBy("doc_id", "text_hash").agg(F.expr("count(hash) AS shingles"), *sums)
-    majorities = (
-        f"if(2 * (shiftright(set_{bit % half}, {bit // half * half}) & {(1 << half) - 1}) > shingles,"
-        f" shiftleft(1L, {bit}), 0L)"
-        for bit in range(BITS)
-    )
+    majorities = (f"if(2 * set_{bit} > shingles, shiftleft(1L, {bit}), 0L)" for bit in range(BITS))
     fingerprint = f"aggregate(array({', '.join(majorities)}), 0L, (bits, bit) -> bits | bit)"
     return counted.selectExpr("doc_id", "text_hash", f"{fingerprint} AS fingerprint")
 
