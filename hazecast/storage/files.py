@@ -55,8 +55,12 @@ class Files:
     def matches(self, folder: str, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to `folder` and sorted."""
         depth = len(pattern.split("/"))
-        paths = (status.getPath().toString() for status in self._glob(folder, pattern))
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        if not (found := self._glob(folder, pattern)):
+            return []
+        # The paths are joined in the JVM, because fetching them singly takes several round trips each.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return ["/".join(path.split("/")[-depth:]) for path in listing.split("\0")]
 
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The name of the matching entry of `folder` that sorts last, if there is one."""
