@@ -7,6 +7,7 @@ TOLERANCE = 1e-9
 
 # Adding and then subtracting this number moves a double to the nearest multiple of 2**-16.
 _GRID_SHIFT = f"{1.5 * 2**36:.1f}D"
+_MEAN = "try_divide({} + {}, {})"
 
 
 def stable_mean(column: str) -> Column:
@@ -17,8 +18,22 @@ def stable_mean(column: str) -> Column:
     up to about 1e11, and a remainder too small for its rounding errors to reach the total
     (pre-rounded summation, Demmel and Nguyen 2013). Larger totals are as accurate as `avg`.
     """
+    return F.expr(_MEAN.format(*mean_totals(column).values()))
+
+
+def mean_totals(column: str) -> dict[str, str]:
+    """The named SQL aggregates behind `stable_mean`. Those of several batches of rows can be added up."""
     coarse = f"(({column} + {_GRID_SHIFT}) - {_GRID_SHIFT})"
-    return F.expr(f"try_divide(sum({coarse}) + sum({column} - {coarse}), count({column}))")
+    return {
+        f"{column}_coarse_sum": f"sum({coarse})",
+        f"{column}_fine_sum": f"sum({column} - {coarse})",
+        f"{column}_count": f"count({column})",
+    }
+
+
+def mean_of_totals(column: str) -> Column:
+    """The `stable_mean` of a column, from a row that holds its `mean_totals`."""
+    return F.expr(_MEAN.format(*mean_totals(column)))
 
 
 def all_finite(*columns: str) -> Column:

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ROWS_PER_TASK = 1_000_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing, and `master` unless given, are left to `spark-submit`."""
@@ -36,3 +39,8 @@ def task_count(spark: SparkSession) -> int:
     setting = "spark.sql.shuffle.partitions"
     configured = spark.conf.get(setting, None) if is_local(spark) else spark.conf.get(setting)
     return max(spark.sparkContext.defaultParallelism, int(configured or 1))
+
+
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """How many tasks to sort or hash this many rows in, so that a task's memory does not grow with them."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))

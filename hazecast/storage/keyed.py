@@ -139,6 +139,10 @@ class FileTable(KeyedTable):
             if not was_cached:
                 batch.unpersist()
 
+    def version(self) -> int:
+        """How many upserts have changed the table."""
+        return self._last_commit().number
+
     def superseded_folders(self) -> list[str]:
         """Snapshot folders that the table no longer uses; an operator may remove them between runs."""
         in_use = set(self._last_commit().snapshots.values())

@@ -17,11 +17,12 @@ from hazecast.catalog import (
     series_month_key,
 )
 from hazecast.functions.index import ALERT_LEVEL, reaches_level
-from hazecast.functions.numeric import stable_mean
+from hazecast.functions.numeric import mean_of_totals, mean_totals, stable_mean
 from hazecast.functions.parsing import row_fingerprint
 from hazecast.operators.monthly import join_weather
 from hazecast.operators.readings import typed_readings
 from hazecast.sources.schemas import DOUBLE, all_of, series_months
+from hazecast.storage.counted_rows import CountedRows
 from hazecast.storage.keyed import KeyedStore
 from hazecast.streaming.runner import run_updates
 
@@ -29,27 +30,40 @@ from hazecast.streaming.runner import run_updates
 def maintain_monthly_means(pollutants: DataFrame, store: KeyedStore, interval: str | None = None) -> DataFrame:
     """Keep `monthly_means` per county and pollutant current, counting a re-sent row once.
 
-    The state holds a 16-byte fingerprint per distinct row and running sums per month. A batch rewrites
-    only the months that it changed.
+    The stream itself has no state. A batch is joined against the 16-byte fingerprints of the rows counted so far,
+    and the rest is added to running totals, which the table holds beside the means. A batch rewrites only the
+    months that it changed. The store must be of a file format.
     """
     fingerprint = row_fingerprint(pollutants.columns)
-    readings = typed_readings(pollutants.withColumns(fingerprint), COUNTY)
     measures = ("max_value", "arithmetic_mean")
     key = series_month_key(COUNTY)
-    distinct = drop_nearby_copies(readings.selectExpr(*key, *measures, *fingerprint)).dropDuplicates(list(fingerprint))
-    means = distinct.groupBy(*key).agg(
-        F.expr("count(*) AS readings"), *(stable_mean(name).alias(name) for name in measures)
-    )
-    table = store.table("monthly_means", means.schema, key, partition_by=["year", "month"])
-    run_updates(means, store, table.name, table.upsert, interval)
-    return table.read()
+    readings = typed_readings(pollutants.withColumns(fingerprint), COUNTY).selectExpr(*key, *measures, *fingerprint)
+    totals = {"readings": "count(*)"}
+    for measure in measures:
+        totals |= mean_totals(measure)
+
+    def by_month(rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
+        months = rows.groupBy(*key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+        return months.withColumns({name: mean_of_totals(name) for name in measures})
+
+    def add_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return by_month(stored.unionByName(batch), {name: f"sum({name})" for name in totals})
+
+    table = store.table("monthly_means", by_month(readings, totals).schema, key, partition_by=["year", "month"])
+    counted = CountedRows(table, list(fingerprint))
+
+    def count_new_readings(batch: DataFrame) -> None:
+        table.upsert(by_month(counted.stage(batch), totals), add_totals)
+
+    run_updates(drop_nearby_copies(readings), store, table.name, count_new_readings, interval)
+    return table.read().select(*key, "readings", *measures)
 
 
 def drop_nearby_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies that share an Arrow batch, without a shuffle.
 
-    A stream's `dropDuplicates` has no map-side step, so a row sent millions of times would otherwise reach one
-    task millions of times.
+    Rows are shuffled by their fingerprint, so a row sent millions of times would otherwise reach one task
+    millions of times.
     """
 
     def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ import pytest
 from hazecast.catalog import CALENDAR_FEATURES, STATE, WEATHER_FEEDS
 from hazecast.jobs import streams
 from hazecast.plain_sql import plain_sql
+from hazecast.storage.files import Files
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import outlook, pollutant, read_rows, weather, write_table
@@ -122,3 +123,31 @@ def test_rewrite_lowers_the_index_and_a_stale_write_does_not_raise_it(spark, arr
     index = streams.stream_forecast_index(spark, str(tmp_path / "landing"), files_per_batch=1)
     assert_same_rows(index.select("global_aqi"), [(51.0,)])
     assert spark.conf.getAll == settings
+
+
+def test_resent_rows_count_once_without_state_for_every_row(spark, arrive, stop_before_publishing, tmp_path):
+    run = partial(streams.stream_monthly_means, spark, str(tmp_path / "landing"), str(tmp_path / "store"))
+    arrive("daily_pollutant", [pollutant(value="1")] * 2)
+    run()
+    arrive("daily_pollutant", [pollutant(value="1")])
+    assert_same_rows(run().select("readings", "max_value"), [(1, 1.0)])
+    arrive("daily_pollutant", [pollutant(value=value) for value in ("1", "4", None)])
+    stop_before_publishing(run, "/monthly_means/_commits/0000000002.json")
+    arrive("daily_pollutant", [pollutant(value="4"), pollutant(date="2017-01-01", value="n/a")])
+    assert_same_rows(run().select("year", "readings", "max_value"), [(2016, 3, 2.5), (2017, 1, None)])
+    assert not (tmp_path / "store/_checkpoints/monthly_means/state").exists()
+
+
+def test_batch_replayed_after_its_commit_is_not_added_twice(spark, arrive, monkeypatch, tmp_path):
+    def publish_and_stop(*arguments) -> None:
+        publish(*arguments)
+        raise RuntimeError("simulated stop")
+
+    publish = Files.publish
+    run = partial(streams.stream_monthly_means, spark, str(tmp_path / "landing"), str(tmp_path / "store"))
+    arrive("daily_pollutant", [pollutant(value="1")])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(Files, "publish", publish_and_stop)
+        run()
+    arrive("daily_pollutant", [pollutant(value="1"), pollutant(value="3")])
+    assert_same_rows(run().select("readings", "max_value"), [(2, 2.0)])
