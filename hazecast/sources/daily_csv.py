@@ -25,11 +25,9 @@ DAILY_PATH = rf"[/=]{schemas.DAILY_FILE_NAME}(?:/part-[^/]+\.csv)?$"
 _log = logging.getLogger(__name__)
 
 _PLACING_COLUMNS = ("state_code", "date_local")
-_FEED_AND_YEAR = "substring_index(substring_index(_metadata.file_path, 'daily_', -1), '.csv', 1)"
 
-# What a file says about its rows without a column for it: the feed, and where and when they arrived.
+# What a file says about its rows without a column for it: where and when they arrived.
 _FILE_COLUMNS = {
-    "parameter": f"left({_FEED_AND_YEAR}, length({_FEED_AND_YEAR}) - length('_YYYY'))",
     "file_path": "_metadata.file_path",
     "received_at": "_metadata.file_modification_time",
 }
@@ -41,11 +39,15 @@ def read_daily(
     """Read daily files as one table of `schema`.
 
     Spark binds CSV columns by position, and deliveries differ in column order. So files are grouped by
-    their header line and each layout gets one native, splittable scan. A column whose heading a file
-    lacks is null in that file's rows.
+    their header line and feed, and each group gets one native, splittable scan. A column whose heading a
+    file lacks is null in that file's rows.
     """
     layouts = _layouts(spark, paths, headings) or {_header_names(""): paths}
-    scans = [_scan_layout(spark, files, header, schema, headings) for header, files in layouts.items()]
+    groups = defaultdict(list)
+    for header, files in layouts.items():
+        for path in files:
+            groups[header, _feed_of(path)].append(path)
+    scans = [_scan_layout(spark, files, header, feed, schema, headings) for (header, feed), files in groups.items()]
     return reduce(DataFrame.unionByName, scans)
 
 
@@ -73,32 +75,47 @@ def _layouts(
 ) -> dict[tuple[str, ...], list[str]]:
     """The files by their header, which executors find: the first line that names the state or the date column."""
     names_column = " OR ".join(f"contains(value, '{headings[column]}')" for column in _PLACING_COLUMNS)
-    lines = spark.read.text([escape_glob(path) for path in paths]).selectExpr(
-        "_metadata.file_path",
-        f"if(_metadata.file_block_start = 0 AND ({names_column}), struct(monotonically_increasing_id(), value), NULL)"
-        " AS candidate",
+    lines = spark.read.text([escape_glob(path) for path in paths])
+    candidates = lines.where(names_column).selectExpr(
+        "input_file_name() AS file_path",
+        "input_file_block_start() AS split_start",
+        "struct(monotonically_increasing_id(), value) AS candidate",
     )
-    headers = lines.distinct().groupBy("file_path").agg(F.expr("coalesce(min(candidate).value, '') AS header"))
+    headers = candidates.where("split_start = 0").groupBy("file_path").agg(F.expr("min(candidate).value AS header"))
+    found = dict(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
+    if without_header := set(lines.inputFiles()).difference(*found.values()):
+        found[""] = without_header
     layouts = defaultdict(list)
-    for header, files in sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect()):
-        layouts[_header_names(header)] += sorted(map(unquote, files))
+    for header in sorted(found):
+        layouts[_header_names(header)] += sorted(map(unquote, found[header]))
     return layouts
 
 
+def _feed_of(path: str) -> str:
+    return path.rpartition("daily_")[2].partition(".csv")[0][: -len("_YYYY")]
+
+
 def _header_names(line: str) -> tuple[str, ...]:
     return tuple(name.strip() for name in next(csv.reader([line], skipinitialspace=True)) or [""])
 
 
 def _scan_layout(
-    spark: SparkSession, paths: list[str], header: tuple[str, ...], schema: StructType, headings: Mapping[str, str]
+    spark: SparkSession,
+    paths: list[str],
+    header: tuple[str, ...],
+    feed: str,
+    schema: StructType,
+    headings: Mapping[str, str],
 ) -> DataFrame:
     found = {column: headings[column] for column in schema.names if headings.get(column) in header}
     if lacking := [headings[column] for column in ("state_code", "date_local") if column not in found]:
         _log.warning("%d files, such as %s, lack the headings %s and give no readings", len(paths), paths[0], lacking)
-    sources = _FILE_COLUMNS | {column: f"`{heading}`" for column, heading in found.items()}
+    sources = _FILE_COLUMNS | {"parameter": "_feed"} | {column: f"`{heading}`" for column, heading in found.items()}
     # Unwanted headings may be empty or repeated, so they are named by position.
     names = {header.index(heading): heading for heading in found.values()}
     layout = ", ".join(f"`{names.get(position, position)}` STRING" for position in range(len(header)))
     fields = spark.read.csv([escape_glob(path) for path in paths], schema=layout, header=True, escape='"')
+    # The filter keeps every row. Where a plan uses no field of `_metadata`, Spark copies them all into each row.
+    fields = fields.where("_metadata.file_size > 0").withColumn("_feed", F.lit(feed))
     texts = fields.selectExpr(*(f"{sources.get(column, 'NULL')} AS {column}" for column in schema.names))
     return cast_columns(texts, schema)

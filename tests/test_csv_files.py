@@ -124,3 +124,14 @@ def test_shards_are_full_and_numbered_without_gaps(spark, network, tmp_path, sha
     for _, shards in counties.groupby("parameter").shard:
         assert sorted(shards) == [place // shard_size for place in range(len(shards))]
     assert len(csv_files(tmp_path)) == counties.groupby(["parameter", "shard"]).ngroups
+
+
+def test_readings_do_not_carry_their_path_to_learn_their_feed(spark, configure, capsys, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    for feed in ("RH_DP", "TEMP"):
+        (tmp_path / f"daily_{feed}_2016.csv").write_text("State Code,Date Local\n06,2016-07-04\n")
+    (tmp_path / "daily_WIND_2016.csv").write_text("Other heading\n1\n")
+    rows = Inputs(spark, str(tmp_path)).raw_weather().select("parameter", "state_code")
+    rows.explain()
+    assert "file_path" not in capsys.readouterr().out
+    assert_same_rows(rows, [("RH_DP", "06"), ("TEMP", "06"), ("WIND", None)])
