@@ -14,6 +14,7 @@ from hazecast.operators.feed_lines import LINE_KEY, accepted_readings, parse_lin
 from hazecast.operators.joins import lookup_join
 from hazecast.operators.merges import keep_greatest
 from hazecast.operators.readings import received_between, typed_readings
+from hazecast.sources.daily_csv import DAILY_PATH
 from hazecast.sources.inputs import LOADED_READINGS, Folders, Inputs
 from hazecast.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, struct
 from hazecast.storage.keyed import KeyedStore, read_table
@@ -106,7 +107,7 @@ def monthly_late_refresh(
     if paths := loaded.to_read(listing):
         raw = inputs.raw_pollutants_in(paths)
         # A CSV file's time of receipt is that of the file, and so no part of its content.
-        receipt = "if(endswith(file_path, '.csv'), NULL, received_at)"
+        receipt = f"if(contains(file_path, '.csv') AND file_path RLIKE r'{DAILY_PATH}', NULL, received_at)"
         contents = file_contents(raw, [*raw.drop("file_path", "received_at").columns, receipt])
         files = loaded.identify(listing, contents, reissued)
         due = files.where("is_due").select("file_path", "file_id")

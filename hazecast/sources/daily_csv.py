@@ -20,7 +20,8 @@ from hazecast.storage.files import escape_glob
 YEAR_MARGIN_SETTING = "spark.hazecast.fileYearMargin"
 
 # The path of a daily file, or of a part in a folder of that name, which is how Spark writes one.
-DAILY_PATH = rf"[/=]{schemas.DAILY_FILE_NAME}(?:/part-[^/]+\.csv)?$"
+# A part may be compressed.
+DAILY_PATH = rf"[/=]{schemas.DAILY_FILE_NAME}(?:/part-[^/]+\.csv(?:\.(?:gz|bz2|deflate|lz4|snappy))?)?$"
 
 _log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ def find_daily_files(
         name = re.search(DAILY_PATH, path)
         return bool(name) and name[1] in feeds and first <= int(name[2]) <= last
 
-    listing = spark.read.text(list(folders), recursiveFileLookup=True, pathGlobFilter="*.csv")
+    listing = spark.read.text(list(folders), recursiveFileLookup=True, pathGlobFilter="*.csv*")
     return sorted(filter(is_wanted, set(map(unquote, listing.inputFiles()))))
 
 

@@ -135,3 +135,11 @@ def test_readings_do_not_carry_their_path_to_learn_their_feed(spark, configure,
     rows.explain()
     assert "file_path" not in capsys.readouterr().out
     assert_same_rows(rows, [("RH_DP", "06"), ("TEMP", "06"), ("WIND", None)])
+
+
+@pytest.mark.parametrize("compression", ["gzip", "snappy"])
+def test_compressed_parts_of_a_daily_table_are_read(spark, tmp_path, compression):
+    rows = spark.range(3).selectExpr("string(id) AS `State Code`", "'2016-07-04' AS `Date Local`")
+    rows.write.csv(str(tmp_path / "daily_TEMP_2016.csv"), header=True, compression=compression)
+    found = Inputs(spark, str(tmp_path), STATE).weather().select("parameter", "state_code", "month")
+    assert_same_rows(found, [("TEMP", state, 7) for state in range(3)])
