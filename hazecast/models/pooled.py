@@ -1,17 +1,18 @@
-"""One MLlib model per feed, for training sets that no single task could hold."""
+"""One distributed model per feed, for training sets that no single task could hold."""
 
 import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.catalog import Keys
+from hazecast.models.block_boosting import fit_boosting
 from hazecast.models.regressors import Boosting, Forest, Linear, Regressor, Tree
 from hazecast.session import task_count
 from hazecast.storage.scratch import scratch_table
@@ -21,6 +22,7 @@ _SEED = 0
 
 # A boosted fit passes over its rows a hundred times, so it pays to shuffle them once into even tasks.
 _MIN_ROWS_PER_TASK = 100_000
+_MIN_PACKED_ROWS_PER_TASK = 1_000_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -63,10 +65,14 @@ def forecast_pooled(rows: DataFrame, features: Keys, model: Regressor) -> DataFr
     return reduce(DataFrame.unionByName, (fit.result() for fit in fits), no_rows)
 
 
-def fit_rows(training: DataFrame, size: int, features: Keys, model: Regressor) -> PipelineModel:
+def fit_rows(training: DataFrame, size: int, features: Keys, model: Regressor) -> Transformer:
     """Fit a model to all `size` training rows. Their layout follows from their values, so its samples repeat."""
     fewest, most = math.ceil(size / _MAX_ROWS_PER_TASK), math.ceil(size / _MIN_ROWS_PER_TASK)
     tasks = max(fewest, min(task_count(training.sparkSession), most))
     laid_out = training.repartition(tasks, *training.columns).sortWithinPartitions(*features, "label")
+    if isinstance(model, Boosting):
+        cores = training.sparkSession.sparkContext.defaultParallelism
+        packed_tasks = max(fewest, min(cores, math.ceil(size / _MIN_PACKED_ROWS_PER_TASK)))
+        return fit_boosting(laid_out, size, features, model, packed_tasks)
     assemble = VectorAssembler(inputCols=list(features), outputCol="features")
     return Pipeline(stages=[assemble, mllib_estimator(model)]).fit(laid_out.select(*features, "label"))

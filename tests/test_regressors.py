@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 
 from hazecast.models.panels import Panel
@@ -119,3 +120,18 @@ def test_forest_is_as_accurate_as_that_of_mllib(spark):
     mllib_error = np.mean((mllib_predictions(spark, Forest(trees=100), x, y, wanted) - truth) ** 2)
     assert own_error == pytest.approx(mllib_error, rel=0.15)
     assert own_error < truth.var() / 2
+
+
+@pytest.mark.parametrize("size", [1, 25, 12_000])
+def test_pooled_boosting_on_packed_rows_predicts_as_mllib_does(spark, monkeypatch, size):
+    model, random = Boosting(trees=3), np.random.default_rng(6)
+    x = np.column_stack([random.integers(0, 12, size + 200), random.normal(size=(size + 200, 2))])
+    y = np.sin(x[:, 0]) + x[:, 1] * x[:, 2] + random.normal(size=len(x))
+    rows = np.column_stack([x, y]).tolist()
+    training, wanted = (spark.createDataFrame(part, [*"abc", "label"]) for part in (rows[:size], rows[size:]))
+    assemble = VectorAssembler(inputCols=[*"abc"], outputCol="features")
+    fitted = mllib_estimator(model).fit(assemble.transform(training.repartition(1).sortWithinPartitions(*"abc")))
+    expected = [row.prediction for row in fitted.transform(assemble.transform(wanted)).collect()]
+    monkeypatch.delattr("hazecast.models.pooled.mllib_estimator")
+    scored = fit_rows(training, size, [*"abc"], model).transform(wanted)
+    assert [row.prediction for row in scored.collect()] == pytest.approx(expected, abs=1e-9)
