@@ -1,6 +1,6 @@
 """What the readings say about the monitoring network itself: quality, completeness, outliers and coverage."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.catalog import Keys, series_key
@@ -9,9 +9,13 @@ from hazecast.functions.parsing import calendar_date, finite_number, region_code
 from hazecast.operators.joins import crowded_keys
 from hazecast.operators.medians import with_median_and_mad
 from hazecast.operators.readings import typed_readings
+from hazecast.session import tasks_for_rows
 
 LATE_AFTER_DAYS = 365
 
+SAMPLE_SHARE = 0.001
+MAX_COPIES = 100_000
+
 # The modified z-score of Iglewicz and Hoaglin (1993) and their cut-off.
 MAD_TO_Z_SCORE = 0.6745
 OUTLIER_SCORE = 3.5
@@ -24,8 +28,12 @@ QUANTILE_ACCURACY = 2000
 SKETCH_SIZE_LOG2 = 14
 
 
-def quality_counts(raw: DataFrame) -> DataFrame:
-    """Per feed of a daily table as delivered: its rows, those with each kind of fault, and the surplus copies."""
+def quality_counts(raw: DataFrame, sample_share: float = SAMPLE_SHARE, max_copies: int = MAX_COPIES) -> DataFrame:
+    """Per feed of a daily table as delivered: its rows, those with each kind of fault, and the surplus copies.
+
+    Nearly all rows are distinct, so they are grouped only after a shuffle into tasks of bounded size. A sample
+    decides how they are spread; the counts cover every row and are exact whatever it finds.
+    """
     faults = {
         "bad_state": "state_code IS NULL",
         "bad_county": "county_code IS NULL",
@@ -43,16 +51,30 @@ def quality_counts(raw: DataFrame) -> DataFrame:
             "arithmetic_mean": finite_number("arithmetic_mean"),
         }
     )
-    # Every distinct row crosses the shuffle once, as its fingerprint and one bit per fault.
+    # Every row crosses the shuffle once, as its fingerprint and one bit per fault.
     fault_bits = " + ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(faults.values()))
-    distinct = typed.groupBy("parameter", *fingerprint, F.expr(f"{fault_bits} AS faults")).agg(
-        F.expr("count(*) AS copies")
-    )
-    return distinct.groupBy("parameter").agg(
+    size, flooded = _size_and_floods(raw, fingerprint["fingerprint_1"], sample_share, max_copies)
+    # The copies of a row that floods the table are divided by their input partition, and joined up afterwards.
+    part = F.when(F.col("fingerprint_1").isin(flooded), F.spark_partition_id()).alias("part")
+    rows = typed.select("parameter", *fingerprint, F.expr(f"{fault_bits} AS faults"), part)
+    spread = rows.repartition(tasks_for_rows(raw.sparkSession, size), "fingerprint_1", *(["part"] if flooded else []))
+    distinct = spread.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+    flood = (F.expr(f"if(part IS NULL, NULL, {name})") for name in fingerprint)
+    counts = distinct.groupBy("parameter", *flood).agg(
         F.expr("sum(copies) AS row_count"),
         *(F.expr(f"sum(copies * bit_get(faults, {bit})) AS {name}") for bit, name in enumerate(faults)),
-        F.expr("sum(copies - 1) AS repeated_rows"),
+        F.expr("sum(copies) - if(count(part) = 0, count(*), 1) AS repeated_rows"),
     )
+    totals = (F.sum(name).alias(name) for name in ("row_count", *faults, "repeated_rows"))
+    return counts.groupBy("parameter").agg(*totals)
+
+
+def _size_and_floods(rows: DataFrame, row_hash: Column, share: float, max_copies: int) -> tuple[int, list[int]]:
+    """Estimate the number of rows, and which hashes have more than `max_copies` of them."""
+    sampled = rows.sample(fraction=share, seed=0).groupBy(row_hash.alias("hash")).agg(F.expr("count(*) AS copies"))
+    flood = F.when(F.col("copies") > max_copies * share, F.col("hash"))
+    sizes = dict(sampled.groupBy(flood).sum("copies").collect())
+    return round(sum(sizes.values()) / share), [value for value in sizes if value is not None]
 
 
 def instrument_years(readings: DataFrame) -> DataFrame:

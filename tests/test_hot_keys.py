@@ -7,12 +7,13 @@ import pytest
 
 from hazecast.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
 from hazecast.operators.medians import distributed_median
-from hazecast.operators.monitors import outliers
+from hazecast.operators.monitors import outliers, quality_counts
 from hazecast.operators.running_totals import with_running_total
 from hazecast.plain_sql import plain_sql
 from hazecast.sources.inputs import Inputs
 from hazecast.streaming.readings import drop_nearby_copies
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.tables import pollutant, write_tables
 
 
 @pytest.fixture
@@ -60,3 +61,19 @@ def test_distributed_median_is_exact(spark, many_partitions):
 def test_outliers_are_the_same_when_some_groups_count_as_too_large(spark, rough, many_partitions):
     found = outliers(Inputs(spark, rough).raw_pollutants(), max_site_rows=400)
     assert_matches_sql(found, rough, plain_sql("reading_outliers"))
+
+
+def test_rows_are_compared_only_in_tasks_of_bounded_size(spark, monkeypatch, capsys, tmp_path):
+    monkeypatch.setattr("hazecast.session.ROWS_PER_TASK", 10)
+    folder = write_tables(tmp_path, daily_pollutant=[pollutant(value=str(number)) for number in range(230)])
+    quality_counts(Inputs(spark, folder).raw_pollutants(), sample_share=1.0).explain()
+    before_the_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert ", 23), REPARTITION" in before_the_shuffle
+    assert "Aggregate" not in before_the_shuffle
+
+
+@pytest.mark.parametrize("sample_share", [1e-9, 0.5])
+def test_quality_counts_are_exact_whether_or_not_a_flood_of_copies_is_noticed(spark, tmp_path, sample_share):
+    rows = [pollutant(value="-1")] * 300 + [pollutant(date="")] * 200 + [pollutant(value="2")] * 2 + [pollutant()]
+    raw = Inputs(spark, write_tables(tmp_path, daily_pollutant=rows)).raw_pollutants().repartition(5)
+    assert_same_rows(quality_counts(raw, sample_share, max_copies=50), [("44201", 503, 0, 0, 200, 0, 300, 0, 499)])
