@@ -83,7 +83,7 @@ def reading_revision_merge(
     quarantine(store, "rejected_readings", raw.where(~(has_instrument & is_dated)), reason, arrival="received_at")
     for start, end in pairwise([None, *sorted(cutoffs), None]):
         delivery = typed_readings(received_between(raw.where(has_instrument), start, end))
-        table.upsert(delivery.selectExpr(*table.schema.names), keep_latest)
+        table.upsert(delivery.selectExpr(*table.schema.names), keep_latest, cache=False)
     return table.read().drop("year", "month")
 
 

@@ -2,6 +2,7 @@
 
 import json
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -14,12 +15,15 @@ from pyspark.sql.types import StringType, StructType
 
 from hazecast.catalog import Keys
 from hazecast.operators.joins import broadcast_limit, lookup_join
-from hazecast.session import task_count
+from hazecast.session import task_count, tasks_for_rows
 from hazecast.storage.files import Files, escape_glob
 from hazecast.storage.scratch import scratch_folder
 
 FILE_FORMATS = ("parquet", "orc", "avro", "json")
 
+# The most rows of one partition, stored and new together, that are merged in a single task.
+MAX_PARTITION_ROWS = 4_000_000
+
 # These trim text and cannot tell a row of nulls from no row, so every merge could lose data.
 _LOSSY_FORMATS = ("csv", "text", "xml")
 
@@ -130,13 +134,20 @@ class FileTable(KeyedTable):
     def read(self) -> DataFrame:
         return self._scan(self._last_commit().snapshots)
 
-    def upsert(self, batch: DataFrame, merge: Merge | None = None, replacing: DataFrame | None = None) -> None:
-        """Apply a batch. With `replacing`, it takes the place of all stored rows that match a row of that frame."""
-        was_cached = batch.is_cached
+    def upsert(
+        self, batch: DataFrame, merge: Merge | None = None, replacing: DataFrame | None = None, cache: bool = True
+    ) -> None:
+        """Apply a batch. With `replacing`, it takes the place of all stored rows that match a row of that frame.
+
+        The batch is read more than once. One that is a plain scan of files is faster without `cache`.
+        """
+        is_cached_here = cache and not batch.is_cached
         try:
-            self._apply(batch if was_cached else batch.persist(), merge, replacing)
+            batch = batch.persist() if is_cached_here else batch
+            if not (merge and replacing is None and self.partition_by and self._merge_by_partition(batch, merge)):
+                self._apply(batch, merge, replacing)
         finally:
-            if not was_cached:
+            if is_cached_here:
                 batch.unpersist()
 
     def version(self) -> int:
@@ -149,6 +160,28 @@ class FileTable(KeyedTable):
         found = Files(self.store.spark).matches(self.path, "snapshot=*")
         return [f"{self.path}/{snapshot}" for snapshot in found if snapshot not in in_use]
 
+    def _merge_by_partition(self, batch: DataFrame, merge: Merge) -> bool:
+        """Merge and write each touched partition within one task, which takes one shuffle and no join.
+
+        Returns false, having changed nothing, if the batch is empty or a partition is too large for that.
+        """
+        commit, sizes = self._last_commit(), self._row_counts(batch)
+        rewritten = {part: snapshot for part, snapshot in commit.snapshots.items() if _values_of(part) in sizes}
+        stored = self._scan(rewritten)
+        sizes.update(self._row_counts(stored))
+        if not sizes or max(sizes.values()) > MAX_PARTITION_ROWS:
+            return False
+        tasks = tasks_for_rows(self.store.spark, sizes.total())
+        merged = merge(stored.repartition(tasks, *self.partition_by), batch.repartition(tasks, *self.partition_by))
+        self._commit(merged.selectExpr(*self.schema.names), commit, rewritten)
+        return True
+
+    def _row_counts(self, rows: DataFrame) -> Counter[tuple[str, ...]]:
+        """The number of rows that a frame has in each partition."""
+        counts = rows.groupBy(*self.partition_by).agg(F.expr("count(*) AS _rows"))
+        counts = counts.select(*(F.col(name).cast("string") for name in self.partition_by), "_rows")
+        return Counter({tuple(value or "" for value in values): count for *values, count in counts.collect()})
+
     def _apply(self, batch: DataFrame, merge: Merge | None, replacing: DataFrame | None) -> None:
         """Only touched partitions are read, and of their rows only those with a key in the batch are merged."""
         commit = self._last_commit()
@@ -169,6 +202,9 @@ class FileTable(KeyedTable):
         keys = F.broadcast(keys) if sum(key_bytes.values()) <= broadcast_limit(self.store.spark) else keys.distinct()
         merged = merge(stored.join(keys, self.keys, "semi"), batch) if merge else batch
         rows = merged.selectExpr(*self.schema.names).unionByName(stored.join(keys, self.keys, "anti"))
+        if self.partition_by:
+            # Ranges of the key give few files per partition, yet split one that is too large for a task.
+            rows = rows.repartitionByRange(task_count(self.store.spark), *dict.fromkeys(self.partition_by + self.keys))
         self._commit(rows, commit, rewritten)
 
     def _key_bytes(self, rows: DataFrame) -> dict[tuple[str, ...], int]:
@@ -205,9 +241,6 @@ class FileTable(KeyedTable):
         number = previous.number + 1
         snapshot = f"snapshot={number}_{uuid4().hex[:12]}"
         folder = f"{self.path}/{snapshot}"
-        if self.partition_by:
-            # Ranges of the key give few files per partition, yet split one that is too large for a task.
-            rows = rows.repartitionByRange(task_count(self.store.spark), *dict.fromkeys(self.partition_by + self.keys))
         writer = rows.write.format(self.store.data_format).options(**self.store.options)
         writer.partitionBy(*self.partition_by).save(folder)
 

@@ -16,7 +16,7 @@ from hazecast.plain_sql import plain_sql
 from hazecast.sources import schemas
 from hazecast.sources.schemas import INT, TEXT, struct
 from hazecast.storage.files import Files
-from hazecast.storage.keyed import KeyedStore, read_table
+from hazecast.storage.keyed import FileTable, KeyedStore, read_table
 from hazecast.storage.scratch import scratch_folder
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -188,3 +188,19 @@ def test_late_readings_are_added_once_and_without_the_old_ones(spark, tmp_path):
     for _ in range(2):
         report = monthly_late_refresh(spark, only_new, store, cutoffs=())
         assert_same_rows(report.select("year", "readings", "max_value", "previous_max_value", "status"), expected)
+
+
+@pytest.mark.parametrize("fits_one_task", [True, False])
+def test_merge_needs_no_join_unless_a_partition_is_too_large(spark, batch, monkeypatch, capsys, fits_one_task):
+    def explain_and_commit(table, rows, *rest):
+        rows.explain()
+        commit(table, rows, *rest)
+
+    table, commit = KeyedStore(spark).table("levels", SCHEMA, KEY, ["feed"]), FileTable._commit
+    table.upsert(batch(("", 1, 7), ("", 2, 1), ("", 3, None), ("WIND", 1, 1)))
+    monkeypatch.setattr(FileTable, "_commit", explain_and_commit)
+    if not fits_one_task:
+        monkeypatch.setattr("hazecast.storage.keyed.MAX_PARTITION_ROWS", 4)
+    table.upsert(batch(("", 1, 5), ("", 2, 2), ("TEMP", 1, 3)), partial(keep_greatest, keys=KEY, order=["value"]))
+    assert ("Join" not in capsys.readouterr().out) == fits_one_task
+    assert_same_rows(table.read(), [("", 1, 7), ("", 2, 2), ("", 3, None), ("TEMP", 1, 3), ("WIND", 1, 1)])
